@@ -1,0 +1,16 @@
+"""Every report that SQL can state gives the rows of its statement."""
+
+import pytest
+
+from tests.support import assert_matches_sql
+from trackmill import sqlspec
+from trackmill.reports import all_reports
+
+REPORTS = all_reports()
+STATED = [name for name in REPORTS if name in sqlspec.statement_files()]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_report_on_sample_tables(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(REPORTS[name](spark, data_dir), sqlspec.statement(name), data_dir)

@@ -1,0 +1,210 @@
+"""Run the catalogue's jobs, streams and reports.
+
+Database credentials are read from TRACKMILL_DB_USER and TRACKMILL_DB_PASSWORD, which keeps them out
+of process lists and shell histories.
+"""
+
+import argparse
+import json
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from trackmill.marts.definitions import MARTS
+from trackmill.plans.backfill import load_days
+from trackmill.plans.chain import run_chain
+from trackmill.plans.curate import CURATED_TABLE, curate_breweries
+from trackmill.plans.enrich import enrich
+from trackmill.plans.ingest import DEFAULT_READERS, ingest, read_bronze
+from trackmill.plans.publish import publish
+from trackmill.plans.quarantine import quarantine
+from trackmill.reports import all_reports
+from trackmill.schemas import TRACK_COLUMNS, TRACK_DELIVERIES
+from trackmill.serving.pages import DEFAULT_PAGE_SIZE, serve_page
+from trackmill.session import get_session
+from trackmill.sources.database import Database
+from trackmill.sources.folders import TableFolder
+from trackmill.sources.track_csv import header_columns
+from trackmill.streaming.bronze import stream_csv_to_bronze
+from trackmill.streaming.landing import Landing
+from trackmill.streaming.marts import LiveDecadeMart, LiveTopTracks
+from trackmill.streaming.monitoring import HitAlerts, HourlyValidation
+from trackmill.streaming.silver import stream_enrich_silver
+
+Args = argparse.Namespace
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_ARGUMENTS = {
+    "csv": {"help": "track CSV file, or folder of them"},
+    "database": {"help": "JDBC address"},
+    "bronze": {"help": "root of the bronze folders"},
+    "silver": {"help": "root of the silver folder"},
+    "store": {"help": "JDBC address or folder of the marts"},
+    "source": {"help": "Parquet folder to read"},
+    "output": {"help": "folder to write"},
+    "landing": {"help": "folder in which files arrive"},
+    "checkpoint": {"help": "folder in which this stream keeps its progress"},
+    "data": {"help": "folder with the raw tables as <name>.parquet"},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
+    "mart": {"choices": list(MARTS)},
+    "report": {"choices": list(all_reports()), "metavar": "report", "help": "one of %(choices)s"},
+    "--date": {**_DAY, "help": "run date; today by default"},
+    "--ingested-on": {**_DAY, "help": "read only this bronze day"},
+    "--run-id": {"help": "lets another attempt with this id skip the finished stages"},
+    "--artist-table": {"default": "artists"},
+    "--readers": {"type": int, "default": DEFAULT_READERS, "help": "database connections"},
+    "--header-columns": {"action": "store_true", "help": "take the CSV columns from its header"},
+    "--rank-type": {"choices": ["int", "bigint"], "default": "int"},
+    "--preview": {"type": int, "default": 0, "metavar": "ROWS", "help": "print each mart's start"},
+    "--table": {"default": CURATED_TABLE},
+    "--location": {"help": "folder of the table; the warehouse by default"},
+    "--page": {"type": int, "default": 1},
+    "--size": {"type": int, "default": DEFAULT_PAGE_SIZE},
+    "--save": {"metavar": "FOLDER", "help": "write the result to a new folder instead of showing it"},
+    "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. "1 minute"; else stop when done'},
+}
+
+
+def _ingest(spark: SparkSession, args: Args) -> None:
+    """Load the track CSV files and the artist table into bronze."""
+    ingest(spark, args.csv, _database(args.database), args.bronze, args.date, **_sources(spark, args))
+
+
+def _enrich(spark: SparkSession, args: Args) -> None:
+    """Validate, join and rank bronze into silver."""
+    options = {"ingested_on": args.ingested_on, "rank_type": args.rank_type}
+    enrich(spark, args.bronze, args.silver, args.date, **options)
+
+
+def _publish(spark: SparkSession, args: Args) -> None:
+    """Replace the four marts from silver."""
+    publish(spark, args.silver, _store(args.store), preview_rows=args.preview)
+
+
+def _run(spark: SparkSession, args: Args) -> None:
+    """Ingest, enrich and publish in one restartable run."""
+    options = {"run_id": args.run_id, "rank_type": args.rank_type, **_sources(spark, args)}
+    database, run_date = _database(args.database), args.date or date.today()
+    run_chain(spark, args.csv, database, args.bronze, args.silver, run_date, **options)
+
+
+def _curate(spark: SparkSession, args: Args) -> None:
+    """Save the raw brewery folder as a catalog table partitioned by city."""
+    curate_breweries(spark, args.source, args.table, args.location)
+
+
+def _quarantine(spark: SparkSession, args: Args) -> None:
+    """Store the bronze tracks that validation drops, with their reasons."""
+    quarantine(read_bronze(spark, args.bronze, "tracks"), args.output)
+
+
+def _backfill(spark: SparkSession, args: Args) -> None:
+    """Load or reload a range of days of deliveries, leaving other days alone."""
+    deliveries = spark.read.schema(TRACK_DELIVERIES).parquet(args.source)
+    load_days(deliveries, args.output, args.first_day, args.last_day)
+
+
+def _page(spark: SparkSession, args: Args) -> None:
+    """Print one page of a mart as JSON."""
+    page = serve_page(spark, _store(args.store), MARTS[args.mart], args.page, args.size)
+    print(json.dumps(page.as_dict(), ensure_ascii=False))
+
+
+def _report(spark: SparkSession, args: Args) -> None:
+    """Show or save a report on the raw tables."""
+    result = all_reports()[args.report](spark, args.data)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
+def _stream_bronze(spark: SparkSession, args: Args) -> None:
+    """Append arriving track CSV files to bronze."""
+    stream_csv_to_bronze(spark, _landing(args), args.output, args.date).awaitTermination()
+
+
+def _stream_silver(spark: SparkSession, args: Args) -> None:
+    """Append arriving deliveries, with their artists, to silver."""
+    artists = read_bronze(spark, args.bronze, "artists")
+    stream_enrich_silver(spark, _landing(args), args.output, artists).awaitTermination()
+
+
+def _stream_decades(spark: SparkSession, args: Args) -> None:
+    """Keep the audio-by-decade mart of the delivered tracks current."""
+    artists = read_bronze(spark, args.bronze, "artists")
+    LiveDecadeMart(spark, args.output).follow(_landing(args), artists).awaitTermination()
+
+
+def _stream_top_tracks(spark: SparkSession, args: Args) -> None:
+    """Keep the top-tracks mart of the whole catalogue current."""
+    artists, tracks = (read_bronze(spark, args.bronze, name) for name in ("artists", "tracks"))
+    LiveTopTracks(spark, args.output).follow(_landing(args), artists, tracks).awaitTermination()
+
+
+def _stream_validation(spark: SparkSession, args: Args) -> None:
+    """Count kept, dropped, resent and late deliveries per hour."""
+    HourlyValidation(spark, args.output).follow(_landing(args)).awaitTermination()
+
+
+def _stream_alerts(spark: SparkSession, args: Args) -> None:
+    """Record the deliveries that carry a track across the hit line."""
+    HitAlerts(spark, args.output).follow(_landing(args)).awaitTermination()
+
+
+_SOURCE_OPTIONS = "--date --artist-table --readers --header-columns"
+_STREAM = "landing checkpoint output --every"
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], str]] = {
+    "ingest": (_ingest, f"csv database bronze {_SOURCE_OPTIONS}"),
+    "enrich": (_enrich, "bronze silver --date --ingested-on --rank-type"),
+    "publish": (_publish, "silver store --preview"),
+    "run": (_run, f"csv database bronze silver {_SOURCE_OPTIONS} --run-id --rank-type"),
+    "curate": (_curate, "source --table --location"),
+    "quarantine": (_quarantine, "bronze output"),
+    "backfill": (_backfill, "source output first_day last_day"),
+    "page": (_page, "store mart --page --size"),
+    "report": (_report, "report data --save"),
+    "stream-bronze": (_stream_bronze, f"{_STREAM} --date"),
+    "stream-silver": (_stream_silver, f"bronze {_STREAM}"),
+    "stream-decades": (_stream_decades, f"bronze {_STREAM}"),
+    "stream-top-tracks": (_stream_top_tracks, f"bronze {_STREAM}"),
+    "stream-validation": (_stream_validation, _STREAM),
+    "stream-alerts": (_stream_alerts, _STREAM),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Missing arguments and failed jobs end the process with an error status."""
+    parser = argparse.ArgumentParser(prog="trackmill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    args = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s [%(name)s] %(levelname)s: %(message)s")
+    logging.getLogger("trackmill").setLevel(logging.INFO)
+    args.run(get_session(f"trackmill {args.command}"), args)
+
+
+def _database(url: str) -> Database:
+    return Database(url, os.getenv("TRACKMILL_DB_USER"), os.getenv("TRACKMILL_DB_PASSWORD"))
+
+
+def _store(address: str) -> Database | TableFolder:
+    return _database(address) if address.startswith("jdbc:") else TableFolder(address)
+
+
+def _sources(spark: SparkSession, args: Args) -> dict:
+    columns = header_columns(spark, args.csv) if args.header_columns else TRACK_COLUMNS
+    return {"artist_table": args.artist_table, "readers": args.readers, "track_columns": columns}
+
+
+def _landing(args: Args) -> Landing:
+    return Landing(args.landing, args.checkpoint, args.every)

@@ -1,7 +1,9 @@
 """Plain SQL statements of the library's results, in DuckDB's dialect, for cross-checking.
 
 Each statement lies in the ``sql`` folder beside the code that it describes. It reads the raw tables
-by name, and other statements that it lists in a ``-- uses:`` comment.
+by name, and the other statements that it lists in a comment, perhaps with other inputs for them::
+
+    -- uses: mart_top_tracks with silver_input = upsert_tracks
 """
 
 import re
@@ -23,11 +25,17 @@ def statement(name: str, extra_roots: Iterable[Path] = ()) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
+        if part in parts:
+            return
         text = paths[part].read_text(encoding="utf-8")
         for line in _USES.findall(text):
-            for used in line.split(", "):
-                include(used)
-        parts.setdefault(part, f"{part} AS (\n{text})")
+            used, _, replacements = line.partition(" with ")
+            for replaced, source in re.findall(r"(\w+) = (\w+)", replacements):
+                parts[replaced] = statement(source, extra_roots)
+            for other in used.split(", "):
+                include(other)
+        parts[part] = text
 
     include(name)
-    return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
+    expressions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {expressions}\nSELECT * FROM {name}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmill.catalogue.silver import attach_artists, credited_ids
+from trackmill.catalogue.silver import attach_artists, credited_ids, match_artists
 from trackmill.catalogue.tracks import in_covered_decade, is_hit, unique_tracks, valid_tracks
 from trackmill.functions.ordering import descending
 from trackmill.incremental import versions
@@ -42,8 +42,13 @@ class LiveDecadeMart:
         stored = self.tables.read("tracks") if self.tables.exists() else None
         if stored is not None:
             winners = versions.newer_than(stored, winners, versions.TRACK_VERSION)
-        kept = [name for name in winners.columns if name != "id_artists"]
-        weighted = attach_artists(winners, artists).groupBy(*kept).agg(F.count("*").alias("weight"))
+        # A version without an artist list weighs nothing, but still replaces the one before it.
+        credits = winners.withColumn("artist_id", F.explode_outer(credited_ids()))
+        weighted = (
+            match_artists(credits, artists)
+            .groupBy(*winners.drop("id_artists").columns)
+            .agg(F.count("artist_id").alias("weight"))
+        )
         with self.tables.new_version() as version:
             [added] = version.write(tracks=weighted)
             parts = [self._totals(added, 1)]
