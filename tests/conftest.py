@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import session_settings
+from trackmill.operators.skew import HOT_KEY_SETTING
 from trackmill.session import get_session
 from trackmill.sources.database import Database
 
@@ -42,11 +43,12 @@ def database(spark):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan small inputs as large ones are planned: shuffled joins and several partitions."""
+    """Plan small inputs as large ones are planned: shuffled and salted joins, several tasks."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        HOT_KEY_SETTING: "20",
     }
     with session_settings(spark, settings):
         yield

@@ -1,5 +1,6 @@
 """Builders for made-up rows, and comparisons of whole results."""
 
+import csv
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,13 +59,47 @@ def update(update_id, row, changed):
     return {"update_id": update_id, "changed_at": at(changed)} | row
 
 
-def frame(spark, rows, schema):
-    """A DataFrame of dicts or tuples, built through Arrow so that no Python task is needed."""
+def arrow_table(rows, schema):
     struct = StructType.fromDDL(schema)
     named = [
         row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of dicts or tuples, built through Arrow so that no Python task is needed."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def write_parquet(path, rows, schema):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+
+
+def write_tables(folder, tracks=(), artists=(), deliveries=(), updates=()):
+    """Write a data folder and return its path."""
+    write_parquet(folder / "tracks.parquet", tracks, schemas.TRACKS)
+    write_parquet(folder / "artists.parquet", artists, schemas.ARTISTS)
+    write_parquet(folder / "track_deliveries.parquet", deliveries, schemas.TRACK_DELIVERIES)
+    write_parquet(folder / "artist_updates.parquet", updates, schemas.ARTIST_UPDATES)
+    return str(folder)
+
+
+def write_track_csv(path, rows, columns=schemas.TRACK_COLUMNS):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, columns)
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def load_artists(spark, database, rows):
+    """Create the table ``artists``. Derby takes a null VARCHAR only by leaving its column out."""
+    artists = artists_of(spark, rows)
+    writer = artists.where("id IS NOT NULL").write.option("createTableColumnTypes", "id VARCHAR(99)")
+    writer.jdbc(database.url, "artists", mode="overwrite")
+    artists.where("id IS NULL").drop("id").write.jdbc(database.url, "artists", mode="append")
 
 
 def tracks_of(spark, rows):
@@ -139,14 +175,16 @@ def final_plan(result):
 
 @contextmanager
 def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def _tuples(table):

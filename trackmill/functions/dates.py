@@ -1,5 +1,6 @@
 """Release dates, which are free text, and timestamps without a zone."""
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column
@@ -10,6 +11,11 @@ from trackmill.functions.numbers import read_integer
 _DATE_SHAPE = r"^\d{4}(?:-\d{2}){0,2}\z"
 
 
+def date_literal(day: date) -> Column:
+    """``day`` as a column. It goes as text, since ``lit`` fails for years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def release_year(release_date: Column) -> Column:
     """The first four characters of the untrimmed text as an integer, or null."""
     return read_integer(F.substring(release_date, 1, 4))

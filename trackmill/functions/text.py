@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 
 # Either of these starts a remark such as " - Remastered" or " (Live)".
 _TITLE_REMARK = r"(?s)(?: - | \().*"
+_SPELLING_VARIANTS = {"&": "and", "ß": "ss", "ς": "σ"}
 
 
 def unicode_normalized(text: Column, form: str) -> Column:
@@ -28,6 +29,7 @@ def base_title(name: Column) -> Column:
 
 def folded_name(name: Column) -> Column:
     """Only a name's letters and digits, without case, Latin accents or a leading "the"."""
-    lowered = F.lower(F.upper(unicode_normalized(name, "NFKD")))
-    spelled_out = F.regexp_replace(lowered, "&", "and")
-    return F.regexp_replace(spelled_out, r"^\s*the\s|[̀-ͯ]|[^\p{L}\p{M}\p{N}]", "")
+    lowered = F.lower(unicode_normalized(name, "NFKD"))
+    for variant, usual in _SPELLING_VARIANTS.items():
+        lowered = F.replace(lowered, F.lit(variant), F.lit(usual))
+    return F.regexp_replace(lowered, r"^\s*the\s|[̀-ͯ]|[^\p{L}\p{M}\p{N}]", "")

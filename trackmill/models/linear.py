@@ -25,7 +25,8 @@ SOUND_RANGES = {
 }
 SOUND_COLUMNS = tuple(SOUND_RANGES)
 
-_PENALTY = 1e-4
+# Terms are on known scales already. Standardising would blow up the rounding noise of a constant one.
+_PENALTY = {"regParam": 1e-5, "standardization": False}
 # Sums over a cluster differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 6
 
@@ -85,12 +86,12 @@ class LinearModel:
 
 def fit_least_squares(training: DataFrame, terms: Sequence[str], label: Column) -> LinearModel:
     """A lightly penalised least-squares fit, from one aggregation of the normal equations."""
-    return _fit(LinearRegression(solver="normal", regParam=_PENALTY), training, terms, label)
+    return _fit(LinearRegression(solver="normal", **_PENALTY), training, terms, label)
 
 
 def fit_log_odds(training: DataFrame, terms: Sequence[str], label: Column) -> LinearModel:
     """A lightly penalised logistic fit; the score is the log of the odds."""
-    return _fit(LogisticRegression(regParam=_PENALTY, tol=1e-5), training, terms, label)
+    return _fit(LogisticRegression(tol=1e-5, **_PENALTY), training, terms, label)
 
 
 def _fit(

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An eigenvalue of the features' correlation matrix below this is rounding noise around zero.
-_SINGULAR = 1e-12
+# An eigenvalue of the features' correlation matrix below this is rounding noise around zero. The
+# noise grows with the distance of a feature's mean from zero, measured in its own spread.
+_SINGULAR = 1e-13
 
 
 def fit_per_group(
@@ -57,7 +58,7 @@ def _solve(means: np.ndarray, triangle: np.ndarray, varies: np.ndarray) -> list[
     if not (varies[:-1].all() and np.isfinite(covariance).all() and spread.all()):
         return []
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
-    if np.linalg.eigvalsh(correlation)[0] < _SINGULAR:
+    if np.linalg.eigvalsh(correlation)[0] < _SINGULAR * (1 + np.max(np.abs(means[:-1]) / spread)):
         return []
     if not varies[-1]:
         return [means[-1], *np.zeros(len(spread))]

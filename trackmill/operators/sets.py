@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.skew import salted_join
 
-# A group of this size has half a million pairs, which is enough work for one task.
-_LARGE_GROUP = 1_000
+# Pairs grow with the square of a group, so it is spread at a hundredth of a hot key's usual size.
+_ROWS_PER_MEMBER = 100
 
 
 def set_fingerprint(member: str) -> Column:
@@ -21,5 +21,5 @@ def co_members(members: DataFrame, others: DataFrame, group: str, member: str) -
     the pairs of a large group are produced by many tasks.
     """
     partners = others.select(group, F.col(member).alias("partner"))
-    paired = salted_join(members, partners, [group], spread_by=member, hot_key_rows=_LARGE_GROUP)
+    paired = salted_join(members, partners, [group], spread_by=member, rows_per_fact=_ROWS_PER_MEMBER)
     return paired.where(F.col(member) != F.col("partner"))

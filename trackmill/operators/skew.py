@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
+# A key is hot from this many rows on; the session setting overrides the default.
+HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
 # A key outside the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MIN_SLICES = 64
@@ -26,31 +28,33 @@ def salted_join(
     *,
     spread_by: str,
     key_source: DataFrame | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows_per_fact: int = 1,
 ) -> DataFrame:
     """The rows of ``facts.join(dimension, on, how)``, for an inner or left join.
 
     Facts with a hot key are dealt into slices by a hash of the column ``spread_by``, which a
     retried task repeats exactly, and only that key's dimension rows are copied to every slice. Hot
     keys are looked for in ``key_source`` where that is cheaper to compute than ``facts``. The
-    search runs at once, and is skipped if Spark will broadcast the dimension anyway.
+    search runs at once, and is skipped if Spark will broadcast the dimension anyway. If a hot key's
+    facts each have many matches, ``rows_per_fact`` makes them count for more.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    keys = list(on)
+    keys, settings = list(on), facts.sparkSession.conf
     searched = facts if key_source is None else key_source
-    hot = [] if _will_be_broadcast(dimension) else hot_key_hashes(searched, keys, hot_key_rows)
+    min_rows = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))) / rows_per_fact
+    hot = [] if _will_be_broadcast(dimension) else hot_key_hashes(searched, keys, min_rows)
     if not hot:
         return facts.join(dimension, keys, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     slices = F.when(F.xxhash64(*keys).isin(hot), max(partitions, MIN_SLICES)).otherwise(1)
     dealt = facts.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     copied = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: float) -> list[int]:
     """Hashes of the keys with about ``min_rows`` rows or more, judged from a sample.
 
     The answer only decides where rows are processed, never which rows are.

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.functions.dates import date_literal
 from trackmill.plans.job import job
 from trackmill.sources.folders import read_complete, replace_days, stamp_day, within_days
 
@@ -18,9 +19,10 @@ def load_days(deliveries: DataFrame, bronze_path: str, first_day: date, last_day
         if first_day > last_day:
             raise ValueError(f"the first day {first_day} is after the last day {last_day}")
         # Plain bounds on the timestamp reach the scan, which then skips the other days' data.
-        start, last_start = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day))
+        start = date_literal(first_day).cast("timestamp_ntz")
+        end = F.date_add(date_literal(last_day), 1).cast("timestamp_ntz")
         received = F.col("received_at")
-        in_range = (received >= start) & (received < last_start + F.expr("INTERVAL 1 DAY"))
+        in_range = (received >= start) & (received < end)
         stamped = stamp_day(deliveries.where(in_range), received.cast("date"))
         written = replace_days(stamped, bronze_path, first_day, last_day)
         log.info("%s to %s: %d rows written", first_day, last_day, written)

@@ -107,7 +107,7 @@ def _search(
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = np.asarray(pc.list_flatten(points))
-    return values.reshape(len(points), len(values) // max(len(points), 1))
+    return values.reshape(len(points), -1 if len(points) else 1)
 
 
 def _lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:

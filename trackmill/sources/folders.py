@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.functions.dates import date_literal
 from trackmill.operators.metrics import write_measured
 from trackmill.sources import files
 
@@ -52,14 +53,14 @@ def stamp_day(rows: DataFrame, day: date | Column) -> DataFrame:
     clashes = [name for name in rows.columns if name.lower() in DAY_COLUMNS]
     if clashes:
         log.warning("the date stamp replaces the source columns %s", ", ".join(clashes))
-    value = F.lit(day)
+    value = date_literal(day) if isinstance(day, date) else day
     return rows.withColumns({"year": F.year(value), "month": F.month(value), "day": F.day(value)})
 
 
 def within_days(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Keep a range of days, both ends included. On a stored folder, no other day is opened."""
     day = F.make_date(*DAY_COLUMNS)
-    return rows.where(day.between(first_day, last_day))
+    return rows.where(day.between(date_literal(first_day), date_literal(last_day)))
 
 
 def replace_folder(rows: DataFrame, path: str, day: date) -> int:
