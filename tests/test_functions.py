@@ -1,5 +1,4 @@
 import math
-import random
 from datetime import datetime
 
 import pytest
@@ -45,16 +44,6 @@ def test_an_edge_belongs_to_the_upper_band(check, bands):
     check(lambda x: numbers.unit_band(x, bands), edges | just_below | {1.0: bands - 1}, "double")
 
 
-def test_magnitude_blocks_never_fall(spark):
-    dice = random.Random(1)
-    sizes = [10 ** dice.uniform(-320, 308) for _ in range(500)] + [0.0, 5e-324, 1.0, 1.79e308]
-    values = frame(spark, [(sign * size,) for size in sizes for sign in (1, -1)], "x double")
-    pairs = sorted(values.select("x", numbers.magnitude_block(F.col("x"))).collect())
-    blocks = [block for _, block in pairs]
-    assert blocks == sorted(blocks)
-    assert len(set(blocks)) > 900
-
-
 def test_the_list_rule_trims_nothing(check):
     cases = {
         None: None,
@@ -90,12 +79,9 @@ def test_date_forms(check):
     check(dates.date_form, real | impossible | other)
 
 
-def test_clock_floor_keeps_an_hour_that_the_session_zone_skips(check):
-    moment = datetime(2024, 3, 10, 2, 30, 15, 999)
-    floors = {"hour": (2, 0, 0), "minute": (2, 30, 0), "second": (2, 30, 15)}
-    for unit, time in floors.items():
-        cases = {moment: datetime(2024, 3, 10, *time), None: None}
-        check(lambda x, unit=unit: dates.clock_floor(x, unit), cases, "timestamp_ntz")
+def test_hour_start_keeps_an_hour_that_the_session_zone_skips(check):
+    cases = {datetime(2024, 3, 10, 2, 30, 15, 999): datetime(2024, 3, 10, 2), None: None}
+    check(dates.hour_start, cases, "timestamp_ntz")
 
 
 def test_base_titles(check):

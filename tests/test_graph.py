@@ -6,13 +6,16 @@ from itertools import count, pairwise, permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from trackmill.catalogue.queries import track_credits
-from trackmill.graph import network, queries, suggestions, waves
+from trackmill.graph import queries, suggestions, waves
 from trackmill.graph.communities import communities
 from trackmill.graph.influence import influence
+from trackmill.graph.network import MAX_PAIRED_ARTISTS, Network, components
+
+# With the lower limit, every track beyond a duet is an ensemble, and many of these overlap.
+with_and_without_ensembles = pytest.mark.parametrize("max_paired", [MAX_PAIRED_ARTISTS, 2])
 
 
 def odd_line_ups():
@@ -35,6 +38,10 @@ def credits_of(spark, line_ups):
     return frame(spark, rows, "id string, artist_id string")
 
 
+def network_of(spark, line_ups, max_paired=MAX_PAIRED_ARTISTS):
+    return Network(credits_of(spark, line_ups), max_paired)
+
+
 def partners_of(line_ups):
     partners = {name: Counter() for names in line_ups for name in names}
     for names in line_ups:
@@ -65,7 +72,7 @@ def test_components_span_long_chains(spark, like_a_cluster):
     partners = partners_of(line_ups)
     reach = {name: hops_from(name, partners) for name in partners}
     expected = sorted((name, min(found), len(found)) for name, found in reach.items())
-    assert rows_of(network.components(credits_of(spark, line_ups))) == expected
+    assert rows_of(components(network_of(spark, line_ups))) == expected
 
 
 @pytest.mark.parametrize(("source", "start"), [(None, "hub"), ("x", "x"), ("soloist", "soloist")])
@@ -77,11 +84,12 @@ def test_distances(spark, source, start):
         nearer = [other for other in partners[name] if name in hops and hops[other] < hops[name]]
         return min(nearer, default=None)
 
-    result = waves.distances(credits_of(spark, odd_line_ups()), source)
+    result = waves.distances(network_of(spark, odd_line_ups()), source)
     assert rows_of(result) == sorted((name, hops.get(name), via(name)) for name in partners)
 
 
-def test_genres_spread_by_majority_of_distinct_partners(spark, like_a_cluster):
+@with_and_without_ensembles
+def test_genres_spread_by_majority_of_distinct_partners(spark, like_a_cluster, max_paired):
     partners = partners_of(odd_line_ups())
     given = {"c3": ["b", "a"], "c4": ["b"], "c9": ["z"], "fan1": ["y"], "x": ["q"], "idle": ["a"]}
     held, expected = dict(given), dict.fromkeys(partners.keys() - given.keys(), (None,) * 3)
@@ -99,23 +107,25 @@ def test_genres_spread_by_majority_of_distinct_partners(spark, like_a_cluster):
 
     links = [(name, genre) for name, genres in given.items() for genre in genres]
     genres = frame(spark, links, "artist_id string, genre string")
-    result = waves.spread_genres(credits_of(spark, odd_line_ups()), genres)
+    result = waves.spread_genres(network_of(spark, odd_line_ups(), max_paired), genres)
     assert rows_of(result) == sorted((name, *outcome) for name, outcome in expected.items())
 
 
-def test_influence_is_within_its_tolerance_of_the_exact_solution(spark):
+@with_and_without_ensembles
+def test_influence_is_within_its_tolerance_of_the_exact_solution(spark, max_paired):
     partners = {name: others for name, others in partners_of(odd_line_ups()).items() if others}
     names = sorted(partners)
     weights = np.array([[partners[name][other] for other in names] for name in names])
     passing = np.eye(len(names)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(passing, np.full(len(names), 0.15))
 
-    result = rows_of(influence(network.weighted_links(credits_of(spark, odd_line_ups()))))
+    result = rows_of(influence(network_of(spark, odd_line_ups(), max_paired)))
     assert [row[:2] for row in result] == [(name, len(partners[name])) for name in names]
     assert [row[2] for row in result] == pytest.approx(exact, rel=0.005)
 
 
-def test_communities_find_planted_scenes_in_any_layout(spark):
+@with_and_without_ensembles
+def test_communities_find_planted_scenes_in_any_layout(spark, max_paired):
     scenes = [[f"{scene}{n}" for n in range(6)] for scene in "abc"]
     line_ups = [*scenes, *scenes, ["a1", "b1"], ["b2", "c2"], ["x0", "x1"], ["soloist"]]
     partners = partners_of(line_ups[:-1])
@@ -124,7 +134,7 @@ def test_communities_find_planted_scenes_in_any_layout(spark):
         for name in sorted(partners)
     ]
     credits = credits_of(spark, line_ups[::-1]).repartition(3)
-    assert rows_of(communities(network.weighted_links(credits))) == expected
+    assert rows_of(communities(Network(credits, max_paired))) == expected
 
 
 def test_communities_of_the_sample_tables_are_dense(spark, data_root):
@@ -156,20 +166,40 @@ def test_shortlists_are_exact_without_pairing_a_hubs_partners(spark, like_a_clus
         ranked = sorted((-scores[c], c) for c in scores if c != name and c not in others)
         expected += [(name, place, c) for place, (_, c) in enumerate(ranked[:3], 1)]
 
-    links = network.weighted_links(credits_of(spark, odd_line_ups()))
-    links = links.withColumn("chance", F.col("weight") / F.col("strength"))
-    result = suggestions.shortlists(links, 3, hub_partners=5)
+    steps = suggestions.walk_steps(network_of(spark, odd_line_ups()).links)
+    result = suggestions.shortlists(steps, 3, hub_links=5)
     assert rows_of(result, "artist_id", "position", "candidate") == sorted(expected)
 
 
 def test_a_small_network_is_offered_all_its_strangers(spark):
     line_ups = [["a", "b", "c"], ["c", "d"], ["x", "y"], ["soloist"]]
     offered = defaultdict(str)
-    for name, _, other in rows_of(suggestions.suggest_partners(credits_of(spark, line_ups))):
+    for name, _, other in rows_of(suggestions.suggest_partners(network_of(spark, line_ups))):
         offered[name] += other
     assert offered == {"a": "dxy", "b": "dxy", "c": "xy", "d": "abxy", "x": "cabd", "y": "cabd"}
 
 
+def test_partners_from_an_ensemble_are_never_suggested(spark):
+    choir = [f"choir{n}" for n in range(12)]
+    line_ups = [choir, [*choir[:8], "guest"], *pairwise(choir), ["choir1", "x"], ["x", "y"]]
+    partners = partners_of(line_ups)
+    result = suggestions.suggest_partners(network_of(spark, line_ups, max_paired=2), count=2)
+    offered = defaultdict(list)
+    for name, _, other in rows_of(result):
+        offered[name].append(other)
+    for name, known in partners.items():
+        strangers = partners.keys() - known.keys() - {name}
+        assert len(offered[name]) == len(strangers & set(offered[name])) == min(2, len(strangers))
+
+
+def test_the_artists_of_a_huge_ensemble_are_counted_but_never_paired(spark):
+    crowd = [f"voice{n}" for n in range(30_000)]
+    network = network_of(spark, [crowd, crowd[:20_000], ["voice1", "voice2"], ["voice1", "guest"]])
+    counts = dict(network.partner_counts().collect())
+    assert counts == dict.fromkeys(crowd, 29_999) | {"voice1": 30_000, "guest": 1}
+    assert (network.links.count(), network.ensembles.circles.count()) == (4, 60_000)
+
+
 def test_suggestions_foresee_held_out_collaborations(spark, data_root):
     line_ups = sample_line_ups(spark, data_root)
     known, later = (

@@ -14,10 +14,10 @@ from trackmill.operators.dedupe import first_per_key, newest_per_key
 from trackmill.operators.least_squares import fit_per_group
 from trackmill.operators.means import Totals, group_means
 from trackmill.operators.metrics import write_measured
-from trackmill.operators.ranking import number_rows, top_per_large_group
+from trackmill.operators.ranking import leading_entries, number_rows, top_per_large_group
 from trackmill.operators.running import Running, Span, with_running
 from trackmill.operators.sets import co_members, set_fingerprint
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import HotKeys, many_to_many_join, salted_join
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -38,12 +38,39 @@ def test_salted_join_gives_the_rows_of_a_plain_join(spark, facts, how):
     assert rows_of(salted) == rows_of(facts.join(dimension, "key", how))
 
 
+def assert_spread_over_all_tasks(joined, key):
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    loads = np.bincount([task for row_key, task in placed if row_key == key])
+    assert np.count_nonzero(loads) == 3
+    assert loads.max() < 0.6 * loads.sum()
+
+
 def test_salted_join_spreads_a_hot_key_over_all_tasks(facts):
     joined = salted_join(facts, facts.groupBy("key").count(), ["key"], spread_by="n")
-    placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
-    loads = np.bincount([task for key, task in placed if key == "hot"])
-    assert len(loads) == 3
-    assert loads.max() < 0.6 * loads.sum()
+    assert_spread_over_all_tasks(joined, "hot")
+
+
+def test_salted_join_spreads_copies_of_one_row(spark):
+    copies = spark.range(3000, numPartitions=30).selectExpr("string(id DIV 2000) AS key", "7 AS n")
+    joined = salted_join(copies, copies.groupBy("key").count(), ["key"], spread_by="n")
+    assert_spread_over_all_tasks(joined, "0")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_many_to_many_join_spreads_hot_dimension_keys(spark, facts, how):
+    key = "CASE WHEN id = 0 THEN 'k11' ELSE array('k5', 'unused', 'warm', NULL)[id % 4] END"
+    dimension = spark.range(120, numPartitions=30).selectExpr(f"{key} AS key", "id AS label")
+    joined = many_to_many_join(facts, dimension, ["key"], how, spread_by="n")
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
+    assert_spread_over_all_tasks(joined, "k5")
+
+
+def test_hot_keys_from_another_table_change_no_row(spark, facts):
+    unrelated = HotKeys(frame(spark, [("k5",)] * 50, "other string"), "other")
+    dimension = facts.groupBy("key").count()
+    joined = salted_join(facts, dimension, ["key"], "left", spread_by="n", hot=unrelated)
+    assert len(unrelated.hashes) == 1
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", "left"))
 
 
 def test_a_small_dimension_is_not_salted(spark, facts):
@@ -57,17 +84,22 @@ def test_salted_join_refuses_joins_that_would_repeat_dimension_rows(facts):
         salted_join(facts, facts, ["key"], "full", spread_by="n")
 
 
-def test_running_aggregates_equal_plain_windows(facts):
-    actual = with_running(
-        facts,
-        ["key"],
-        ["n"],
-        F.floor(F.col("n") / 50),
-        before=Running(F.sum, "value"),
-        highest=Running(F.max, "value"),
-        following=Running(F.min, "n", Span.AFTER),
-        total=Running(F.sum, "value", Span.GROUP),
-    )
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"spark.sql.shuffle.partitions": "17"}, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}],
+    ids=["few ranges", "many ranges", "small table"],
+)
+def test_running_aggregates_equal_plain_windows(spark, facts, settings):
+    with session_settings(spark, settings):
+        actual = with_running(
+            facts,
+            ["key"],
+            ["n"],
+            before=Running(F.sum, "value"),
+            highest=Running(F.max, "value"),
+            following=Running(F.min, "n", Span.AFTER),
+            total=Running(F.sum, "value", Span.GROUP),
+        )
     ordered = Window.partitionBy("key").orderBy("n")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     expected = facts.select(
@@ -105,6 +137,16 @@ def test_number_rows_counts_on_across_tasks(facts):
     assert rows_of(numbered, "row_index", "n", "total") == [(*row, 600) for row in enumerate(order)]
 
 
+def test_readers_get_only_the_start_of_their_ranking(spark, facts):
+    wishes = [("a", "hot", 2), ("b", "k5", 3), ("c", "unused", 1)]
+    readers = frame(spark, wishes, "reader string, key string, depth int")
+    order = [descending("n")]
+    by_key = leading_entries(readers, facts, ["key"], order, spread_by="reader")
+    assert rows_of(by_key, "reader", "n") == [("a", 595), ("a", 596), ("b", 5)]
+    overall = leading_entries(readers, facts.select("n"), [], order, spread_by="reader")
+    assert rows_of(overall.where("reader != 'b'"), "n") == [(598,), (599,), (599,)]
+
+
 def test_quantiles_are_exact(spark):
     dice = random.Random(3)
     pool = [0.0, -0.0, -3.5, 1e12, *(dice.gauss(0, 50) for _ in range(60))]

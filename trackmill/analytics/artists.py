@@ -14,7 +14,7 @@ from trackmill.catalogue.silver import artist_dimension, with_decade_rank
 from trackmill.catalogue.tracks import in_covered_decade, is_hit, unique_tracks
 from trackmill.functions.ordering import descending
 from trackmill.operators.ranking import top_per_large_group
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import many_to_many_join, salted_join
 from trackmill.workspace import materialize
 
 
@@ -71,7 +71,7 @@ def decade_charts(valid: DataFrame, artists: DataFrame, last_rank: int = 10) ->
     credits = track_credits(salted_join(valid, chart.select("id"), ["id"], spread_by="id_artists"))
     names = artist_dimension(artists).select("artist_id", "artist_name").dropna().distinct()
     billing = (
-        salted_join(credits, names, ["artist_id"], spread_by="id")
+        many_to_many_join(credits, names, ["artist_id"], spread_by="id")
         .groupBy("id")
         .agg(F.array_join(F.sort_array(F.collect_set("artist_name")), "; ").alias("artist_names"))
     )

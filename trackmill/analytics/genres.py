@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.catalogue.links import artist_genres, credit_items, credited_tracks, credits_with
+from trackmill.catalogue.links import artist_genres, credited_tracks, credits_with
+from trackmill.catalogue.silver import hot_artists
 from trackmill.catalogue.tracks import in_covered_decade, unique_tracks
 from trackmill.marts.definitions import by_genre
 from trackmill.operators.sets import co_members
@@ -104,7 +105,5 @@ def cooccurrence(artists: DataFrame) -> DataFrame:
 
 def _with_genres(credits: DataFrame, genres: DataFrame, valid: DataFrame) -> DataFrame:
     """One row per track and genre, however many of its artists have that genre."""
-    linked = salted_join(
-        credits, genres, ["artist_id"], spread_by="id", key_source=credit_items(valid)
-    )
+    linked = salted_join(credits, genres, ["artist_id"], spread_by="id", hot=hot_artists(valid))
     return linked.drop("artist_id").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.catalogue.tracks import unique_tracks
 from trackmill.functions.lists import list_items, split_list
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import HotKeys, salted_join
 
 
 def credit_items(valid: DataFrame) -> DataFrame:
@@ -33,22 +33,21 @@ def credited_tracks(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def credits_with(valid: DataFrame, per_track: DataFrame) -> DataFrame:
     """The credits of the tracks in ``per_track``, which has one row per id, with its columns."""
-    credits = track_credits(valid).drop("credit_position")
-    return salted_join(credits, per_track, ["id"], spread_by="artist_id", key_source=valid)
+    items = credit_items(valid).drop("credit_position")
+    # Repeats are dropped after the join, whose partitioning then serves for both.
+    joined = salted_join(items, per_track, ["id"], spread_by="artist_id", hot=HotKeys(valid, "id"))
+    return joined.distinct()
 
 
 def artist_genres(artists: DataFrame) -> DataFrame:
     """One row per artist id and genre, over all rows of that id."""
-    return (
-        artists.where(F.col("id").isNotNull())
-        .select(F.col("id").alias("artist_id"), F.explode(list_items(F.col("genres"))).alias("genre"))
-        .distinct()
-    )
+    genre = F.explode(list_items(F.col("genres")))
+    identified = artists.where(F.col("id").isNotNull())
+    return identified.select(F.col("id").alias("artist_id"), genre.alias("genre")).distinct()
 
 
 def artist_genre_links(artists: DataFrame) -> DataFrame:
     """:func:`artist_genres` with each artist's number of genres."""
     links = artist_genres(artists)
     sizes = links.groupBy("artist_id").agg(F.count("*").cast("int").alias("nb_genres"))
-    ids = artists.select(F.col("id").alias("artist_id"))
-    return salted_join(links, sizes, ["artist_id"], spread_by="genre", key_source=ids)
+    return salted_join(links, sizes, ["artist_id"], spread_by="genre", hot=HotKeys(artists, "id"))

@@ -33,7 +33,7 @@ def artist_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid track row with each of its artists, not yet ranked."""
-    return silver.attach_artists(valid_tracks(spark, data_dir), read_artists(spark, data_dir))
+    return silver.silver_rows(read_tracks(spark, data_dir), read_artists(spark, data_dir))
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:

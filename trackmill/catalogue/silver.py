@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackmill.catalogue.tracks import valid_tracks
 from trackmill.functions.lists import split_list
 from trackmill.functions.numbers import read_decimal, read_integer
-from trackmill.operators.skew import salted_join
+from trackmill.operators.means import group_means
+from trackmill.operators.metrics import is_small
+from trackmill.operators.skew import HotKeys, many_to_many_join
 
 
 def artist_dimension(artists: DataFrame) -> DataFrame:
@@ -30,14 +33,28 @@ def credited_ids() -> Column:
     return split_list(F.col("id_artists"))
 
 
-def attach_artists(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """Silver rows without the rank. Nothing is de-duplicated, and a null list gives no row."""
-    return match_artists(tracks.withColumn("artist_id", F.explode(credited_ids())), artists)
+def hot_artists(tracks: DataFrame) -> HotKeys:
+    """The most credited ids. Raw tracks serve as well as valid ones, and need only one column."""
+    return HotKeys(tracks, F.explode(credited_ids()))
 
 
-def match_artists(credits: DataFrame, artists: DataFrame) -> DataFrame:
+def silver_rows(raw_tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """The unranked silver rows of raw tracks."""
+    return attach_artists(valid_tracks(raw_tracks), artists, hot_artists(raw_tracks))
+
+
+def attach_artists(tracks: DataFrame, artists: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each track with each of its artists. Nothing is de-duplicated; a null list gives no row."""
+    return match_artists(tracks.withColumn("artist_id", F.explode(credited_ids())), artists, hot)
+
+
+def match_artists(credits: DataFrame, artists: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the artist columns of every row with that ``artist_id``, or nulls if there is none."""
-    return salted_join(credits, artist_dimension(artists), ["artist_id"], "left", spread_by="id")
+    dimension = artist_dimension(artists).where(F.col("artist_id").isNotNull())
+    if not is_small(dimension) and is_small(credits):
+        # A left join cannot broadcast its left side, so a small batch would shuffle every artist.
+        dimension = dimension.join(credits, "artist_id", "left_semi")
+    return many_to_many_join(credits, dimension, ["artist_id"], "left", spread_by="id", hot=hot)
 
 
 def with_decade_rank(
@@ -70,6 +87,4 @@ def with_decade_rank(
 
 def decade_summary(silver: DataFrame) -> DataFrame:
     """Unrounded means for every decade that occurs, unknown and implausible ones included."""
-    features = ("popularity", "danceability", "energy")
-    means = [F.avg(feature).alias(f"avg_{feature}") for feature in features]
-    return silver.groupBy("decade").agg(*means, F.count("*").alias("nb_tracks"))
+    return group_means(silver, ["decade"], ["popularity", "danceability", "energy"])

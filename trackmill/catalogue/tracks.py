@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.dates import decade_of, release_year
-from trackmill.functions.numbers import read_decimal, read_integer
+from trackmill.functions.numbers import is_integer_text, read_decimal, whole_part
 from trackmill.functions.ordering import descending
 from trackmill.operators.dedupe import first_per_key
 from trackmill.schemas import TRACK_COLUMNS
@@ -36,11 +36,13 @@ def in_covered_decade() -> Column:
 
 def rules() -> dict[str, Column]:
     """What a raw row must meet, by the reason given if it does not. A null result fails."""
+    popularity, duration = F.col("popularity"), F.col("duration_ms")
+    in_range = whole_part(popularity).between(0, MAX_POPULARITY)
     return {
         "null_id": F.col("id").isNotNull(),
         "null_name": F.col("name").isNotNull(),
-        "bad_popularity": read_integer(F.col("popularity")).between(0, MAX_POPULARITY),
-        "bad_duration": read_integer(F.col("duration_ms"), "bigint") > 0,
+        "bad_popularity": is_integer_text(popularity) & in_range,
+        "bad_duration": is_integer_text(duration) & (whole_part(duration, "bigint") > 0),
         "bad_release_date": F.length("release_date") >= 4,
     }
 
@@ -56,8 +58,8 @@ def valid_tracks(raw: DataFrame) -> DataFrame:
     An unreadable audio feature or year becomes null and the row stays. Other columns pass through.
     """
     typed = {
-        "popularity": read_integer(F.col("popularity")),
-        "duration_ms": read_integer(F.col("duration_ms"), "bigint"),
+        "popularity": whole_part(F.col("popularity")),
+        "duration_ms": whole_part(F.col("duration_ms"), "bigint"),
         **{name: read_decimal(F.col(name)) for name in DECIMAL_COLUMNS},
         "release_year": release_year(F.col("release_date")),
     }

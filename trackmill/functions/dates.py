@@ -1,7 +1,6 @@
 """Release dates, which are free text, and timestamps without a zone."""
 
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,9 +37,7 @@ def date_form(release_date: Column) -> Column:
     )
 
 
-def clock_floor(timestamp: Column, unit: Literal["hour", "minute", "second"]) -> Column:
-    """The start of the clock's ``unit``. Unlike ``date_trunc``, it ignores the session's zone."""
-    parts = {"hour": F.hour, "minute": F.minute, "second": F.second}
-    kept = list(parts.values())[: list(parts).index(unit) + 1]
+def hour_start(timestamp: Column) -> Column:
+    """The start of the clock hour. Unlike ``date_trunc``, it ignores the session's zone."""
     midnight = timestamp.cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(F.lit(0), *(part(timestamp) for part in kept))
+    return midnight + F.make_dt_interval(hours=F.hour(timestamp))

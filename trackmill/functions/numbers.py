@@ -11,9 +11,19 @@ INTEGER_TEXT = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
 DECIMAL_TEXT = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
+def is_integer_text(text: Column) -> Column:
+    """Whether ``text`` is written like ``'85'`` or ``' 85.7 '``, and not like ``'1e2'``."""
+    return text.rlike(INTEGER_TEXT)
+
+
+def whole_part(integer_text: Column, data_type: str = "int") -> Column:
+    """The value of text that passes :func:`is_integer_text`; null if too large for the type."""
+    return F.substring_index(integer_text, ".", 1).try_cast(data_type)
+
+
 def read_integer(text: Column, data_type: str = "int") -> Column:
     """Read ``' 85.7 '`` as 85; ``'1e2'`` and values too large for the type are null."""
-    return F.when(text.rlike(INTEGER_TEXT), F.substring_index(text, ".", 1).try_cast(data_type))
+    return F.when(is_integer_text(text), whole_part(text, data_type))
 
 
 def read_decimal(text: Column) -> Column:
@@ -36,13 +46,3 @@ def unit_band(value: Column, bands: int) -> Column:
     edge = F.rint(value * bands)
     band = F.when(value < edge / bands, edge - 1).otherwise(edge)
     return clamp(band, 0, bands - 1).cast("int")
-
-
-def magnitude_block(value: Column, blocks_per_doubling: int = 64) -> Column:
-    """A number shared by values within about one percent of each other, rising with the value.
-
-    It cuts any range of doubles into ordered blocks without a look at the data.
-    """
-    doublings = F.log2(F.abs(value)) - math.log2(math.ulp(0.0))
-    block = F.signum(value) * (F.floor(doublings * blocks_per_doubling) + 1)
-    return F.when(value == 0, 0.0).otherwise(block)

@@ -11,9 +11,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.graph.network import linked_artists, name_groups
-from trackmill.operators.skew import salted_join
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.functions.ordering import descending
+from trackmill.graph.network import Network, name_groups
+from trackmill.operators.dedupe import first_per_key
+from trackmill.operators.skew import HotKeys, salted_join
+from trackmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,82 +24,124 @@ _RESTING = 4
 
 
 def communities(
-    links: DataFrame, seed: int = 0, sweeps_per_level: int = 3, min_gain: float = 0.05
+    network: Network, seed: int = 0, sweeps_per_level: int = 3, min_gain: float = 0.05
 ) -> DataFrame:
     """Each linked artist's community, named after its smallest id, and that community's size.
 
     Levels are added until one raises the modularity by less than ``min_gain``.
     """
-    artists = linked_artists(links)
-    members = artists.select("artist_id", "nb_partners", F.col("artist_id").alias("label"))
-    total, squares = artists.agg(F.sum("strength"), F.sum(F.pow("strength", 2))).first()
-    if total is None:
-        return name_groups(members, "community_id")
-
-    edges = links.select(F.col("artist_id").alias("node"), "partner", "weight")
-    modularity = -squares / total**2
-    for level in count():
-        nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-        nodes = nodes.withColumn("label", F.col("node"))
-        for sweep in range(sweeps_per_level):
-            moved = _sweep(edges, nodes, total, f"{seed}/{level}/{sweep}", uphill_only=sweep == 0)
+    members, level = _first_level(network)
+    for number in count():
+        if not level.total_weight:
+            break
+        nodes = level.divided(sweeps_per_level, f"{seed}/{number}")
+        coarser = level.contracted(nodes)
+        gain = coarser.modularity - level.modularity
+        log.info("level %d: modularity %.3f", number, coarser.modularity)
+        if gain <= 0:
+            break
+        merged = nodes.select(F.col("node").alias("label"), F.col("label").alias("merged"))
+        members = salted_join(members, merged, ["label"], spread_by="artist_id")
+        members = materialize(members.withColumn("label", F.col("merged")).drop("merged"), "members")
+        if gain < min_gain:
+            break
+        level = coarser
+    return name_groups(members, "community_id")
+
+
+class _Level:
+    """A stored network of ``node``, ``partner`` and ``weight``, both ways round.
+
+    A node stands for one or more artists, and the links among those are its link to itself.
+    :attr:`modularity` is that of the division in which every node is a community.
+    """
+
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges = edges.toDF("node", "partner", "weight")
+        self.hubs = HotKeys(self.edges, "node")
+        inner = F.when(F.col("node") == F.col("partner"), F.col("weight")).otherwise(0)
+        self.nodes = self.edges.groupBy("node").agg(
+            F.sum("weight").alias("strength"), F.sum(inner).alias("inner")
+        )
+        sums = self.nodes.agg(F.sum("strength"), F.sum("inner"), F.sum(F.pow("strength", 2)))
+        total, inner_weight, squares = sums.first()
+        self.total_weight = total or 0
+        self.modularity = inner_weight / total - squares / total**2 if total else 0.0
+
+    def divided(self, sweeps: int, salt: str) -> DataFrame:
+        """Each node with the ``label`` of the community that it has moved to."""
+        nodes = self.nodes.select("node", "strength", F.col("node").alias("label"))
+        for sweep in range(sweeps):
+            moved = self._sweep(nodes, f"{salt}/{sweep}", uphill_only=sweep == 0)
             nodes = materialize(moved, "communities")
-        edges, reached = _contract(edges, nodes, total)
-        gain, modularity = reached - modularity, reached
-        log.info("level %d: modularity %.3f", level, modularity)
-        if gain > 0:
-            merged = nodes.select(F.col("node").alias("label"), F.col("label").alias("merged"))
-            members = salted_join(members, merged, ["label"], spread_by="artist_id")
-            members = members.drop("label").withColumnRenamed("merged", "label")
-        if gain <= 0 or gain < min_gain:
-            return name_groups(materialize(members, "members"), "community_id")
-
-
-def _sweep(
-    edges: DataFrame, nodes: DataFrame, total: int, salt: str, *, uphill_only: bool
-) -> DataFrame:
-    """Move nodes to their best community.
+        return nodes
+
+    def contracted(self, nodes: DataFrame) -> "_Level":
+        """The level whose nodes are the communities of ``nodes``."""
+        labelled = self.edges
+        for end, other in (("node", "partner"), ("partner", "node")):
+            labels = nodes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
+            labelled = salted_join(labelled, labels, [end], spread_by=other, hot=self.hubs)
+        coarser = labelled.groupBy("node_label", "partner_label").agg(F.sum("weight").alias("sum"))
+        return _Level(materialize(coarser, "coarser-network"))
+
+    def _sweep(self, nodes: DataFrame, salt: str, *, uphill_only: bool) -> DataFrame:
+        """Move nodes to their best community.
+
+        In a level's first sweep all nodes are alone, and all may move, but only to a heavier one.
+        """
+        if uphill_only:
+            rank, own_rank = (
+                F.array(f"{side}_strength", F.xxhash64(F.lit(salt), side))
+                for side in ("label", "own")
+            )
+            may_move = rank > own_rank
+        else:
+            may_move = F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(_RESTING)) != 0
+        stays = F.col("label") == F.col("own")
+        others = F.col("label_strength") - F.when(stays, F.col("strength")).otherwise(0)
+        gain = F.col("weight") - others / self.total_weight * F.col("strength")
+        best = F.max(F.struct(gain, stays, F.xxhash64(F.lit(salt), "label"), "label"))
+        allowed = self._options(nodes).where(stays | may_move)
+        return allowed.groupBy("node", "strength").agg(best["label"].alias("label"))
+
+    def _options(self, nodes: DataFrame) -> DataFrame:
+        """The ``weight`` of each node's links into its ``own`` and every neighbouring community."""
+        weights = nodes.groupBy("label").agg(F.sum("strength").alias("label_strength"))
+        placed = salted_join(nodes, weights, ["label"], spread_by="node")
+        theirs = placed.select(F.col("node").alias("partner"), "label", "label_strength")
+        between = self.edges.where(F.col("node") != F.col("partner"))
+        offers = salted_join(between, theirs, ["partner"], spread_by="node", hot=self.hubs)
+        staying = placed.select("node", "label", "label_strength", F.lit(0).alias("weight"))
+        options = (
+            offers.drop("partner")
+            .unionByName(staying)
+            .groupBy("node", "label", "label_strength")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        own = placed.withColumnsRenamed({"label": "own", "label_strength": "own_strength"})
+        return salted_join(options, own, ["node"], spread_by="label", hot=self.hubs)
+
 
-    In a level's first sweep all nodes are alone, and all may move, but only to a heavier one.
+def _first_level(network: Network) -> tuple[DataFrame, _Level]:
+    """Each linked artist with the ``label`` of their node, and the network of these nodes.
+
+    The artists of an ensemble start as one node, so their links are counted but never listed. An
+    artist in several ensembles starts with the largest.
     """
-    weights = nodes.groupBy("label").agg(F.sum("strength").alias("label_strength"))
-    placed = salted_join(nodes, weights, ["label"], spread_by="node")
-    theirs = placed.select(F.col("node").alias("partner"), "label", "label_strength")
-    between = edges.where(F.col("node") != F.col("partner"))
-    offers = salted_join(between, theirs, ["partner"], spread_by="node").drop("partner")
-    staying = placed.select("node", "label", "label_strength", F.lit(0).alias("weight"))
-    options = (
-        offers.unionByName(staying)
-        .groupBy("node", "label", "label_strength")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    own = placed.withColumnsRenamed({"label": "own", "label_strength": "own_strength"})
-    options = salted_join(options, own, ["node"], spread_by="label", key_source=edges)
-
-    stays = F.col("label") == F.col("own")
-    if uphill_only:
-        rank, own_rank = (
-            F.array(f"{side}_strength", F.xxhash64(F.lit(salt), side)) for side in ("label", "own")
-        )
-        may_move = rank > own_rank
-    else:
-        may_move = F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(_RESTING)) != 0
-    others = F.col("label_strength") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - others / total * F.col("strength")
-    best = F.max(F.struct(gain, stays, F.xxhash64(F.lit(salt), "label"), "label"))
-    return (
-        options.where(stays | may_move).groupBy("node", "strength").agg(best["label"].alias("label"))
-    )
-
-
-def _contract(edges: DataFrame, nodes: DataFrame, total: int) -> tuple[DataFrame, float]:
-    """The stored network of the communities, with inner links as loops, and their modularity."""
-    labelled = edges
-    for end, other in (("node", "partner"), ("partner", "node")):
-        labels = nodes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        labelled = salted_join(labelled, labels, [end], spread_by=other, key_source=edges)
-    coarser = labelled.groupBy("node_label", "partner_label").sum("weight").toDF(*edges.columns)
-    inner = F.sum(F.when(F.col("node") == F.col("partner"), F.col("weight")).otherwise(0))
-    coarser, measured = materialize_measured(coarser, "coarser-network", inner=inner)
-    shares = nodes.groupBy("label").agg((F.sum("strength") / total).alias("share"))
-    return coarser, measured["inner"] / total - shares.agg(F.sum(F.pow("share", 2))).first()[0]
+    members = network.partner_counts()
+    if not network.ensembles:
+        return members.withColumn("label", F.col("artist_id")), _Level(network.links)
+
+    largest_first = [descending("nb_artists"), "id"]
+    homes = first_per_key(network.ensembles.credits, ["artist_id"], largest_first)
+    label = F.coalesce("first_artist", "artist_id").alias("label")
+    members = members.join(homes, "artist_id", "left").select(*members.columns, label)
+    members = materialize(members, "members")
+
+    labelled = salted_join(network.shared_credits, members, ["artist_id"], spread_by="id")
+    seats = materialize(labelled.groupBy("id", "label").count(), "seats")
+    facing = salted_join(seats, seats.toDF("id", "other", "nb_other"), ["id"], spread_by="label")
+    nb_partners = F.col("nb_other") - (F.col("label") == F.col("other")).cast("int")
+    edges = facing.groupBy("label", "other").agg(F.sum(F.col("count") * nb_partners).alias("sum"))
+    return members, _Level(materialize(edges, "coarser-network"))

@@ -1,20 +1,24 @@
-"""Weighted PageRank of the collaboration network."""
+"""Weighted PageRank of the collaboration network.
 
-from collections.abc import Iterator
+The steps work on each artist's *rate*: their score divided by their strength, which is what they
+pass on for every track shared with a partner.
+"""
+
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.graph.network import linked_artists
-from trackmill.operators.skew import salted_join
+from trackmill.graph.network import Network
+from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize, materialize_measured
 
 _STEPS_PER_TABLE = 6
 _MAX_TABLES = 100
 
 
-def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each linked artist's score, averaging 1, with a relative error of at most ``tolerance``.
 
     A score is ``1 - damping`` plus ``damping`` times what the partners pass on, each in proportion
@@ -23,38 +27,75 @@ def influence(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    artists = linked_artists(links)
-    # An artist's empty link to itself carries its own scores along, which saves a join per step.
-    routes = materialize(
-        links.select("artist_id", "partner", (F.col("weight") / F.col("strength")).alias("share"))
-        .union(artists.select("artist_id", "artist_id", F.lit(0.0))),
-        "routes",
+    pass_on = _passing(network)
+    even_start = 1 / F.sum(F.col("nb_artists") - 1)
+    rates = network.shared_credits.groupBy("artist_id").agg(
+        even_start.alias("rate"), even_start.alias("last_rate")
     )
-    scores = artists.select("artist_id", F.lit(1.0).alias("guess"), F.lit(1.0).alias("last_guess"))
     boosts = _chebyshev_boosts(damping)
     for _ in range(_MAX_TABLES):
         for boost in islice(boosts, _STEPS_PER_TABLE):
-            scores = _step(routes, scores, damping, boost)
-        miss = F.max(F.abs(F.col("score") - F.col("last_guess")))
-        scores, measured = materialize_measured(scores, "scores", miss=miss)
+            rates = _next_rates(pass_on(rates), damping, boost)
+        rates, measured = materialize_measured(rates, "scores", miss=F.max("miss"))
         if (measured["miss"] or 0.0) <= tolerance * (1 - damping):
-            return artists.join(scores, "artist_id").select("artist_id", "nb_partners", "score")
+            return network.partner_counts().join(rates.select("artist_id", "score"), "artist_id")
     raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
 
-def _step(routes: DataFrame, scores: DataFrame, damping: float, boost: float) -> DataFrame:
-    own = F.col("artist_id") == F.col("partner")
-    score = (1 - damping) + damping * F.sum(F.col("guess") * F.col("share"))
-    earlier = F.max(F.when(own, F.col("last_guess")))
-    return (
-        salted_join(routes, scores, ["artist_id"], spread_by="partner")
-        .groupBy("partner")
-        .agg(
-            score.alias("score"),
-            (earlier + (score - earlier) * boost).alias("guess"),
-            F.max(F.when(own, F.col("guess"))).alias("last_guess"),
-        )
-        .withColumnRenamed("partner", "artist_id")
+def _passing(network: Network) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds to each artist's rates their ``strength`` and what they ``received``.
+
+    An ensemble is a pool: its artists pay into it, and each is paid its sum less their own part.
+    """
+    routes = materialize(_routes(network), "routes")
+    hubs = HotKeys(routes, "artist_id")
+    own = ~F.col("is_pool") & (F.col("artist_id") == F.col("target"))
+    parts = {
+        "received": F.col("rate") * F.col("weight"),
+        "strength": F.col("weight"),
+        "rate": F.when(own, F.col("rate")),
+        "last_rate": F.when(own, F.col("last_rate")),
+    }
+    sums = [F.sum(part).alias(name) for name, part in parts.items()]
+    payees = routes.where(own | F.col("is_pool")).drop("weight")
+    pools = HotKeys(payees, "target", "is_pool")
+
+    def pass_on(rates: DataFrame) -> DataFrame:
+        sent = salted_join(routes, rates, ["artist_id"], spread_by="target", hot=hubs)
+        arrived = sent.groupBy("target", "is_pool").agg(*sums)
+        if not network.ensembles:
+            return arrived.withColumnRenamed("target", "artist_id")
+        paid = salted_join(payees, arrived, ["target", "is_pool"], spread_by="artist_id", hot=pools)
+        return paid.groupBy("artist_id").agg(*(F.sum(name).alias(name) for name in parts))
+
+    return pass_on
+
+
+def _routes(network: Network) -> DataFrame:
+    """With what ``weight`` each artist pays a ``target``: a partner, a pool or the artist itself.
+
+    The route to itself carries an artist's own rates along, which saves a join per step, and its
+    negative weight takes the artist's own part out of the pools.
+    """
+    selves = network.shared_credits.select("artist_id", F.lit(0).alias("weight"))
+    routes = network.links.select("artist_id", "partner", F.lit(False), "weight")
+    if network.ensembles:
+        members = network.ensembles.credits
+        selves = selves.union(members.select("artist_id", F.lit(-1)))
+        routes = routes.union(members.select("artist_id", "id", F.lit(True), F.lit(1)))
+    selves = selves.groupBy("artist_id").agg(F.col("artist_id"), F.lit(False), F.sum("weight"))
+    return routes.union(selves).toDF("artist_id", "target", "is_pool", "weight")
+
+
+def _next_rates(arrived: DataFrame, damping: float, boost: float) -> DataFrame:
+    score = (1 - damping) + damping * F.col("received")
+    rate, last_rate, strength = F.col("rate"), F.col("last_rate"), F.col("strength")
+    return arrived.select(
+        "artist_id",
+        score.alias("score"),
+        F.abs(score - rate * strength).alias("miss"),
+        (last_rate + (score / strength - last_rate) * boost).alias("rate"),
+        rate.alias("last_rate"),
     )
 
 

@@ -1,13 +1,61 @@
 """Who works with whom, and which artists are connected at all."""
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.links import credited_tracks, track_credits
+from trackmill.graph.ensembles import Ensembles
 from trackmill.operators.components import connected_components
 from trackmill.operators.sets import co_members
 from trackmill.operators.skew import salted_join
-from trackmill.workspace import materialize
+from trackmill.workspace import materialize, materialize_measured
+
+# A track with more artists than this is an ensemble.
+MAX_PAIRED_ARTISTS = 100
+
+
+class Network:
+    """The collaboration network of distinct ``credits``, in tables that grow in step with them.
+
+    The few artists of an ordinary track are linked directly. Those of an ensemble are never paired,
+    and count in full through :attr:`ensembles`, which is None if there are none. Each table is
+    stored when it is first used, so several analyses can share one network.
+    """
+
+    def __init__(self, credits: DataFrame, max_paired: int = MAX_PAIRED_ARTISTS) -> None:
+        size = F.col("nb_artists")
+        self.credits, measured = materialize_measured(
+            _with_line_ups(credits), "credits", nb_unpaired=F.count_if(size > max_paired)
+        )
+        self.shared_credits = self.credits.where(size > 1)
+        self._paired_credits = self.shared_credits.where(size <= max_paired)
+        unpaired = self.credits.where(size > max_paired)
+        self.ensembles = Ensembles(unpaired) if measured["nb_unpaired"] else None
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """``artist_id`` and ``partner``, both ways round, and as ``weight`` their ordinary tracks."""
+        links = self.meetings().groupBy("artist_id", "partner").agg(F.count("*").alias("weight"))
+        return materialize(links, "links")
+
+    def meetings(self) -> DataFrame:
+        """Each credit on an ordinary track with every other artist on it, as ``partner``."""
+        partners = self._paired_credits.select("id", F.col("artist_id").alias("partner"))
+        met = self._paired_credits.join(partners, "id")
+        return met.where(F.col("artist_id") != F.col("partner"))
+
+    def outside_ensembles(self, pairs: DataFrame, other: str = "partner") -> DataFrame:
+        """The rows of ``pairs`` whose ``artist_id`` shares no ensemble with their ``other``."""
+        return self.ensembles.apart(pairs, other) if self.ensembles else pairs
+
+    def partner_counts(self) -> DataFrame:
+        """Each ``artist_id`` that has a partner, with the exact ``nb_partners``."""
+        counts = self.outside_ensembles(self.links).withColumn("nb_partners", F.lit(1))
+        if self.ensembles:
+            counts = counts.unionByName(self.ensembles.partner_counts(), allowMissingColumns=True)
+        return counts.groupBy("artist_id").agg(F.sum("nb_partners").alias("nb_partners"))
 
 
 def collaboration_pairs(valid: DataFrame) -> DataFrame:
@@ -25,49 +73,29 @@ def collaboration_pairs(valid: DataFrame) -> DataFrame:
     )
 
 
-def weighted_links(credits: DataFrame, track_weight: Column | None = None) -> DataFrame:
-    """The stored links ``artist_id``-``partner`` in both directions, with their ``weight``.
-
-    Each shared track adds ``track_weight``, or else 1. A row also has the ``nb_partners`` of its
-    ``artist_id`` and that artist's ``strength``, the weight of all its links.
-    """
-    weight = F.count("*") if track_weight is None else F.sum(track_weight)
-    pairs = co_members(credits, credits, "id", "artist_id")
-    links = materialize(pairs.groupBy("artist_id", "partner").agg(weight.alias("weight")), "links")
-    degrees = links.groupBy("artist_id").agg(
-        F.count("*").alias("nb_partners"), F.sum("weight").alias("strength")
-    )
-    return materialize(salted_join(links, degrees, ["artist_id"], spread_by="partner"), "network")
-
-
-def linked_artists(links: DataFrame) -> DataFrame:
-    """One row per artist of :func:`weighted_links`."""
-    return links.select("artist_id", "nb_partners", "strength").distinct()
-
-
-def with_line_ups(credits: DataFrame) -> DataFrame:
-    """Add to each credit its track's ``nb_artists`` and smallest artist id, ``first_artist``."""
-    line_ups = credits.groupBy("id").agg(
-        F.count("*").alias("nb_artists"), F.min("artist_id").alias("first_artist")
-    )
-    return salted_join(credits, line_ups, ["id"], spread_by="artist_id")
-
-
-def components(credits: DataFrame) -> DataFrame:
+def components(network: Network) -> DataFrame:
     """Each credited artist's connected network, named after its smallest id, and its size.
 
     Linking a track's artists to one of them connects the same networks as linking every pair.
     """
-    spokes = with_line_ups(credits).select("artist_id", "first_artist").distinct()
+    spokes = network.shared_credits.select("artist_id", "first_artist").distinct()
     labels = connected_components(spokes.toDF("a", "b")).withColumnRenamed("node", "artist_id")
-    labelled = credits.select("artist_id").distinct().join(labels, "artist_id", "left")
+    labelled = network.credits.select("artist_id").distinct().join(labels, "artist_id", "left")
     alone = labelled.withColumn("label", F.coalesce("label", "artist_id"))
     return name_groups(materialize(alone, "components"), "component_id")
 
 
 def name_groups(labelled: DataFrame, name: str) -> DataFrame:
-    """Replace ``label`` by the group's smallest ``artist_id``, as ``name``, and its ``nb_artists``."""
+    """Replace ``label`` by its group's smallest ``artist_id``, as ``name``, and ``nb_artists``."""
     groups = labelled.groupBy("label").agg(
         F.min("artist_id").alias(name), F.count("*").alias("nb_artists")
     )
     return salted_join(labelled, groups, ["label"], spread_by="artist_id").drop("label")
+
+
+def _with_line_ups(credits: DataFrame) -> DataFrame:
+    """Each credit with its track's ``nb_artists`` and smallest artist id, ``first_artist``."""
+    line_ups = credits.groupBy("id").agg(
+        F.count("*").alias("nb_artists"), F.min("artist_id").alias("first_artist")
+    )
+    return salted_join(credits.select("id", "artist_id"), line_ups, ["id"], spread_by="artist_id")

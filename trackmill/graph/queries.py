@@ -10,7 +10,6 @@ from trackmill.graph.influence import influence
 from trackmill.graph.suggestions import suggest_partners
 from trackmill.models.linear import is_held_out
 from trackmill.sources.tables import read_artists
-from trackmill.workspace import materialize
 
 
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,36 +19,36 @@ def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credited artists, split into networks that are connected through shared tracks."""
-    return network.components(_stored_credits(spark, data_dir))
+    return network.components(_network(spark, data_dir))
 
 
 def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collaborating artist's weighted PageRank, as a counterpart to popularity."""
-    return influence(network.weighted_links(track_credits(spark, data_dir)))
+    return influence(_network(spark, data_dir))
 
 
 def collaboration_distance(
     spark: SparkSession, data_dir: str, source: str | None = None
 ) -> DataFrame:
     """The collaboration steps from ``source``, or the most credited artist, to every other."""
-    return waves.distances(_stored_credits(spark, data_dir), source)
+    return waves.distances(_network(spark, data_dir), source)
 
 
 def spread_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for each artist who has none, inferred from their collaborators."""
     genres = artist_genres(read_artists(spark, data_dir))
-    return waves.spread_genres(_stored_credits(spark, data_dir), genres)
+    return waves.spread_genres(_network(spark, data_dir), genres)
 
 
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenes: groups of artists who work with each other far more than with outsiders."""
-    return communities(network.weighted_links(track_credits(spark, data_dir)))
+    return communities(_network(spark, data_dir))
 
 
 def recommend_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new partners for every collaborating artist, learned without the held-out tracks."""
-    return suggest_partners(_stored_credits(spark, data_dir).where(~is_held_out()))
+    return suggest_partners(network.Network(track_credits(spark, data_dir).where(~is_held_out())))
 
 
-def _stored_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(track_credits(spark, data_dir).select("id", "artist_id"), "credits")
+def _network(spark: SparkSession, data_dir: str) -> network.Network:
+    return network.Network(track_credits(spark, data_dir))

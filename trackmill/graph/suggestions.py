@@ -5,92 +5,111 @@ walk takes its two links. Introductions by ordinary artists add up; a hub knows
 hubs' introductions only the strongest counts. That gives each artist a shortlist, which is then
 blended with the partners' shortlists. The best connected artists fill any places left.
 
-Scores are whole numbers, so their sums and hence the suggestions are the same on every run.
+Sharing an ensemble makes two artists partners, but says too little to introduce anyone. Scores are
+whole numbers, so their sums and hence the suggestions are the same on every run.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.ordering import descending
-from trackmill.graph.network import linked_artists, weighted_links, with_line_ups
-from trackmill.operators.ranking import number_rows, top_per_group
+from trackmill.graph.network import Network
+from trackmill.operators.ranking import leading_entries, top_per_group
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize
 
-# An artist with more partners than this is a hub.
-HUB_PARTNERS = 50
+# An artist with more links than this is a hub.
+HUB_LINKS = 50
 _TRACK_WEIGHT = 10**6
 _CERTAINTY = 10**15
 
 
-def suggest_partners(credits: DataFrame, count: int = 5) -> DataFrame:
+def suggest_partners(network: Network, count: int = 5) -> DataFrame:
     """For each artist with a partner, the ``count`` best such artists that are not yet partners."""
     # A duet says more than a track with dozens of credits.
-    closeness = F.ceil(_TRACK_WEIGHT / (F.col("nb_artists") - 1))
-    shared = with_line_ups(credits).where(F.col("nb_artists") > 1)
-    links = weighted_links(shared, closeness).withColumn(
-        "chance", F.col("weight") / F.col("strength")
-    )
-    own = materialize(shortlists(links, 2 * count).drop("position"), "shortlists")
+    closeness = F.sum(F.ceil(_TRACK_WEIGHT / (F.col("nb_artists") - 1)))
+    links = network.meetings().groupBy("artist_id", "partner").agg(closeness.alias("weight"))
+    steps = walk_steps(materialize(links, "close-links"))
+
+    own = materialize(shortlists(steps, 2 * count).drop("position"), "shortlists")
     theirs = own.withColumnRenamed("artist_id", "partner")
-    passed_on = salted_join(links, theirs, ["partner"], spread_by="artist_id").select(
+    passed_on = salted_join(steps, theirs, ["partner"], spread_by="artist_id").select(
         "artist_id", "candidate", F.floor(F.col("score") * F.col("chance"))
     )
-    blended = own.union(passed_on).groupBy("artist_id", "candidate").agg(F.sum("score"))
-    best = _best_strangers(links, blended.union(_fillers(links, count)), count)
+    blended = own.union(passed_on).groupBy("artist_id", "candidate").sum("score").toDF(*own.columns)
+    scores = network.outside_ensembles(blended, "candidate").union(_fillers(network, steps, count))
+    best = _best_strangers(steps, scores, count)
     return best.select("artist_id", "position", F.col("candidate").alias("suggested_artist_id"))
 
 
-def shortlists(links: DataFrame, length: int, hub_partners: int = HUB_PARTNERS) -> DataFrame:
+def walk_steps(links: DataFrame) -> DataFrame:
+    """The stored links with their artist's ``nb_links``, and the ``chance`` of a step along each."""
+    degrees = links.groupBy("artist_id").agg(
+        F.count("*").alias("nb_links"), F.sum("weight").alias("strength")
+    )
+    steps = salted_join(links, degrees, ["artist_id"], spread_by="partner")
+    return materialize(steps.withColumn("chance", F.col("weight") / F.col("strength")), "steps")
+
+
+def shortlists(steps: DataFrame, length: int, hub_links: int = HUB_LINKS) -> DataFrame:
     """Exactly each artist's ``length`` most strongly introduced strangers.
 
     A hub's partners are never paired with each other. Its introductions rank alike for everybody,
     so an artist reads the hub's ranking only as far as it must hold ``length`` strangers.
     """
-    onward = links.select("artist_id", "partner", "chance", "nb_partners").toDF(
+    onward = steps.select("artist_id", "partner", "chance", "nb_links").toDF(
         "partner", "candidate", "onward_chance", "nb_onward"
     )
-    is_hub = F.col("nb_onward") > hub_partners
+    is_hub = F.col("nb_onward") > hub_links
     score = F.floor(F.col("chance") * F.col("onward_chance") * _CERTAINTY)
     ordinary = (
-        salted_join(links, onward.where(~is_hub), ["partner"], spread_by="artist_id")
+        salted_join(steps, onward.where(~is_hub), ["partner"], spread_by="artist_id")
         .groupBy("artist_id", "candidate")
         .agg(F.sum(score))
     )
-
-    order = ["partner", descending("onward_chance"), "candidate"]
-    rankings = number_rows(onward.where(is_hub), order)
-    spans = rankings.groupBy("partner").agg(
-        F.min("row_index").alias("first"), F.max("row_index").alias("last")
-    )
-    depth = F.least("last", F.col("first") + F.col("nb_partners") + length)
-    lookups = salted_join(links, spans, ["partner"], spread_by="artist_id").select(
-        "artist_id", "chance", F.explode(F.sequence("first", depth)).alias("row_index")
+    through_hubs = leading_entries(
+        steps.withColumn("depth", F.col("nb_links") + 1 + length),
+        onward.where(is_hub),
+        ["partner"],
+        [descending("onward_chance"), "candidate"],
+        spread_by="artist_id",
     )
-    through_hubs = salted_join(lookups, rankings, ["row_index"], spread_by="artist_id")
     scores = ordinary.union(through_hubs.select("artist_id", "candidate", score))
-    return _best_strangers(links, scores, length)
+    return _best_strangers(steps, scores, length)
 
 
-def _fillers(links: DataFrame, count: int) -> DataFrame:
+def _fillers(network: Network, steps: DataFrame, count: int) -> DataFrame:
     """Enough of the best connected artists to hold ``count`` strangers, with negative scores."""
-    artists = linked_artists(links)
-    ranking = number_rows(artists, [descending("strength"), "artist_id"]).select(
-        "row_index", F.col("artist_id").alias("candidate")
-    )
-    depth = F.col("nb_partners") + count
-    lookups = artists.select("artist_id", F.explode(F.sequence(F.lit(0), depth)).alias("row_index"))
-    return salted_join(lookups, ranking, ["row_index"], spread_by="artist_id").select(
-        "artist_id", "candidate", -1 - F.col("row_index")
-    )
+    artists = steps.select("artist_id", "nb_links", "strength").distinct()
+    if network.ensembles:
+        artists = artists.join(network.ensembles.circle_of, "artist_id", "full").fillna(0)
+    readers = artists.withColumn("depth", F.col("nb_links") + 1 + count).drop("strength")
+    everyone = artists.select(F.col("artist_id").alias("candidate"), "strength")
+    order = [descending("strength"), "candidate"]
+    scored = ["artist_id", "candidate", -1 - F.col("row_index")]
+    if not network.ensembles:
+        return leading_entries(readers, everyone, [], order, spread_by="artist_id").select(*scored)
+
+    # A circle reads past its own members once, and its artists then read only what it kept.
+    in_circle = F.col("circle").isNotNull()
+    members, others = readers.where(in_circle), readers.where(~in_circle)
+    circles = network.ensembles.circles.toDF("circle", "candidate")
+    depths = members.groupBy("circle").agg(F.max("depth").alias("depth"))
+    depths = depths.union(circles.select("circle", F.lit(1)))
+    depths = depths.groupBy("circle").agg(F.sum("depth").alias("depth"))
+    read = leading_entries(depths, everyone, [], order, spread_by="circle").drop("row_index")
+    kept = read.join(circles, circles.columns, "left_anti")
+    for_members = leading_entries(members, kept, ["circle"], order, spread_by="artist_id")
+    for_others = leading_entries(others, everyone, [], order, spread_by="artist_id")
+    return for_members.select(*scored).union(for_others.select(*scored))
 
 
-def _best_strangers(links: DataFrame, scores: DataFrame, count: int) -> DataFrame:
-    """Rank candidates by their highest score, leaving out the artist and their partners."""
+def _best_strangers(steps: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """Rank candidates by their highest score, leaving out the artist and those linked to them."""
     pair = ["artist_id", "candidate"]
     strangers = (
         scores.toDF(*pair, "score")
-        .union(links.select("artist_id", "partner", F.lit(None)))
+        .union(steps.select("artist_id", "partner", F.lit(None)))
         .groupBy(*pair)
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
         .where(F.col("is_new") & (F.col("artist_id") != F.col("candidate")))

@@ -11,36 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.ordering import descending
-from trackmill.graph.network import with_line_ups
+from trackmill.graph.ensembles import Ensembles
+from trackmill.graph.network import Network
 from trackmill.operators.dedupe import first_per_key
-from trackmill.operators.metrics import write_measured
+from trackmill.operators.metrics import is_small, write_measured
 from trackmill.operators.ranking import top_rows
-from trackmill.operators.sets import co_members
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize, new_folder
 
 
-def distances(credits: DataFrame, source: str | None = None) -> DataFrame:
+def distances(network: Network, source: str | None = None) -> DataFrame:
     """Each artist's ``hops`` from ``source``, and the smallest partner that is one hop nearer.
 
     The source defaults to the most credited artist. A wave goes from artists to their tracks and on
     to those tracks' artists, so a long credit list costs its length and not its pairs.
     """
-    artists = credits.groupBy("artist_id").count()
+    artists = network.credits.groupBy("artist_id").count()
     if source is None:
         origin = top_rows(artists, [descending("count"), "artist_id"], 1)
     else:
         origin = artists.where(F.col("artist_id") == source)
-    shared = with_line_ups(credits).where(F.col("nb_artists") > 1).select("id", "artist_id")
-    shared = materialize(shared, "shared-credits")
+    shared = materialize(network.shared_credits.select("id", "artist_id"), "shared-credits")
+    hubs, long_lists = HotKeys(shared, "artist_id"), HotKeys(shared, "id")
 
     def spread(wave: DataFrame, seen: DataFrame) -> DataFrame:
         tracks = (
-            salted_join(shared, wave.select("artist_id"), ["artist_id"], spread_by="id")
+            salted_join(shared, wave.select("artist_id"), ["artist_id"], spread_by="id", hot=hubs)
             .groupBy("id")
             .agg(F.min("artist_id").alias("via_artist_id"))
         )
-        offers = salted_join(shared, tracks, ["id"], spread_by="artist_id").drop("id")
+        if not is_small(shared):
+            # With their true size known, a thin wave's tracks are joined without a shuffle.
+            tracks = materialize(tracks, "reached-tracks")
+        offers = salted_join(shared, tracks, ["id"], spread_by="artist_id", hot=long_lists)
         return (
             offers.unionByName(seen, allowMissingColumns=True)
             .groupBy("artist_id")
@@ -57,36 +60,61 @@ def distances(credits: DataFrame, source: str | None = None) -> DataFrame:
     return artists.join(reached, "artist_id", "left").select("artist_id", "hops", "via_artist_id")
 
 
-def spread_genres(credits: DataFrame, artist_genres: DataFrame) -> DataFrame:
+def spread_genres(network: Network, artist_genres: DataFrame) -> DataFrame:
     """Give each artist without a genre the one that most of its nearest partners with any hold.
 
     Those partners may have been given theirs by an earlier wave. An artist never reached has nulls.
     """
-    labelled = artist_genres.select("artist_id", F.lit(True).alias("has_genre")).distinct()
-    flagged = salted_join(credits, labelled, ["artist_id"], "left", spread_by="id")
-    lacking = materialize(flagged.where(F.col("has_genre").isNull()), "credits-without-genre")
-    voters = co_members(lacking, credits, "id", "artist_id").select("artist_id", "partner")
-    voters = materialize(voters.distinct(), "voters")
+    everyone = network.credits.unionByName(artist_genres, allowMissingColumns=True)
+    counted = everyone.groupBy("artist_id").agg(F.count("genre").alias("nb_genres"))
+    lacking = materialize(counted.where(F.col("nb_genres") == 0).select("artist_id"), "lacking")
+    partners = network.meetings().select("artist_id", "partner")
+    voters = salted_join(partners, lacking, ["artist_id"], spread_by="partner").distinct()
+    voters = materialize(network.outside_ensembles(voters), "voters")
+    hubs = HotKeys(voters, "partner")
 
     def spread(wave: DataFrame, seen: DataFrame) -> DataFrame:
         held = wave.select(F.col("artist_id").alias("partner"), "genre")
         votes = (
-            salted_join(voters, held, ["partner"], spread_by="artist_id")
+            salted_join(voters, held, ["partner"], spread_by="artist_id", hot=hubs)
             .groupBy("artist_id", "genre")
             .agg(F.count("*").alias("nb_votes"))
         )
+        if network.ensembles:
+            votes = _with_circle_votes(votes, held, network.ensembles)
+        # An artist who was reached before wins their own ballot with a null, and drops out.
         order = [descending("nb_votes", nulls_first=True), "genre"]
         ballots = votes.unionByName(seen, allowMissingColumns=True)
         return first_per_key(ballots, ["artist_id"], order).dropna(subset="nb_votes")
 
     start = artist_genres.withColumn("nb_votes", F.lit(None).cast("bigint"))
     inferred = _all_waves(start, spread, "round_no").where(F.col("round_no") > 0)
-    artists = lacking.select("artist_id").distinct()
-    return artists.join(inferred, "artist_id", "left").select(
+    return lacking.join(inferred, "artist_id", "left").select(
         "artist_id", "genre", "round_no", "nb_votes"
     )
 
 
+def _with_circle_votes(direct: DataFrame, held: DataFrame, ensembles: Ensembles) -> DataFrame:
+    """Add the votes of each artist's circle to those of their ``direct`` partners.
+
+    A circle votes once for all its artists. Only its favourite, or a genre with direct votes as
+    well, can win for any of them, so no other genre is handed out.
+    """
+    tallies = (
+        salted_join(ensembles.circles, held, ["partner"], spread_by="circle")
+        .groupBy("circle", "genre")
+        .agg(F.count("*").alias("circle_votes"))
+    )
+    tallies = materialize(tallies, "circle-votes")
+    favourites = first_per_key(tallies, ["circle"], [descending("circle_votes"), "genre"])
+    offered = salted_join(ensembles.circle_of, favourites, ["circle"], spread_by="artist_id")
+    placed = direct.join(ensembles.circle_of, "artist_id", "left")
+    backed = salted_join(placed, tallies, ["circle", "genre"], "left", spread_by="artist_id")
+    votes = backed.unionByName(offered, allowMissingColumns=True).fillna(0)
+    total = F.col("nb_votes") + F.col("circle_votes")
+    return votes.select("artist_id", "genre", total.alias("nb_votes"))
+
+
 def _all_waves(
     start: DataFrame, spread: Callable[[DataFrame, DataFrame], DataFrame], number_as: str
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.tracks import valid_tracks
-from trackmill.functions.dates import clock_floor
 from trackmill.functions.lists import list_items
 from trackmill.incremental.versions import identified_updates, starting_artists
 from trackmill.operators.asof import as_of_join
@@ -21,12 +20,13 @@ def artist_history(artists: DataFrame, updates: DataFrame) -> DataFrame:
     A late update takes its place by ``changed_at``; of several for one moment the last counts.
     """
     latest = newest_per_key(identified_updates(updates), ["id", "changed_at"], ["update_id"])
+    values = F.struct(*ARTIST_VALUES)
     candidates = (
         starting_artists(artists)
         .unionByName(latest)
-        .select("id", F.col("changed_at").alias("valid_from"), F.struct(*ARTIST_VALUES).alias("row"))
+        .select("id", F.col("changed_at").alias("valid_from"), values.alias("row"))
     )
-    timeline = (["id"], ["valid_from"], clock_floor(F.col("valid_from"), "minute"))
+    timeline = (["id"], ["valid_from"])
     compared = with_running(
         candidates, *timeline, previous=Running(F.max, F.struct("valid_from", "row"))
     )

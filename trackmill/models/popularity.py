@@ -9,7 +9,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.catalogue.links import credit_items, track_credits
+from trackmill.catalogue.links import track_credits
+from trackmill.catalogue.silver import hot_artists
 from trackmill.catalogue.tracks import MAX_POPULARITY, is_hit, unique_tracks
 from trackmill.models.linear import (
     SOUND_COLUMNS,
@@ -176,7 +177,7 @@ def _popularity_model(valid: DataFrame, artists: DataFrame) -> tuple[DataFrame,
         rescaled(F.max(digits), *FOLLOWING_RANGE).alias("following")
     )
     credits = salted_join(
-        track_credits(valid), following, ["artist_id"], spread_by="id", key_source=credit_items(valid)
+        track_credits(valid), following, ["artist_id"], spread_by="id", hot=hot_artists(valid)
     )
     billing = credits.groupBy("id").agg(
         F.max("following").alias("top_following"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.dates import clock_floor
 from trackmill.operators.running import Running, with_running
 from trackmill.operators.skew import salted_join
 
@@ -30,7 +29,6 @@ def as_of_join(
         starts.unionByName(moments, allowMissingColumns=True),
         [key],
         [at, "_is_event"],
-        clock_floor(F.col(at), "minute"),
         _in_force=Running(F.max, "_version"),
     )
     found = timeline.where("_is_event").select(key, at, *(f"_in_force.{name}" for name in values))

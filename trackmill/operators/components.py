@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize, materialize_counted
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -35,12 +35,14 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     node_type = links.schema["a"].dataType.simpleString()
     stars = materialize(prioritized.mapInPandas(_stars, f"a {node_type}, b {node_type}"), "stars")
     first = F.min(F.struct(F.xxhash64(F.lit(seed), "b"), "b"))["b"]
-    merged = materialize(stars.groupBy(F.col("a").alias("node")).agg(first.alias("label")), "merged")
+    merged = stars.groupBy(F.col("a").alias("node")).agg(first.alias("label"))
+    merged = materialize(merged, "merged")
 
     relabelled = stars
     for end, other in ("ab", "ba"):
         labels = merged.toDF(end, f"label_{end}")
-        relabelled = salted_join(relabelled, labels, [end], spread_by=other, key_source=stars)
+        hubs = HotKeys(stars, end)
+        relabelled = salted_join(relabelled, labels, [end], spread_by=other, hot=hubs)
     between = relabelled.select("label_a", "label_b").where(F.col("label_a") != F.col("label_b"))
     coarser, nb_links = materialize_counted(between.distinct().toDF("a", "b"), "coarser-links")
     if not nb_links:

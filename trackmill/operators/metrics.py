@@ -1,4 +1,4 @@
-"""Row counts and other figures that are gathered while a table is written."""
+"""Figures about a table that cost no pass over it: its estimated size, and observed aggregates."""
 
 from collections.abc import Callable
 from typing import TypeVar
@@ -9,6 +9,16 @@ from pyspark.sql import Column, DataFrame, Observation
 Result = TypeVar("Result")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark itself would broadcast ``rows``, going by its size estimate and threshold.
+
+    The estimate is the one that ``explain("cost")`` prints; PySpark has no method to return it.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= threshold
+
+
 def write_measured(
     rows: DataFrame, write: Callable[[DataFrame], Result], **metrics: Column
 ) -> tuple[Result, dict]:

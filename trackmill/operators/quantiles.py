@@ -1,7 +1,7 @@
 """Exact ranks and quantiles of large groups, worked out on their histograms.
 
 Spark's exact ``percentile`` holds all of a group's distinct values in one task's memory. Here the
-values are counted first and the counts are then added up in parallel blocks.
+values are counted first and the counts are then added up in parallel ranges.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.numbers import magnitude_block
 from trackmill.operators.running import Running, Span, with_running
 
 
@@ -25,7 +24,6 @@ def with_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         counts,
         keys,
         ["value"],
-        magnitude_block(F.col("value")),
         nb_below=Running(F.sum, "nb_rows"),
         nb_values=Running(F.sum, "nb_rows", Span.GROUP),
         mean=Running(F.sum, F.col("value") * F.col("nb_rows"), Span.GROUP),

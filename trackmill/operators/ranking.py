@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.ordering import Order, sort_columns, sort_keys
+from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize
 
 _HEATS = 256
@@ -45,12 +46,9 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     counted, since a recomputed range partitioning could choose other boundaries.
     """
     columns = sort_columns(order)
-    ranged = materialize(
-        rows.repartitionByRange(*columns)
-        .sortWithinPartitions(*columns)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
-        "sorted-rows",
-    )
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumns(places)
+    ranged = materialize(ranged, "sorted-rows")
     # One row per shuffle partition, whatever the size of the table.
     sizes = ranged.groupBy("_range").agg(
         F.count("*").alias("nb_rows"), F.max("_serial").alias("last_serial")
@@ -67,3 +65,24 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
         .withColumn("row_index", F.col("_serial") + F.col("_offset"))
         .drop("_range", "_serial", "_offset")
     )
+
+
+def leading_entries(
+    readers: DataFrame, entries: DataFrame, keys: Sequence[str], order: Order, *, spread_by: str
+) -> DataFrame:
+    """Each reader beside the first of the entries with its ``keys``, as many as its ``depth`` says.
+
+    The entries are numbered once, as ``row_index``, and looked up by number. A reader of a long
+    ranking therefore costs its depth and not the length of the ranking.
+    """
+    ranked = number_rows(entries, [*keys, *order]).drop("total")
+    first, last = F.lit(0), F.col("depth") - 1
+    if keys:
+        spans = ranked.groupBy(*keys).agg(
+            F.min("row_index").alias("_first"), F.max("row_index").alias("_last")
+        )
+        readers = salted_join(readers, spans, keys, spread_by=spread_by)
+        first, last = F.col("_first"), F.least(F.col("_first") + last, "_last")
+    lookups = readers.withColumn("row_index", F.explode(F.sequence(first, last.cast("bigint"))))
+    found = salted_join(lookups, ranked.drop(*keys), ["row_index"], spread_by=spread_by)
+    return found.drop("_first", "_last", "depth")

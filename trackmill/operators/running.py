@@ -1,17 +1,20 @@
-"""Window aggregates over groups that are too large for one task.
+"""Window aggregates over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. Here a group is cut into consecutive blocks. The
-window runs inside each block, and what the other blocks contribute comes from a second window over
-one summary row per block.
+A plain window sorts each group in a single task. Here the rows are first cut into sorted ranges of
+equal size, wherever the groups begin and end. The window runs inside each range, and what the other
+ranges contribute comes from one summary row for each group that a cut runs through.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackmill.operators.metrics import is_small
+from trackmill.workspace import materialize
+
 
 class Span(Enum):
     """The rows of its group that a row's aggregate covers."""
@@ -29,48 +32,67 @@ class Running:
     value: Column | str
     span: Span = Span.BEFORE
 
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
-_COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a plain window function."""
+        window = Window.partitionBy(*keys)
+        if self.span is not Span.GROUP:
+            # Spark recomputes a shrinking frame for every row, so "after" is "before" in reverse.
+            direction = F.asc if self.span is Span.BEFORE else F.desc
+            ordered = window.orderBy(*map(direction, order))
+            window = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(window)
+
+    def combined(self, across: Column, within: Column) -> Column:
+        """The result from the aggregate across a group's ranges and that within the row's own."""
+        if self.span is Span.GROUP:
+            return F.coalesce(across, within)
+        if self.aggregate is F.sum:
+            return F.coalesce(across + within, across, within)
+        return F.least(across, within) if self.aggregate is F.min else F.greatest(across, within)
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
 ) -> DataFrame:
     """Add one column per measure, as a window by ``keys`` in ascending ``order`` would.
 
-    ``block`` must never fall along ``order``; the hour of a timestamp is an example. No task holds
-    more than one block's rows, or one row per block, of any group.
+    Nulls come first, and no two rows of a group may be equal in ``order``. A table that is small
+    enough to broadcast gets the plain window.
     """
-    blocked = rows.withColumn("_block", F.struct(*keys, block.alias("_number")))
-    summaries = blocked.groupBy("_block").agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    if is_small(rows):
+        return rows.withColumns({name: each.over(keys, order) for name, each in measures.items()})
+
+    piece = F.struct(*keys, F.spark_partition_id().alias("_range"))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_piece", piece)
+    ranged = materialize(ranged, "ranged-rows")
+    across = _across_ranges(ranged, keys, measures)
+    results = {
+        name: measure.combined(F.col(f"_across_{name}"), measure.over(["_piece"], order))
+        for name, measure in measures.items()
+    }
+    joined = ranged.join(F.broadcast(across), "_piece", "left")
+    return joined.withColumns(results).drop(*across.columns)
+
+
+def _across_ranges(
+    ranged: DataFrame, keys: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
+    """At most two rows per range, since only its first and last group can go on in another."""
+    ends = (
+        ranged.groupBy("_piece._range")
+        .agg(F.array(F.min("_piece"), F.max("_piece")).alias("ends"))
+        .select(F.explode("ends").alias("_piece"))
     )
-    group = [f"_block.{key}" for key in keys]
-    outside, inside, results = {}, {}, {}
-    for name, measure in measures.items():
-        across_blocks = _window(group, ["_block._number"], measure.span)
-        outside[f"_outside_{name}"] = measure.aggregate(name).over(across_blocks)
-        results[name] = F.col(f"_outside_{name}")
-        if measure.span is not Span.GROUP:
-            within_block = _window(["_block"], order, measure.span)
-            inside[f"_inside_{name}"] = measure.aggregate(measure.value).over(within_block)
-            results[name] = _COMBINE[measure.aggregate](results[name], F.col(f"_inside_{name}"))
-    return (
-        blocked.join(summaries.withColumns(outside).drop(*measures), "_block", "left")
-        .withColumns(inside)
-        .withColumns(results)
-        .drop("_block", *outside, *inside)
+    summaries = (
+        ranged.join(F.broadcast(ends), "_piece", "left_semi")
+        .groupBy("_piece")
+        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+    )
+    group = [f"_piece.{key}" for key in keys]
+    return summaries.select(
+        "_piece",
+        *(
+            replace(measure, value=name).over(group, ["_piece._range"]).alias(f"_across_{name}")
+            for name, measure in measures.items()
+        ),
     )
-
-
-def _window(keys: Sequence[str], order: Sequence[str], span: Span) -> WindowSpec:
-    window = Window.partitionBy(*keys)
-    if span is Span.GROUP:
-        return window
-    # Spark recomputes a frame that shrinks for every row, so "after" is "before" in reverse.
-    direction = F.asc if span is Span.BEFORE else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)

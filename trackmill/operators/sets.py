@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import salted_join
-
-# Pairs grow with the square of a group, so it is spread at a hundredth of a hot key's usual size.
-_ROWS_PER_MEMBER = 100
+from trackmill.operators.skew import HotKeys, salted_join
 
 
 def set_fingerprint(member: str) -> Column:
@@ -17,9 +14,10 @@ def set_fingerprint(member: str) -> Column:
 def co_members(members: DataFrame, others: DataFrame, group: str, member: str) -> DataFrame:
     """Each row of ``members`` with every different ``partner`` that ``others`` has in its group.
 
-    This is only for results that are defined by such pairs. The work is the size of the answer, and
-    the pairs of a large group are produced by many tasks.
+    This is only for reports whose rows are such pairs. The pairs of a large group are produced by
+    many tasks.
     """
     partners = others.select(group, F.col(member).alias("partner"))
-    paired = salted_join(members, partners, [group], spread_by=member, rows_per_fact=_ROWS_PER_MEMBER)
+    large_groups = HotKeys(others, group)
+    paired = salted_join(members, partners, [group], spread_by=member, hot=large_groups)
     return paired.where(F.col(member) != F.col("partner"))

@@ -1,23 +1,58 @@
-"""Joins that spread a hot key over many tasks.
+"""Finding hot keys, and joins that spread them over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight out of a shuffle, which
-is not so when one side was just aggregated by the join key. Salting works in every plan. It also
-leaves a plain shuffle on both sides, so adaptive execution can still split what no salt tells
-apart: a mass of identical rows.
+is not so when one side was just aggregated by the join key, and it never splits the right side of a
+left join. Salting works in every plan.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.metrics import is_small
+
 # A key is hot from this many rows on; the session setting overrides the default.
 HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 5_000
 # A key outside the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MIN_SLICES = 64
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+
+
+class HotKeys:
+    """The values of ``keys`` that hold many of ``rows``, judged from a sample on first use.
+
+    One search can serve many joins. Its answer only decides where rows are processed, never which
+    rows are, so ``rows`` may be any cheap stand-in for the table that is joined.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Column) -> None:
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        """A hash of each hot key. A table that is small enough to broadcast has none."""
+        if is_small(self._rows):
+            return []
+        min_rows = int(self._rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+        sample = self._rows.sample(fraction, seed=0).select(*self._keys)
+        hottest = (
+            sample.groupBy(F.xxhash64(*sample.columns).alias("key_hash"))
+            .count()
+            .where(F.col("count") >= min_rows * fraction)
+            .orderBy(F.desc("count"))
+            .limit(MAX_HOT_KEYS)
+        )
+        return [row.key_hash for row in hottest.collect()]
+
+    def holds(self, keys: Sequence[str]) -> Column:
+        """Whether the columns ``keys`` of a row make up a hot key."""
+        return F.xxhash64(*keys).isin(self.hashes)
 
 
 def salted_join(
@@ -27,53 +62,53 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: str,
-    key_source: DataFrame | None = None,
-    rows_per_fact: int = 1,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The rows of ``facts.join(dimension, on, how)``, for an inner or left join.
+    """The rows of an inner or left ``facts.join(dimension, on, how)``.
+
+    Facts with a hot key are dealt into slices, and only that key's dimension rows are copied to
+    every slice. The slice is a hash of the column ``spread_by`` and of the row's partition, so
+    copies of one row spread too, and a retried task deals every row as before.
 
-    Facts with a hot key are dealt into slices by a hash of the column ``spread_by``, which a
-    retried task repeats exactly, and only that key's dimension rows are copied to every slice. Hot
-    keys are looked for in ``key_source`` where that is cheaper to compute than ``facts``. The
-    search runs at once, and is skipped if Spark will broadcast the dimension anyway. If a hot key's
-    facts each have many matches, ``rows_per_fact`` makes them count for more.
+    Hot keys are looked for in ``facts`` unless ``hot`` is given, and not at all if Spark will
+    broadcast the dimension.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    keys, settings = list(on), facts.sparkSession.conf
-    searched = facts if key_source is None else key_source
-    min_rows = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))) / rows_per_fact
-    hot = [] if _will_be_broadcast(dimension) else hot_key_hashes(searched, keys, min_rows)
-    if not hot:
+    keys = list(on)
+    hot = hot or HotKeys(facts, *keys)
+    if is_small(dimension) or not hot.hashes:
         return facts.join(dimension, keys, how)
 
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = F.when(F.xxhash64(*keys).isin(hot), max(partitions, MIN_SLICES)).otherwise(1)
-    dealt = facts.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.when(hot.holds(keys), max(partitions, MIN_SLICES)).otherwise(1)
+    dealt = facts.withColumn("_slice", F.pmod(F.hash(spread_by, F.spark_partition_id()), slices))
     copied = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: float) -> list[int]:
-    """Hashes of the keys with about ``min_rows`` rows or more, judged from a sample.
+def many_to_many_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """:func:`salted_join` for a dimension that may have hot keys of its own.
 
-    The answer only decides where rows are processed, never which rows are.
+    Those keys are joined apart, with the roles swapped. In the main join one placeholder stands
+    for each of them, so that their facts do not pass for unmatched ones.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    hottest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= min_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.key_hash for row in hottest.collect()]
-
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    crowded = HotKeys(dimension, *on)
+    if not crowded.hashes:
+        return salted_join(facts, dimension, on, how, spread_by=spread_by, hot=hot)
+
+    in_crowd = crowded.holds(on)
+    crowds = dimension.where(in_crowd)
+    placeholders = crowds.select(*on).distinct().withColumn("_joined_apart", F.lit(True))
+    others = dimension.where(~in_crowd).unionByName(placeholders, allowMissingColumns=True)
+    main = salted_join(facts, others, on, how, spread_by=spread_by, hot=hot)
+    swapped = salted_join(crowds, facts.where(in_crowd), on, spread_by=on[0], hot=crowded)
+    return main.where(F.col("_joined_apart").isNull()).drop("_joined_apart").unionByName(swapped)

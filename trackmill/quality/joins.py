@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackmill.catalogue.links import track_credits
 from trackmill.catalogue.silver import artist_dimension, credited_ids
 from trackmill.marts.definitions import ARTIST_GRAIN
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import HotKeys, salted_join
 
 
 def reconcile_layers(valid: DataFrame, artists: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def merged_namesakes(valid: DataFrame, artists: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("nb_ids"), F.sum("nb_tracks").alias("nb_group_tracks"))
         .where(F.col("nb_ids") > 1)
     )
-    return salted_join(members, merged, ["grain"], spread_by="artist_id", key_source=keyed).select(
+    common = HotKeys(keyed, "grain")
+    return salted_join(members, merged, ["grain"], spread_by="artist_id", hot=common).select(
         "grain.*", "artist_id", "nb_ids", "nb_tracks", "nb_group_tracks"
     )
 

@@ -22,13 +22,17 @@ from trackmill.operators.sets import set_fingerprint
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize
 
-# Shorter names that differ by a letter are usually different names.
-MIN_LETTERS_FOR_TYPO = 6
+# The lengths of the names that may lose a letter. Shorter ones that differ by a letter are usually
+# different names, and longer text was not typed by hand, so both must match in full.
+TYPO_LENGTHS = (7, 500)
+# A spelling and a style travel as the two halves of a 128-bit hash.
+_KEY = ("high_bits", "low_bits")
 
 
 def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
-    """One row per id of an act with several, beside the id with most tracks, then most followers."""
-    styles = artist_genres(artists).groupBy("artist_id").agg(set_fingerprint("genre").alias("style"))
+    """One row per id of an act with several, beside its id with most tracks, then followers."""
+    style = set_fingerprint("genre").alias("style")
+    styles = artist_genres(artists).groupBy("artist_id").agg(style)
     named = starting_artists(artists).select(
         F.col("id").alias("artist_id"),
         F.col("name").alias("artist_name"),
@@ -55,26 +59,32 @@ def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
 
 def _alias_links(acts: DataFrame) -> DataFrame:
     """Link each id to the smallest one of its style whose whole name is one of its spellings."""
+    spellings = _spellings(acts)
+    # Nearly all spellings are unique. Counting them first spares those the search for an anchor.
+    differs = F.min("written") != F.max("written")
+    shared = (F.count("*") > 1) & F.some("is_whole") & (F.some("has_style") | differs)
+    keys = spellings.groupBy(*_KEY).agg(shared.alias("is_shared")).where("is_shared")
+    matches = materialize(salted_join(spellings, keys, _KEY, spread_by="artist_id"), "matches")
+    anchors = matches.where("is_whole").groupBy(*_KEY).agg(F.min("artist_id").alias("b"))
+    links = salted_join(matches, anchors, _KEY, spread_by="artist_id")
+    return links.select(F.col("artist_id").alias("a"), "b")
+
+
+def _spellings(acts: DataFrame) -> DataFrame:
+    """Each id's whole folded name, and the name without each one letter, keyed with its style."""
     folded, dropped = F.col("folded"), F.col("dropped")
-    last_place = F.when(F.length(folded) > MIN_LETTERS_FOR_TYPO, F.length(folded)).otherwise(0)
-    is_whole = dropped == 0
+    last_place = F.when(F.length(folded).between(*TYPO_LENGTHS), F.length(folded)).otherwise(0)
+    is_whole, has_style = dropped == 0, F.col("style").isNotNull()
     spelling = F.when(is_whole, folded).otherwise(F.overlay(folded, F.lit(""), dropped, 1))
-    spellings = (
-        acts.withColumn("dropped", F.explode(F.sequence(F.lit(0), last_place)))
+    return (
+        acts.where(has_style | F.col("artist_name").rlike(r"\S\s+\S"))
+        .withColumn("dropped", F.explode(F.sequence(F.lit(0), last_place)))
         .where(is_whole | ~folded.substr(dropped, F.lit(1)).between("0", "9"))
-        .where(F.col("style").isNotNull() | F.col("artist_name").rlike(r"\S\s+\S"))
         .select(
-            F.struct(spelling.alias("spelling"), "style").alias("key"),
+            *(F.xxhash64(F.lit(half), spelling, "style").alias(half) for half in _KEY),
             "artist_id",
             F.xxhash64("artist_name").alias("written"),
             is_whole.alias("is_whole"),
+            has_style.alias("has_style"),
         )
     )
-    # Nearly all spellings are unique. Counting them first spares those the search for an anchor.
-    differs = F.min("written") != F.max("written")
-    shared = (F.count("*") > 1) & F.some("is_whole") & (F.col("key.style").isNotNull() | differs)
-    keys = spellings.groupBy("key").agg(shared.alias("is_shared")).where("is_shared")
-    matches = materialize(salted_join(spellings, keys, ["key"], spread_by="artist_id"), "matches")
-    anchors = matches.where("is_whole").groupBy("key").agg(F.min("artist_id").alias("b"))
-    links = salted_join(matches, anchors, ["key"], spread_by="artist_id")
-    return links.select(F.col("artist_id").alias("a"), "b")

@@ -39,14 +39,14 @@ class KdTree:
 
     def cell_of(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         for _ in range(self.depth):
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
         return nodes
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's row and a cell, other than its own, that lies within its radius."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
+        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
             axes = self.axes[nodes]

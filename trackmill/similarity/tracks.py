@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.features import AUDIO_FEATURES
@@ -31,61 +31,81 @@ _MAX_CELLS = 2**18
 _SAMPLE_PER_CELL = 32
 _MIN_SAMPLE = 1_024
 _FOUND = "found array<struct<distance: double, neighbour_id: string>>"
+_SEARCHED = (
+    "id string, point array<double>, needs_search boolean, cell int, "
+    f"{_FOUND}, radius double, visits array<int>"
+)
 
 
 def similar_tracks(valid: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` tracks that sound most like each track with known features."""
     tracks = unique_tracks(valid, AUDIO_FEATURES).dropna(subset=list(AUDIO_FEATURES))
     point = F.array(*(F.col(feature) / unit for feature, unit in FEATURE_UNITS.items()))
-    return nearest_neighbours(materialize(tracks.select("id", point.alias("point")), "points"), count)
+    points = materialize(tracks.select("id", point.alias("point")), "points")
+    return nearest_neighbours(points, count)
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 200_000) -> DataFrame:
     """The ``count`` other rows nearest to each ``id`` by Euclidean distance of their ``point``."""
-    spark = points.sparkSession
     chosen, nb_chosen = materialize_counted(representatives(points, "point", count), "distinct")
-    nb_cells = min(max(nb_chosen // cell_size, spark.sparkContext.defaultParallelism), _MAX_CELLS)
-    # The sample only places the cell walls. It and the tree are bounded by the number of cells.
+    tree = _cells(chosen, nb_chosen, cell_size)
+    home = materialize(_search_at_home(chosen, tree, count), "home-cells")
+    seekers = home.where("needs_search")
+    candidates = (
+        seekers.select("id", "found")
+        .union(_search_away(seekers, home, tree, count))
+        .select("id", F.inline("found"))
+        .where(F.col("id") != F.col("neighbour_id"))
+    )
+    searched = top_per_group(candidates, ["id"], ["distance", "neighbour_id"], count)
+    twins = twin_neighbours(points, chosen, "point", count).withColumn("distance", F.lit(0.0))
+    return twins.unionByName(searched)
+
+
+def _cells(points: DataFrame, nb_points: int, cell_size: int) -> KdTree:
+    """Place the cell walls from a sample, which like the tree is bounded by the number of cells."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    nb_cells = min(max(nb_points // cell_size, cores), _MAX_CELLS)
     wanted = max(nb_cells * _SAMPLE_PER_CELL, _MIN_SAMPLE)
-    sample = chosen.select("point").sample(wanted / max(wanted, nb_chosen), seed=0).toArrow()
-    tree = KdTree.build(_matrix(sample["point"]), nb_cells)
+    sample = points.select("point").sample(wanted / max(wanted, nb_points), seed=0).toArrow()
+    return KdTree.build(_matrix(sample["point"]), nb_cells)
+
+
+def _by_cell(rows: DataFrame, tree: KdTree) -> GroupedData:
+    """One task per cell. Hashing would leave some tasks idle and give others several cells."""
+    return rows.repartitionById(2**tree.depth, "cell").groupBy("cell")
+
 
-    @F.arrow_udf("bigint")
+def _search_at_home(points: DataFrame, tree: KdTree, count: int) -> DataFrame:
+    """Add each point's ``cell``, what it ``found`` there, and the cells that it still ``visits``."""
+
+    @F.arrow_udf("int")
     def cell_of(point: pa.Array) -> pa.Array:
         return pa.array(tree.cell_of(_matrix(point)))
 
-    def search_home(residents: pa.Table) -> pa.Table:
+    def search(residents: pa.Table) -> pa.Table:
         found, radii = _search(residents, residents, count, np.full(len(residents), np.inf))
         rows, cells = tree.cells_within(_matrix(residents["point"]), radii)
         visits = _lists(np.bincount(rows, minlength=len(residents)), cells[np.argsort(rows)])
         added = {"found": found, "radius": radii, "visits": visits}
         return pa.table({**{name: residents[name] for name in residents.column_names}, **added})
 
-    def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    placed = points.withColumn("cell", cell_of("point"))
+    return _by_cell(placed, tree).applyInArrow(search, _SEARCHED)
+
+
+def _search_away(seekers: DataFrame, home: DataFrame, tree: KdTree, count: int) -> DataFrame:
+    """What each seeker ``found`` within its radius in each cell that it visits."""
+
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         found, _ = _search(residents, visitors, count, visitors["radius"].to_numpy())
         return pa.table({"id": visitors["id"], "found": found})
 
-    # A set number of partitions keeps these small but costly cells from being merged into few tasks.
-    def by_cell(rows: DataFrame):
-        return rows.repartition(2 * nb_cells, "cell").groupBy("cell")
-
-    placed = chosen.withColumn("cell", cell_of("point"))
-    schema = "id string, point array<double>, needs_search boolean, cell bigint"
-    schema += f", {_FOUND}, radius double, visits array<bigint>"
-    home = materialize(by_cell(placed).applyInArrow(search_home, schema), "home-cells")
-    seekers = home.where("needs_search")
     visitors = seekers.select("id", "point", "radius", F.explode("visits").alias("cell"))
+    # Both sides come from one table, and new names keep Spark from confusing their columns.
     residents = home.select("id", "point", "cell").toDF("id", "point", "cell")
-    away = by_cell(visitors).cogroup(by_cell(residents))
-    candidates = (
-        seekers.select("id", "found")
-        .union(away.applyInArrow(search_away, f"id string, {_FOUND}"))
-        .select("id", F.inline("found"))
-        .where(F.col("id") != F.col("neighbour_id"))
-    )
-    searched = top_per_group(candidates, ["id"], ["distance", "neighbour_id"], count)
-    twins = twin_neighbours(points, chosen, "point", count).withColumn("distance", F.lit(0.0))
-    return twins.unionByName(searched)
+    meetings = _by_cell(visitors, tree).cogroup(_by_cell(residents, tree))
+    return meetings.applyInArrow(search, f"id string, {_FOUND}")
 
 
 def _search(

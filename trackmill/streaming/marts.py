@@ -98,5 +98,4 @@ class LiveTopTracks:
             # A track with a list has a silver row, so the best tracks alone fill the mart.
             hits = version.read("tracks").where(is_hit() & F.col("id_artists").isNotNull())
             best = top_rows(hits, [descending("popularity"), "id"], definitions.TOP_TRACKS_LIMIT)
-            credited = artists.join(best.select(F.explode(credited_ids()).alias("id")), "id", "semi")
-            version.write(mart=definitions.top_tracks(attach_artists(best, credited)))
+            version.write(mart=definitions.top_tracks(attach_artists(best, artists)))

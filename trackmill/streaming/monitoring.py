@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackmill.catalogue.tracks import is_hit, is_valid, valid_tracks
-from trackmill.functions.dates import clock_floor
+from trackmill.functions.dates import hour_start
 from trackmill.incremental.versions import TRACK_VERSION
 from trackmill.operators.dedupe import newest_per_key
 from trackmill.operators.running import Running, with_running
@@ -51,7 +51,7 @@ class HourlyValidation:
 
 def _verdicts(deliveries: DataFrame) -> DataFrame:
     verdicts = {
-        "hour_start": clock_floor(F.col("exported_at"), "hour"),
+        "hour_start": hour_start(F.col("exported_at")),
         "is_kept": is_valid(),
         "is_late": F.col("received_at") > F.col("exported_at") + F.expr(LATE_AFTER),
     }
@@ -100,7 +100,6 @@ def hit_crossings(timeline: DataFrame) -> DataFrame:
         timeline,
         ["id"],
         ["received_at", "delivery_id"],
-        clock_floor(F.col("received_at"), "second"),
         previous=Running(F.max, F.struct(F.struct(*TRACK_VERSION).alias("version"), "popularity")),
     )
     accepted = F.struct(*TRACK_VERSION) > F.col("previous.version")
