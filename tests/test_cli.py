@@ -1,26 +1,47 @@
 import json
+from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support import (
     artist,
+    artists_of,
     delivery,
     load_artists,
     rows_of,
     track,
+    tracks_of,
+    update,
     write_parquet,
     write_tables,
     write_track_csv,
 )
 from trackmill import schemas
 from trackmill.cli import main
+from trackmill.incremental.upserts import CurrentArtists, CurrentTracks
+from trackmill.plans.ingest import write_bronze
+from trackmill.sources.stores import TableFolder
 
 
 def run(*arguments):
     main([str(argument) for argument in arguments])
 
 
-@pytest.mark.parametrize("arguments", [[], ["ingest", "tracks.csv"], ["enrich", "bronze"], ["publish"]])
+@pytest.fixture
+def site(spark, tmp_path):
+    """Bronze with 49 tracks of one artist, a delivery of a new hit, and an update of the artist."""
+    site = SimpleNamespace(**{name: tmp_path / name for name in ("bronze", "landing", "updates")})
+    site.store = TableFolder(str(tmp_path / "served"))
+    tracks = tracks_of(spark, [track(f"t{n}") for n in range(49)])
+    write_bronze(tracks, artists_of(spark, [artist("a")]), str(site.bronze), date(2024, 3, 1))
+    hit, change = delivery(1, track("new", popularity=90), 1), update(1, artist("a", ["ska"]), 1)
+    write_parquet(site.landing / "1.parquet", [hit], schemas.TRACK_DELIVERIES)
+    write_parquet(site.updates / "1.parquet", [change], schemas.ARTIST_UPDATES)
+    return site
+
+
+@pytest.mark.parametrize("arguments", [[], ["ingest", "a.csv"], ["enrich", "bronze"], ["publish"]])
 def test_missing_arguments_end_with_usage(arguments, capsys):
     with pytest.raises(SystemExit) as ending:
         main(arguments)
@@ -29,7 +50,7 @@ def test_missing_arguments_end_with_usage(arguments, capsys):
 
 
 def test_from_csv_to_a_served_page(spark, tmp_path, database, capsys):
-    csv, bronze, silver, marts = (tmp_path / name for name in ("t.csv", "bronze", "silver", "marts"))
+    csv, bronze, silver, marts = (tmp_path / name for name in ("t.csv", "bronze", "silver", "gold"))
     write_track_csv(csv, [track("hit", popularity=90), track("bad", name=None)])
     load_artists(spark, database, [artist("a")])
     run("ingest", csv, database.url, bronze, "--date", "2024-03-01", "--header-columns")
@@ -42,18 +63,48 @@ def test_from_csv_to_a_served_page(spark, tmp_path, database, capsys):
     run("run", csv, database.url, bronze, silver, "--run-id", "again")
     run("page", database.url, "dm_top_tracks", "--size", 5)
     assert json.loads(capsys.readouterr().out) == page
+    run("dashboard", database.url)
+    sizes = {name: len(rows) for name, rows in json.loads(capsys.readouterr().out).items()}
+    assert sizes == {"decade_trend": 3, "genre_bars": 0, "track_scatter": 1, "artist_board": 0}
 
     run("quarantine", bronze, tmp_path / "rejects")
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejects"), "id") == [("bad",)]
 
-    landing = tmp_path / "landing"
-    write_parquet(landing / "1.parquet", [delivery(1, track("new"), 1)], schemas.TRACK_DELIVERIES)
-    run("stream-silver", bronze, landing, tmp_path / "progress", tmp_path / "streamed")
-    run("backfill", landing, tmp_path / "days", "2024-03-02", "2024-03-02")
+
+def test_deliveries_are_streamed_and_backfilled(spark, tmp_path, site):
+    run("stream-silver", site.bronze, site.landing, tmp_path / "progress", tmp_path / "streamed")
+    run("backfill", site.landing, tmp_path / "days", "2024-03-02", "2024-03-02")
     for folder in ("streamed", "days"):
         assert rows_of(spark.read.parquet(f"{tmp_path}/{folder}"), "id") == [("new",)]
 
 
+def test_changes_are_merged_and_kept_as_history(spark, tmp_path, site):
+    run("merge-tracks", site.bronze, site.landing, tmp_path / "tracks")
+    assert CurrentTracks(spark, f"{tmp_path}/tracks").read().count() == 50
+    run("merge-artists", site.bronze, site.updates, tmp_path / "artists")
+    assert rows_of(CurrentArtists(spark, f"{tmp_path}/artists").read(), "genres") == [("['ska']",)]
+    run("artist-history", site.bronze, site.updates, site.store.root)
+    assert rows_of(site.store.read(spark, "artist_history"), "version_no") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("command", ["refresh-silver", "refresh-genre-mart"])
+def test_a_refresh_publishes_the_genre_mart(spark, tmp_path, site, command):
+    inputs = (site.bronze, site.landing, site.updates)
+    run(command, *inputs, tmp_path / "state", "--publish-to", site.store.root)
+    served = site.store.read(spark, "dm_genre_popularity")
+    assert rows_of(served, "genre", "avg_popularity", "nb_tracks") == [("ska", 50.8, 50)]
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("stream-decades", "dm_audio_by_decade"), ("stream-top-tracks", "dm_top_tracks")],
+)
+def test_a_live_mart_is_published_after_each_batch(spark, tmp_path, site, database, command, table):
+    folders = (site.landing, tmp_path / "progress", tmp_path / "state")
+    run(command, site.bronze, *folders, "--publish-to", database.url)
+    assert rows_of(database.read(spark, table), "decade") == [(1990,)]
+
+
 def test_a_report_is_saved(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", [track("t", "ab")])
     run("report", "collaboration_pairs", data_dir, "--save", tmp_path / "pairs")

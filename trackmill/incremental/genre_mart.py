@@ -7,6 +7,7 @@ from trackmill.catalogue.silver import artist_dimension, credited_ids
 from trackmill.incremental import versions
 from trackmill.marts.definitions import CORE_FEATURES, by_genre, genre_mart_of_means
 from trackmill.operators.means import Totals
+from trackmill.plans.job import job
 from trackmill.sources.versioned import Version, VersionedTables
 
 _TOTALS = Totals(CORE_FEATURES)
@@ -35,7 +36,7 @@ class CurrentGenreMart:
         """Build the mart from the full exports, unless it has been started before."""
         if self.tables.exists():
             return
-        with self.tables.new_version() as version:
+        with job("start genre mart"), self.tables.new_version() as version:
             tracks, artists = version.write(
                 tracks=versions.starting_tracks(raw_tracks, ["id_artists", *CORE_FEATURES]),
                 artists=versions.starting_artists(raw_artists),
@@ -47,7 +48,7 @@ class CurrentGenreMart:
         """Take back what the replaced rows counted, and count their successors."""
         stored = self.tables.read
         tracks = stored("tracks")
-        with self.tables.new_version() as version:
+        with job("refresh genre mart"), self.tables.new_version() as version:
             new_tracks, new_artists = version.write(
                 tracks=versions.winning_deliveries(tracks, deliveries),
                 artists=versions.winning_updates(stored("artists"), updates),

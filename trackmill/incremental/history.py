@@ -9,9 +9,13 @@ from trackmill.incremental.versions import identified_updates, starting_artists
 from trackmill.operators.asof import as_of_join
 from trackmill.operators.dedupe import newest_per_key
 from trackmill.operators.running import Running, Span, with_running
+from trackmill.plans.job import job
 from trackmill.schemas import ARTIST_VALUES
+from trackmill.sources.stores import Store
 from trackmill.workspace import materialize
 
+HISTORY_TABLE = "artist_history"
+
 
 def artist_history(artists: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per artist and period in which nothing changed, without gaps or overlaps.
@@ -47,6 +51,13 @@ def artist_history(artists: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def store_artist_history(artists: DataFrame, updates: DataFrame, store: Store) -> DataFrame:
+    """Replace the history table in ``store``, and return it."""
+    with job("artist history", store=store):
+        store.replace(HISTORY_TABLE, artist_history(artists, updates))
+        return store.read(artists.sparkSession, HISTORY_TABLE)
+
+
 def credits_as_of_export(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     """Each valid delivery's distinct artists, with their figures at the time of its export."""
     credits = (

@@ -7,7 +7,7 @@ from trackmill.incremental.genre_mart import CurrentGenreMart
 from trackmill.incremental.silver import CurrentSilver
 from trackmill.incremental.upserts import CurrentArtists, CurrentTracks
 from trackmill.incremental.versions import in_batches
-from trackmill.sources.folders import TableFolder
+from trackmill.sources.stores import TableFolder
 from trackmill.sources.tables import read_artist_updates, read_artists, read_deliveries, read_tracks
 from trackmill.workspace import new_folder
 
@@ -49,9 +49,7 @@ def refresh_genre_mart(
 def artist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every artist version with its period of validity."""
     artists, updates = read_artists(spark, data_dir), read_artist_updates(spark, data_dir)
-    store = TableFolder(new_folder(spark, "history"))
-    store.replace("artist_history", history.artist_history(artists, updates))
-    return store.read(spark, "artist_history")
+    return history.store_artist_history(artists, updates, TableFolder(new_folder(spark, "history")))
 
 
 def credits_as_of_export(spark: SparkSession, data_dir: str) -> DataFrame:

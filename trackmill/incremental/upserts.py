@@ -7,6 +7,7 @@ batch again changes nothing, so after a stop the batch is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.incremental import versions
+from trackmill.plans.job import job
 from trackmill.sources.versioned import VersionedTables
 
 
@@ -19,12 +20,12 @@ class CurrentTracks:
     def start(self, raw_tracks: DataFrame) -> None:
         """Store the full export, unless the table has been started before."""
         if not self.tables.exists():
-            with self.tables.new_version() as version:
+            with job("start tracks"), self.tables.new_version() as version:
                 version.write(tracks=versions.starting_tracks(raw_tracks))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Validate a batch, insert its new ids and replace the rows that it has newer ones for."""
-        with self.tables.new_version() as version:
+        with job("merge tracks"), self.tables.new_version() as version:
             version.write(tracks=versions.winning_deliveries(self.read(), deliveries))
 
     def read(self) -> DataFrame:
@@ -41,12 +42,12 @@ class CurrentArtists:
     def start(self, artists: DataFrame) -> None:
         """Store the first pull, unless the table has been started before."""
         if not self.tables.exists():
-            with self.tables.new_version() as version:
+            with job("start artists"), self.tables.new_version() as version:
                 version.write(artists=versions.starting_artists(artists))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert a batch's new ids and replace the rows that it has newer ones for."""
-        with self.tables.new_version() as version:
+        with job("merge artists"), self.tables.new_version() as version:
             version.write(artists=versions.winning_updates(self.read(), updates))
 
     def read(self) -> DataFrame:

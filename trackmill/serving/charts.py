@@ -1,6 +1,6 @@
 """Frames in the shape that each dashboard chart draws."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.features import with_plausible_sound
@@ -16,6 +16,17 @@ from trackmill.marts.definitions import (
 )
 from trackmill.operators.ranking import top_per_large_group, top_rows
 from trackmill.serving.pages import MAX_PAGE_SIZE
+from trackmill.sources.stores import Store
+
+
+def dashboard(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
+    """The chart of each published mart, by name. None has more than 300 rows."""
+    return {
+        "decade_trend": decade_trend(store.read(spark, AUDIO_BY_DECADE.table)),
+        "genre_bars": genre_bars(store.read(spark, GENRE_POPULARITY.table)),
+        "track_scatter": track_scatter(store.read(spark, TOP_TRACKS.table)),
+        "artist_board": artist_board(store.read(spark, TOP_ARTISTS.table)),
+    }
 
 
 def decade_trend(audio_by_decade: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from trackmill.catalogue.queries import silver_rows, valid_tracks
 from trackmill.marts import definitions
 from trackmill.marts import queries as marts
 from trackmill.serving import charts, pages
-from trackmill.sources.folders import TableFolder
+from trackmill.sources.stores import TableFolder
 from trackmill.workspace import new_folder
 
 

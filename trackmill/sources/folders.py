@@ -5,7 +5,6 @@ Writes keep the partitioning that their rows arrive in, so they add no shuffle a
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,21 +25,6 @@ class IncompleteFolderError(RuntimeError):
     """A folder is missing, or the job that wrote it did not finish."""
 
 
-@dataclass(frozen=True)
-class TableFolder:
-    """Named tables as Parquet folders under one root; it can stand in for a ``Database``."""
-
-    root: str
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a completely written table."""
-        return read_complete(spark, f"{self.root}/{table}")
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``table`` hold exactly ``rows``."""
-        rows.write.mode("overwrite").parquet(f"{self.root}/{table}")
-
-
 def read_complete(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet folder with its partition columns, refusing a half-written one."""
     if not any(files.exists(spark, f"{path}/{mark}") for mark in _COMPLETION_MARKS):

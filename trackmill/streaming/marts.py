@@ -1,7 +1,7 @@
 """Marts that follow the delivery stream, counting only each track's newest version.
 
 A batch that is run again after a stop holds no version newer than the stored ones, so it changes
-nothing.
+nothing. Given a ``store``, a mart also replaces its served table after every batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from trackmill.incremental import versions
 from trackmill.marts import definitions
 from trackmill.operators.means import Totals
 from trackmill.operators.ranking import top_rows
+from trackmill.sources.stores import Store
 from trackmill.sources.versioned import VersionedTables
 from trackmill.streaming.landing import Landing
 
@@ -28,8 +29,9 @@ class LiveDecadeMart:
     track is stored with its number of silver rows, so it is taken back exactly as it was counted.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, store: Store | None = None) -> None:
         self.tables = VersionedTables(spark, root, {"tracks": "id", "totals": None, "mart": None})
+        self.store = store
 
     def follow(self, landing: Landing, artists: DataFrame) -> StreamingQuery:
         """Update the mart after each batch of deliveries, starting from an empty catalogue."""
@@ -58,6 +60,8 @@ class LiveDecadeMart:
             [totals] = version.write(totals=_DECADE_TOTALS.summed(["decade"], *parts))
             means = _DECADE_TOTALS.means(totals, ["decade"])
             version.write(mart=definitions.decade_mart_of_means(means))
+        if self.store:
+            self.store.replace(definitions.AUDIO_BY_DECADE.table, self.read())
 
     def read(self) -> DataFrame:
         """The mart as of the last finished batch."""
@@ -72,8 +76,9 @@ class LiveDecadeMart:
 class LiveTopTracks:
     """The top-tracks mart of the whole current catalogue, stored with it under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, store: Store | None = None) -> None:
         self.tables = VersionedTables(spark, root, {"tracks": "id", "mart": None})
+        self.store = store
 
     def follow(self, landing: Landing, artists: DataFrame, raw_tracks: DataFrame) -> StreamingQuery:
         """Replace the mart after each batch of deliveries, starting from the full export."""
@@ -99,3 +104,5 @@ class LiveTopTracks:
             hits = version.read("tracks").where(is_hit() & F.col("id_artists").isNotNull())
             best = top_rows(hits, [descending("popularity"), "id"], definitions.TOP_TRACKS_LIMIT)
             version.write(mart=definitions.top_tracks(attach_artists(best, artists)))
+        if self.store:
+            self.store.replace(definitions.TOP_TRACKS.table, self.read())
