@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.support import artist, artists_of, final_plan, frame, rows_of, track, tracks_of, valid_of
 from trackmill.catalogue import links, queries, silver, tracks
+from trackmill.catalogue.artists import artist_dimension, unique_artists
 
 
 def test_every_row_is_either_valid_or_rejected_with_all_its_reasons(spark):
@@ -38,7 +39,7 @@ def test_unique_tracks_never_mixes_rows(spark):
         track("t", popularity=10, name="B", duration_ms=1000, tempo=1),
         track("t", popularity=10, name="B", duration_ms=999, tempo=None),
     ]
-    unique = tracks.unique_tracks(valid_of(spark, rows), count_as="nb_rows")
+    unique = tracks.unique_tracks(valid_of(spark, rows), nb_rows=F.count("*"))
     assert rows_of(unique, "name", "duration_ms", "tempo", "nb_rows") == [("B", 999, None, 3)]
 
 
@@ -71,16 +72,29 @@ def test_silver_keeps_unmatched_items_and_multiplies_repeats(spark):
 def test_artist_figures_that_come_as_text_are_read_leniently(spark):
     schema = "id string, name string, followers string, popularity string, genres string"
     artists = frame(spark, [("a", "A", " 12 ", "85.7", "[]"), ("b", "B", "many", "", "[]")], schema)
-    dimension = silver.artist_dimension(artists)
+    dimension = artist_dimension(artists)
     assert rows_of(dimension, "artist_followers", "artist_popularity") == [(12.0, 85), (None, None)]
 
 
+def test_the_unique_artist_row_goes_by_the_value_of_text_figures(spark):
+    schema = "id string, name string, followers string, popularity string, genres string"
+    artists = frame(spark, [("a", "Old", "9", "1", "[]"), ("a", "New", "10", "2", "[]")], schema)
+    assert rows_of(unique_artists(artists)) == [("a", "New", 10.0, 2, "[]")]
+
+
 def test_histogram_rank_equals_the_rank_window(spark):
     valid = valid_of(spark, awkward_tables()["tracks"])
     by_window = F.rank().over(Window.partitionBy("decade").orderBy(F.col("popularity").desc()))
     assert rows_of(silver.with_decade_rank(valid)) == rows_of(valid.withColumn("rank", by_window))
 
 
+def test_ranks_from_weighted_credits_equal_those_of_the_joined_rows(spark, like_a_cluster):
+    tables = awkward_tables()
+    raw, artists = tracks_of(spark, tables["tracks"]), artists_of(spark, tables["artists"])
+    expected = silver.with_decade_rank(silver.silver_rows(raw, artists))
+    assert rows_of(silver.ranked_silver(raw, artists)) == rows_of(expected)
+
+
 def test_a_rank_that_outgrows_its_type_fails_instead_of_wrapping(spark):
     rows = frame(spark, [(1990, 50)] * 200 + [(1990, 1)], "decade int, popularity int")
     with pytest.raises(PySparkException, match="use the rank type bigint"):

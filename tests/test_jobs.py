@@ -115,6 +115,19 @@ def test_an_empty_day_empties_the_marts(spark, site, capsys):
     assert served(spark, site) == {table: [] for table in MARTS}
 
 
+def test_other_days_can_be_kept_and_one_of_them_repaired(spark, site, tmp_path):
+    ingest(spark, site.csv, site.database, site.bronze, DAY)
+    write_track_csv(tmp_path / "csv" / "tracks.csv", [track("new", duration_ms="3:41")])
+    next_day = date(2024, 3, 2)
+    for _ in range(2):
+        ingest(spark, site.csv, site.database, site.bronze, next_day, keep_other_days=True)
+    days = read_bronze(spark, site.bronze, "tracks").groupBy("day").count()
+    assert rows_of(days) == [(1, 52), (2, 1)]
+
+    enrich(spark, site.bronze, site.silver, next_day, ingested_on=next_day, repair=True)
+    assert rows_of(read_silver(spark, site.silver), "id", "duration_ms") == [("new", 221_000)]
+
+
 def test_further_csv_columns_pass_through_to_silver(spark, site, tmp_path):
     columns = ("liveness", *TRACK_COLUMNS)
     write_track_csv(tmp_path / "csv" / "tracks.csv", [track("t", liveness=0.25)], columns)

@@ -1,8 +1,21 @@
 import re
 
-from tests.support import artist, artists_of, final_plan, rows_of, track, valid_of
+import pytest
+
+from tests.awkward import awkward_tables
+from tests.support import (
+    artist,
+    artists_of,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    session_settings,
+    track,
+    tracks_of,
+    valid_of,
+)
 from trackmill.catalogue.silver import attach_artists
-from trackmill.marts import definitions
+from trackmill.marts import definitions, direct, distinct, queries
 
 
 def silver_of(spark, tracks, artists):
@@ -57,3 +70,37 @@ def test_marts_read_only_what_they_need_of_stored_silver(spark, tmp_path):
     assert "GreaterThanOrEqual(decade,1920)" in decades
     assert "name" not in re.search(r"FileScan parquet \[(.*?)\]", decades).group(1)
     assert decades.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("mart", definitions.MARTS.values(), ids=definitions.MARTS)
+def test_a_mart_is_the_same_with_and_without_silver(spark, mart):
+    tracks, artists = (awkward_tables()[table] for table in ("tracks", "artists"))
+    build = getattr(direct, mart.build.__name__)
+    actual = build(tracks_of(spark, tracks), artists_of(spark, artists))
+    expected = mart.build(silver_of(spark, tracks, artists))
+    assert actual.dtypes == expected.dtypes
+    assert_same_rows(rows_of(actual), rows_of(expected), actual.columns)
+
+
+@pytest.mark.parametrize("nb_ahead", [0, 999, 1000])
+def test_all_rows_of_one_id_compete_for_the_last_places(spark, nb_ahead):
+    tracks = [track(f"t{n:04}", "z", popularity=90) for n in range(nb_ahead)]
+    tracks += [track("many", "z", popularity=80)] * 2500 + [track("many", "a", popularity=80)]
+    artists = [artist("a"), artist("z")]
+    mart = direct.top_tracks(tracks_of(spark, tracks).coalesce(1), artists_of(spark, artists))
+    assert rows_of(mart) == rows_of(definitions.top_tracks(silver_of(spark, tracks, artists)))
+
+
+@pytest.mark.parametrize("mart", [queries.mart_audio_by_decade, queries.mart_top_tracks])
+def test_no_join_is_shuffled_although_the_artists_are_too_many_to_broadcast(spark, data_root, mart):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500KB"}):
+        assert "SortMergeJoin" not in final_plan(mart(spark, f"{data_root}/sf0.1"))
+
+
+def test_distinct_marts_count_a_repeated_duet_once_and_keep_namesakes_apart(spark):
+    valid = valid_of(spark, [track(f"t{n}", "ab", popularity=67 + n) for n in range(5)] * 2)
+    artists = artists_of(spark, [artist("a", name="Twin"), artist("b", name="Twin")] * 2)
+    assert rows_of(distinct.audio_by_decade(valid), "avg_popularity", "nb_tracks") == [(69.0, 5)]
+    assert rows_of(distinct.top_tracks(valid, artists), "id", "artist_names") == [("t4", "Twin")]
+    by_id = distinct.top_artists(valid, artists)
+    assert rows_of(by_id, "artist_id", "nb_tracks") == [("a", 5), ("b", 5)]

@@ -115,7 +115,7 @@ def test_running_aggregates_equal_plain_windows(spark, facts, settings):
 def test_first_per_key_keeps_whole_rows_and_puts_nulls_last(spark):
     rows = [("k", None, "a", 1), ("k", 5, None, 2), ("k", 5, "z", 3), ("k", -(2**31), "a", 4)]
     rows = frame(spark, [*rows, (None, None, None, 5)], "key string, score int, tie string, n int")
-    best = first_per_key(rows, ["key"], [descending("score"), "tie"], count_as="copies")
+    best = first_per_key(rows, ["key"], [descending("score"), "tie"], copies=F.count("*"))
     assert rows_of(best) == [("k", 5, "z", 3, 4), (None, None, None, 5, 1)]
 
 

@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -79,6 +80,21 @@ def test_range_predicates_need_no_sorted_cut_points(spark):
     assert [len(part) for part in parts] == [5, 0, 1, 3]
 
 
+def test_a_table_is_written_again_if_a_retried_task_doubled_its_rows(spark, database, monkeypatch):
+    write, faults = DataFrameWriter.jdbc, iter([True, False, True, True, True])
+
+    def write_perhaps_twice(writer, url, table, **options):
+        write(writer, url, table, **options)
+        if next(faults):
+            write(writer, url, table, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_perhaps_twice)
+    database.replace("numbers", spark.range(2))
+    assert rows_of(database.read(spark, "numbers")) == [(0,), (1,)]
+    with pytest.raises(RuntimeError, match="does not hold the 2 rows"):
+        database.replace("numbers", spark.range(2))
+
+
 def test_credentials_stay_out_of_logs():
     # Made-up credentials.
     database = Database("jdbc:example://host?password=made-up", "reader", "made-up")
@@ -128,6 +144,17 @@ def test_a_version_replaces_all_rows_of_its_keys_also_across_a_compaction(tables
     assert not [path for path in tables.read("rows").inputFiles() if "version=0" in path]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(tables):
+    expected = {f"k{n}": 0 for n in range(100)}
+    write_version(tables, [(value, key) for key, value in expected.items()])
+    for value, key in enumerate(["k1", "new", "k1", "k2", "new"], 1):
+        write_version(tables, [(value, key)])
+        expected[key] = value
+        assert dict(rows_of(tables.read("rows"), "key", "value")) == expected
+        assert tables.read("rows").count() == len(expected)
+    assert tables.live_versions() == [0, 7]
+
+
 def test_an_unfinished_version_changes_nothing(spark, tables):
     with pytest.raises(FileNotFoundError):
         tables.read("rows")

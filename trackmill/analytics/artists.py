@@ -7,21 +7,19 @@ from trackmill.catalogue.links import (
     artist_genres,
     credit_items,
     credited_tracks,
-    credits_with,
-    track_credits,
+    has_several_artists,
+    with_artist_names,
 )
-from trackmill.catalogue.silver import artist_dimension, with_decade_rank
+from trackmill.catalogue.silver import with_decade_rank
 from trackmill.catalogue.tracks import in_covered_decade, is_hit, unique_tracks
 from trackmill.functions.ordering import descending
 from trackmill.operators.ranking import top_per_large_group
-from trackmill.operators.skew import many_to_many_join, salted_join
 from trackmill.workspace import materialize
 
 
 def careers(valid: DataFrame) -> DataFrame:
     """Each credited artist's output, hits, best track, active years and longest pause."""
-    line_ups = track_credits(valid).groupBy("id").agg(F.count("*").alias("nb_artists"))
-    tracks = unique_tracks(valid, ["popularity", "release_year", "decade"]).join(line_ups, "id")
+    columns = ["popularity", "release_year", "decade"]
     best = F.min(F.struct(-F.col("popularity"), "id"))
     # A year has four digits, so the set stays small however many tracks an artist has.
     years = F.sort_array(F.collect_set(F.when(in_covered_decade(), F.col("release_year"))))
@@ -32,12 +30,12 @@ def careers(valid: DataFrame) -> DataFrame:
         "longest_gap": F.array_max(gaps),
     }
     return (
-        credits_with(valid, tracks)
+        credited_tracks(valid, columns, is_shared=has_several_artists())
         .groupBy("artist_id")
         .agg(
             F.count("*").alias("nb_tracks"),
             F.count_if(is_hit()).alias("nb_hits"),
-            F.count_if(F.col("nb_artists") > 1).alias("nb_shared"),
+            F.count_if("is_shared").alias("nb_shared"),
             F.avg("popularity").alias("avg_popularity"),
             best["id"].alias("best_track_id"),
             years.alias("years"),
@@ -67,17 +65,8 @@ def decade_charts(valid: DataFrame, artists: DataFrame, last_rank: int = 10) ->
     """Each decade's most popular tracks, all ties included, with the names of all their artists."""
     tracks = unique_tracks(valid, ["name", "popularity", "decade"]).where(in_covered_decade())
     ranked = with_decade_rank(tracks, "track_rank").where(F.col("track_rank") <= last_rank)
-    chart = materialize(ranked, "decade-charts")
-    credits = track_credits(salted_join(valid, chart.select("id"), ["id"], spread_by="id_artists"))
-    names = artist_dimension(artists).select("artist_id", "artist_name").dropna().distinct()
-    billing = (
-        many_to_many_join(credits, names, ["artist_id"], spread_by="id")
-        .groupBy("id")
-        .agg(F.array_join(F.sort_array(F.collect_set("artist_name")), "; ").alias("artist_names"))
-    )
-    return chart.join(billing, "id", "left").select(
-        "decade", "track_rank", "id", "name", "popularity", "artist_names"
-    )
+    chart = with_artist_names(materialize(ranked, "decade-charts"), valid, artists)
+    return chart.select("decade", "track_rank", "id", "name", "popularity", "artist_names")
 
 
 def frequent_artists(valid: DataFrame, min_share: float = 0.002) -> DataFrame:

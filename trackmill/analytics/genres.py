@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.catalogue.links import artist_genres, credited_tracks, credits_with
-from trackmill.catalogue.silver import hot_artists
+from trackmill.catalogue.links import artist_genres, credits_with, has_several_artists
 from trackmill.catalogue.tracks import in_covered_decade, unique_tracks
 from trackmill.marts.definitions import by_genre
 from trackmill.operators.sets import co_members
 from trackmill.operators.skew import salted_join
+from trackmill.workspace import materialize
 
 # 2^14 registers estimate a count to within about 0.8 percent.
 _SKETCH_BITS = 14
@@ -16,14 +16,11 @@ _SKETCH_BITS = 14
 
 def share_by_decade(valid: DataFrame, artists: DataFrame) -> DataFrame:
     """Each genre's share of each decade's tracks, beside its share ten years earlier."""
-    tracks = unique_tracks(valid, ["decade", "popularity"]).where(in_covered_decade())
-    genres = (
-        _with_genres(credits_with(valid, tracks), artist_genres(artists), valid)
-        .groupBy("decade", "genre")
-        .agg(F.count("*").alias("nb_tracks"), F.avg("popularity").alias("avg_popularity"))
-    )
+    tracks = materialize(_standings(valid).where(in_covered_decade()), "standings")
+    tallies = _genre_tallies(credits_with(valid, tracks), artist_genres(artists))
+    genres = tallies.groupBy("decade", "genre").agg(*_track_figures())
     decades = tracks.groupBy("decade").agg(F.count("*").alias("nb_decade_tracks"))
-    successors = decades.select((F.col("decade") + 10).alias("decade"), F.lit(0.0).alias("no_share"))
+    successors = decades.select(F.col("decade") + 10, F.lit(0.0)).toDF("decade", "no_share")
     decade_before = Window.partitionBy("genre").orderBy("decade").rangeBetween(-10, -10)
     return (
         genres.join(decades, "decade")
@@ -39,9 +36,6 @@ def decade_totals(valid: DataFrame, artists: DataFrame) -> DataFrame:
     genres = artist_genres(artists)
     # A null genre stands for "any genre", which gives the subtotals over genres.
     genres = genres.unionByName(genres.select("artist_id").distinct(), allowMissingColumns=True)
-    credits = credited_tracks(valid, ["decade", "popularity"])
-    tracks = _with_genres(credits, genres, valid)
-    active = credits.select("artist_id", "decade").distinct().join(genres, "artist_id")
     any_genre, any_decade = F.col("genre").isNull(), F.grouping("decade") == 1
     grain = (
         F.when(any_genre & any_decade, "total")
@@ -50,13 +44,12 @@ def decade_totals(valid: DataFrame, artists: DataFrame) -> DataFrame:
         .otherwise("genre_decade")
     )
     return (
-        tracks.unionByName(active, allowMissingColumns=True)
+        _genre_tallies(credits_with(valid, _standings(valid)), genres)
         .groupingSets([["genre", "decade"], ["genre"]], "genre", "decade")
         .agg(
             grain.alias("grain"),
-            F.count("id").alias("nb_tracks"),
             F.count_distinct("artist_id").alias("nb_artists"),
-            F.avg("popularity").alias("avg_popularity"),
+            *_track_figures(),
         )
         .select("grain", "genre", "decade", "nb_tracks", "nb_artists", "avg_popularity")
     )
@@ -103,7 +96,32 @@ def cooccurrence(artists: DataFrame) -> DataFrame:
     )
 
 
-def _with_genres(credits: DataFrame, genres: DataFrame, valid: DataFrame) -> DataFrame:
-    """One row per track and genre, however many of its artists have that genre."""
-    linked = salted_join(credits, genres, ["artist_id"], spread_by="id", hot=hot_artists(valid))
-    return linked.drop("artist_id").distinct()
+def _standings(valid: DataFrame) -> DataFrame:
+    return unique_tracks(valid, ["decade", "popularity"], is_shared=has_several_artists())
+
+
+def _genre_tallies(credits: DataFrame, genres: DataFrame) -> DataFrame:
+    """Partial counts by ``genre`` and ``decade`` that hold each track once per genre.
+
+    There is one for each ``artist_id`` at work in the decade, with their solo tracks. Only shared
+    tracks can get a genre twice, so only they are de-duplicated one by one; they name no artist.
+    """
+    credits = materialize(credits, "credits")
+    solo = F.when(~F.col("is_shared"), F.col("popularity"))
+    by_artist = credits.groupBy("artist_id", "decade").agg(
+        F.count(solo).alias("nb_tracks"), F.sum(solo).alias("sum_popularity")
+    )
+    by_track = (
+        salted_join(credits.where("is_shared"), genres, ["artist_id"], spread_by="id")
+        .select("id", "genre", "decade", F.col("popularity").alias("sum_popularity"))
+        .distinct()
+        .withColumn("nb_tracks", F.lit(1))
+    )
+    return by_artist.join(genres, "artist_id").unionByName(by_track, allowMissingColumns=True)
+
+
+def _track_figures() -> list[Column]:
+    """Aggregates of :func:`_genre_tallies`: the tracks and their mean popularity."""
+    nb_tracks = F.sum("nb_tracks")
+    mean = F.sum("sum_popularity") / nb_tracks
+    return [nb_tracks.alias("nb_tracks"), mean.alias("avg_popularity")]

@@ -1,13 +1,7 @@
--- uses: unique_tracks, track_credits
-WITH billing AS (
-    SELECT c.id, string_agg(DISTINCT a.name, '; ' ORDER BY a.name) AS artist_names
-    FROM track_credits c
-    JOIN artists a ON a.id = c.artist_id
-    GROUP BY c.id
-)
+-- uses: unique_tracks, artist_names
 SELECT decade, (rank() OVER (PARTITION BY decade ORDER BY popularity DESC))::INTEGER AS track_rank,
     id, name, popularity, artist_names
 FROM unique_tracks
-LEFT JOIN billing USING (id)
+LEFT JOIN artist_names USING (id)
 WHERE decade >= 1920
 QUALIFY track_rank <= 10

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.catalogue.artists import artist_dimension
 from trackmill.catalogue.tracks import unique_tracks
 from trackmill.functions.lists import list_items, split_list
-from trackmill.operators.skew import HotKeys, salted_join
+from trackmill.operators.skew import HotKeys, many_to_many_join, salted_join
+from trackmill.workspace import materialize
 
 
 def credit_items(valid: DataFrame) -> DataFrame:
@@ -26,9 +28,15 @@ def track_credits(valid: DataFrame) -> DataFrame:
     return pairs.agg(F.min("credit_position").alias("credit_position"))
 
 
-def credited_tracks(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per track id and credited artist, with ``columns`` of the track's unique row."""
-    return credits_with(valid, unique_tracks(valid, columns))
+def has_several_artists() -> Column:
+    """Aggregate of a track's rows: whether their lists name more than one artist between them."""
+    items = list_items(F.col("id_artists"))
+    return F.min(F.array_min(items)) < F.max(F.array_max(items))
+
+
+def credited_tracks(valid: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+    """One row per track id and credited artist, with what :func:`unique_tracks` gives the track."""
+    return credits_with(valid, unique_tracks(valid, columns, **totals))
 
 
 def credits_with(valid: DataFrame, per_track: DataFrame) -> DataFrame:
@@ -39,6 +47,19 @@ def credits_with(valid: DataFrame, per_track: DataFrame) -> DataFrame:
     return joined.distinct()
 
 
+def with_artist_names(chart: DataFrame, valid: DataFrame, artists: DataFrame) -> DataFrame:
+    """Add to a stored ``chart`` of track ids their sorted, distinct ``artist_names``, or null."""
+    credits = track_credits(salted_join(valid, chart.select("id"), ["id"], spread_by="id_artists"))
+    credits = materialize(credits, "chart-credits")
+    names = artist_dimension(artists).select("artist_id", "artist_name").dropna()
+    billing = (
+        many_to_many_join(names, credits, ["artist_id"], spread_by="artist_name")
+        .groupBy("id")
+        .agg(F.array_join(F.sort_array(F.collect_set("artist_name")), "; ").alias("artist_names"))
+    )
+    return chart.join(billing, "id", "left")
+
+
 def artist_genres(artists: DataFrame) -> DataFrame:
     """One row per artist id and genre, over all rows of that id."""
     genre = F.explode(list_items(F.col("genres")))

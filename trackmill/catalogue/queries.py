@@ -1,6 +1,7 @@
 """The cleaned catalogue of the raw tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackmill.catalogue import links, silver, tracks
 from trackmill.sources.tables import read_artists, read_tracks
@@ -18,7 +19,7 @@ def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid row per track id, with the number of rows that it stands for."""
-    return tracks.unique_tracks(valid_tracks(spark, data_dir), count_as="nb_rows")
+    return tracks.unique_tracks(valid_tracks(spark, data_dir), nb_rows=F.count("*"))
 
 
 def track_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +39,4 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded mean popularity, danceability and energy for every decade that occurs."""
-    return silver.decade_summary(silver_rows(spark, data_dir))
+    return silver.decade_means(read_tracks(spark, data_dir), read_artists(spark, data_dir))

@@ -1,31 +1,19 @@
 """Silver rows: one per valid track row, credited artist and matching artist row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackmill.catalogue.artists import artist_dimension
 from trackmill.catalogue.tracks import valid_tracks
 from trackmill.functions.lists import split_list
-from trackmill.functions.numbers import read_decimal, read_integer
-from trackmill.operators.means import group_means
+from trackmill.operators.means import group_means, group_sums, means_of_sums
 from trackmill.operators.metrics import is_small
-from trackmill.operators.skew import HotKeys, many_to_many_join
-
-
-def artist_dimension(artists: DataFrame) -> DataFrame:
-    """The artist rows under their silver names. Figures that come as text are read leniently."""
-    types = dict(artists.dtypes)
-    followers, popularity = F.col("followers"), F.col("popularity")
-    if types["followers"] == "string":
-        followers = read_decimal(followers)
-    if types["popularity"] == "string":
-        popularity = read_integer(popularity)
-    return artists.select(
-        F.col("id").alias("artist_id"),
-        F.col("name").alias("artist_name"),
-        followers.try_cast("double").alias("artist_followers"),
-        popularity.try_cast("int").alias("artist_popularity"),
-        F.col("genres").alias("artist_genres"),
-    )
+from trackmill.operators.skew import HotKeys, many_to_many_join, salted_join
+from trackmill.workspace import materialize
+
+SUMMARY_FEATURES = ("popularity", "danceability", "energy")
 
 
 def credited_ids() -> Column:
@@ -33,6 +21,11 @@ def credited_ids() -> Column:
     return split_list(F.col("id_artists"))
 
 
+def credit_rows(tracks: DataFrame) -> DataFrame:
+    """Repeat each track for every ``artist_id`` in its list; a null list gives no row."""
+    return tracks.withColumn("artist_id", F.explode(credited_ids()))
+
+
 def hot_artists(tracks: DataFrame) -> HotKeys:
     """The most credited ids. Raw tracks serve as well as valid ones, and need only one column."""
     return HotKeys(tracks, F.explode(credited_ids()))
@@ -44,8 +37,8 @@ def silver_rows(raw_tracks: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def attach_artists(tracks: DataFrame, artists: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each track with each of its artists. Nothing is de-duplicated; a null list gives no row."""
-    return match_artists(tracks.withColumn("artist_id", F.explode(credited_ids())), artists, hot)
+    """Each track with each of its artists. Nothing is de-duplicated."""
+    return match_artists(credit_rows(tracks), artists, hot)
 
 
 def match_artists(credits: DataFrame, artists: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -57,6 +50,21 @@ def match_artists(credits: DataFrame, artists: DataFrame, hot: HotKeys | None =
     return many_to_many_join(credits, dimension, ["artist_id"], "left", spread_by="id", hot=hot)
 
 
+def weigh_credits(credits: DataFrame, artists: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add as ``weight`` the number of rows that :func:`match_artists` would make of each credit.
+
+    That is 1 unless the id is repeated among the artists. Such ids are usually few, and the credits
+    are then not shuffled at all.
+    """
+    counts = artists.groupBy(F.col("id").alias("artist_id")).agg(F.count("*").alias("weight"))
+    repeated = counts.where(F.col("weight") > 1)
+    if not is_small(repeated):
+        # Stored, their true size is known before the join is planned.
+        repeated = materialize(repeated, "repeated-artists")
+    weighed = salted_join(credits, repeated, ["artist_id"], "left", spread_by="id", hot=hot)
+    return weighed.fillna(1, "weight")
+
+
 def with_decade_rank(
     rows: DataFrame,
     name: str = "rank_in_decade",
@@ -64,27 +72,46 @@ def with_decade_rank(
     rank_type: str = "int",
     decade: str = "decade",
     popularity: str = "popularity",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add 1 plus the number of rows of the same decade, null included, that are more popular.
 
     A window by decade would sort the whole table in a dozen tasks. Ranks are instead worked out on
     a histogram and looked up, so the rows are neither shuffled nor sorted. The histogram is safe to
     broadcast: four characters give at most 1,100 decades, and there are 101 valid popularities.
+    A caller who has a cheaper way to it passes ``counts``: decade, popularity and number of rows.
 
     A rank that does not fit ``rank_type`` fails the job; ``bigint`` serves decades of more than two
     billion rows.
     """
-    counts = rows.groupBy(F.col(decade).alias("_decade"), F.col(popularity).alias("_score")).count()
+    if counts is None:
+        counts = rows.groupBy(decade, popularity).count()
     from_the_top = Window.partitionBy("_decade").orderBy(F.desc_nulls_last("_score"))
     rank = F.sum("count").over(from_the_top) - F.col("count") + 1
     too_large = F.raise_error(f"{name} does not fit {rank_type}; use the rank type bigint")
-    ranks = counts.select(
+    ranks = counts.toDF("_decade", "_score", "count").select(
         "_decade", "_score", F.coalesce(rank.try_cast(rank_type), too_large).alias(name)
     )
     same_cell = F.col(decade).eqNullSafe(F.col("_decade")) & (F.col(popularity) == F.col("_score"))
     return rows.join(F.broadcast(ranks), same_cell, "left").drop("_decade", "_score")
 
 
+def ranked_silver(raw_tracks: DataFrame, artists: DataFrame, rank_type: str = "int") -> DataFrame:
+    """The silver rows with their ``rank_in_decade``, from a single join with the artists."""
+    credits, hot = credit_rows(valid_tracks(raw_tracks)), hot_artists(raw_tracks)
+    counts = weigh_credits(credits, artists, hot).groupBy("decade", "popularity").sum("weight")
+    rows = match_artists(credits, artists, hot)
+    return with_decade_rank(rows, rank_type=rank_type, counts=counts)
+
+
 def decade_summary(silver: DataFrame) -> DataFrame:
     """Unrounded means for every decade that occurs, unknown and implausible ones included."""
-    return group_means(silver, ["decade"], ["popularity", "danceability", "energy"])
+    return group_means(silver, ["decade"], SUMMARY_FEATURES)
+
+
+def decade_means(
+    raw_tracks: DataFrame, artists: DataFrame, features: Sequence[str] = SUMMARY_FEATURES
+) -> DataFrame:
+    """:func:`decade_summary` for any ``features``, without building the silver rows."""
+    credits = weigh_credits(credit_rows(valid_tracks(raw_tracks)), artists, hot_artists(raw_tracks))
+    return means_of_sums(group_sums(credits, ["decade"], features, "weight"), ["decade"], features)

@@ -95,20 +95,19 @@ def validation_counts(raw: DataFrame) -> DataFrame:
 
 
 def unique_tracks(
-    valid: DataFrame, columns: Sequence[str] | None = None, *, count_as: str | None = None
+    valid: DataFrame, columns: Sequence[str] | None = None, **totals: Column
 ) -> DataFrame:
     """One whole row per id: the most popular, with ties broken by the other columns in turn.
 
     Name the ``columns`` wanted besides ``id``. Tie-breaks after the last of them cannot change the
-    result, and are then neither read, parsed nor shuffled.
+    result, and are then neither read, parsed nor shuffled. ``totals`` are aggregates over all rows
+    of the id, which are added in the same pass.
     """
     wanted = [name for name in valid.columns if name != "id"] if columns is None else list(columns)
     sources = {_DERIVED_FROM.get(name, name) for name in wanted}
     depth = max((place for place, name in enumerate(_TIE_BREAKS, 1) if name in sources), default=0)
-    tie_breaks = _TIE_BREAKS[:depth]
-    needed = valid.select(*dict.fromkeys(["id", "popularity", *tie_breaks, *wanted]))
-    best = first_per_key(needed, ["id"], [descending("popularity"), *tie_breaks], count_as=count_as)
-    return best.select("id", *wanted, *([count_as] if count_as else []))
+    order = [descending("popularity"), *_TIE_BREAKS[:depth]]
+    return first_per_key(valid, ["id"], order, ["id", *wanted], **totals)
 
 
 def _failures() -> dict[str, Column]:

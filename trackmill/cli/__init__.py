@@ -1,7 +1,8 @@
 """Run the catalogue's jobs, streams and reports.
 
 Database credentials are read from TRACKMILL_DB_USER and TRACKMILL_DB_PASSWORD, which keeps them out
-of process lists and shell histories.
+of process lists and shell histories. TRACKMILL_DB_OPTIONS may hold options for Spark's JDBC source,
+such as "truncate=true&numPartitions=8".
 """
 
 import argparse
@@ -12,6 +13,8 @@ from trackmill.cli import jobs, streams, upkeep
 from trackmill.cli.arguments import ARGUMENTS
 from trackmill.session import get_session
 
+_LOG_FORMAT = "%(asctime)s [%(name)s] %(levelname)s: %(message)s"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Missing arguments and failed jobs end the process with an error status."""
@@ -19,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     handlers = [logging.StreamHandler()]
     if args.log_file:
         handlers.append(logging.FileHandler(args.log_file, encoding="utf-8"))
-    logging.basicConfig(format="%(asctime)s [%(name)s] %(levelname)s: %(message)s", handlers=handlers)
+    logging.basicConfig(format=_LOG_FORMAT, handlers=handlers)
     logging.getLogger("trackmill").setLevel(logging.INFO)
 
     command = args.command

@@ -5,12 +5,13 @@ from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import parse_qsl
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.marts.definitions import MARTS
 from trackmill.plans.curate import CURATED_TABLE
-from trackmill.plans.ingest import DEFAULT_READERS
+from trackmill.plans.ingest import DEFAULT_READERS, read_bronze
 from trackmill.reports import all_reports
 from trackmill.serving.pages import DEFAULT_PAGE_SIZE
 from trackmill.sources.database import Database
@@ -51,7 +52,9 @@ ARGUMENTS = {
     "--artist-table": {"default": "artists", "help": "source table; %(default)s by default"},
     "--readers": {"type": int, "default": DEFAULT_READERS, "help": "database connections"},
     "--header-columns": {"action": "store_true", "help": "take the CSV columns from its header"},
+    "--keep-other-days": {"action": "store_true", "help": "replace only the run's day in bronze"},
     "--rank-type": {"choices": ["int", "bigint"], "default": "int", "help": "of rank_in_decade"},
+    "--repair": {"action": "store_true", "help": "put miswritten values right before validation"},
     "--preview": {"type": int, "default": 0, "metavar": "ROWS", "help": "print each mart's start"},
     "--publish-to": {"metavar": "STORE", "help": "JDBC address or folder that serves the result"},
     "--table": {"default": CURATED_TABLE, "help": "catalog table; %(default)s by default"},
@@ -59,13 +62,20 @@ ARGUMENTS = {
     "--page": {"type": int, "default": 1, "help": "counted from 1"},
     "--size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "rows per page"},
     "--save": {"metavar": "FOLDER", "help": "write the result to a new folder; else it is shown"},
-    "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. "1 minute"; else stop when done'},
+    "--every": {"metavar": "INTERVAL", "help": 'keep running, with batches of e.g. "1 minute"'},
 }
+BRONZE_INPUT = ("bronze", "--ingested-on")
+
+
+def open_bronze(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame:
+    """The bronze ``dataset`` that the arguments :data:`BRONZE_INPUT` name."""
+    return read_bronze(spark, args.bronze, dataset, args.ingested_on)
 
 
 def open_database(url: str) -> Database:
-    """The database at ``url``, with the credentials from the environment."""
-    return Database(url, os.getenv("TRACKMILL_DB_USER"), os.getenv("TRACKMILL_DB_PASSWORD"))
+    """The database at ``url``, with the credentials and options from the environment."""
+    user, password = os.getenv("TRACKMILL_DB_USER"), os.getenv("TRACKMILL_DB_PASSWORD")
+    return Database(url, user, password, dict(parse_qsl(os.getenv("TRACKMILL_DB_OPTIONS", ""))))
 
 
 def open_store(address: str | None) -> Store | None:

@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from trackmill.cli.arguments import Command, open_database, open_store
+from trackmill.cli.arguments import BRONZE_INPUT, Command, open_bronze, open_database, open_store
 from trackmill.marts.definitions import MARTS
 from trackmill.plans.backfill import load_days
 from trackmill.plans.chain import run_chain
 from trackmill.plans.curate import curate_breweries
 from trackmill.plans.enrich import enrich
-from trackmill.plans.ingest import ingest, read_bronze
+from trackmill.plans.ingest import ingest
 from trackmill.plans.publish import publish
 from trackmill.plans.quarantine import quarantine
 from trackmill.reports import all_reports
@@ -24,13 +24,13 @@ from trackmill.sources.track_csv import header_columns
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the track CSV files and the artist table into bronze."""
-    database = open_database(args.database)
-    ingest(spark, args.csv, database, args.bronze, args.date, **_source_options(spark, args))
+    options = {"keep_other_days": args.keep_other_days, **_source_options(spark, args)}
+    ingest(spark, args.csv, open_database(args.database), args.bronze, args.date, **options)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Validate, join and rank bronze into silver."""
-    options = {"ingested_on": args.ingested_on, "rank_type": args.rank_type}
+    options = {"ingested_on": args.ingested_on, "rank_type": args.rank_type, "repair": args.repair}
     enrich(spark, args.bronze, args.silver, args.date, **options)
 
 
@@ -53,7 +53,7 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the bronze tracks that validation drops, with their reasons."""
-    quarantine(read_bronze(spark, args.bronze, "tracks"), args.output)
+    quarantine(open_bronze(spark, args, "tracks"), args.output)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -94,12 +94,12 @@ _SOURCES = ("csv", "database", "--date", "--artist-table", "--readers", "--heade
 _LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 
 COMMANDS = (
-    Command("ingest", _ingest, [*_SOURCES, "bronze"]),
-    Command("enrich", _enrich, ["bronze", "silver", "--date", "--ingested-on", "--rank-type"]),
+    Command("ingest", _ingest, [*_SOURCES, "bronze", "--keep-other-days"]),
+    Command("enrich", _enrich, [*BRONZE_INPUT, "silver", "--date", "--rank-type", "--repair"]),
     Command("publish", _publish, ["silver", "store", "--preview"]),
     Command("run", _run, [*_SOURCES, "bronze", "silver", "--run-id", "--rank-type"]),
     Command("curate", _curate, ["source", "--table", "--location"], _LASTING_CATALOG),
-    Command("quarantine", _quarantine, ["bronze", "output"]),
+    Command("quarantine", _quarantine, [*BRONZE_INPUT, "output"]),
     Command("backfill", _backfill, ["deliveries", "output", "first_day", "last_day"]),
     Command("page", _page, ["store", "mart", "--page", "--size"]),
     Command("dashboard", _dashboard, ["store"]),

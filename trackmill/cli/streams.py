@@ -4,8 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.cli.arguments import Command, open_store
-from trackmill.plans.ingest import read_bronze
+from trackmill.cli.arguments import BRONZE_INPUT, Command, open_bronze, open_store
 from trackmill.streaming.bronze import stream_csv_to_bronze
 from trackmill.streaming.landing import Landing
 from trackmill.streaming.marts import LiveDecadeMart, LiveTopTracks
@@ -33,7 +32,7 @@ def _decades(spark: SparkSession, args: Namespace) -> None:
 def _top_tracks(spark: SparkSession, args: Namespace) -> None:
     """Keep the top-tracks mart of the whole catalogue current."""
     mart = LiveTopTracks(spark, args.output, open_store(args.publish_to))
-    tracks = read_bronze(spark, args.bronze, "tracks")
+    tracks = open_bronze(spark, args, "tracks")
     mart.follow(_landing(args), _artists(spark, args), tracks).awaitTermination()
 
 
@@ -52,16 +51,16 @@ def _landing(args: Namespace) -> Landing:
 
 
 def _artists(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_bronze(spark, args.bronze, "artists")
+    return open_bronze(spark, args, "artists")
 
 
 _STREAM = ("landing", "checkpoint", "output", "--every")
 
 COMMANDS = (
     Command("stream-bronze", _bronze, [*_STREAM, "--date"]),
-    Command("stream-silver", _silver, ["bronze", *_STREAM]),
-    Command("stream-decades", _decades, ["bronze", *_STREAM, "--publish-to"]),
-    Command("stream-top-tracks", _top_tracks, ["bronze", *_STREAM, "--publish-to"]),
+    Command("stream-silver", _silver, [*BRONZE_INPUT, *_STREAM]),
+    Command("stream-decades", _decades, [*BRONZE_INPUT, *_STREAM, "--publish-to"]),
+    Command("stream-top-tracks", _top_tracks, [*BRONZE_INPUT, *_STREAM, "--publish-to"]),
     Command("stream-validation", _validation, _STREAM),
     Command("stream-alerts", _alerts, _STREAM),
 )

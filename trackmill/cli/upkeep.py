@@ -5,27 +5,27 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill import schemas
-from trackmill.cli.arguments import Command, open_store
+from trackmill.cli.arguments import BRONZE_INPUT, Command, open_bronze, open_store
 from trackmill.incremental.genre_mart import CurrentGenreMart
 from trackmill.incremental.history import store_artist_history
 from trackmill.incremental.silver import CurrentSilver
 from trackmill.incremental.upserts import CurrentArtists, CurrentTracks
 from trackmill.marts.definitions import GENRE_POPULARITY
-from trackmill.plans.ingest import BRONZE_DATASETS, read_bronze
+from trackmill.plans.ingest import BRONZE_DATASETS
 from trackmill.plans.publish import publish_rows
 
 
 def _merge_tracks(spark: SparkSession, args: Namespace) -> None:
     """Merge deliveries into the current catalogue."""
     table = CurrentTracks(spark, args.output)
-    table.start(read_bronze(spark, args.bronze, "tracks"))
+    table.start(open_bronze(spark, args, "tracks"))
     table.merge(_deliveries(spark, args))
 
 
 def _merge_artists(spark: SparkSession, args: Namespace) -> None:
     """Merge updates into the current artist dimension."""
     table = CurrentArtists(spark, args.output)
-    table.start(read_bronze(spark, args.bronze, "artists"))
+    table.start(open_bronze(spark, args, "artists"))
     table.merge(_updates(spark, args))
 
 
@@ -47,12 +47,12 @@ def _refresh_genre_mart(spark: SparkSession, args: Namespace) -> None:
 
 def _artist_history(spark: SparkSession, args: Namespace) -> None:
     """Replace the table of all artist versions, from all updates so far."""
-    artists = read_bronze(spark, args.bronze, "artists")
+    artists = open_bronze(spark, args, "artists")
     store_artist_history(artists, _updates(spark, args), open_store(args.store))
 
 
 def _refresh(spark: SparkSession, table: CurrentSilver | CurrentGenreMart, args: Namespace) -> None:
-    table.start(*(read_bronze(spark, args.bronze, dataset) for dataset in BRONZE_DATASETS))
+    table.start(*(open_bronze(spark, args, dataset) for dataset in BRONZE_DATASETS))
     table.apply(_deliveries(spark, args), _updates(spark, args))
 
 
@@ -64,12 +64,12 @@ def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.ARTIST_UPDATES).parquet(args.updates)
 
 
-_REFRESH = ("bronze", "deliveries", "updates", "output", "--publish-to")
+_REFRESH = (*BRONZE_INPUT, "deliveries", "updates", "output", "--publish-to")
 
 COMMANDS = (
-    Command("merge-tracks", _merge_tracks, ["bronze", "deliveries", "output"]),
-    Command("merge-artists", _merge_artists, ["bronze", "updates", "output"]),
+    Command("merge-tracks", _merge_tracks, [*BRONZE_INPUT, "deliveries", "output"]),
+    Command("merge-artists", _merge_artists, [*BRONZE_INPUT, "updates", "output"]),
     Command("refresh-silver", _refresh_silver, _REFRESH),
     Command("refresh-genre-mart", _refresh_genre_mart, _REFRESH),
-    Command("artist-history", _artist_history, ["bronze", "updates", "store"]),
+    Command("artist-history", _artist_history, [*BRONZE_INPUT, "updates", "store"]),
 )

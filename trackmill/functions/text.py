@@ -1,24 +1,22 @@
 """Comparable forms of titles and names."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Either of these starts a remark such as " - Remastered" or " (Live)".
 _TITLE_REMARK = r"(?s)(?: - | \().*"
 _SPELLING_VARIANTS = {"&": "and", "ß": "ss", "ς": "σ"}
+# Spark has no function for normal forms, but ships ICU for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+# Each form's method there, and whether it also replaces look-alikes such as ligatures.
+_NORMAL_FORMS = {"NFC": ("compose", False), "NFKD": ("decompose", True)}
 
 
 def unicode_normalized(text: Column, form: str) -> Column:
-    """``text`` in a Unicode normal form. Spark has none, so non-ASCII values go through Python."""
-
-    @F.pandas_udf(StringType())
-    def normalize(values: pd.Series) -> pd.Series:
-        return values.str.normalize(form)
-
-    non_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    return F.coalesce(normalize(non_ascii), text)
+    """``text`` in the Unicode normal form NFC or NFKD; ASCII text is in both already."""
+    method, compatibility = _NORMAL_FORMS[form]
+    normalized = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, F.lit(compatibility))
+    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)
 
 
 def base_title(name: Column) -> Column:
@@ -32,4 +30,4 @@ def folded_name(name: Column) -> Column:
     lowered = F.lower(unicode_normalized(name, "NFKD"))
     for variant, usual in _SPELLING_VARIANTS.items():
         lowered = F.replace(lowered, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(lowered, r"^\s*the\s|[̀-ͯ]|[^\p{L}\p{M}\p{N}]", "")
+    return F.regexp_replace(lowered, r"^\s*the\s|[\u0300-\u036f]|[^\p{L}\p{M}\p{N}]", "")

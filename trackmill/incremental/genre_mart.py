@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.catalogue.silver import artist_dimension, credited_ids
+from trackmill.catalogue.artists import artist_dimension
+from trackmill.catalogue.silver import credit_rows
 from trackmill.incremental import versions
 from trackmill.marts.definitions import CORE_FEATURES, by_genre, genre_mart_of_means
 from trackmill.operators.means import Totals
@@ -70,8 +71,7 @@ class CurrentGenreMart:
 
 
 def _credits(tracks: DataFrame, sign: int) -> DataFrame:
-    credits = tracks.withColumn("artist_id", F.explode(credited_ids()))
-    return _TOTALS.of(credits, ["artist_id"], F.lit(sign))
+    return _TOTALS.of(credit_rows(tracks), ["artist_id"], F.lit(sign))
 
 
 def _artist_totals(artists: DataFrame, *parts: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 -- The starting row of each artist, with a null version, and every update.
-SELECT * FROM artists
-WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY followers DESC, popularity DESC, name, genres) = 1
+-- uses: unique_artists
+SELECT * FROM unique_artists
 UNION ALL BY NAME
 SELECT * FROM artist_updates WHERE id IS NOT NULL

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.catalogue.artists import unique_artists
 from trackmill.catalogue.tracks import unique_tracks, valid_tracks
-from trackmill.functions.ordering import descending
-from trackmill.operators.dedupe import first_per_key, newest_per_key
+from trackmill.operators.dedupe import newest_per_key
 from trackmill.schemas import ARTIST_VALUES, TRACK_COLUMNS
 
 TRACK_VERSION = ("exported_at", "delivery_id")
@@ -40,14 +40,12 @@ def delivered_tracks(deliveries: DataFrame, columns: Sequence[str] = TRACK_VALUE
 
 
 def starting_artists(artists: DataFrame) -> DataFrame:
-    """One row per artist id, the one with most followers, with a null version."""
-    order = [descending("followers"), descending("popularity"), "name", "genres"]
+    """One row per artist id of the first pull, with a null version."""
     no_version = {
         "update_id": F.lit(None).cast("bigint"),
         "changed_at": F.lit(None).cast("timestamp_ntz"),
     }
-    identified = artists.where(F.col("id").isNotNull()).select("id", *ARTIST_VALUES)
-    return first_per_key(identified, ["id"], order).withColumns(no_version)
+    return unique_artists(artists).withColumns(no_version)
 
 
 def identified_updates(updates: DataFrame) -> DataFrame:

@@ -47,6 +47,8 @@ TOP_TRACK_COLUMNS = (
     "artist_followers",
     "release_date",
 )
+# The track columns that those are made of.
+TOP_TRACK_INPUTS = ("id_artists", *(name for name in TOP_TRACK_COLUMNS if "artist" not in name))
 # Artists are told apart by these, not by id, so namesakes with equal figures merge.
 ARTIST_GRAIN = ("artist_name", "artist_followers", "artist_popularity")
 CORE_FEATURES = ("popularity", "danceability", "energy")
@@ -86,6 +88,12 @@ def top_tracks(silver: DataFrame) -> DataFrame:
     return top_rows(hits, TRACK_ORDER, TOP_TRACKS_LIMIT)
 
 
+def leading_hits(tracks: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` hits in the mart's order, of those that have at least one silver row."""
+    hits = tracks.where(is_hit() & F.col("id_artists").isNotNull())
+    return top_rows(hits, [descending("popularity"), "id"], limit)
+
+
 def by_genre(rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``genre`` that its artist lists."""
     return rows.withColumn("genre", F.explode(list_items(F.col("artist_genres"))))
@@ -104,10 +112,15 @@ def genre_mart_of_means(means: DataFrame) -> DataFrame:
 
 def top_artists(silver: DataFrame) -> DataFrame:
     """The most popular named artists with enough rows, and the means of their tracks."""
-    means = group_means(silver.dropna(subset="artist_name"), ARTIST_GRAIN, CORE_FEATURES)
+    named = silver.where(F.col("artist_name").isNotNull())
+    return artist_mart_of_means(group_means(named, ARTIST_GRAIN, CORE_FEATURES))
+
+
+def artist_mart_of_means(means: DataFrame, ties: Order = _ARTIST_TIES) -> DataFrame:
+    """Finish the artist mart from the unrounded means of all named artists."""
     qualified = means.where(F.col("nb_tracks") >= MIN_ARTIST_ROWS)
     mart = _rounded(qualified.withColumnRenamed("avg_popularity", "avg_track_popularity"))
-    return top_rows(mart, (descending("artist_popularity"), *_ARTIST_TIES), TOP_ARTISTS_LIMIT)
+    return top_rows(mart, (descending("artist_popularity"), *ties), TOP_ARTISTS_LIMIT)
 
 
 def _rounded(means: DataFrame) -> DataFrame:

@@ -2,25 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.catalogue.queries import silver_rows
-from trackmill.marts import definitions
+from trackmill.catalogue.queries import valid_tracks
+from trackmill.marts import direct, distinct
+from trackmill.sources.tables import read_artists, read_tracks
 
 
 def mart_audio_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean popularity, danceability, energy, duration and tempo of each decade since 1920."""
-    return definitions.audio_by_decade(silver_rows(spark, data_dir))
+    return direct.audio_by_decade(read_tracks(spark, data_dir), read_artists(spark, data_dir))
 
 
 def mart_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 most popular track-artist rows among the hits."""
-    return definitions.top_tracks(silver_rows(spark, data_dir))
+    return direct.top_tracks(read_tracks(spark, data_dir), read_artists(spark, data_dir))
 
 
 def mart_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 genres with the most popular tracks, among those with at least 50 rows."""
-    return definitions.genre_popularity(silver_rows(spark, data_dir))
+    return direct.genre_popularity(read_tracks(spark, data_dir), read_artists(spark, data_dir))
 
 
 def mart_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 most popular artists with at least five rows, and the means of their tracks."""
-    return definitions.top_artists(silver_rows(spark, data_dir))
+    return direct.top_artists(read_tracks(spark, data_dir), read_artists(spark, data_dir))
+
+
+def mart_audio_by_decade_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decade mart with every track counted once, however many artists and copies it has."""
+    return distinct.audio_by_decade(valid_tracks(spark, data_dir))
+
+
+def mart_top_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 most popular different hits, each with the names of all its artists."""
+    return distinct.top_tracks(valid_tracks(spark, data_dir), read_artists(spark, data_dir))
+
+
+def mart_top_artists_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist mart with namesakes kept apart, and each of an artist's tracks counted once."""
+    return distinct.top_artists(valid_tracks(spark, data_dir), read_artists(spark, data_dir))

@@ -13,24 +13,28 @@ from trackmill.functions.ordering import Order, SortKey, sort_keys
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, *, count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    columns: Sequence[str] | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Keep each key's first row in ``order``, whose descending columns must be int or double.
 
-    ``count_as`` names an added column with the number of rows that the key had.
+    Returns its ``columns``, or all of them, and the aggregates ``totals`` over all rows of the key.
     """
+    columns = columns or rows.columns
     ordering = sort_keys(order)
     held = {key.name for key in ordering if not key.descending}
-    values = [name for name in rows.columns if name not in keys]
+    values = [name for name in columns if name not in keys]
     ranked = F.struct(
         *(field for key in ordering for field in _ascending_fields(key)),
         *(name for name in values if name not in held),
     )
-    counts = [count_as] if count_as else []
     return (
         rows.groupBy(*keys)
-        .agg(F.min(ranked).alias("_row"), *(F.count("*").alias(name) for name in counts))
-        .select(*_unpacked(rows.columns, keys), *counts)
+        .agg(F.min(ranked).alias("_row"), *(total.alias(name) for name, total in totals.items()))
+        .select(*_unpacked(columns, keys), *totals)
     )
 
 

@@ -1,4 +1,4 @@
-"""Means per group, computed afresh or kept as totals from which rows can be taken back."""
+"""Means per group: computed at once, merged from sums, or kept as totals that take rows back."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +20,27 @@ def group_means(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -
     return rows.groupBy(*keys).agg(*means, F.count("*").alias("nb_tracks"))
 
 
+def group_sums(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """The sums and counts behind :func:`group_means`, with each row counted ``weight`` times."""
+    times = F.col(weight) if weight else F.lit(1)
+    sums = {"nb_tracks": times}
+    for feature in features:
+        sums[f"sum_{feature}"] = F.col(feature).cast("double") * times
+        sums[f"known_{feature}"] = F.when(F.col(feature).isNotNull(), times)
+    return rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+
+
+def means_of_sums(sums: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Merge rows of :func:`group_sums` by ``keys`` into the columns of :func:`group_means`."""
+    means = [
+        (F.sum(f"sum_{feature}") / F.sum(f"known_{feature}")).alias(f"avg_{feature}")
+        for feature in features
+    ]
+    return sums.groupBy(*keys).agg(*means, F.sum("nb_tracks").alias("nb_tracks"))
+
+
 @dataclass(frozen=True)
 class Totals:
     """Additive totals of ``features`` that end in the same columns as :func:`group_means`.

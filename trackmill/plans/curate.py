@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trackmill.functions.numbers import read_integer
+from trackmill.operators.metrics import is_small
 from trackmill.plans.job import job
 
 CURATED_TABLE = "default.breweries_curated"
@@ -25,8 +26,7 @@ def curate_breweries(
     """
     with job("curate", raw_path=raw_path, table=table):
         curated = curated_breweries(_read_raw(spark, raw_path))
-        # Rebalancing gives a small city one file, and still splits a large one among tasks.
-        curated.hint("rebalance", "city").write.saveAsTable(
+        _by_city(curated).write.saveAsTable(
             table,
             format="parquet",
             mode="overwrite",
@@ -37,6 +37,14 @@ def curate_breweries(
         return spark.table(table)
 
 
+def _by_city(rows: DataFrame) -> DataFrame:
+    """Give a small city one file, and split a large one among tasks."""
+    if is_small(rows):
+        # Rebalancing goes by bytes, and would leave one task to create the files of all cities.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "city")
+    return rows.hint("rebalance", "city")
+
+
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read the folder so that a text column that it is partitioned by stays text, even ``007``."""
     id_field = spark.read.parquet(path).schema["id"]

@@ -26,7 +26,7 @@ def rerelease_groups(valid: DataFrame) -> DataFrame:
     releases = materialize(titled.join(line_ups, "id"), "releases").where(F.col("base_title") != "")
     work = ["base_title", "line_up"]
     originals = (
-        first_per_key(releases, work, ["release_year", "id"], count_as="nb_releases")
+        first_per_key(releases, work, ["release_year", "id"], nb_releases=F.count("*"))
         .where(F.col("nb_releases") > 1)
         .withColumnsRenamed({"id": "original_id", "release_year": "original_year"})
     )

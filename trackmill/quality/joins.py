@@ -7,8 +7,9 @@ describes, and a hot artist is one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.catalogue.artists import artist_dimension
 from trackmill.catalogue.links import track_credits
-from trackmill.catalogue.silver import artist_dimension, credited_ids
+from trackmill.catalogue.silver import credit_rows
 from trackmill.marts.definitions import ARTIST_GRAIN
 from trackmill.operators.skew import HotKeys, salted_join
 
@@ -102,5 +103,4 @@ def merged_namesakes(valid: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def _credit_counts(valid: DataFrame, *keys: str) -> DataFrame:
-    items = valid.select(*keys, F.explode(credited_ids()).alias("artist_id"))
-    return items.groupBy(*keys, "artist_id").agg(F.count("*").alias("nb_credits"))
+    return credit_rows(valid).groupBy(*keys, "artist_id").agg(F.count("*").alias("nb_credits"))

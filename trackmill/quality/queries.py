@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.catalogue.queries import valid_tracks
-from trackmill.quality import distortions, joins, profiles
-from trackmill.sources.tables import read_artist_updates, read_artists, read_tracks
+from trackmill.quality import distortions, drift, joins, profiles, repairs
+from trackmill.sources.tables import read_artist_updates, read_artists, read_deliveries, read_tracks
 
 
 def profile_track_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,13 @@ def rerelease_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def audio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durations and audio features that are extreme for their decade."""
     return distortions.audio_outliers(valid_tracks(spark, data_dir))
+
+
+def repaired_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track rows with miswritten numbers, dates or lists, as they read after repair."""
+    return repairs.repaired_rows(read_tracks(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's deliveries are from the export in the distribution of each feature."""
+    return drift.delivery_drift(read_tracks(spark, data_dir), read_deliveries(spark, data_dir))

@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.catalogue.queries import silver_rows, valid_tracks
-from trackmill.marts import definitions
+from trackmill.catalogue.queries import valid_tracks
 from trackmill.marts import queries as marts
+from trackmill.marts.definitions import (
+    AUDIO_BY_DECADE,
+    GENRE_POPULARITY,
+    TOP_ARTISTS,
+    TOP_TRACKS,
+    Mart,
+)
 from trackmill.serving import charts, pages
 from trackmill.sources.stores import TableFolder
 from trackmill.workspace import new_folder
@@ -12,22 +18,22 @@ from trackmill.workspace import new_folder
 
 def page_audio_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of the stored audio-by-decade mart."""
-    return _store_and_page(spark, data_dir, definitions.AUDIO_BY_DECADE)
+    return _store_and_page(AUDIO_BY_DECADE, marts.mart_audio_by_decade(spark, data_dir))
 
 
 def page_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of the stored top-tracks mart."""
-    return _store_and_page(spark, data_dir, definitions.TOP_TRACKS)
+    return _store_and_page(TOP_TRACKS, marts.mart_top_tracks(spark, data_dir))
 
 
 def page_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of the stored genre mart."""
-    return _store_and_page(spark, data_dir, definitions.GENRE_POPULARITY)
+    return _store_and_page(GENRE_POPULARITY, marts.mart_genre_popularity(spark, data_dir))
 
 
 def page_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of the stored top-artists mart."""
-    return _store_and_page(spark, data_dir, definitions.TOP_ARTISTS)
+    return _store_and_page(TOP_ARTISTS, marts.mart_top_artists(spark, data_dir))
 
 
 def page_whole_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,8 @@ def sample_tracks_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.decade_sample(valid_tracks(spark, data_dir))
 
 
-def _store_and_page(spark: SparkSession, data_dir: str, mart: definitions.Mart) -> DataFrame:
+def _store_and_page(mart: Mart, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
     store = TableFolder(new_folder(spark, "marts"))
-    store.replace(mart.table, mart.build(silver_rows(spark, data_dir)))
+    store.replace(mart.table, rows)
     return pages.all_pages(spark, store, mart)

@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one session per application, isolating its classes only slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Iterative jobs come back to more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams remember every delivery id, which is more than an executor's heap should hold.

@@ -12,10 +12,10 @@ then closed, so a very common name costs no more than its rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.catalogue.artists import unique_artists
 from trackmill.catalogue.links import artist_genres
 from trackmill.functions.ordering import descending
 from trackmill.functions.text import folded_name
-from trackmill.incremental.versions import starting_artists
 from trackmill.operators.components import connected_components
 from trackmill.operators.dedupe import first_per_key
 from trackmill.operators.sets import set_fingerprint
@@ -33,7 +33,7 @@ def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
     """One row per id of an act with several, beside its id with most tracks, then followers."""
     style = set_fingerprint("genre").alias("style")
     styles = artist_genres(artists).groupBy("artist_id").agg(style)
-    named = starting_artists(artists).select(
+    named = unique_artists(artists).select(
         F.col("id").alias("artist_id"),
         F.col("name").alias("artist_name"),
         "followers",
@@ -46,7 +46,7 @@ def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
     members = acts.join(labels, "artist_id").join(output, "artist_id", "left")
     members = materialize(members.fillna(0, "nb_tracks").drop("folded", "style"), "aliases")
     order = [descending("nb_tracks"), descending("followers"), "artist_id"]
-    canonical = first_per_key(members, ["label"], order, count_as="nb_ids").select(
+    canonical = first_per_key(members, ["label"], order, nb_ids=F.count("*")).select(
         "label",
         F.col("artist_id").alias("canonical_id"),
         F.col("artist_name").alias("canonical_name"),

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmill.catalogue.silver import attach_artists, credited_ids, match_artists
+from trackmill.catalogue.silver import attach_artists, credited_ids, weigh_credits
 from trackmill.catalogue.tracks import in_covered_decade, is_hit, unique_tracks, valid_tracks
-from trackmill.functions.ordering import descending
 from trackmill.incremental import versions
 from trackmill.marts import definitions
 from trackmill.operators.means import Totals
-from trackmill.operators.ranking import top_rows
 from trackmill.sources.stores import Store
 from trackmill.sources.versioned import VersionedTables
 from trackmill.streaming.landing import Landing
@@ -46,10 +44,11 @@ class LiveDecadeMart:
             winners = versions.newer_than(stored, winners, versions.TRACK_VERSION)
         # A version without an artist list weighs nothing, but still replaces the one before it.
         credits = winners.withColumn("artist_id", F.explode_outer(credited_ids()))
+        weight = F.when(F.col("artist_id").isNotNull(), F.col("weight")).otherwise(0)
         weighted = (
-            match_artists(credits, artists)
+            weigh_credits(credits, artists)
             .groupBy(*winners.drop("id_artists").columns)
-            .agg(F.count("artist_id").alias("weight"))
+            .agg(F.sum(weight).alias("weight"))
         )
         with self.tables.new_version() as version:
             [added] = version.write(tracks=weighted)
@@ -83,10 +82,10 @@ class LiveTopTracks:
     def follow(self, landing: Landing, artists: DataFrame, raw_tracks: DataFrame) -> StreamingQuery:
         """Replace the mart after each batch of deliveries, starting from the full export."""
         if not self.tables.exists():
-            shown = [name for name in versions.TRACK_VALUES if name in definitions.TOP_TRACK_COLUMNS]
-            # An exported track that is no hit can enter the mart only as a delivery, which is whole.
+            shown = [name for name in versions.TRACK_VALUES if name in definitions.TOP_TRACK_INPUTS]
+            # An exported track that is no hit can enter the mart only as a whole delivered record.
             hits = valid_tracks(raw_tracks).where(is_hit())
-            self._store(versions.unversioned(unique_tracks(hits, [*shown, "id_artists"])), artists)
+            self._store(versions.unversioned(unique_tracks(hits, shown)), artists)
         return landing.feed(self.tables.spark, lambda batch: self.apply(batch, artists))
 
     def apply(self, deliveries: DataFrame, artists: DataFrame) -> None:
@@ -100,9 +99,8 @@ class LiveTopTracks:
     def _store(self, changed_tracks: DataFrame, artists: DataFrame) -> None:
         with self.tables.new_version() as version:
             version.write(tracks=changed_tracks)
-            # A track with a list has a silver row, so the best tracks alone fill the mart.
-            hits = version.read("tracks").where(is_hit() & F.col("id_artists").isNotNull())
-            best = top_rows(hits, [descending("popularity"), "id"], definitions.TOP_TRACKS_LIMIT)
+            # Each id has one row here, so the leading tracks alone fill the mart.
+            best = definitions.leading_hits(version.read("tracks"), definitions.TOP_TRACKS_LIMIT)
             version.write(mart=definitions.top_tracks(attach_artists(best, artists)))
         if self.store:
             self.store.replace(definitions.TOP_TRACKS.table, self.read())
