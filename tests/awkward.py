@@ -1,6 +1,6 @@
 """Small made-up tables with every fault that the sources are known to have, and a few more.
 
-One track id, one credited artist, one genre and one delivery each hold a large share of their table.
+One track id, one credited artist, one genre and one delivery each hold much of their table.
 """
 
 import random
@@ -12,10 +12,13 @@ GENRES = ["pop", "Pop", "rock", "jazz", "rock'n'roll", "r&b", "folk, live", "",
 TITLES = ["Blue", "blue  ", "Blue - Live", "BLUE (1999)", "Café", "Café - Mix", " (x)", "", "😀"]
 
 # Deliberately corrupted values, made up for the tests.
-BAD_INTEGERS = [None, "", "abc", "-1", "150", "85.7", " 85 ", "+7", "1e2", "7.", ".5", "9" * 20, "٣"]
+BAD_INTEGERS = [None, "", "abc", "-1", "150", "85.7", " 85 ", "+7", "1e2", "7.", ".5"]
+BAD_INTEGERS += ["9" * 20, "٣"]
 BAD_DECIMALS = [None, "", "0,73", "2.5e-05", "NaN", "Infinity", "1e999", "1f", "-0.1", "1.2", "1e9"]
-BAD_DATES = [None, "199", "n/a 0", "0000", "1998-02-30", "17/06/1998", "12.03.1998", " 1998", "-015"]
-BAD_LISTS = [None, "", "[]", "['a1','a2']", "['a1', ]", '["a1"]', "a1", "['a1', 'a1']", "['nobody']"]
+BAD_DATES = [None, "199", "n/a 0", "0000", "1998-02-30", "17/06/1998", "12.03.1998"]
+BAD_DATES += [" 1998", "-015"]
+BAD_LISTS = [None, "", "[]", "['a1','a2']", "['a1', ]", '["a1"]', "a1"]
+BAD_LISTS += ["['a1', 'a1']", "['nobody']"]
 
 
 def awkward_tables(seed=7):
@@ -55,6 +58,10 @@ def awkward_tables(seed=7):
             popularity=dice.choice([None, 10, 90]),
         )
 
+    def some_update(number):
+        row = some_artist(often("a0", dice.choice(ARTIST_IDS)))
+        return update(number, row, dice.randrange(150, 230))
+
     # These hours span the night in which the tests' time zone changes to summer time.
     deliveries = []
     for number in range(300):
@@ -69,8 +76,5 @@ def awkward_tables(seed=7):
         "tracks": tracks + dice.choices(tracks, k=40),
         "artists": [some_artist(name) for name in ["a0", *dice.choices(ARTIST_IDS, k=60)]],
         "deliveries": deliveries,
-        "updates": [
-            update(number, some_artist(often("a0", dice.choice(ARTIST_IDS))), dice.randrange(150, 230))
-            for number in range(200)
-        ],
+        "updates": [some_update(number) for number in range(200)],
     }

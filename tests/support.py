@@ -97,8 +97,8 @@ def write_track_csv(path, rows, columns=schemas.TRACK_COLUMNS):
 def load_artists(spark, database, rows):
     """Create the table ``artists``. Derby takes a null VARCHAR only by leaving its column out."""
     artists = artists_of(spark, rows)
-    writer = artists.where("id IS NOT NULL").write.option("createTableColumnTypes", "id VARCHAR(99)")
-    writer.jdbc(database.url, "artists", mode="overwrite")
+    writer = artists.where("id IS NOT NULL").write.mode("overwrite")
+    writer.option("createTableColumnTypes", "id VARCHAR(99)").jdbc(database.url, "artists")
     artists.where("id IS NULL").drop("id").write.jdbc(database.url, "artists", mode="append")
 
 
@@ -197,7 +197,7 @@ def _sorted(rows):
     inexact = {place for row in rows for place, value in enumerate(row) if isinstance(value, float)}
 
     def key(row):
-        places = sorted(range(len(row)), key=inexact.__contains__)
-        return [(row[p] is None, row[p] != row[p], row[p] if row[p] == row[p] else 0) for p in places]
+        values = [row[place] for place in sorted(range(len(row)), key=inexact.__contains__)]
+        return [(value is None, value != value, value if value == value else 0) for value in values]
 
     return sorted(rows, key=key)

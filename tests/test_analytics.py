@@ -12,7 +12,8 @@ from trackmill.quality import distortions
 def test_percentiles_are_values_of_nearly_the_right_rank(spark):
     dice = np.random.default_rng(4)
     rows = [track("t", tempo=tempo, energy=None) for tempo in dice.exponential(100, 20_000)]
-    valid = valid_of(spark, [*rows, *awkward_tables()["tracks"], track("t", release_date=1935, tempo="")])
+    rows += [*awkward_tables()["tracks"], track("t", release_date=1935, tempo="")]
+    valid = valid_of(spark, rows)
     tracks = valid.where("decade >= 1920").toPandas()
     result = audio.feature_percentiles(valid).collect()
     assert len(result) == 7 * (5 * tracks.decade.nunique() - 1)

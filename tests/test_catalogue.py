@@ -51,12 +51,14 @@ def test_asking_for_fewer_columns_picks_the_same_rows(spark, columns):
 
 
 def test_credits_span_all_rows_of_an_id(spark):
-    rows = [track("t", ["", "b", "a", "b"]), track("t", "a"), track("u", []), track("v", id_artists=None)]
+    rows = [track("t", ["", "b", "a", "b"]), track("t", "a")]
+    rows += [track("u", []), track("v", id_artists=None)]
     assert rows_of(links.track_credits(valid_of(spark, rows))) == [("t", "a", 1), ("t", "b", 2)]
 
 
 def test_silver_keeps_unmatched_items_and_multiplies_repeats(spark):
-    rows = [track("two", "ab"), track("again", "aa"), track("none", []), track("lost", id_artists=None)]
+    rows = [track("two", "ab"), track("again", "aa")]
+    rows += [track("none", []), track("lost", id_artists=None)]
     artists = artists_of(spark, [artist("a"), artist("a", name="Old"), artist(None)])
     result = silver.attach_artists(valid_of(spark, rows), artists)
     assert rows_of(result, "id", "artist_id", "artist_name") == [

@@ -34,6 +34,7 @@ def test_long_integers_end_at_64_bits(check):
 def test_decimals_are_finite_and_plainly_written(check):
     readable = {"0.73": 0.73, " .5 ": 0.5, "5.": 5.0, "2.5e-05": 2.5e-05, "-1E3": -1000.0}
     unreadable = [None, "", ".", "0,73", "NaN", "Infinity", "inf", "1e999", "1f", "1d", "0x1p3"]
+    unreadable += ["9" * 400, "1.2.3"]
     check(numbers.read_decimal, readable | dict.fromkeys(unreadable))
 
 

@@ -39,7 +39,10 @@ def stop_before_commit(monkeypatch):
 def test_late_invalid_and_repeated_deliveries_change_nothing(spark, tmp_path, stop_before_commit):
     table = CurrentTracks(spark, str(tmp_path))
     table.start(tracks_of(spark, [track("kept"), track("changed", popularity=99)]))
-    first = [delivery(5, track("changed", popularity=1, tempo=None), 9), delivery(6, track("new"), 1)]
+    first = [
+        delivery(5, track("changed", popularity=1, tempo=None), 9),
+        delivery(6, track("new"), 1),
+    ]
     stop_before_commit(lambda: table.merge(deliveries_of(spark, first)))
     assert rows_of(table.read(), "popularity") == [(50,), (99,)]
 
@@ -56,16 +59,22 @@ def test_late_invalid_and_repeated_deliveries_change_nothing(spark, tmp_path, st
 
 def test_a_late_update_never_overwrites_a_newer_one(spark, tmp_path):
     table = CurrentArtists(spark, str(tmp_path))
-    table.start(artists_of(spark, [artist("a"), artist("b", followers=None), artist("b"), artist(None)]))
+    first_pull = [artist("a"), artist("b", followers=None), artist("b"), artist(None)]
+    table.start(artists_of(spark, first_pull))
     table.merge(updates_of(spark, [update(1, artist("a", followers=None), 5)]))
     table.tables.compact()
     table.merge(updates_of(spark, [update(2, artist("a"), 4), update(3, artist(None), 9)]))
-    assert rows_of(table.read(), "id", "followers", "update_id") == [("a", None, 1), ("b", 100.0, None)]
+    stored = rows_of(table.read(), "id", "followers", "update_id")
+    assert stored == [("a", None, 1), ("b", 100.0, None)]
 
 
 def test_silver_follows_credits_artists_and_decades(spark, tmp_path, stop_before_commit):
     table = CurrentSilver(spark, str(tmp_path))
-    start = [track("duet", "ab", popularity=90), track("waiting", "c"), track("gone", popularity=80)]
+    start = [
+        track("duet", "ab", popularity=90),
+        track("waiting", "c"),
+        track("gone", popularity=80),
+    ]
     table.start(tracks_of(spark, start), artists_of(spark, [artist("a"), artist("b")]))
     assert ("waiting", None, 4) in rows_of(table.read(), "id", "artist_name", "rank_in_decade")
 
@@ -84,7 +93,8 @@ def test_silver_follows_credits_artists_and_decades(spark, tmp_path, stop_before
 def test_the_genre_mart_takes_back_what_changed_rows_counted(spark, tmp_path):
     mart = CurrentGenreMart(spark, str(tmp_path))
     start = [track(f"{name}{n}", name) for name in "abc" for n in range(50)]
-    mart.start(tracks_of(spark, start), artists_of(spark, [artist("a", ["old"]), artist("b", ["thin"])]))
+    artists = [artist("a", ["old"]), artist("b", ["thin"])]
+    mart.start(tracks_of(spark, start), artists_of(spark, artists))
     assert rows_of(mart.read(), "genre", "nb_tracks") == [("old", 50), ("thin", 50)]
 
     deliveries = deliveries_of(spark, [delivery(1, track("b0", "a", popularity=100), 1)])
@@ -98,7 +108,8 @@ def test_the_genre_mart_takes_back_what_changed_rows_counted(spark, tmp_path):
 def test_history_drops_updates_that_change_nothing_but_keeps_a_return(spark):
     states = [(None, 1), (7.0, 9), (8.0, 5), (None, 9), (8.0, 6)]
     updates = [update(n, artist("a", followers=f), hour) for n, (f, hour) in enumerate(states)]
-    history = artist_history(artists_of(spark, [artist("a", followers=None)]), updates_of(spark, updates))
+    artists = artists_of(spark, [artist("a", followers=None)])
+    history = artist_history(artists, updates_of(spark, updates))
     assert rows_of(history, "version_no", "followers", "valid_from", "valid_to", "is_current") == [
         (1, None, None, at(5), False),
         (2, 8.0, at(5), at(9), False),
@@ -112,7 +123,8 @@ def test_daily_figures_know_only_what_had_arrived(spark):
         delivery(2, track("t", release_date=1960, popularity=80), 30),
         delivery(3, track("t", popularity=5), 2, 100),
     ]
-    days = decade_popularity_by_day(tracks_of(spark, [track("t")]), deliveries_of(spark, deliveries))
+    export = tracks_of(spark, [track("t")])
+    days = decade_popularity_by_day(export, deliveries_of(spark, deliveries))
     assert [(day.day, *figures) for day, *figures in rows_of(days)] == [
         (2, 1990, 1, 0, 50.0),
         (3, 1960, 1, 1, 80.0),

@@ -47,7 +47,8 @@ def site(spark, tmp_path, database):
 
 
 def run(spark, site, run_id=None):
-    return chain.run_chain(spark, site.csv, site.database, site.bronze, site.silver, DAY, run_id=run_id)
+    places = site.csv, site.database, site.bronze, site.silver
+    return chain.run_chain(spark, *places, DAY, run_id=run_id)
 
 
 def served(spark, site):
@@ -57,7 +58,8 @@ def served(spark, site):
 def test_the_chain_reports_every_stage(spark, site):
     report = run(spark, site)
     assert report.ingest == {"tracks": 52, "artists": 3}
-    assert (report.enrich.validation["rows_kept"], report.enrich.validation["rows_dropped"]) == (51, 1)
+    validation = report.enrich.validation
+    assert (validation["rows_kept"], validation["rows_dropped"]) == (51, 1)
     assert [(row.decade, row.nb_tracks) for row in report.enrich.decades] == [(1920, 2), (1990, 50)]
     assert report.enrich.rows_written == report.publish.rows_read == 52
     assert list(report.publish.rows_written.values()) == [2, 21, 1, 1]
@@ -157,8 +159,8 @@ def test_curation_keeps_odd_cities_and_leaves_no_stale_one(spark, tmp_path):
         return curate_breweries(spark, f"{tmp_path}/raw")
 
     curate([("1", "Stale")])
-    rows = [("12.9", "a/b=c%20:d"), (" 12 ", "Lyon "), ("b-12", "lyon"), ("12e1", ""), ("9" * 10, None)]
-    table = curate([*rows, ("5", "01"), ("5", "01")])
+    rows = [("12.9", "a/b=c%20:d"), (" 12 ", "Lyon "), ("b-12", "lyon"), ("12e1", "")]
+    table = curate([*rows, ("9" * 10, None), ("5", "01"), ("5", "01")])
     assert set(rows_of(table, "name", "state")) == {("Inn", "007")}
     assert rows_of(table.drop("name", "state")) == [
         *[(5, "01")] * 2,

@@ -55,7 +55,8 @@ def test_the_optimum_is_a_peak_or_an_end_and_ties_take_the_lower(spark):
             for d, e, m in steps
         ]
 
-    rows = grid(1960, lambda d, e, m: 50 - (d - 3) ** 2 + (e - 1) ** 2 - m) + grid(1970, lambda *_: 7)
+    rows = grid(1960, lambda d, e, m: 50 - (d - 3) ** 2 + (e - 1) ** 2 - m)
+    rows += grid(1970, lambda *_: 7)
     rows += [track("lone", release_date=1980), track("loud", release_date=1960, energy=1.2)]
     assert rows_of(decades.optimal_audio(valid_of(spark, rows))) == [
         pytest.approx((1960, 100, 0.75, 1.0, 1.0, 58.0)),
@@ -133,9 +134,10 @@ def test_models_cope_with_one_class_and_with_no_training_tracks(spark):
 def test_effects_add_up_and_find_the_factor_that_matters(spark):
     dice = np.random.default_rng(2)
     artists = artists_of(spark, [artist(str(n), followers=10.0**n) for n in range(7)])
+    draws = dice.integers([0, 0, 1960], [7, 10, 1980], (400, 3))
     rows = [
-        track(f"{n}x", [str(fame)], popularity=10 * fame + drive, energy=drive / 10, release_date=year)
-        for n, (fame, drive, year) in enumerate(dice.integers([0, 0, 1960], [7, 10, 1980], (400, 3)))
+        track(f"{n}x", [str(fame)], popularity=10 * fame + pep, energy=pep / 10, release_date=year)
+        for n, (fame, pep, year) in enumerate(draws)
     ]
     explained = popularity.explain_popularity(valid_of(spark, rows), artists).toPandas()
     parts = explained[["baseline", "sound_effect", "era_effect", "artists_effect", "clipping"]]

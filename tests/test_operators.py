@@ -190,7 +190,8 @@ def test_as_of_join_uses_no_later_version(spark):
 
 def test_co_members_and_fingerprints(spark):
     groups = {"x": "abc", "y": "cba", "z": "ab", "w": "a"}
-    members = frame(spark, [(g, m) for g, names in groups.items() for m in names], "g string, m string")
+    rows = [(g, m) for g, names in groups.items() for m in names]
+    members = frame(spark, rows, "g string, m string")
     pairs = [(g, a, b) for g, names in groups.items() for a in names for b in names if a != b]
     assert rows_of(co_members(members, members, "g", "m")) == sorted(pairs)
     prints = dict(members.groupBy("g").agg(set_fingerprint("m")).collect())

@@ -34,18 +34,21 @@ def test_the_tree_search_is_exact():
 @pytest.mark.parametrize("cell_size", [4, 1000])
 def test_neighbours_across_cells_equal_brute_force(spark, like_a_cluster, cell_size):
     points = odd_points(450)
-    rows = frame(spark, [(str(n), p) for n, p in enumerate(points)], "id string, point array<double>")
+    named = [(str(n), point) for n, point in enumerate(points)]
+    rows = frame(spark, named, "id string, point array<double>")
     result = rows_of(nearest_neighbours(rows, 5, cell_size))
     distances = np.linalg.norm(points[:, None] - points, axis=2)
-    assert len({(one, other) for one, _, other, _ in result if one != other}) == len(result) == 450 * 5
+    pairs = {(one, other) for one, _, other, _ in result if one != other}
+    assert len(pairs) == len(result) == 450 * 5
     for one, position, other, distance in result:
         assert distance == pytest.approx(distances[int(one), int(other)])
         assert distance == pytest.approx(np.sort(distances[int(one)])[position])
 
 
 def test_few_tracks_get_all_others_with_known_features(spark):
-    rows = [track("a"), track("a"), track("b", tempo=180, duration_ms=440_000), track("c", tempo=1e300)]
-    result = rows_of(similar_tracks(valid_of(spark, [*rows, track("mute", energy=None)])))
+    rows = [track("a"), track("a"), track("b", tempo=180, duration_ms=440_000)]
+    rows += [track("c", tempo=1e300), track("mute", energy=None)]
+    result = rows_of(similar_tracks(valid_of(spark, rows)))
     assert len(result) == 6
     assert result[:2] == [("a", 1, "b", pytest.approx(0.5)), ("a", 2, "c", pytest.approx(5e297))]
 
@@ -94,7 +97,8 @@ def test_aliases_need_a_like_name_and_the_same_genres(spark, like_a_cluster):
         "blank2": ("?", ["pop"]),
         "blank3": (None, ["pop"]),
     }
-    artists = artists_of(spark, [artist(key, genres, name=name) for key, (name, genres) in acts.items()])
+    rows = [artist(key, genres, name=name) for key, (name, genres) in acts.items()]
+    artists = artists_of(spark, rows)
     credits = track_credits(valid_of(spark, [track("t", ["main"]), track("u", ["plain2"])]))
     assert rows_of(artist_aliases(artists, credits), "artist_id", "canonical_id", "nb_ids") == [
         ("caps", "main", 3),

@@ -20,7 +20,7 @@ from tests.support import (
 )
 from trackmill import workspace
 from trackmill.schemas import TRACK_COLUMNS
-from trackmill.sources import folders
+from trackmill.sources import files, folders
 from trackmill.sources.database import Database, range_predicates
 from trackmill.sources.track_csv import header_columns, read_track_csv
 from trackmill.sources.versioned import VersionedTables
@@ -44,7 +44,7 @@ def test_cut_off_lines_are_read_as_pythons_csv_reads_each_alone(spark, tmp_path)
     (tmp_path / "broken.csv").write_text("\n".join(["a,b,c", *lines, "   ", "a,b,c"]))
 
     parsed = [next(csv.reader([line])) for line in lines if line.strip(" ")]
-    expected = [(*([v or None for v in values] + [None] * 3)[:3], len(values) != 3) for values in parsed]
+    expected = [(*([v or None for v in row] + [None] * 3)[:3], len(row) != 3) for row in parsed]
     expected = frame(spark, expected, "a string, b string, c string, is_malformed boolean")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         result = read_track_csv(spark, str(tmp_path), ["a", "b", "c"]).drop("file_name")
@@ -175,6 +175,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_only_the_folders_that_it_made(spark):
+    def make(label):
+        return workspace.new_folder(spark, label)
+
+    before = make("before")
+    with workspace.short_lived_folders(spark):
+        inside = [make("inside"), *workspace.concurrently(spark, make, ["left", "right"])]
+    survivors = [files.exists(spark, folder) for folder in (before, *inside, make("after"))]
+    assert survivors == [True, False, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -60,7 +60,8 @@ def popularity_correlation(valid: DataFrame) -> DataFrame:
     Equal values share the mean of their ranks. A correlation is null if either side is constant.
     """
     group = ["decade", "feature"]
-    values = feature_values(valid.where(in_covered_decade()), ["decade", "popularity"], AUDIO_FEATURES)
+    tracks = valid.where(in_covered_decade())
+    values = feature_values(tracks, ["decade", "popularity"], AUDIO_FEATURES)
     cells = materialize(values.groupBy(*group, "value", "popularity").count(), "joint-histogram")
     known = cells.dropna(subset="value")
 

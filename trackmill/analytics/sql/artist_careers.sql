@@ -4,7 +4,8 @@ WITH credited AS (
         CASE WHEN release_year >= 1920 THEN release_year END AS active_year
     FROM track_credits JOIN unique_tracks USING (id)
 ), paused AS (
-    SELECT *, active_year - lag(active_year) OVER (PARTITION BY artist_id ORDER BY active_year) AS gap
+    SELECT *,
+        active_year - lag(active_year) OVER (PARTITION BY artist_id ORDER BY active_year) AS gap
     FROM credited
 )
 SELECT artist_id, count(*) AS nb_tracks, count(*) FILTER (popularity > 70) AS nb_hits,

@@ -50,17 +50,20 @@ def match_artists(credits: DataFrame, artists: DataFrame, hot: HotKeys | None =
     return many_to_many_join(credits, dimension, ["artist_id"], "left", spread_by="id", hot=hot)
 
 
-def weigh_credits(credits: DataFrame, artists: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def repeated_artists(artists: DataFrame) -> DataFrame:
+    """Each ``artist_id`` that has several rows, with their number as ``weight``."""
+    counts = artists.groupBy(F.col("id").alias("artist_id")).agg(F.count("*").alias("weight"))
+    repeated = counts.where(F.col("weight") > 1)
+    # Stored, their true size is known before a join is planned.
+    return repeated if is_small(repeated) else materialize(repeated, "repeated-artists")
+
+
+def weigh_credits(credits: DataFrame, repeated: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add as ``weight`` the number of rows that :func:`match_artists` would make of each credit.
 
-    That is 1 unless the id is repeated among the artists. Such ids are usually few, and the credits
-    are then not shuffled at all.
+    That is 1 except for the :func:`repeated_artists`. These are usually few, and the credits are
+    then not shuffled at all.
     """
-    counts = artists.groupBy(F.col("id").alias("artist_id")).agg(F.count("*").alias("weight"))
-    repeated = counts.where(F.col("weight") > 1)
-    if not is_small(repeated):
-        # Stored, their true size is known before the join is planned.
-        repeated = materialize(repeated, "repeated-artists")
     weighed = salted_join(credits, repeated, ["artist_id"], "left", spread_by="id", hot=hot)
     return weighed.fillna(1, "weight")
 
@@ -99,7 +102,9 @@ def with_decade_rank(
 def ranked_silver(raw_tracks: DataFrame, artists: DataFrame, rank_type: str = "int") -> DataFrame:
     """The silver rows with their ``rank_in_decade``, from a single join with the artists."""
     credits, hot = credit_rows(valid_tracks(raw_tracks)), hot_artists(raw_tracks)
-    counts = weigh_credits(credits, artists, hot).groupBy("decade", "popularity").sum("weight")
+    scores = credits.select("id", "artist_id", "decade", "popularity")
+    weighed = weigh_credits(scores, repeated_artists(artists), hot)
+    counts = weighed.groupBy("decade", "popularity").sum("weight")
     rows = match_artists(credits, artists, hot)
     return with_decade_rank(rows, rank_type=rank_type, counts=counts)
 
@@ -113,5 +118,6 @@ def decade_means(
     raw_tracks: DataFrame, artists: DataFrame, features: Sequence[str] = SUMMARY_FEATURES
 ) -> DataFrame:
     """:func:`decade_summary` for any ``features``, without building the silver rows."""
-    credits = weigh_credits(credit_rows(valid_tracks(raw_tracks)), artists, hot_artists(raw_tracks))
-    return means_of_sums(group_sums(credits, ["decade"], features, "weight"), ["decade"], features)
+    credits, hot = credit_rows(valid_tracks(raw_tracks)), hot_artists(raw_tracks)
+    weighed = weigh_credits(credits, repeated_artists(artists), hot)
+    return means_of_sums(group_sums(weighed, ["decade"], features, "weight"), ["decade"], features)

@@ -35,7 +35,13 @@ def _parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="command")
     for command in (*jobs.COMMANDS, *upkeep.COMMANDS, *streams.COMMANDS):
         purpose = command.run.__doc__
-        choice = choices.add_parser(command.name, help=purpose, description=purpose)
+        choice = choices.add_parser(
+            command.name,
+            help=purpose,
+            description=purpose,
+            epilog=command.epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         choice.set_defaults(command=command)
         for argument in command.arguments:
             choice.add_argument(argument, **ARGUMENTS[argument])

@@ -20,12 +20,13 @@ from trackmill.sources.stores import Store, TableFolder
 
 @dataclass(frozen=True)
 class Command:
-    """A command's function, its names from :data:`ARGUMENTS`, and any session settings it needs."""
+    """A command's function, its names from :data:`ARGUMENTS`, session settings and more help."""
 
     name: str
     run: Callable[[SparkSession, Namespace], None]
     arguments: Sequence[str]
     settings: Mapping[str, str] = field(default_factory=dict)
+    epilog: str | None = None
 
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -45,7 +46,7 @@ ARGUMENTS = {
     "first_day": {"type": date.fromisoformat, "help": "as YYYY-MM-DD"},
     "last_day": {"type": date.fromisoformat, "help": "as YYYY-MM-DD; it is loaded too"},
     "mart": {"choices": list(MARTS)},
-    "report": {"choices": list(all_reports()), "metavar": "report", "help": "one of %(choices)s"},
+    "report": {"choices": list(all_reports()), "metavar": "report", "help": "one of those below"},
     "--date": {**_DAY, "help": "run date; today by default"},
     "--ingested-on": {**_DAY, "help": "read only this bronze day"},
     "--run-id": {"help": "lets another attempt with this id skip the finished stages"},

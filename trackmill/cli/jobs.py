@@ -92,6 +92,7 @@ def _source_options(spark: SparkSession, args: Namespace) -> dict:
 _SOURCES = ("csv", "database", "--date", "--artist-table", "--readers", "--header-columns")
 # Spark's default catalog forgets its tables when the application ends.
 _LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+_REPORT_LIST = "\n".join(f"{name}\n    {report.__doc__}" for name, report in all_reports().items())
 
 COMMANDS = (
     Command("ingest", _ingest, [*_SOURCES, "bronze", "--keep-other-days"]),
@@ -103,5 +104,5 @@ COMMANDS = (
     Command("backfill", _backfill, ["deliveries", "output", "first_day", "last_day"]),
     Command("page", _page, ["store", "mart", "--page", "--size"]),
     Command("dashboard", _dashboard, ["store"]),
-    Command("report", _report, ["report", "data", "--save"]),
+    Command("report", _report, ["report", "data", "--save"], epilog=_REPORT_LIST),
 )

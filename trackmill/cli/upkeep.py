@@ -1,4 +1,4 @@
-"""Commands that apply one batch of changes to a stored table. The first run starts it from bronze."""
+"""Commands that apply one batch of changes to a stored table, which starts from bronze."""
 
 from argparse import Namespace
 

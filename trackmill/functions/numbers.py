@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
 # Dot and exponent notation only, so not NaN, Infinity, hexadecimal or a type suffix as in "1f".
 DECIMAL_TEXT = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+# Nearly all decimals have this form, which is quicker to recognise and cannot be infinite.
+_PLAIN_DECIMAL = r"^\d{1,18}+(?!\d)\.?+\d*+\z"
 
 
 def is_integer_text(text: Column) -> Column:
@@ -29,7 +31,8 @@ def read_integer(text: Column, data_type: str = "int") -> Column:
 def read_decimal(text: Column) -> Column:
     """Read a finite double, such as ``'0.73'`` or ``'2.5e-05'``; ``'0,73'`` is null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < math.inf), number)
+    finite = text.rlike(DECIMAL_TEXT) & (F.abs(number) < math.inf)
+    return F.when(text.rlike(_PLAIN_DECIMAL) | finite, number)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -41,8 +41,8 @@ def communities(
         if gain <= 0:
             break
         merged = nodes.select(F.col("node").alias("label"), F.col("label").alias("merged"))
-        members = salted_join(members, merged, ["label"], spread_by="artist_id")
-        members = materialize(members.withColumn("label", F.col("merged")).drop("merged"), "members")
+        members = salted_join(members, merged, ["label"], spread_by="artist_id").drop("label")
+        members = materialize(members.withColumnRenamed("merged", "label"), "members")
         if gain < min_gain:
             break
         level = coarser

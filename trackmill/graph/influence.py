@@ -7,7 +7,7 @@ pass on for every track shared with a partner.
 from collections.abc import Callable, Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.graph.network import Network
@@ -16,14 +16,15 @@ from trackmill.workspace import materialize, materialize_measured
 
 _STEPS_PER_TABLE = 6
 _MAX_TABLES = 100
+# Any value gives a true error bound; one near the lowest rate gives the tightest.
+_LOW_RATE = 0.05
 
 
 def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Each linked artist's score, averaging 1, with a relative error of at most ``tolerance``.
 
     A score is ``1 - damping`` plus ``damping`` times what the partners pass on, each in proportion
-    to its links' weights. If no score misses that equation by more than ``tolerance * (1 -
-    damping)``, none is off by more than that share of its true value; this is when the steps end.
+    to its links' weights. The steps end once the error is proven to be small enough.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
@@ -36,8 +37,8 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005)
     for _ in range(_MAX_TABLES):
         for boost in islice(boosts, _STEPS_PER_TABLE):
             rates = _next_rates(pass_on(rates), damping, boost)
-        rates, measured = materialize_measured(rates, "scores", miss=F.max("miss"))
-        if (measured["miss"] or 0.0) <= tolerance * (1 - damping):
+        rates, measured = materialize_measured(rates, "scores", error=_error_bound(damping))
+        if (measured["error"] or 0.0) <= tolerance:
             return network.partner_counts().join(rates.select("artist_id", "score"), "artist_id")
     raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
@@ -92,6 +93,7 @@ def _next_rates(arrived: DataFrame, damping: float, boost: float) -> DataFrame:
     rate, last_rate, strength = F.col("rate"), F.col("last_rate"), F.col("strength")
     return arrived.select(
         "artist_id",
+        "strength",
         score.alias("score"),
         F.abs(score - rate * strength).alias("miss"),
         (last_rate + (score / strength - last_rate) * boost).alias("rate"),
@@ -99,6 +101,19 @@ def _next_rates(arrived: DataFrame, damping: float, boost: float) -> DataFrame:
     )
 
 
+def _error_bound(damping: float) -> Column:
+    """Aggregate: the largest share by which any score can be off, given each one's last ``miss``.
+
+    Misses of at most ``m`` each leave a score off by at most ``m / (1 - damping)`` of itself, and
+    misses of at most ``m`` per unit of strength by at most that much of its strength. A mix of both
+    usually proves more, since the hubs miss by most.
+    """
+    miss, strength = F.col("miss"), F.col("strength")
+    mixed_miss = F.max(miss / (1 + _LOW_RATE * strength))
+    mixed = mixed_miss * (1 + _LOW_RATE * F.max(F.try_divide(strength, F.abs("score"))))
+    return F.least(F.max(miss), mixed) / (1 - damping)
+
+
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
     """Step lengths that, on undirected links, need under a third of the plain iteration's steps."""
     yield 1.0

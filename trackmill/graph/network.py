@@ -36,7 +36,7 @@ class Network:
 
     @cached_property
     def links(self) -> DataFrame:
-        """``artist_id`` and ``partner``, both ways round, and as ``weight`` their ordinary tracks."""
+        """``artist_id`` and ``partner``, both ways round; ``weight`` is their ordinary tracks."""
         links = self.meetings().groupBy("artist_id", "partner").agg(F.count("*").alias("weight"))
         return materialize(links, "links")
 

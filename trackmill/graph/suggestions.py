@@ -43,7 +43,7 @@ def suggest_partners(network: Network, count: int = 5) -> DataFrame:
 
 
 def walk_steps(links: DataFrame) -> DataFrame:
-    """The stored links with their artist's ``nb_links``, and the ``chance`` of a step along each."""
+    """The stored links with their artist's ``nb_links`` and a walk's ``chance`` to take each."""
     degrees = links.groupBy("artist_id").agg(
         F.count("*").alias("nb_links"), F.sum("weight").alias("strength")
     )

@@ -1,8 +1,10 @@
 -- uses: unique_tracks, upsert_tracks
 WITH b AS (
-    SELECT *, rank() OVER (PARTITION BY decade ORDER BY popularity DESC) AS old_rank FROM unique_tracks
+    SELECT *, rank() OVER (PARTITION BY decade ORDER BY popularity DESC) AS old_rank
+    FROM unique_tracks
 ), a AS (
-    SELECT *, rank() OVER (PARTITION BY decade ORDER BY popularity DESC) AS new_rank FROM upsert_tracks
+    SELECT *, rank() OVER (PARTITION BY decade ORDER BY popularity DESC) AS new_rank
+    FROM upsert_tracks
 )
 SELECT decade,
     (row_number() OVER (PARTITION BY decade ORDER BY new_rank - old_rank, id))::INTEGER AS position,

@@ -77,7 +77,7 @@ def newer_than(stored: DataFrame, changes: DataFrame, version: Sequence[str]) ->
 
 
 def in_batches(changes: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut a backlog into ``count`` batches of similar size along the non-null column ``arrival``."""
+    """Cut a backlog into ``count`` batches of similar size along the non-null ``arrival``."""
     if count == 1:
         return [changes]
     shares = [place / count for place in range(1, count)]

@@ -105,7 +105,7 @@ def genre_popularity(silver: DataFrame) -> DataFrame:
 
 
 def genre_mart_of_means(means: DataFrame) -> DataFrame:
-    """Finish the genre mart from the unrounded means of all genres. The cut goes by rounded ones."""
+    """Finish the genre mart from the unrounded means of all genres; it is cut by rounded ones."""
     qualified = _rounded(means.where(F.col("nb_tracks") >= MIN_GENRE_ROWS))
     return top_rows(qualified, GENRE_ORDER, TOP_GENRES_LIMIT)
 

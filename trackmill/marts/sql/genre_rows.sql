@@ -2,6 +2,7 @@
 -- uses: silver_rows
 SELECT *
 FROM (
-    SELECT unnest(string_split(translate(artist_genres, '[]''', ''), ', ')) AS genre, * FROM silver_rows
+    SELECT unnest(string_split(translate(artist_genres, '[]''', ''), ', ')) AS genre, *
+    FROM silver_rows
 )
 WHERE genre <> ''

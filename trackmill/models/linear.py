@@ -25,7 +25,7 @@ SOUND_RANGES = {
 }
 SOUND_COLUMNS = tuple(SOUND_RANGES)
 
-# Terms are on known scales already. Standardising would blow up the rounding noise of a constant one.
+# Terms have known scales. Standardising would blow up the rounding noise of a constant one.
 _PENALTY = {"regParam": 1e-5, "standardization": False}
 # Sums over a cluster differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 6
@@ -103,9 +103,8 @@ def _fit(
     if training.isEmpty():
         return LinearModel(0.0, dict.fromkeys(terms, 0.0))
     values = F.expr(f"array({', '.join(f'coalesce({term}, 0D)' for term in terms)})")
-    fitted = estimator.fit(
-        training.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
-    )
+    examples = training.select(array_to_vector(values), label.cast("double"))
+    fitted = estimator.fit(examples.toDF("features", "label"))
     weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients]
     return LinearModel(
         round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(terms, weights, strict=True))

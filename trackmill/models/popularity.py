@@ -108,7 +108,7 @@ def explain_popularity(valid: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def popularity_factors(valid: DataFrame, artists: DataFrame) -> DataFrame:
-    """Sound, era and artists in each decade, ranked by their mean absolute effect on predictions."""
+    """Sound, era and artists in each decade, ranked by mean absolute effect on predictions."""
     return _ranked_factors(_effects(valid, artists))
 
 

@@ -6,7 +6,6 @@ the size of a group does not matter.
 
 import sys
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -29,31 +28,39 @@ def fit_per_group(
 
     The fit is null where it is not unique, and ``r2`` also where the target is constant.
     """
-    variables = [*features, target]
-    covariances = [F.covar_pop(*pair) for pair in combinations_with_replacement(variables, 2)]
-    moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("nb_rows"),
-        F.array(*map(F.avg, variables)).alias("means"),
-        F.array(*covariances).alias("covariances"),
-        F.array(*(F.min(name) < F.max(name) for name in variables)).alias("varies"),
-    )
     solve = F.pandas_udf(_solve_all, "array<double>")
-    solved = moments.withColumn("fit", solve("means", "covariances", "varies"))
+    fit = solve("moments.mean", F.flatten("moments.covariances"), "moments.varies")
+    solved = _moments(rows, keys, [*features, target]).withColumn("fit", fit)
     names = ["intercept", *(f"coef_{feature}" for feature in features), "r2"]
     return solved.select(
         *keys, "nb_rows", *(F.get("fit", place).alias(name) for place, name in enumerate(names))
     )
 
 
+def _moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Each group's ``nb_rows``, and as ``moments`` one row of its covariance matrix per variable.
+
+    The matrix is aggregated row by row. All of it at once would take more than the hundred fields
+    up to which Spark compiles an aggregation.
+    """
+    values = rows.select("*", F.posexplode(F.array(*variables)).alias("_place", "_value"))
+    by_variable = values.groupBy(*keys, "_place").agg(
+        F.count("*").alias("nb_rows"),
+        F.avg("_value").alias("mean"),
+        F.array(*(F.covar_pop("_value", other) for other in variables)).alias("covariances"),
+        (F.min("_value") < F.max("_value")).alias("varies"),
+    )
+    moments = F.sort_array(F.collect_list(F.struct("_place", "mean", "covariances", "varies")))
+    return by_variable.groupBy(*keys, "nb_rows").agg(moments.alias("moments"))
+
+
 def _solve_all(means: pd.Series, covariances: pd.Series, varies: pd.Series) -> pd.Series:
     return pd.Series(list(map(_solve, means, covariances, varies)), dtype=object)
 
 
-def _solve(means: np.ndarray, triangle: np.ndarray, varies: np.ndarray) -> list[float]:
+def _solve(means: np.ndarray, covariances: np.ndarray, varies: np.ndarray) -> list[float]:
     """The intercept, the coefficients and ``r2``, as far as they are defined."""
-    covariance = np.zeros((len(means), len(means)))
-    upper = np.triu_indices(len(means))
-    covariance[upper] = covariance.T[upper] = triangle
+    covariance = covariances.reshape(len(means), len(means))
     spread = np.sqrt(np.diag(covariance)[:-1])
     if not (varies[:-1].all() and np.isfinite(covariance).all() and spread.all()):
         return []

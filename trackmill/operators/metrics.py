@@ -19,6 +19,13 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= threshold
 
 
+def parallelism(rows: DataFrame) -> int:
+    """How many tasks the session's settings want a table to be spread over."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def write_measured(
     rows: DataFrame, write: Callable[[DataFrame], Result], **metrics: Column
 ) -> tuple[Result, dict]:

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.functions.ordering import Order, sort_columns, sort_keys
+from trackmill.operators.metrics import parallelism
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize
 
 _HEATS = 256
+_MIN_SCAN_TASKS = 4096
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows in ``order``; each task passes on only its own best."""
-    return rows.orderBy(*sort_columns(order)).limit(limit)
+    """The first ``limit`` rows in ``order``.
+
+    Each task passes on only its own best, which one task then merges. So that these stay few, the
+    million splits of a very large table are scanned by some thousand tasks.
+    """
+    scan_tasks = max(parallelism(rows), _MIN_SCAN_TASKS)
+    return rows.coalesce(scan_tasks).orderBy(*sort_columns(order)).limit(limit)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.metrics import is_small
+from trackmill.operators.metrics import is_small, parallelism
 
 # A key is hot from this many rows on; the session setting overrides the default.
 HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
@@ -80,8 +80,7 @@ def salted_join(
     if is_small(dimension) or not hot.hashes:
         return facts.join(dimension, keys, how)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.when(hot.holds(keys), max(partitions, MIN_SLICES)).otherwise(1)
+    slices = F.when(hot.holds(keys), max(parallelism(facts), MIN_SLICES)).otherwise(1)
     dealt = facts.withColumn("_slice", F.pmod(F.hash(spread_by, F.spark_partition_id()), slices))
     copied = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")

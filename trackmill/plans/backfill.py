@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def load_days(deliveries: DataFrame, bronze_path: str, first_day: date, last_day: date) -> int:
-    """Replace the days from ``first_day`` to ``last_day`` and no others; return the rows written."""
+    """Replace only the days from ``first_day`` to ``last_day``, and return the rows written."""
     with job("backfill", bronze_path=bronze_path, first_day=first_day, last_day=last_day):
         if first_day > last_day:
             raise ValueError(f"the first day {first_day} is after the last day {last_day}")

@@ -18,7 +18,7 @@ def quarantine_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_bronze_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries by day of receipt: the history is loaded, then the last day with the one before."""
+    """Deliveries by day of receipt: all days but the last are loaded, and then the last two."""
     deliveries = read_deliveries(spark, data_dir)
     day = F.col("received_at").cast("date")
     days = sorted(deliveries.agg(F.collect_set(day)).first()[0]) or [date.today()]

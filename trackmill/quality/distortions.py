@@ -36,7 +36,7 @@ def rerelease_groups(valid: DataFrame) -> DataFrame:
 
 
 def audio_outliers(valid: DataFrame, fence_width: float = 3.0) -> DataFrame:
-    """The values more than ``fence_width`` interquartile ranges outside their decade's quartiles."""
+    """The values over ``fence_width`` interquartile ranges outside their decade's quartiles."""
     tracks = materialize(unique_tracks(valid, ["decade", *AUDIO_FEATURES]), "track-features")
     values = feature_values(tracks, ["id", "decade"], AUDIO_FEATURES)
     group = ["decade", "feature"]

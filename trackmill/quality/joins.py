@@ -15,7 +15,7 @@ from trackmill.operators.skew import HotKeys, salted_join
 
 
 def reconcile_layers(valid: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per decade: silver rows are valid rows, less lost ones, plus extra items and extra matches."""
+    """Per decade: silver rows are valid rows, less lost ones, plus extra items and matches."""
     tracks = valid.groupBy("decade").agg(
         F.count("*").alias("nb_valid"),
         F.count_distinct("id").alias("nb_ids"),
@@ -85,12 +85,10 @@ def merged_namesakes(valid: DataFrame, artists: DataFrame) -> DataFrame:
     """The different credited ids that share one row of the artist mart, by name and figures."""
     named = artist_dimension(artists).dropna(subset="artist_name")
     keyed = named.select(F.struct(*ARTIST_GRAIN).alias("grain"), "artist_id")
-    members = (
-        keyed.groupBy("grain", "artist_id")
-        .count()
-        .join(_credit_counts(valid), "artist_id")
-        .select("grain", "artist_id", (F.col("count") * F.col("nb_credits")).alias("nb_tracks"))
-    )
+    copies, repeated = keyed.groupBy("grain", "artist_id").count(), HotKeys(artists, "id")
+    members = salted_join(
+        copies, _credit_counts(valid), ["artist_id"], spread_by="grain", hot=repeated
+    ).select("grain", "artist_id", (F.col("count") * F.col("nb_credits")).alias("nb_tracks"))
     merged = (
         members.groupBy("grain")
         .agg(F.count("*").alias("nb_ids"), F.sum("nb_tracks").alias("nb_group_tracks"))

@@ -8,7 +8,8 @@ WITH lists AS (
             $$\[( *('[^']*'|"[^"]*") *,)* *(('[^']*'|"[^"]*") *)?\]$$) AS is_proper,
         [item[2:-2] FOR item IN regexp_extract_all(list_text, $$'[^']*'|"[^"]*"$$)
             IF length(item) > 2] AS true_values,
-        [item FOR item IN string_split(translate(list_text, '[]''', ''), ', ') IF item <> ''] AS items
+        [item FOR item IN string_split(translate(list_text, '[]''', ''), ', ')
+            IF item <> ''] AS items
     FROM lists
     WHERE list_text IS NOT NULL
     GROUP BY dataset, list_text

@@ -77,7 +77,7 @@ def _by_cell(rows: DataFrame, tree: KdTree) -> GroupedData:
 
 
 def _search_at_home(points: DataFrame, tree: KdTree, count: int) -> DataFrame:
-    """Add each point's ``cell``, what it ``found`` there, and the cells that it still ``visits``."""
+    """Add each point's ``cell``, what it ``found`` there, and the other cells it ``visits``."""
 
     @F.arrow_udf("int")
     def cell_of(point: pa.Array) -> pa.Array:

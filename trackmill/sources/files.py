@@ -23,17 +23,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def make_scratch_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder in ``parent`` that is removed when this application ends."""
-    path = f"{parent}/{name}"
-    file_system, location = resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

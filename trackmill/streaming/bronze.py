@@ -15,7 +15,7 @@ from trackmill.streaming.landing import Landing
 def stream_csv_to_bronze(
     spark: SparkSession, landing: Landing, output: str, run_date: date | None = None
 ) -> StreamingQuery:
-    """Append each file's records once, unvalidated, under ``run_date`` or else the day of arrival."""
+    """Append each file's records once, unvalidated, under ``run_date`` or the day of arrival."""
     records = stamp_day(parse_lines(landing.lines(spark)), run_date or F.current_date())
     writer = records.writeStream.format("parquet").partitionBy(*DAY_COLUMNS)
     return landing.start(writer.option("path", output))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmill.catalogue.silver import attach_artists, credited_ids, weigh_credits
+from trackmill.catalogue.silver import attach_artists, credited_ids, repeated_artists, weigh_credits
 from trackmill.catalogue.tracks import in_covered_decade, is_hit, unique_tracks, valid_tracks
 from trackmill.incremental import versions
 from trackmill.marts import definitions
@@ -16,6 +16,7 @@ from trackmill.operators.means import Totals
 from trackmill.sources.stores import Store
 from trackmill.sources.versioned import VersionedTables
 from trackmill.streaming.landing import Landing
+from trackmill.workspace import materialize
 
 _DECADE_TOTALS = Totals(definitions.DECADE_FEATURES)
 
@@ -33,10 +34,14 @@ class LiveDecadeMart:
 
     def follow(self, landing: Landing, artists: DataFrame) -> StreamingQuery:
         """Update the mart after each batch of deliveries, starting from an empty catalogue."""
-        return landing.feed(self.tables.spark, lambda batch: self.apply(batch, artists))
+        repeated = repeated_artists(artists)
+        return landing.feed(self.tables.spark, lambda batch: self._apply(batch, repeated))
 
-    def apply(self, deliveries: DataFrame, artists: DataFrame) -> None:
-        """Update the mart with one batch of raw deliveries."""
+    def read(self) -> DataFrame:
+        """The mart as of the last finished batch."""
+        return self.tables.read("mart")
+
+    def _apply(self, deliveries: DataFrame, repeated: DataFrame) -> None:
         columns = ["id_artists", "decade", *definitions.DECADE_FEATURES]
         winners = versions.delivered_tracks(deliveries, columns)
         stored = self.tables.read("tracks") if self.tables.exists() else None
@@ -46,7 +51,7 @@ class LiveDecadeMart:
         credits = winners.withColumn("artist_id", F.explode_outer(credited_ids()))
         weight = F.when(F.col("artist_id").isNotNull(), F.col("weight")).otherwise(0)
         weighted = (
-            weigh_credits(credits, artists)
+            weigh_credits(credits, repeated)
             .groupBy(*winners.drop("id_artists").columns)
             .agg(F.sum(weight).alias("weight"))
         )
@@ -62,10 +67,6 @@ class LiveDecadeMart:
         if self.store:
             self.store.replace(definitions.AUDIO_BY_DECADE.table, self.read())
 
-    def read(self) -> DataFrame:
-        """The mart as of the last finished batch."""
-        return self.tables.read("mart")
-
     @staticmethod
     def _totals(tracks: DataFrame, sign: int) -> DataFrame:
         covered = tracks.where(in_covered_decade())
@@ -101,6 +102,7 @@ class LiveTopTracks:
             version.write(tracks=changed_tracks)
             # Each id has one row here, so the leading tracks alone fill the mart.
             best = definitions.leading_hits(version.read("tracks"), definitions.TOP_TRACKS_LIMIT)
-            version.write(mart=definitions.top_tracks(attach_artists(best, artists)))
+            rows = attach_artists(materialize(best, "leading-hits"), artists)
+            version.write(mart=definitions.top_tracks(rows))
         if self.store:
             self.store.replace(definitions.TOP_TRACKS.table, self.read())

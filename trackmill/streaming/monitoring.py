@@ -77,7 +77,8 @@ class HitAlerts:
         remembered = ["id", *TRACK_VERSION, "popularity"]
         timeline = valid_tracks(deliveries).select(*remembered, "received_at").distinct()
         if self.tables.exists():
-            known = self.tables.read("accepted").join(timeline.select("id").distinct(), "id", "semi")
+            delivered = timeline.select("id").distinct()
+            known = self.tables.read("accepted").join(delivered, "id", "left_semi")
             timeline = timeline.unionByName(known, allowMissingColumns=True)
         with self.tables.new_version() as version:
             version.write(
@@ -87,7 +88,8 @@ class HitAlerts:
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self.tables.read("alerts")
+        # No alert is ever replaced.
+        return self.tables.read_with_replaced("alerts")
 
 
 def hit_crossings(timeline: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Intermediate tables in the cluster's shared folder.
 
 Iterative jobs, and results that are read several times, are written here as Parquet. Unlike cached
-blocks, a written table survives the loss of any executor, and its true size is known to the planner.
+blocks, a written table survives the loss of any executor, and the planner knows its true size.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("folders made in the current scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -36,7 +40,30 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder of this application's own, which goes when the application ends."""
-    return files.make_scratch_folder(spark, shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    file_system, location = files.resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`new_folder` makes inside the block as soon as it ends.
+
+    A stream runs for months, and would otherwise pile up the intermediate tables of every batch.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            file_system, location = files.resolve(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -63,5 +90,8 @@ def concurrently(
 ) -> list[Result]:
     """Run ``action`` for a few independent items at once, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in started]
