@@ -1,5 +1,9 @@
 import json
+import os
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -109,3 +113,18 @@ def test_a_report_is_saved(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", [track("t", "ab")])
     run("report", "collaboration_pairs", data_dir, "--save", tmp_path / "pairs")
     assert rows_of(spark.read.parquet(f"{tmp_path}/pairs")) == [("a", "b", 1, 50.0, 1994)]
+
+
+def test_a_lasting_catalog_takes_cities_that_differ_by_a_trailing_space(spark, tmp_path):
+    rows = [("1", "Inn", "Lyon", None), ("2", "Inn", "Lyon ", None)]
+    schema = "id string, name string, city string, state string"
+    write_parquet(tmp_path / "raw.parquet", rows, schema)
+    # The kind of catalog is fixed when Spark starts, so the command needs a process of its own.
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": "--master local[1] --conf spark.ui.enabled=false pyspark-shell",
+    }
+    command = [sys.executable, "-m", "trackmill", "curate", "raw.parquet"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    stored = spark.read.parquet(f"{tmp_path}/spark-warehouse/breweries_curated")
+    assert rows_of(stored, "id", "city") == [(1, "Lyon"), (2, "Lyon ")]

@@ -90,8 +90,12 @@ def _source_options(spark: SparkSession, args: Namespace) -> dict:
 
 
 _SOURCES = ("csv", "database", "--date", "--artist-table", "--readers", "--header-columns")
-# Spark's default catalog forgets its tables when the application ends.
-_LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+_LASTING_CATALOG = {
+    # Spark's default catalog forgets its tables when the application ends.
+    "spark.sql.catalogImplementation": "hive",
+    # Some metastores take "Lyon" and "Lyon " for one partition, so cities go by their folders.
+    "spark.sql.hive.manageFilesourcePartitions": "false",
+}
 _REPORT_LIST = "\n".join(f"{name}\n    {report.__doc__}" for name, report in all_reports().items())
 
 COMMANDS = (

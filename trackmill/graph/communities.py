@@ -6,16 +6,17 @@ numbers and chance comes from hashes, so the same input and seed always give the
 """
 
 import logging
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.ordering import descending
 from trackmill.graph.network import Network, name_groups
 from trackmill.operators.dedupe import first_per_key
 from trackmill.operators.skew import HotKeys, salted_join
-from trackmill.workspace import materialize
+from trackmill.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ def communities(
     Levels are added until one raises the modularity by less than ``min_gain``.
     """
     members, level = _first_level(network)
+    divisions = [members]
     for number in count():
         if not level.total_weight:
             break
@@ -40,13 +42,28 @@ def communities(
         log.info("level %d: modularity %.3f", number, coarser.modularity)
         if gain <= 0:
             break
-        merged = nodes.select(F.col("node").alias("label"), F.col("label").alias("merged"))
-        members = salted_join(members, merged, ["label"], spread_by="artist_id").drop("label")
-        members = materialize(members.withColumnRenamed("merged", "label"), "members")
+        divisions.append(nodes.select("node", "label"))
         if gain < min_gain:
             break
         level = coarser
-    return name_groups(members, "community_id")
+    # From the coarsest level down, so that the large tables are joined only once.
+    labelled = reduce(_handed_down, reversed(divisions))
+    return name_groups(materialize(labelled, "members"), "community_id")
+
+
+def _handed_down(coarse: DataFrame, fine: DataFrame) -> DataFrame:
+    """Replace each ``label`` of ``fine`` by the one that it has as a ``node`` of ``coarse``."""
+    merged = coarse.select("node", "label").toDF("label", "merged")
+    relabelled = salted_join(fine, merged, ["label"], spread_by=fine.columns[0])
+    return relabelled.drop("label").withColumnRenamed("merged", "label")
+
+
+def _lot(salt: str, column: str) -> Column:
+    return F.xxhash64(F.lit(salt), column)
+
+
+def _stays() -> Column:
+    return F.col("label") == F.col("own")
 
 
 class _Level:
@@ -60,20 +77,25 @@ class _Level:
         self.edges = edges.toDF("node", "partner", "weight")
         self.hubs = HotKeys(self.edges, "node")
         inner = F.when(F.col("node") == F.col("partner"), F.col("weight")).otherwise(0)
-        self.nodes = self.edges.groupBy("node").agg(
+        nodes = self.edges.groupBy("node").agg(
             F.sum("weight").alias("strength"), F.sum(inner).alias("inner")
         )
-        sums = self.nodes.agg(F.sum("strength"), F.sum("inner"), F.sum(F.pow("strength", 2)))
-        total, inner_weight, squares = sums.first()
-        self.total_weight = total or 0
-        self.modularity = inner_weight / total - squares / total**2 if total else 0.0
+        nodes, sums = materialize_measured(
+            nodes,
+            "nodes",
+            total=F.sum("strength"),
+            inner=F.sum("inner"),
+            squares=F.sum(F.pow("strength", 2)),
+        )
+        self.nodes = nodes.drop("inner")
+        self.total_weight = total = sums["total"] or 0
+        self.modularity = sums["inner"] / total - sums["squares"] / total**2 if total else 0.0
 
     def divided(self, sweeps: int, salt: str) -> DataFrame:
         """Each node with the ``label`` of the community that it has moved to."""
-        nodes = self.nodes.select("node", "strength", F.col("node").alias("label"))
-        for sweep in range(sweeps):
-            moved = self._sweep(nodes, f"{salt}/{sweep}", uphill_only=sweep == 0)
-            nodes = materialize(moved, "communities")
+        nodes = materialize(self._first_sweep(f"{salt}/0"), "communities")
+        for sweep in range(1, sweeps):
+            nodes = materialize(self._sweep(nodes, f"{salt}/{sweep}"), "communities")
         return nodes
 
     def contracted(self, nodes: DataFrame) -> "_Level":
@@ -85,25 +107,29 @@ class _Level:
         coarser = labelled.groupBy("node_label", "partner_label").agg(F.sum("weight").alias("sum"))
         return _Level(materialize(coarser, "coarser-network"))
 
-    def _sweep(self, nodes: DataFrame, salt: str, *, uphill_only: bool) -> DataFrame:
-        """Move nodes to their best community.
-
-        In a level's first sweep all nodes are alone, and all may move, but only to a heavier one.
-        """
-        if uphill_only:
-            rank, own_rank = (
-                F.array(f"{side}_strength", F.xxhash64(F.lit(salt), side))
-                for side in ("label", "own")
-            )
-            may_move = rank > own_rank
-        else:
-            may_move = F.pmod(F.xxhash64(F.lit(salt), "node"), F.lit(_RESTING)) != 0
-        stays = F.col("label") == F.col("own")
-        others = F.col("label_strength") - F.when(stays, F.col("strength")).otherwise(0)
+    def _first_sweep(self, salt: str) -> DataFrame:
+        """While all nodes are alone, all may move, but only to a heavier one."""
+        theirs = self.nodes.toDF("partner", "label_strength")
+        offers = salted_join(self.edges, theirs, ["partner"], spread_by="node", hot=self.hubs)
+        offers = salted_join(offers, self.nodes, ["node"], spread_by="partner", hot=self.hubs)
+        their_rank = F.array("label_strength", _lot(salt, "partner"))
+        uphill = offers.where(their_rank > F.array("strength", _lot(salt, "node")))
+        alone = {"partner": F.col("node"), "label_strength": F.col("strength"), "weight": F.lit(0)}
+        options = uphill.unionByName(self.nodes.withColumns(alone))
+        labels = {"label": F.col("partner"), "own": F.col("node")}
+        return self._best(options.withColumns(labels), salt)
+
+    def _sweep(self, nodes: DataFrame, salt: str) -> DataFrame:
+        """Move the nodes that do not rest to their best community."""
+        may_move = F.pmod(_lot(salt, "node"), F.lit(_RESTING)) != 0
+        return self._best(self._options(nodes).where(_stays() | may_move), salt)
+
+    def _best(self, options: DataFrame, salt: str) -> DataFrame:
+        """Each node with the ``label`` of the option that adds most modularity."""
+        others = F.col("label_strength") - F.when(_stays(), F.col("strength")).otherwise(0)
         gain = F.col("weight") - others / self.total_weight * F.col("strength")
-        best = F.max(F.struct(gain, stays, F.xxhash64(F.lit(salt), "label"), "label"))
-        allowed = self._options(nodes).where(stays | may_move)
-        return allowed.groupBy("node", "strength").agg(best["label"].alias("label"))
+        best = F.max(F.struct(gain, _stays(), _lot(salt, "label"), "label"))
+        return options.groupBy("node", "strength").agg(best["label"].alias("label"))
 
     def _options(self, nodes: DataFrame) -> DataFrame:
         """The ``weight`` of each node's links into its ``own`` and every neighbouring community."""
@@ -119,7 +145,7 @@ class _Level:
             .groupBy("node", "label", "label_strength")
             .agg(F.sum("weight").alias("weight"))
         )
-        own = placed.withColumnsRenamed({"label": "own", "label_strength": "own_strength"})
+        own = nodes.withColumnRenamed("label", "own")
         return salted_join(options, own, ["node"], spread_by="label", hot=self.hubs)
 
 

@@ -10,6 +10,7 @@ from trackmill.marts.definitions import CORE_FEATURES, by_genre, genre_mart_of_m
 from trackmill.operators.means import Totals
 from trackmill.plans.job import job
 from trackmill.sources.versioned import Version, VersionedTables
+from trackmill.workspace import materialize
 
 _TOTALS = Totals(CORE_FEATURES)
 
@@ -48,19 +49,19 @@ class CurrentGenreMart:
     def apply(self, deliveries: DataFrame, updates: DataFrame) -> None:
         """Take back what the replaced rows counted, and count their successors."""
         stored = self.tables.read
-        tracks = stored("tracks")
         with job("refresh genre mart"), self.tables.new_version() as version:
             new_tracks, new_artists = version.write(
-                tracks=versions.winning_deliveries(tracks, deliveries),
-                artists=versions.winning_updates(stored("artists"), updates),
+                tracks=versions.winning_deliveries(self.tables, deliveries),
+                artists=versions.winning_updates(self.tables, updates),
             )
-            replaced = tracks.join(new_tracks, "id", "left_semi")
+            replaced = stored("tracks").join(new_tracks, "id", "left_semi")
             changes = _TOTALS.summed(["artist_id"], _credits(new_tracks, 1), _credits(replaced, -1))
+            changes = materialize(changes, "credit-changes")
+
             touched = changes.select("artist_id").union(new_artists.select("id"))
             before = stored("artist_totals").join(touched, "artist_id", "left_semi")
-            [after] = version.write(
-                artist_totals=_artist_totals(version.read("artists"), before, changes)
-            )
+            artists = version.read("artists").join(touched.toDF("id"), "id", "left_semi")
+            [after] = version.write(artist_totals=_artist_totals(artists, before, changes))
             _write_mart(
                 version, stored("genre_totals"), by_genre(after), by_genre(_TOTALS.negated(before))
             )

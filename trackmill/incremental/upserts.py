@@ -26,7 +26,7 @@ class CurrentTracks:
     def merge(self, deliveries: DataFrame) -> None:
         """Validate a batch, insert its new ids and replace the rows that it has newer ones for."""
         with job("merge tracks"), self.tables.new_version() as version:
-            version.write(tracks=versions.winning_deliveries(self.read(), deliveries))
+            version.write(tracks=versions.winning_deliveries(self.tables, deliveries))
 
     def read(self) -> DataFrame:
         """One row per id, with the delivery that it came from, if any."""
@@ -48,7 +48,7 @@ class CurrentArtists:
     def merge(self, updates: DataFrame) -> None:
         """Insert a batch's new ids and replace the rows that it has newer ones for."""
         with job("merge artists"), self.tables.new_version() as version:
-            version.write(artists=versions.winning_updates(self.read(), updates))
+            version.write(artists=versions.winning_updates(self.tables, updates))
 
     def read(self) -> DataFrame:
         """One row per id, with the update that it came from, if any."""

@@ -13,6 +13,7 @@ from trackmill.catalogue.artists import unique_artists
 from trackmill.catalogue.tracks import unique_tracks, valid_tracks
 from trackmill.operators.dedupe import newest_per_key
 from trackmill.schemas import ARTIST_VALUES, TRACK_COLUMNS
+from trackmill.sources.versioned import VersionedTables
 
 TRACK_VERSION = ("exported_at", "delivery_id")
 ARTIST_VERSION = ("changed_at", "update_id")
@@ -54,20 +55,24 @@ def identified_updates(updates: DataFrame) -> DataFrame:
     return identified.select("id", *ARTIST_VALUES, "update_id", "changed_at")
 
 
-def winning_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows that a batch of raw deliveries inserts into or replaces in ``stored``."""
+def winning_deliveries(tables: VersionedTables, deliveries: DataFrame) -> DataFrame:
+    """The rows that a batch of raw deliveries inserts into or replaces in the table ``tracks``."""
+    stored = tables.read_with_replaced("tracks")
     columns = [name for name in stored.columns if name in TRACK_VALUES]
     return newer_than(stored, delivered_tracks(deliveries, columns), TRACK_VERSION)
 
 
-def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows that a batch of artist updates inserts into or replaces in ``stored``."""
+def winning_updates(tables: VersionedTables, updates: DataFrame) -> DataFrame:
+    """The rows that a batch of updates inserts into or replaces in the table ``artists``."""
     newest = newest_per_key(identified_updates(updates), ["id"], ARTIST_VERSION)
-    return newer_than(stored, newest, ARTIST_VERSION)
+    return newer_than(tables.read_with_replaced("artists"), newest, ARTIST_VERSION)
 
 
 def newer_than(stored: DataFrame, changes: DataFrame, version: Sequence[str]) -> DataFrame:
-    """The ``changes`` whose id is not in ``stored`` with an equal or higher ``version``."""
+    """The ``changes`` whose id is not in ``stored`` with an equal or higher ``version``.
+
+    ``stored`` may still hold replaced rows, since whatever they beat, their successors beat too.
+    """
     # Starting rows lose to any change, so the scan skips them, and with them most of the table.
     rivals = stored.where(F.col(version[0]).isNotNull()).select(
         F.col("id").alias("_id"), F.struct(*version).alias("_version")

@@ -44,9 +44,10 @@ class LiveDecadeMart:
     def _apply(self, deliveries: DataFrame, repeated: DataFrame) -> None:
         columns = ["id_artists", "decade", *definitions.DECADE_FEATURES]
         winners = versions.delivered_tracks(deliveries, columns)
-        stored = self.tables.read("tracks") if self.tables.exists() else None
-        if stored is not None:
-            winners = versions.newer_than(stored, winners, versions.TRACK_VERSION)
+        started = self.tables.exists()
+        if started:
+            rivals = self.tables.read_with_replaced("tracks")
+            winners = versions.newer_than(rivals, winners, versions.TRACK_VERSION)
         # A version without an artist list weighs nothing, but still replaces the one before it.
         credits = winners.withColumn("artist_id", F.explode_outer(credited_ids()))
         weight = F.when(F.col("artist_id").isNotNull(), F.col("weight")).otherwise(0)
@@ -58,8 +59,8 @@ class LiveDecadeMart:
         with self.tables.new_version() as version:
             [added] = version.write(tracks=weighted)
             parts = [self._totals(added, 1)]
-            if stored is not None:
-                replaced = stored.join(added, "id", "left_semi")
+            if started:
+                replaced = self.tables.read("tracks").join(added, "id", "left_semi")
                 parts += [self.tables.read("totals"), self._totals(replaced, -1)]
             [totals] = version.write(totals=_DECADE_TOTALS.summed(["decade"], *parts))
             means = _DECADE_TOTALS.means(totals, ["decade"])
@@ -91,7 +92,7 @@ class LiveTopTracks:
 
     def apply(self, deliveries: DataFrame, artists: DataFrame) -> None:
         """Update the mart with one batch of raw deliveries."""
-        self._store(versions.winning_deliveries(self.tables.read("tracks"), deliveries), artists)
+        self._store(versions.winning_deliveries(self.tables, deliveries), artists)
 
     def read(self) -> DataFrame:
         """The mart as of the last finished batch."""
