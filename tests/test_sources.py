@@ -1,5 +1,6 @@
 import csv
 import random
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -57,6 +58,13 @@ def test_columns_can_come_from_the_header(spark, tmp_path):
     assert rows_of(result, "id", "liveness") == [("t1", "0.3")]
 
 
+def test_parsing_a_wide_export_takes_no_method_too_large_to_compile(spark, tmp_path, capsys):
+    read_track_csv(spark, str(tmp_path), [f"c{n}" for n in range(20)]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods beyond this many bytes.
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize("readers", [1, 2, 4, 30])
 def test_parallel_read_loses_and_doubles_nothing(spark, database, readers):
     ids = [None, None, "", " ", "a", "a", "a ", "A", "it's", "';--", "\\", "é", "😀", "z"]
