@@ -75,6 +75,15 @@ def test_from_csv_to_a_served_page(spark, tmp_path, database, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejects"), "id") == [("bad",)]
 
 
+def test_a_run_repairs_values_on_request(spark, tmp_path, database):
+    csv, bronze, silver = (tmp_path / name for name in ("t.csv", "bronze", "silver"))
+    # A deliberately miswritten popularity, made up for the test.
+    write_track_csv(csv, [track("hit", popularity="90%")])
+    load_artists(spark, database, [artist("a")])
+    run("run", csv, database.url, bronze, silver, "--repair")
+    assert rows_of(database.read(spark, "dm_top_tracks"), "id", "popularity") == [("hit", 90)]
+
+
 def test_deliveries_are_streamed_and_backfilled(spark, tmp_path, site):
     run("stream-silver", site.bronze, site.landing, tmp_path / "progress", tmp_path / "streamed")
     run("backfill", site.landing, tmp_path / "days", "2024-03-02", "2024-03-02")

@@ -41,7 +41,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, enrich and publish in one restartable run."""
-    options = {"run_id": args.run_id, "rank_type": args.rank_type, **_source_options(spark, args)}
+    options = {"run_id": args.run_id, "rank_type": args.rank_type, "repair": args.repair}
+    options |= _source_options(spark, args)
     database, run_date = open_database(args.database), args.date or date.today()
     run_chain(spark, args.csv, database, args.bronze, args.silver, run_date, **options)
 
@@ -102,7 +103,7 @@ COMMANDS = (
     Command("ingest", _ingest, [*_SOURCES, "bronze", "--keep-other-days"]),
     Command("enrich", _enrich, [*BRONZE_INPUT, "silver", "--date", "--rank-type", "--repair"]),
     Command("publish", _publish, ["silver", "store", "--preview"]),
-    Command("run", _run, [*_SOURCES, "bronze", "silver", "--run-id", "--rank-type"]),
+    Command("run", _run, [*_SOURCES, "bronze", "silver", "--run-id", "--rank-type", "--repair"]),
     Command("curate", _curate, ["source", "--table", "--location"], _LASTING_CATALOG),
     Command("quarantine", _quarantine, [*BRONZE_INPUT, "output"]),
     Command("backfill", _backfill, ["deliveries", "output", "first_day", "last_day"]),
