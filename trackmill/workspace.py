@@ -4,12 +4,16 @@ Iterative jobs, and results that are read several times, are written here as Par
 blocks, a written table survives the loss of any executor, and the planner knows its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +24,7 @@ from trackmill.operators.metrics import write_measured
 from trackmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,8 +39,15 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trackmill-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    """A new local folder, for sessions whose tasks all run on this machine."""
+    folder = tempfile.mkdtemp(prefix="trackmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{Path(folder).resolve()}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -66,6 +78,21 @@ def short_lived_folders(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query inside the block as soon as it has run.
+
+    Once a result is stored, nothing reads those files again. By default they stay until garbage is
+    collected, so a job of many steps would need the disk of all its steps at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, free of their lineage."""
     spark = rows.sparkSession
