@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.llm.bloom import BloomFilter
+from trackmill.workspace import materialize_counted
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` of a data folder, with all its columns."""
@@ -27,3 +30,23 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 def row_key() -> Column:
     """A hash of id and text, which tells rows apart whose ids are null or repeated."""
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
+
+
+def identity(key: Column) -> Column:
+    """``doc_id`` and a :func:`row_key` as one struct, which equals itself even for a null id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), key.alias("row_key"))
+
+
+def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` and ``row_key`` are not in ``unwanted``.
+
+    Most rows are known to stay from a Bloom filter, and their texts are never shuffled.
+    """
+    identities = unwanted.select(identity(F.col("row_key")).alias("identity")).distinct()
+    identities, nb_unwanted = materialize_counted(identities, "unwanted-rows")
+    is_suspect = BloomFilter.of(identities, "identity.row_key", nb_unwanted).may_hold(row_key())
+    suspects = documents.where(is_suspect).select(
+        F.struct("*").alias("it"), identity(row_key()).alias("identity")
+    )
+    cleared = suspects.join(identities, "identity", "left_anti").select("it.*")
+    return documents.where(~is_suspect).union(cleared)

@@ -8,7 +8,7 @@ value in the document, and different names stay different.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays, templates
-from trackmill.llm.corpus import ids_and_texts, row_key, whole_text
+from trackmill.llm.bloom import BloomFilter
+from trackmill.llm.corpus import identity, ids_and_texts, row_key, whole_text, without_rows
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize, materialize_measured
 
 _WINDOW = "start long, hash long, values array<long>"
-# The filter takes 16 MiB at most. If it is crowded, more windows reach the join, and none is lost.
-_MAX_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -56,13 +55,14 @@ def find_benchmark_items(
     item_windows, seen = materialize_measured(
         items.withColumn("item_key", F.xxhash64("text")).mapInArrow(
             partial(_item_windows, rules),
-            f"item_id {id_type}, item_key long, {_WINDOW}, kinds array<byte>, size long, bits long",
+            f"item_id {id_type}, item_key long, {_WINDOW}, kinds array<byte>, size long",
         ),
         "benchmark-windows",
         nb_windows=F.count("*"),
         widths=F.collect_set(F.size("values")),
     )
-    probe = partial(_likely_windows, _bloom_filter(item_windows, seen["nb_windows"]), seen["widths"])
+    bloom_filter = BloomFilter.of(item_windows, "hash", seen["nb_windows"])
+    probe = partial(_likely_windows, bloom_filter, seen["widths"])
     keyed = ids_and_texts(documents).withColumn("row_key", row_key())
     found = materialize(keyed.mapInArrow(probe, f"doc_id long, row_key long, {_WINDOW}"), "windows")
 
@@ -95,7 +95,7 @@ def flag_contaminated(
     """
     per_document = (
         find_benchmark_items(documents, benchmark, rules)
-        .groupBy(_identity(F.col("row_key")).alias("identity"))
+        .groupBy(identity(F.col("row_key")).alias("identity"))
         .agg(
             F.count("*").alias("n_items"),
             F.count_if(F.col("n_changed") > 0).alias("n_reparameterised"),
@@ -104,7 +104,7 @@ def flag_contaminated(
     )
     measures = per_document.columns[1:]
     return (
-        documents.select(_identity(row_key()).alias("identity"))
+        documents.select(identity(row_key()).alias("identity"))
         .join(materialize(per_document, "contaminated"), "identity", "left")
         .fillna(0, measures)
         .select("identity.doc_id", (F.col("n_items") > 0).alias("contaminated"), *measures)
@@ -115,10 +115,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None
 ) -> DataFrame:
     """The rows of ``documents`` that hold no item of ``benchmark``."""
-    found = find_benchmark_items(documents, benchmark, rules)
-    unwanted = found.select(_identity(F.col("row_key")).alias("identity")).distinct()
-    rows = documents.select(F.struct("*").alias("it"), _identity(row_key()).alias("identity"))
-    return rows.join(materialize(unwanted, "contaminated"), "identity", "left_anti").select("it.*")
+    return without_rows(documents, find_benchmark_items(documents, benchmark, rules))
 
 
 def _item_windows(rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,19 +134,17 @@ def _item_windows(rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Itera
             columns = _window_columns(batch, tokens, width, starts, hashes)
             columns["kinds"] = _excerpts(tokens.kinds, starts, width)
             columns["size"] = arrays.sums(is_covered, tokens.bounds)[item_at[starts]]
-            columns["bits"] = _filter_bits(hashes).view(np.int64)
             yield pa.record_batch(columns)
 
 
 def _likely_windows(
-    bloom_filter: np.ndarray, widths: list[int], batches: Iterator[pa.RecordBatch]
+    bloom_filter: BloomFilter, widths: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The windows of documents that pass the filter, so that few others are shuffled."""
     for batch in arrays.sliced_batches(batches):
         tokens = templates.tokenize(batch["text"])
         for width, starts, hashes in templates.windows(tokens, widths):
-            bits = _filter_bits(hashes)
-            passes = bloom_filter[hashes.view(np.int64) & (len(bloom_filter) - 1)] & bits == bits
+            passes = bloom_filter.passes(hashes)
             yield pa.record_batch(_window_columns(batch, tokens, width, starts[passes], hashes[passes]))
 
 
@@ -170,19 +165,6 @@ def _excerpts(values: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
     return arrays.list_array(excerpts.ravel(), np.arange(len(starts) + 1) * width)
 
 
-def _bloom_filter(item_windows: DataFrame, nb_windows: int) -> np.ndarray:
-    """64-bit words, of which the low bits of a hash choose one and its high bits four bits in it."""
-    words = np.zeros(min(4 << nb_windows.bit_length(), _MAX_FILTER_WORDS), np.int64)
-    place = F.pmod("hash", F.lit(len(words))).alias("place")
-    filled = item_windows.groupBy(place).agg(F.bit_or("bits").alias("bits")).toArrow()
-    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
-
-
-def _filter_bits(hashes: np.ndarray) -> np.ndarray:
-    return reduce(np.bitwise_or, (1 << (hashes >> shift & 63) for shift in (40, 46, 52, 58)))
-
-
 def _is_consistent(tokens: Column, max_conflict_share: float) -> Column:
     def surplus(slots: Column, side: str) -> Column:
         pairs = F.array_distinct(F.arrays_zip(slots["originals"], slots["values"]))
@@ -202,8 +184,3 @@ def _has_changed(token: Column) -> Column:
 def _union(elements: Column) -> Column:
     """Aggregate of the distinct elements of arrays; here each is a token of one benchmark item."""
     return F.array_distinct(F.flatten(F.collect_set(elements)))
-
-
-def _identity(key: Column) -> Column:
-    """Id and key as one struct, which equals itself even where the id is null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), key.alias("row_key"))

@@ -10,13 +10,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.corpus import ids_and_texts, row_key
+from trackmill.llm.bloom import BloomFilter
+from trackmill.llm.corpus import ids_and_texts, row_key, without_rows
 from trackmill.llm.forest import Forest, forest_candidates
 from trackmill.llm.overlaps import spanning_links
 from trackmill.llm.shingles import shingle_set, sketch
 from trackmill.operators.components import connected_components
 from trackmill.operators.skew import salted_join
-from trackmill.workspace import materialize, short_lived_shuffles
+from trackmill.workspace import materialize, materialize_counted, short_lived_shuffles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -56,12 +57,12 @@ def drop_near_duplicates(
         .where(~F.col("kept") | (F.col("count") > 1))
     )
     exceptions = materialize(exceptions, "duplicates")
+    kept = without_rows(documents, exceptions)
+    if exceptions.where("kept").isEmpty():
+        return kept
     rows = documents.select(F.struct("*").alias("it"), "doc_id", row_key().alias("row_key"))
-    kept = rows.join(exceptions, _ROW, "left_anti")
-    if not exceptions.where("kept").isEmpty():
-        repeated = rows.join(exceptions.where("kept"), _ROW, "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates(_ROW))
-    return kept.select("it.*")
+    repeated = rows.join(exceptions.where("kept"), _ROW, "left_semi")
+    return kept.union(repeated.dropDuplicates(_ROW).select("it.*"))
 
 
 def _grouped(documents: DataFrame, width: int, threshold: float, forest: Forest) -> DataFrame:
@@ -82,8 +83,10 @@ def _grouped(documents: DataFrame, width: int, threshold: float, forest: Forest)
         )
         candidates = materialize(forest_candidates(classes, forest, threshold), "candidates")
         neighbourhoods = connected_components(candidates).toDF("node", "group")
-        wanted = materialize(neighbourhoods.join(classes.select("node", *_ROW), "node"), "members")
-        members = texts.join(wanted, _ROW).select(
+        wanted = neighbourhoods.join(classes.select("node", *_ROW), "node")
+        wanted, nb_wanted = materialize_counted(wanted, "members")
+        likely = texts.where(BloomFilter.of(wanted, "row_key", nb_wanted).may_hold("row_key"))
+        members = likely.join(wanted, _ROW).select(
             "group", "node", shingle_set(F.col("text"), width).alias("elements")
         )
         links = spanning_links(members, Fraction(threshold).limit_denominator(10**6))
