@@ -7,6 +7,7 @@ the members of a large group of near copies small. It also obeys the triangle in
 most of them to one hub without a comparison. Only the rest are compared with their group, in blocks.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays
+from trackmill.operators.metrics import parallelism
 from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize, materialize_counted
 
@@ -46,7 +48,8 @@ def spanning_links(
         return _compared(members.withColumns(one_block), threshold)
     small = members.join(large, "group", "left_anti").withColumns(one_block)
     crowded = members.join(large, "group", "left_semi")
-    return _compared(small, threshold).union(_links_in_crowds(crowded, threshold, block_weight))
+    in_crowds = materialize(_links_in_crowds(crowded, threshold, block_weight), "crowd-links")
+    return _compared(small, threshold).union(in_crowds)
 
 
 def _links_in_crowds(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
@@ -68,8 +71,10 @@ def _links_in_crowds(members: DataFrame, threshold: Fraction, block_weight: int)
     to_hub = placed.where(near_hub).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
 
     def nb_blocks(chosen: Column) -> Column:
+        """Enough to fit into memory, and if the group allows it, for a tile in every task."""
         weight = F.when(chosen, F.size("elements") + _SET_WEIGHT).otherwise(0)
-        return F.ceil(F.sum(weight) / block_weight)
+        wide = F.least(F.count_if(chosen) / _MAX_SMALL_GROUP, F.lit(math.sqrt(parallelism(members))))
+        return F.ceil(F.greatest(F.sum(weight) / block_weight, wide))
 
     # The far blocks come first. Each meets every block, and no two near blocks meet.
     far, near = F.col("far"), F.col("near")
