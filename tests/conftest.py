@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import session_settings
+from trackmill import workspace
 from trackmill.operators.skew import HOT_KEY_SETTING
 from trackmill.session import get_session
 from trackmill.sources.database import Database
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "trackmill-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # On tiny tables the optimising compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": (
@@ -37,9 +39,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """All intermediate tables that are stored, and not discarded, during the test."""
+    tables = {}
+    monkeypatch.setattr(workspace, "_stored_in", tables)
+    return tables
+
+
 @pytest.fixture
 def database(spark):
     """An empty embedded database in the memory of the session's own JVM."""

@@ -75,9 +75,9 @@ def reach(silver: DataFrame) -> DataFrame:
 
 def cooccurrence(artists: DataFrame) -> DataFrame:
     """For every two genres that an artist has both of: how many do, with Jaccard index and lift."""
-    links = artist_genres(artists)
+    links = materialize(artist_genres(artists), "genre-links")
     pairs = (
-        co_members(links, links, "artist_id", "genre")
+        co_members(links, "artist_id", "genre")
         .where(F.col("genre") < F.col("partner"))
         .groupBy(F.col("genre").alias("genre_a"), F.col("partner").alias("genre_b"))
         .agg(F.count("*").alias("nb_artists"))

@@ -5,14 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.catalogue.links import credited_tracks, track_credits
+from trackmill.catalogue.links import credited_tracks
 from trackmill.graph.ensembles import Ensembles
 from trackmill.operators.components import connected_components
 from trackmill.operators.sets import co_members
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize, materialize_measured
 
-# A track with more artists than this is an ensemble.
+# A track with more artists than this is an ensemble, which changes the plan but never a result.
 MAX_PAIRED_ARTISTS = 100
 
 
@@ -60,9 +60,9 @@ class Network:
 
 def collaboration_pairs(valid: DataFrame) -> DataFrame:
     """Every two artists who share a track, with how often and how successfully they do."""
-    credits = credited_tracks(valid, ["popularity", "release_year"])
+    credits = materialize(credited_tracks(valid, ["popularity", "release_year"]), "credits")
     return (
-        co_members(credits, track_credits(valid), "id", "artist_id")
+        co_members(credits, "id", "artist_id")
         .where(F.col("artist_id") < F.col("partner"))
         .groupBy(F.col("artist_id").alias("artist_a"), F.col("partner").alias("artist_b"))
         .agg(

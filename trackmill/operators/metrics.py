@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 Result = TypeVar("Result")
@@ -12,11 +12,15 @@ Result = TypeVar("Result")
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark itself would broadcast ``rows``, going by its size estimate and threshold.
 
-    The estimate is the one that ``explain("cost")`` prints; PySpark has no method to return it.
+    The estimate is the one that ``explain("cost")`` prints; PySpark has no method to return it. If
+    a version of Spark does not give it out, every table is planned for as a large one.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    try:
+        settings = rows.sparkSession._jsparkSession.sessionState().conf()
+        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    except (AttributeError, Py4JError):
+        return False
 
 
 def parallelism(rows: DataFrame) -> int:

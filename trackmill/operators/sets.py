@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.skew import HotKeys, salted_join
+from trackmill.operators.metrics import parallelism
+from trackmill.operators.skew import salted_join
+from trackmill.workspace import materialize, materialize_counted
+
+# Two blocks of a group give at most about 65,000 pairs.
+BLOCK_MEMBERS = 256
 
 
 def set_fingerprint(member: str) -> Column:
@@ -11,13 +16,35 @@ def set_fingerprint(member: str) -> Column:
     return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)))
 
 
-def co_members(members: DataFrame, others: DataFrame, group: str, member: str) -> DataFrame:
-    """Each row of ``members`` with every different ``partner`` that ``others`` has in its group.
+def co_members(members: DataFrame, group: str, member: str) -> DataFrame:
+    """Each row of ``members`` with every different ``partner`` in its group.
 
-    This is only for reports whose rows are such pairs. The pairs of a large group are produced by
-    many tasks.
+    This is only for results whose rows are such pairs. A group's cost is the square of its size, so
+    larger groups are cut into blocks, and each two blocks may meet in a task of their own.
+    ``members`` is read several times and should be stored.
     """
-    partners = others.select(group, F.col(member).alias("partner"))
-    large_groups = HotKeys(others, group)
-    paired = salted_join(members, partners, [group], spread_by=member, hot=large_groups)
-    return paired.where(F.col(member) != F.col("partner"))
+    nb_blocks = F.ceil(F.count("*") / BLOCK_MEMBERS).alias("_blocks")
+    large = members.groupBy(group).agg(nb_blocks).where(F.col("_blocks") > 1)
+    large, nb_large = materialize_counted(large, "large-groups")
+    is_other = F.col(member) != F.col("partner")
+    if not nb_large:
+        partners = members.select(group, F.col(member).alias("partner"))
+        return members.join(partners, group).where(is_other)
+
+    sized = salted_join(members, large, [group], "left", spread_by=member).fillna(1, "_blocks")
+    sized = materialize(sized, "blocked-members")
+    tile = [group, "_block", "_partner_block"]
+
+    def dealt(rows: DataFrame, own_block: str, other_block: str) -> DataFrame:
+        blocks = {
+            own_block: F.pmod(F.xxhash64(member), "_blocks"),
+            other_block: F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)),
+        }
+        # A fixed count keeps Spark from merging partitions that are small only before the join.
+        return rows.withColumns(blocks).drop("_blocks").repartition(parallelism(rows), *tile)
+
+    partners = dealt(sized.select(group, member, "_blocks"), "_partner_block", "_block")
+    paired = dealt(sized, "_block", "_partner_block").join(
+        partners.withColumnRenamed(member, "partner"), tile
+    )
+    return paired.where(is_other).drop("_block", "_partner_block")

@@ -5,6 +5,7 @@ is not so when one side was just aggregated by the join key, and it never splits
 left join. Salting works in every plan.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -16,17 +17,20 @@ from trackmill.operators.metrics import is_small, parallelism
 # A key is hot from this many rows on; the session setting overrides the default.
 HOT_KEY_SETTING = "spark.trackmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
-# A key outside the hottest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MIN_SLICES = 64
+MIN_TASKS = 64
+# A key outside the hottest n holds under 1/n of the rows, here a sixteenth of an even task's share.
+_HOT_KEYS_PER_TASK = 16
+# The slices of a key that is just hot. They grow with its rows, up to the number of tasks.
+_FEWEST_SLICES = 32
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 class HotKeys:
     """The values of ``keys`` that hold many of ``rows``, judged from a sample on first use.
 
-    One search can serve many joins. Its answer only decides where rows are processed, never which
-    rows are, so ``rows`` may be any cheap stand-in for the table that is joined.
+    One search can serve many joins, also those on further keys after these. Its answer only decides
+    where rows are processed, never which rows are, so ``rows`` may be any cheap stand-in for the
+    table that is joined.
     """
 
     def __init__(self, rows: DataFrame, *keys: str | Column) -> None:
@@ -34,25 +38,38 @@ class HotKeys:
         self._keys = keys
 
     @cached_property
-    def hashes(self) -> list[int]:
-        """A hash of each hot key. A table that is small enough to broadcast has none."""
+    def hashes(self) -> dict[int, int]:
+        """The slices for each hot key, by its hash. A table that Spark would broadcast has none."""
         if is_small(self._rows):
-            return []
+            return {}
         min_rows = int(self._rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        nb_tasks = max(parallelism(self._rows), MIN_TASKS)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
         sample = self._rows.sample(fraction, seed=0).select(*self._keys)
         hottest = (
-            sample.groupBy(F.xxhash64(*sample.columns).alias("key_hash"))
-            .count()
-            .where(F.col("count") >= min_rows * fraction)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
+            sample.groupBy(F.xxhash64(*sample.columns))
+            .agg((F.count("*") / (min_rows * fraction)).alias("heat"))
+            .where(F.col("heat") >= 1)
+            .orderBy(F.desc("heat"))
+            .limit(_HOT_KEYS_PER_TASK * nb_tasks)
         )
-        return [row.key_hash for row in hottest.collect()]
+        return {
+            key_hash: min(_FEWEST_SLICES << math.ceil(math.log2(heat)), nb_tasks)
+            for key_hash, heat in hottest.collect()
+        }
+
+    def slices(self, keys: Sequence[str]) -> Column:
+        """Into how many slices the key in the columns ``keys`` is dealt; 1 unless it is hot."""
+        key_hash = F.xxhash64(*keys[: len(self._keys)])
+        slices = F.lit(1)
+        for number in set(self.hashes.values()):
+            dealt_alike = [hot for hot, own in self.hashes.items() if own == number]
+            slices = F.when(key_hash.isin(dealt_alike), number).otherwise(slices)
+        return slices
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether the columns ``keys`` of a row make up a hot key."""
-        return F.xxhash64(*keys).isin(self.hashes)
+        return self.slices(keys) > 1
 
 
 def salted_join(
@@ -80,7 +97,7 @@ def salted_join(
     if is_small(dimension) or not hot.hashes:
         return facts.join(dimension, keys, how)
 
-    slices = F.when(hot.holds(keys), max(parallelism(facts), MIN_SLICES)).otherwise(1)
+    slices = hot.slices(keys)
     dealt = facts.withColumn("_slice", F.pmod(F.hash(spread_by, F.spark_partition_id()), slices))
     copied = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")

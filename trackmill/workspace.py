@@ -15,6 +15,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[str]] = ContextVar("folders made in the current scope")
 
 
@@ -73,9 +75,14 @@ def short_lived_folders(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            file_system, location = files.resolve(spark, folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`new_folder` made."""
+    file_system, location = files.resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 @contextmanager
@@ -98,7 +105,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _stored_in[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the tables from :func:`materialize` that nothing will read again; others are ignored."""
+    for table in tables:
+        if folder := _stored_in.pop(table, None):
+            _remove_own(table.sparkSession, folder)
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
