@@ -150,25 +150,36 @@ def test_communities_of_the_sample_tables_are_dense(spark, data_root):
     assert inner / total - sum((strength / total) ** 2 for strength in strengths.values()) > 0.75
 
 
-def test_shortlists_are_exact_without_pairing_a_hubs_partners(spark, like_a_cluster):
-    partners = partners_of(odd_line_ups())
-    expected = []
-    for name, others in partners.items():
-        added, strongest = Counter(), Counter()
-        for other, weight in others.items():
-            for candidate, onward in partners[other].items():
-                score = int(weight / others.total() * (onward / partners[other].total()) * 10**15)
-                if len(partners[other]) > 5:
-                    strongest[candidate] = max(strongest[candidate], score)
-                else:
-                    added[candidate] += score
-        scores = added | strongest
-        ranked = sorted((-scores[c], c) for c in scores if c != name and c not in others)
-        expected += [(name, place, c) for place, (_, c) in enumerate(ranked[:3], 1)]
+@pytest.mark.parametrize("size", [MAX_PAIRED_ARTISTS, MAX_PAIRED_ARTISTS + 1])
+def test_long_lists_that_share_one_artist_stay_apart(spark, size):
+    line_ups = [["A", *(f"{scene}{n}" for n in range(size - 1))] for scene in "wxyz"]
+    scenes = set(rows_of(communities(network_of(spark, line_ups)), "community_id", "nb_artists"))
+    assert sorted(nb_artists for _, nb_artists in scenes) == [size - 1] * 3 + [size]
+
 
-    steps = suggestions.walk_steps(network_of(spark, odd_line_ups()).links)
-    result = suggestions.shortlists(steps, 3, hub_links=5)
-    assert rows_of(result, "artist_id", "position", "candidate") == sorted(expected)
+def best_introductions(line_ups, count):
+    tracks = defaultdict(list)
+    for names in line_ups:
+        for name in names if len(names) > 1 else []:
+            tracks[name].append(names)
+    for name, own in sorted(tracks.items()):
+        odds = {other: (1, -len(tracks[other])) for other in tracks}
+        for first in own:
+            for partner in first:
+                for second in tracks[partner]:
+                    against = (0, (len(first) - 1) * len(tracks[partner]) * (len(second) - 1))
+                    odds |= {other: min(odds[other], against) for other in second}
+        strangers = sorted((odds[other], other) for other in set(tracks).difference(*own))
+        yield from ((name, place, other) for place, (_, other) in enumerate(strangers[:count], 1))
+
+
+@pytest.mark.parametrize("max_paired", [1_000, MAX_PAIRED_ARTISTS, 2])
+def test_suggestions_follow_one_rule_for_lists_of_every_length(spark, max_paired):
+    chorus = [f"voice{n}" for n in range(MAX_PAIRED_ARTISTS + 1)]
+    line_ups = [*odd_line_ups(), chorus, ["guest", "voice7"], [*chorus[90:], "c3"]]
+    result = rows_of(suggestions.suggest_partners(network_of(spark, line_ups, max_paired)))
+    assert result == list(best_introductions(line_ups, 5))
+    assert {other for name, _, other in result if name == "guest"} < set(chorus)
 
 
 def test_a_small_network_is_offered_all_its_strangers(spark):
@@ -197,7 +208,19 @@ def test_the_artists_of_a_huge_ensemble_are_counted_but_never_paired(spark):
     network = network_of(spark, [crowd, crowd[:20_000], ["voice1", "voice2"], ["voice1", "guest"]])
     counts = dict(network.partner_counts().collect())
     assert counts == dict.fromkeys(crowd, 29_999) | {"voice1": 30_000, "guest": 1}
-    assert (network.links.count(), network.ensembles.circles.count()) == (4, 60_000)
+    assert network.links.count() == 4
+
+
+def test_overlapping_ensembles_store_no_table_longer_than_their_credits(spark, stored_tables):
+    crowd = [f"voice{n}" for n in range(1_500)]
+    line_ups = [crowd[:1_400], *(random.Random(seed).sample(crowd, 150) for seed in range(40))]
+    met = defaultdict(set)
+    for names in line_ups:
+        for name in names:
+            met[name].update(names)
+    counts = dict(network_of(spark, line_ups).partner_counts().collect())
+    assert counts == {name: len(others) - 1 for name, others in met.items()}
+    assert max(table.count() for table in stored_tables) <= sum(map(len, line_ups))
 
 
 def test_suggestions_foresee_held_out_collaborations(spark, data_root):

@@ -1,11 +1,16 @@
 """Scenes in the collaboration network, by a parallel form of the Louvain method.
 
-Nodes move to the neighbouring community that adds most modularity. After a few sweeps each
-community becomes one node of a smaller network, and the same is done there. Weights are whole
-numbers and chance comes from hashes, so the same input and seed always give the same division.
+Every artist starts alone. Nodes move to the community that adds most modularity until that no longer
+helps; each community then becomes one node of a smaller network, and the same is done there.
+
+Links are never listed. A track with ``m`` artists in a node and ``n`` in a community holds ``m * n``
+links between them, so all weights follow from counts per track, under one rule for lists of every
+length. Weights are whole numbers and chance comes from hashes, so the same input and seed always
+give the same division.
 """
 
 import logging
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
@@ -14,160 +19,163 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.ordering import descending
 from trackmill.graph.network import Network, name_groups
-from trackmill.operators.dedupe import first_per_key
+from trackmill.operators.ranking import top_per_group
 from trackmill.operators.skew import HotKeys, salted_join
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import discard, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
 # One node in this many sits out each sweep; if all moved at once, neighbours would swap forever.
 _RESTING = 4
+# In each sweep a track invites its artists to this many of its communities: the largest, and among
+# equals others each time. Whether a sweep helped is then measured on all links.
+_INVITATIONS = 3
 
 
-def communities(
-    network: Network, seed: int = 0, sweeps_per_level: int = 3, min_gain: float = 0.05
-) -> DataFrame:
+def communities(network: Network, seed: int = 0, tolerance: float = 0.01) -> DataFrame:
     """Each linked artist's community, named after its smallest id, and that community's size.
 
-    Levels are added until one raises the modularity by less than ``min_gain``.
+    Sweeps go on, and levels are added, until one raises the modularity by less than ``tolerance``.
     """
-    members, level = _first_level(network)
-    divisions = [members]
-    for number in count():
-        if not level.total_weight:
-            break
-        nodes = level.divided(sweeps_per_level, f"{seed}/{number}")
-        coarser = level.contracted(nodes)
-        gain = coarser.modularity - level.modularity
-        log.info("level %d: modularity %.3f", number, coarser.modularity)
-        if gain <= 0:
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
+    labellings = [network.partner_counts().withColumn("label", F.col("artist_id"))]
+    level, alone = _first_level(network)
+    while alone is not None:
+        best = level.improved(alone, tolerance, f"{seed}/{len(labellings)}")
+        log.info("level %d: modularity %.4f", len(labellings), best.modularity)
+        labellings.append(best.nodes.select("node", "label"))
+        if best.modularity - alone.modularity < tolerance:
             break
-        divisions.append(nodes.select("node", "label"))
-        if gain < min_gain:
-            break
-        level = coarser
+        level, alone = level.contracted(best)
     # From the coarsest level down, so that the large tables are joined only once.
-    labelled = reduce(_handed_down, reversed(divisions))
+    labelled = reduce(_handed_down, reversed(labellings))
     return name_groups(materialize(labelled, "members"), "community_id")
 
 
-def _handed_down(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-    """Replace each ``label`` of ``fine`` by the one that it has as a ``node`` of ``coarse``."""
-    merged = coarse.select("node", "label").toDF("label", "merged")
-    relabelled = salted_join(fine, merged, ["label"], spread_by=fine.columns[0])
-    return relabelled.drop("label").withColumnRenamed("merged", "label")
-
-
-def _lot(salt: str, column: str) -> Column:
-    return F.xxhash64(F.lit(salt), column)
+@dataclass(frozen=True)
+class _Division:
+    """Stored communities, each with its ``label`` and ``label_strength``.
 
+    ``nodes`` has each node's community and ``tallies`` each track's ``count`` of artists in each.
+    ``settled_weight`` is that of the tracks that lie within one community.
+    """
 
-def _stays() -> Column:
-    return F.col("label") == F.col("own")
+    nodes: DataFrame
+    tallies: DataFrame
+    settled_weight: int
+    modularity: float
 
 
 class _Level:
-    """A stored network of ``node``, ``partner`` and ``weight``, both ways round.
-
-    A node stands for one or more artists, and the links among those are its link to itself.
-    :attr:`modularity` is that of the division in which every node is a community.
-    """
-
-    def __init__(self, edges: DataFrame) -> None:
-        self.edges = edges.toDF("node", "partner", "weight")
-        self.hubs = HotKeys(self.edges, "node")
-        inner = F.when(F.col("node") == F.col("partner"), F.col("weight")).otherwise(0)
-        nodes = self.edges.groupBy("node").agg(
-            F.sum("weight").alias("strength"), F.sum(inner).alias("inner")
+    """The ``nb_seats`` that each ``node``, which stands for some artists, has on each track."""
+
+    def __init__(self, seats: DataFrame, total_weight: int, settled_weight: int = 0) -> None:
+        self._seats = seats.toDF("id", "nb_artists", "node", "nb_seats")
+        self._total_weight = total_weight
+        self._settled_weight = settled_weight
+        self._hubs, self._long_lists = HotKeys(self._seats, "node"), HotKeys(self._seats, "id")
+
+    def division(self, labelled: DataFrame) -> _Division:
+        """Measure the communities of nodes that have their ``label`` and ``label_strength``."""
+        squares = F.sum(F.col("strength").cast("double") * F.col("label_strength"))
+        nodes, of_nodes = materialize_measured(labelled, "communities", squares=squares)
+        inner = F.col("count") * (F.col("count") - 1)
+        tallies, of_tracks = materialize_measured(
+            self._seated(nodes)
+            .groupBy("id", "nb_artists", "label", "label_strength")
+            .agg(F.sum("nb_seats").alias("count")),
+            "tallies",
+            inner=F.sum(inner),
+            settled=F.sum(F.when(F.col("count") == F.col("nb_artists"), inner)),
         )
-        nodes, sums = materialize_measured(
-            nodes,
-            "nodes",
-            total=F.sum("strength"),
-            inner=F.sum("inner"),
-            squares=F.sum(F.pow("strength", 2)),
+        inner_share = (self._settled_weight + (of_tracks["inner"] or 0)) / self._total_weight
+        # Rounding removes the noise that the order of a floating-point sum leaves.
+        modularity = round(inner_share - of_nodes["squares"] / self._total_weight**2, 9)
+        settled_weight = self._settled_weight + (of_tracks["settled"] or 0)
+        return _Division(nodes, tallies, settled_weight, modularity)
+
+    def improved(self, division: _Division, tolerance: float, salt: str) -> _Division:
+        """The best division that sweeps reach from the one in which all nodes are alone."""
+        for sweep in count():
+            moved = materialize(self._moves(division, f"{salt}/{sweep}", sweep == 0), "moves")
+            strengths = moved.groupBy("label").agg(F.sum("strength").alias("label_strength"))
+            after = self.division(salted_join(moved, strengths, ["label"], spread_by="node"))
+            gain = after.modularity - division.modularity
+            superseded, division = (division, after) if gain > 0 else (after, division)
+            discard(moved, superseded.nodes, superseded.tallies)
+            # The first sweep allows only some moves, so it does not show what is left to gain.
+            if gain <= 0 or (sweep and gain < tolerance):
+                return division
+
+    def contracted(self, division: _Division) -> tuple["_Level", _Division]:
+        """The level whose nodes are the communities of ``division``, and those nodes alone."""
+        tallies = division.tallies.where(F.col("count") < F.col("nb_artists"))
+        level = _Level(tallies.drop("label_strength"), self._total_weight, division.settled_weight)
+        nodes = division.nodes.select("label", "label_strength").distinct().toDF("node", "strength")
+        nodes = materialize(_alone(nodes), "nodes")
+        return level, _Division(nodes, tallies, division.settled_weight, division.modularity)
+
+    def _moves(self, division: _Division, salt: str, all_alone: bool) -> DataFrame:
+        """Each node with the ``label`` that adds most: its own, or one that it was invited to."""
+
+        def lot(column: str) -> Column:
+            return F.xxhash64(F.lit(salt), column)
+
+        if all_alone:
+            # While all nodes are alone all may move, but only to a heavier one.
+            order = ["count", "label_strength", "lot"]
+            may_move = F.array("label_strength", lot("label")) > F.array("strength", lot("node"))
+        else:
+            order = ["count", "lot"]
+            may_move = F.pmod(lot("node"), F.lit(_RESTING)) != 0
+
+        tallies = division.tallies.drop("nb_artists")
+        drawn = tallies.withColumn("lot", lot("label"))
+        inviting = top_per_group(drawn, ["id"], list(map(descending, order)), _INVITATIONS)
+        nodes = division.nodes.withColumn("own", F.col("label"))
+        seats = self._seated(nodes.select("node", "strength", "own"))
+        stays = F.col("label") == F.col("own")
+        away = salted_join(seats, inviting, ["id"], spread_by="node", hot=self._long_lists)
+        at_home = salted_join(
+            seats.withColumn("label", F.col("own")),
+            tallies,
+            ["id", "label"],
+            spread_by="node",
+            hot=self._long_lists,
         )
-        self.nodes = nodes.drop("inner")
-        self.total_weight = total = sums["total"] or 0
-        self.modularity = sums["inner"] / total - sums["squares"] / total**2 if total else 0.0
-
-    def divided(self, sweeps: int, salt: str) -> DataFrame:
-        """Each node with the ``label`` of the community that it has moved to."""
-        nodes = materialize(self._first_sweep(f"{salt}/0"), "communities")
-        for sweep in range(1, sweeps):
-            nodes = materialize(self._sweep(nodes, f"{salt}/{sweep}"), "communities")
-        return nodes
-
-    def contracted(self, nodes: DataFrame) -> "_Level":
-        """The level whose nodes are the communities of ``nodes``."""
-        labelled = self.edges
-        for end, other in (("node", "partner"), ("partner", "node")):
-            labels = nodes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-            labelled = salted_join(labelled, labels, [end], spread_by=other, hot=self.hubs)
-        coarser = labelled.groupBy("node_label", "partner_label").agg(F.sum("weight").alias("sum"))
-        return _Level(materialize(coarser, "coarser-network"))
-
-    def _first_sweep(self, salt: str) -> DataFrame:
-        """While all nodes are alone, all may move, but only to a heavier one."""
-        theirs = self.nodes.toDF("partner", "label_strength")
-        offers = salted_join(self.edges, theirs, ["partner"], spread_by="node", hot=self.hubs)
-        offers = salted_join(offers, self.nodes, ["node"], spread_by="partner", hot=self.hubs)
-        their_rank = F.array("label_strength", _lot(salt, "partner"))
-        uphill = offers.where(their_rank > F.array("strength", _lot(salt, "node")))
-        alone = {"partner": F.col("node"), "label_strength": F.col("strength"), "weight": F.lit(0)}
-        options = uphill.unionByName(self.nodes.withColumns(alone))
-        labels = {"label": F.col("partner"), "own": F.col("node")}
-        return self._best(options.withColumns(labels), salt)
-
-    def _sweep(self, nodes: DataFrame, salt: str) -> DataFrame:
-        """Move the nodes that do not rest to their best community."""
-        may_move = F.pmod(_lot(salt, "node"), F.lit(_RESTING)) != 0
-        return self._best(self._options(nodes).where(_stays() | may_move), salt)
-
-    def _best(self, options: DataFrame, salt: str) -> DataFrame:
-        """Each node with the ``label`` of the option that adds most modularity."""
-        others = F.col("label_strength") - F.when(_stays(), F.col("strength")).otherwise(0)
-        gain = F.col("weight") - others / self.total_weight * F.col("strength")
-        best = F.max(F.struct(gain, _stays(), _lot(salt, "label"), "label"))
-        return options.groupBy("node", "strength").agg(best["label"].alias("label"))
-
-    def _options(self, nodes: DataFrame) -> DataFrame:
-        """The ``weight`` of each node's links into its ``own`` and every neighbouring community."""
-        weights = nodes.groupBy("label").agg(F.sum("strength").alias("label_strength"))
-        placed = salted_join(nodes, weights, ["label"], spread_by="node")
-        theirs = placed.select(F.col("node").alias("partner"), "label", "label_strength")
-        between = self.edges.where(F.col("node") != F.col("partner"))
-        offers = salted_join(between, theirs, ["partner"], spread_by="node", hot=self.hubs)
-        staying = placed.select("node", "label", "label_strength", F.lit(0).alias("weight"))
+        nb_others = F.col("count") - F.when(stays, F.col("nb_seats")).otherwise(0)
         options = (
-            offers.drop("partner")
-            .unionByName(staying)
-            .groupBy("node", "label", "label_strength")
-            .agg(F.sum("weight").alias("weight"))
+            away.where(~stays & may_move)
+            .unionByName(at_home, allowMissingColumns=True)
+            .unionByName(nodes, allowMissingColumns=True)
+            .groupBy(*nodes.columns)
+            .agg(F.coalesce(F.sum(F.col("nb_seats") * nb_others), F.lit(0)).alias("weight"))
         )
-        own = nodes.withColumnRenamed("label", "own")
-        return salted_join(options, own, ["node"], spread_by="label", hot=self.hubs)
+        others = F.col("label_strength") - F.when(stays, F.col("strength")).otherwise(0)
+        gain = F.col("weight") - others / self._total_weight * F.col("strength")
+        best = F.max(F.struct(gain, stays, lot("label"), "label"))
+        return options.groupBy("node", "strength").agg(best["label"].alias("label"))
 
+    def _seated(self, nodes: DataFrame) -> DataFrame:
+        return salted_join(self._seats, nodes, ["node"], spread_by="id", hot=self._hubs)
 
-def _first_level(network: Network) -> tuple[DataFrame, _Level]:
-    """Each linked artist with the ``label`` of their node, and the network of these nodes.
 
-    The artists of an ensemble start as one node, so their links are counted but never listed. An
-    artist in several ensembles starts with the largest.
-    """
-    members = network.partner_counts()
-    if not network.ensembles:
-        return members.withColumn("label", F.col("artist_id")), _Level(network.links)
-
-    largest_first = [descending("nb_artists"), "id"]
-    homes = first_per_key(network.ensembles.credits, ["artist_id"], largest_first)
-    label = F.coalesce("first_artist", "artist_id").alias("label")
-    members = members.join(homes, "artist_id", "left").select(*members.columns, label)
-    members = materialize(members, "members")
-
-    labelled = salted_join(network.shared_credits, members, ["artist_id"], spread_by="id")
-    seats = materialize(labelled.groupBy("id", "label").count(), "seats")
-    facing = salted_join(seats, seats.toDF("id", "other", "nb_other"), ["id"], spread_by="label")
-    nb_partners = F.col("nb_other") - (F.col("label") == F.col("other")).cast("int")
-    edges = facing.groupBy("label", "other").agg(F.sum(F.col("count") * nb_partners).alias("sum"))
-    return members, _Level(materialize(edges, "coarser-network"))
+def _first_level(network: Network) -> tuple[_Level, _Division | None]:
+    """The level whose nodes are the linked artists, and those alone, if there are any."""
+    seats = network.shared_credits.select("id", "nb_artists", "artist_id", F.lit(1))
+    strengths = seats.groupBy("artist_id").agg(F.sum(F.col("nb_artists") - 1))
+    total_weight = seats.agg(F.sum(F.col("nb_artists") - 1)).first()[0]
+    level = _Level(seats, total_weight)
+    return level, level.division(_alone(strengths.toDF("node", "strength"))) if total_weight else None
+
+
+def _alone(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumns({"label": F.col("node"), "label_strength": F.col("strength")})
+
+
+def _handed_down(coarse: DataFrame, fine: DataFrame) -> DataFrame:
+    """Replace each ``label`` of ``fine`` by the one that it has as a ``node`` of ``coarse``."""
+    merged = coarse.select("node", "label").toDF("label", "merged")
+    relabelled = salted_join(fine, merged, ["label"], spread_by=fine.columns[0])
+    return relabelled.drop("label").withColumnRenamed("merged", "label")

@@ -1,49 +1,92 @@
 """Tracks with so many artists that these must not be paired with each other.
 
 Artists who are in exactly the same ensembles have exactly the same partners through them. That set
-of partners is their *circle*, and it is stored once for all of them. An ensemble of a million is
-then one circle of a million rows instead of a million million pairs, and nothing is lost.
+of partners is their *circle*. It is never stored: each ensemble marks its members in a bitmap, 64 to
+a row, and a circle is the union of its ensembles' bitmaps. All stored tables are therefore at most
+as long as the credits, however the ensembles overlap.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.ranking import number_rows
 from trackmill.operators.sets import set_fingerprint
-from trackmill.operators.skew import salted_join
+from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize
 
+WORD_BITS = 64
+
+
+def word_of(place: Column | str) -> Column:
+    """The row of a bitmap that holds ``place``."""
+    return F.shiftright(place, WORD_BITS.bit_length() - 1)
+
 
 class Ensembles:
     """The ``credits`` of the ensembles, and the circles that they form."""
 
     def __init__(self, credits: DataFrame) -> None:
-        self.credits = credits
+        self.credits = credits.select("id", "artist_id", "nb_artists")
+        self._busy_artists = HotKeys(credits, "artist_id")
+        self._large_tracks = HotKeys(credits, "id")
 
-    @cached_property
+    @property
     def circle_of(self) -> DataFrame:
         """The ``circle`` of each ``artist_id`` that is in an ensemble."""
-        circles = self.credits.groupBy("artist_id").agg(set_fingerprint("id").alias("circle"))
-        return materialize(circles, "circle-of-artist")
+        return self._members.select("artist_id", "circle")
 
     @cached_property
-    def circles(self) -> DataFrame:
-        """Each ``circle`` with every ``partner`` in it, its own artists included."""
-        placed = salted_join(self.credits, self.circle_of, ["artist_id"], spread_by="id")
-        tracks = placed.select("circle", "id").distinct()
-        members = salted_join(self.credits, tracks, ["id"], spread_by="artist_id")
-        partners = members.select("circle", F.col("artist_id").alias("partner"))
-        return materialize(partners.distinct(), "circles")
+    def tracks(self) -> DataFrame:
+        """Each ``circle`` with the ``id`` and ``nb_artists`` of each of its ensembles."""
+        placed = self._with_credits(self.circle_of)
+        return materialize(placed.select("circle", "id", "nb_artists").distinct(), "circle-tracks")
 
     def partner_counts(self) -> DataFrame:
         """Each ``artist_id`` with its ``circle``, and the ``nb_partners`` that it has there."""
-        sizes = self.circles.groupBy("circle").agg((F.count("*") - 1).alias("nb_partners"))
-        return salted_join(self.circle_of, sizes, ["circle"], spread_by="artist_id")
+        sizes = self.tally(self._members.select("artist_id"), [])
+        sized = salted_join(self.circle_of, sizes, ["circle"], spread_by="artist_id")
+        return sized.select("artist_id", "circle", (F.col("count") - 1).alias("nb_partners"))
+
+    def tally(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each ``circle`` and ``keys``, the ``count`` of its partners that have such a row."""
+        placed = rows.join(self._members.select("artist_id", "row_index"), "artist_id")
+        counted = F.sum(F.bit_count("bits")).alias("count")
+        return self.bitmaps(placed, keys).groupBy("circle", *keys).agg(counted)
+
+    def bitmaps(
+        self, rows: DataFrame, keys: Sequence[str], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """For each ``circle`` and ``keys``, which ``row_index`` of ``rows`` belongs to a partner.
+
+        The answer comes as the ``bits`` of each ``word``, for all circles and keys or those wanted.
+        """
+        bit = F.expr(f"shiftleft(1L, int(row_index % {WORD_BITS}))")
+        by_track = self._with_credits(rows).groupBy("id", *keys, word_of("row_index").alias("word"))
+        tracks, on = self.tracks, ["id"]
+        if wanted is not None:
+            wanted = wanted.select("circle", *keys)
+            tracks, on = salted_join(wanted, tracks, ["circle"], spread_by=keys[0]), ["id", *keys]
+        words = by_track.agg(F.bit_or(bit).alias("bits"))
+        joined = salted_join(tracks, words, on, spread_by="circle", hot=self._large_tracks)
+        return joined.groupBy("circle", *keys, "word").agg(F.bit_or("bits").alias("bits"))
 
     def apart(self, pairs: DataFrame, other: str) -> DataFrame:
         """The rows of ``pairs`` whose ``artist_id`` shares no ensemble with their ``other``."""
-        placed = salted_join(pairs, self.circle_of, ["artist_id"], "left", spread_by=other)
-        together = self.circles.toDF("circle", other).withColumn("_together", F.lit(True))
-        checked = salted_join(placed, together, ["circle", other], "left", spread_by="artist_id")
-        return checked.where(F.col("_together").isNull()).select(*pairs.columns)
+        pair = ["artist_id", other]
+        theirs = self.credits.select("id", F.col("artist_id").alias(other))
+        ours = salted_join(pairs.select(*pair), self.credits, ["artist_id"], spread_by=other)
+        return pairs.join(ours.join(theirs, ["id", other], "left_semi"), pair, "left_anti")
+
+    def _with_credits(self, rows: DataFrame) -> DataFrame:
+        return salted_join(self.credits, rows, ["artist_id"], spread_by="id", hot=self._busy_artists)
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        """Artists are numbered by their largest ensemble, which keeps its bitmap short."""
+        artists = self.credits.groupBy("artist_id").agg(
+            set_fingerprint("id").alias("circle"), F.max(F.struct("nb_artists", "id")).alias("home")
+        )
+        return number_rows(artists, ["home", "artist_id"]).select("artist_id", "circle", "row_index")

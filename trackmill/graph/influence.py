@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackmill.graph.network import Network
 from trackmill.operators.skew import HotKeys, salted_join
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import discard, materialize, materialize_measured
 
 _STEPS_PER_TABLE = 6
 _MAX_TABLES = 100
@@ -35,9 +35,11 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005)
     )
     boosts = _chebyshev_boosts(damping)
     for _ in range(_MAX_TABLES):
+        superseded = rates
         for boost in islice(boosts, _STEPS_PER_TABLE):
             rates = _next_rates(pass_on(rates), damping, boost)
         rates, measured = materialize_measured(rates, "scores", error=_error_bound(damping))
+        discard(superseded)
         if (measured["error"] or 0.0) <= tolerance:
             return network.partner_counts().join(rates.select("artist_id", "score"), "artist_id")
     raise RuntimeError(f"the scores did not settle to within {tolerance}")

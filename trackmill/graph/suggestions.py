@@ -1,118 +1,154 @@
 """New partners for each artist, from who has worked with whom.
 
-Partners introduce their other partners. An introduction is as strong as the chance that a random
-walk takes its two links. Introductions by ordinary artists add up; a hub knows everyone, so of the
-hubs' introductions only the strongest counts. That gives each artist a shortlist, which is then
-blended with the partners' shortlists. The best connected artists fill any places left.
-
-Sharing an ensemble makes two artists partners, but says too little to introduce anyone. Scores are
-whole numbers, so their sums and hence the suggestions are the same on every run.
+A partner from one track introduces the artists of their other tracks. The ``odds`` against such an
+introduction are those against a random walk taking it: the other artists on the first track, times
+the partner's shared tracks, times the other artists on the second. Each artist is offered exactly the
+strangers with the lowest odds, ties by id, and the best connected artists fill any places left. The
+rule is the same for duets and choirs, and for hubs and newcomers.
+
+Introductions are never listed. All who come to one partner, or to one ensemble, find the same
+``ranking`` there, and read it only as far as it must hold enough strangers.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmill.functions.ordering import descending
+from trackmill.graph.ensembles import WORD_BITS, Ensembles, word_of
 from trackmill.graph.network import Network
-from trackmill.operators.ranking import leading_entries, top_per_group
-from trackmill.operators.skew import salted_join
+from trackmill.operators.ranking import leading_entries, number_rows, top_per_group
+from trackmill.operators.sets import co_members
+from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize
 
-# An artist with more links than this is a hub.
-HUB_LINKS = 50
-_TRACK_WEIGHT = 10**6
-_CERTAINTY = 10**15
+_ORDER = ["odds", "candidate"]
+_ENTRY = ("ranking", "candidate", "odds")
+_INTEREST = ("artist_id", "ranking", "factor")
+# Beyond the odds of any introduction.
+_LAST_RESORT = 1e100
 
 
 def suggest_partners(network: Network, count: int = 5) -> DataFrame:
     """For each artist with a partner, the ``count`` best such artists that are not yet partners."""
-    # A duet says more than a track with dozens of credits.
-    closeness = F.sum(F.ceil(_TRACK_WEIGHT / (F.col("nb_artists") - 1)))
-    links = network.meetings().groupBy("artist_id", "partner").agg(closeness.alias("weight"))
-    steps = walk_steps(materialize(links, "close-links"))
-
-    own = materialize(shortlists(steps, 2 * count).drop("position"), "shortlists")
-    theirs = own.withColumnRenamed("artist_id", "partner")
-    passed_on = salted_join(steps, theirs, ["partner"], spread_by="artist_id").select(
-        "artist_id", "candidate", F.floor(F.col("score") * F.col("chance"))
-    )
-    blended = own.union(passed_on).groupBy("artist_id", "candidate").sum("score").toDF(*own.columns)
-    scores = network.outside_ensembles(blended, "candidate").union(_fillers(network, steps, count))
-    best = _best_strangers(steps, scores, count)
-    return best.select("artist_id", "position", F.col("candidate").alias("suggested_artist_id"))
-
+    artists = network.shared_credits.groupBy("artist_id").agg(F.count("*").alias("nb_tracks"))
+    artists = materialize(artists, "linked-artists")
+    hubs = HotKeys(network.shared_credits, "artist_id")
+    closest = network.meetings().groupBy("artist_id", "partner").agg(F.min(_others()).alias("odds"))
+    busy = artists.toDF("partner", "nb_tracks")
+    steps = materialize(salted_join(closest, busy, ["partner"], spread_by="artist_id", hot=hubs), "steps")
+    via = steps.withColumn("factor", F.col("odds") * F.col("nb_tracks"))
+
+    entries = [
+        steps.select(_ranking("partners", "artist_id"), "partner", "odds"),
+        artists.select(F.lit("everyone"), "artist_id", 1 / F.col("nb_tracks")),
+    ]
+    interests = [
+        via.select("artist_id", _ranking("partners", "partner"), "factor"),
+        artists.select("artist_id", F.lit("everyone"), F.lit(_LAST_RESORT)),
+    ]
+    if network.ensembles:
+        more_entries, more_interests = _through_ensembles(network.ensembles, via, artists)
+        entries, interests = entries + more_entries, interests + more_interests
 
-def walk_steps(links: DataFrame) -> DataFrame:
-    """The stored links with their artist's ``nb_links`` and a walk's ``chance`` to take each."""
-    degrees = links.groupBy("artist_id").agg(
-        F.count("*").alias("nb_links"), F.sum("weight").alias("strength")
+    nb_links = steps.groupBy("artist_id").count()
+    readers = salted_join(
+        _stacked(interests, _INTEREST), nb_links, ["artist_id"], "left", spread_by="ranking", hot=hubs
     )
-    steps = salted_join(links, degrees, ["artist_id"], spread_by="partner")
-    return materialize(steps.withColumn("chance", F.col("weight") / F.col("strength")), "steps")
+    readers = readers.select(*_INTEREST, (F.coalesce("count", F.lit(0)) + 1 + count).alias("depth"))
+    offers = _read(materialize(readers, "readers"), _stacked(entries, _ENTRY), network.ensembles)
 
+    # A null stands for each known partner, and rules out whatever else names them.
+    strangers = (
+        offers.select("artist_id", "candidate", (F.col("factor") * F.col("odds")).alias("odds"))
+        .union(steps.select("artist_id", "partner", F.lit(None)))
+        .groupBy("artist_id", "candidate")
+        .agg(F.min("odds").alias("odds"), F.every(F.col("odds").isNotNull()).alias("is_new"))
+        .where(F.col("is_new") & (F.col("artist_id") != F.col("candidate")))
+    )
+    best = top_per_group(strangers, ["artist_id"], _ORDER, count)
+    return best.select("artist_id", "position", F.col("candidate").alias("suggested_artist_id"))
 
-def shortlists(steps: DataFrame, length: int, hub_links: int = HUB_LINKS) -> DataFrame:
-    """Exactly each artist's ``length`` most strongly introduced strangers.
 
-    A hub's partners are never paired with each other. Its introductions rank alike for everybody,
-    so an artist reads the hub's ranking only as far as it must hold ``length`` strangers.
-    """
-    onward = steps.select("artist_id", "partner", "chance", "nb_links").toDF(
-        "partner", "candidate", "onward_chance", "nb_onward"
+def _through_ensembles(
+    ensembles: Ensembles, via: DataFrame, artists: DataFrame
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The entries and interests of the introductions in which one or both tracks are ensembles."""
+    hosts = ensembles.credits.select("id", F.col("artist_id").alias("partner"))
+    guests = salted_join(via, hosts, ["partner"], spread_by="artist_id").groupBy("id", "artist_id")
+    guests = materialize(guests.agg(F.min("factor").alias("factor")), "guests")
+
+    circles = ensembles.circle_of.join(artists, "artist_id").groupBy("circle")
+    least_busy = circles.agg(F.min("nb_tracks").alias("nb_tracks"))
+    bridges = (
+        co_members(ensembles.tracks.join(least_busy, "circle"), "circle", "id")
+        .groupBy("id", "partner")
+        .agg(F.min(_others() * F.col("nb_tracks")).alias("factor"))
     )
-    is_hub = F.col("nb_onward") > hub_links
-    score = F.floor(F.col("chance") * F.col("onward_chance") * _CERTAINTY)
-    ordinary = (
-        salted_join(steps, onward.where(~is_hub), ["partner"], spread_by="artist_id")
-        .groupBy("artist_id", "candidate")
-        .agg(F.sum(score))
+    of_circles = (
+        salted_join(ensembles.tracks, bridges, ["id"], spread_by="circle")
+        .groupBy("circle", _ranking("members", "partner").alias("ranking"))
+        .agg(F.min("factor").alias("factor"))
+        .union(ensembles.tracks.select("circle", _ranking("guests", "id"), _others()))
     )
-    through_hubs = leading_entries(
-        steps.withColumn("depth", F.col("nb_links") + 1 + length),
-        onward.where(is_hub),
-        ["partner"],
-        [descending("onward_chance"), "candidate"],
-        spread_by="artist_id",
+    entries = [
+        ensembles.credits.select(_ranking("members", "id"), "artist_id", _others()),
+        guests.select(_ranking("guests", "id"), "artist_id", "factor"),
+    ]
+    of_members = salted_join(ensembles.circle_of, of_circles, ["circle"], spread_by="artist_id")
+    of_guests = guests.select("artist_id", _ranking("members", "id"), "factor")
+    return entries, [of_guests, of_members.select(*_INTEREST)]
+
+
+def _read(readers: DataFrame, entries: DataFrame, ensembles: Ensembles | None) -> DataFrame:
+    """Each reader beside the first ``depth`` entries of its ranking outside its own ensembles."""
+    if not ensembles:
+        return leading_entries(readers, entries, ["ranking"], _ORDER, spread_by="artist_id")
+    circles = ensembles.partner_counts()
+    readers = salted_join(readers, circles, ["artist_id"], "left", spread_by="ranking")
+    readers = materialize(readers, "placed-readers")
+    members, others = (readers.where(F.col("circle").isNull() == alone) for alone in (False, True))
+    kept = _beyond_circles(members, entries, ensembles)
+    for_members = leading_entries(members, kept, ["circle", "ranking"], _ORDER, spread_by="artist_id")
+    return for_members.unionByName(_read(others, entries, None))
+
+
+def _beyond_circles(members: DataFrame, entries: DataFrame, ensembles: Ensembles) -> DataFrame:
+    """The first entries outside each circle, which reads past its own members once for them all."""
+    reading = ["circle", "ranking"]
+    ranked = number_rows(entries, ["ranking", *_ORDER]).drop("total")
+    spans = ranked.groupBy("ranking").agg(F.min("row_index"), F.max("row_index"))
+    wanted = members.groupBy(*reading, "nb_partners").agg(F.max("depth").alias("depth"))
+    wanted = salted_join(wanted, spans.toDF("ranking", "first", "last"), ["ranking"], spread_by="circle")
+    last = F.least("last", F.col("first") + F.col("nb_partners") + F.col("depth"))
+    wanted = materialize(wanted.withColumn("last", last), "circle-readings")
+
+    places = ranked.withColumnRenamed("candidate", "artist_id")
+    start = F.col("word") * WORD_BITS
+    in_word = F.sequence(F.greatest(start, "first"), F.least(start + WORD_BITS - 1, "last"))
+    nb_free_so_far = F.sum(F.size("free")).over(Window.partitionBy(*reading).orderBy("word"))
+    free = (
+        wanted.withColumn("word", F.explode(F.sequence(word_of("first"), word_of("last"))))
+        .join(ensembles.bitmaps(places, ["ranking"], wanted), [*reading, "word"], "left")
+        .fillna(0, "bits")
+        .where(F.col("bits") != -1)
+        .withColumn("free", F.filter(in_word, lambda at: F.bit_get("bits", at % WORD_BITS) == 0))
+        .withColumn("nb_before", nb_free_so_far - F.size("free"))
+        .where(F.col("nb_before") < F.col("depth"))
+        .select(*reading, F.explode(F.slice("free", 1, F.col("depth") - F.col("nb_before"))))
     )
-    scores = ordinary.union(through_hubs.select("artist_id", "candidate", score))
-    return _best_strangers(steps, scores, length)
+    free = materialize(free.toDF(*reading, "row_index"), "free-places")
+    found = salted_join(free, ranked.drop("ranking"), ["row_index"], spread_by="circle")
+    return found.drop("row_index")
 
 
-def _fillers(network: Network, steps: DataFrame, count: int) -> DataFrame:
-    """Enough of the best connected artists to hold ``count`` strangers, with negative scores."""
-    artists = steps.select("artist_id", "nb_links", "strength").distinct()
-    if network.ensembles:
-        artists = artists.join(network.ensembles.circle_of, "artist_id", "full").fillna(0)
-    readers = artists.withColumn("depth", F.col("nb_links") + 1 + count).drop("strength")
-    everyone = artists.select(F.col("artist_id").alias("candidate"), "strength")
-    order = [descending("strength"), "candidate"]
-    scored = ["artist_id", "candidate", -1 - F.col("row_index")]
-    if not network.ensembles:
-        return leading_entries(readers, everyone, [], order, spread_by="artist_id").select(*scored)
-
-    # A circle reads past its own members once, and its artists then read only what it kept.
-    in_circle = F.col("circle").isNotNull()
-    members, others = readers.where(in_circle), readers.where(~in_circle)
-    circles = network.ensembles.circles.toDF("circle", "candidate")
-    depths = members.groupBy("circle").agg(F.max("depth").alias("depth"))
-    depths = depths.union(circles.select("circle", F.lit(1)))
-    depths = depths.groupBy("circle").agg(F.sum("depth").alias("depth"))
-    read = leading_entries(depths, everyone, [], order, spread_by="circle").drop("row_index")
-    kept = read.join(circles, circles.columns, "left_anti")
-    for_members = leading_entries(members, kept, ["circle"], order, spread_by="artist_id")
-    for_others = leading_entries(others, everyone, [], order, spread_by="artist_id")
-    return for_members.select(*scored).union(for_others.select(*scored))
-
-
-def _best_strangers(steps: DataFrame, scores: DataFrame, count: int) -> DataFrame:
-    """Rank candidates by their highest score, leaving out the artist and those linked to them."""
-    pair = ["artist_id", "candidate"]
-    strangers = (
-        scores.toDF(*pair, "score")
-        .union(steps.select("artist_id", "partner", F.lit(None)))
-        .groupBy(*pair)
-        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
-        .where(F.col("is_new") & (F.col("artist_id") != F.col("candidate")))
-        .drop("is_new")
-    )
-    return top_per_group(strangers, ["artist_id"], [descending("score"), "candidate"], count)
+def _others() -> Column:
+    return (F.col("nb_artists") - 1).cast("double")
+
+
+def _ranking(kind: str, owner: str) -> Column:
+    return F.concat(F.lit(f"{kind} of "), owner)
+
+
+def _stacked(parts: list[DataFrame], names: tuple[str, ...]) -> DataFrame:
+    return reduce(DataFrame.union, parts).toDF(*names)

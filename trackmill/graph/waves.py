@@ -1,7 +1,8 @@
 """Searches that spread through the network one link at a time, for as long as they find anyone.
 
 Each wave stores only the artists that it reaches and starts from those of the wave before. Links
-are undirected, so a wave's partners lie in that wave, the one before it or the next.
+are undirected, so a wave's partners lie in that wave, the one before it or the next. The links of
+artists whose wave has passed are dropped as the search goes on.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from trackmill.operators.dedupe import first_per_key
 from trackmill.operators.metrics import is_small, write_measured
 from trackmill.operators.ranking import top_rows
 from trackmill.operators.skew import HotKeys, salted_join
-from trackmill.workspace import materialize, new_folder
+from trackmill.workspace import discard, materialize, materialize_measured, new_folder
 
 
 def distances(network: Network, source: str | None = None) -> DataFrame:
@@ -31,10 +32,10 @@ def distances(network: Network, source: str | None = None) -> DataFrame:
         origin = top_rows(artists, [descending("count"), "artist_id"], 1)
     else:
         origin = artists.where(F.col("artist_id") == source)
-    shared = materialize(network.shared_credits.select("id", "artist_id"), "shared-credits")
-    hubs, long_lists = HotKeys(shared, "artist_id"), HotKeys(shared, "id")
+    credits = network.shared_credits.select("id", "artist_id")
+    hubs, long_lists = HotKeys(credits, "artist_id"), HotKeys(credits, "id")
 
-    def spread(wave: DataFrame, seen: DataFrame) -> DataFrame:
+    def spread(shared: DataFrame, wave: DataFrame, seen: DataFrame) -> DataFrame:
         tracks = (
             salted_join(shared, wave.select("artist_id"), ["artist_id"], spread_by="id", hot=hubs)
             .groupBy("id")
@@ -56,7 +57,7 @@ def distances(network: Network, source: str | None = None) -> DataFrame:
         )
 
     start = origin.select("artist_id", F.lit(None).cast("string").alias("via_artist_id"))
-    reached = _all_waves(start, spread, "hops")
+    reached = _all_waves(start, _Unspent(credits, "artist_id"), spread, "hops")
     return artists.join(reached, "artist_id", "left").select("artist_id", "hops", "via_artist_id")
 
 
@@ -69,11 +70,11 @@ def spread_genres(network: Network, artist_genres: DataFrame) -> DataFrame:
     counted = everyone.groupBy("artist_id").agg(F.count("genre").alias("nb_genres"))
     lacking = materialize(counted.where(F.col("nb_genres") == 0).select("artist_id"), "lacking")
     partners = network.meetings().select("artist_id", "partner")
-    voters = salted_join(partners, lacking, ["artist_id"], spread_by="partner").distinct()
-    voters = materialize(network.outside_ensembles(voters), "voters")
-    hubs = HotKeys(voters, "partner")
+    hubs = HotKeys(network.shared_credits, "artist_id")
+    links = salted_join(partners, lacking, ["artist_id"], spread_by="partner", hot=hubs).distinct()
+    unspent = _Unspent(network.outside_ensembles(links), "partner")
 
-    def spread(wave: DataFrame, seen: DataFrame) -> DataFrame:
+    def spread(voters: DataFrame, wave: DataFrame, seen: DataFrame) -> DataFrame:
         held = wave.select(F.col("artist_id").alias("partner"), "genre")
         votes = (
             salted_join(voters, held, ["partner"], spread_by="artist_id", hot=hubs)
@@ -88,7 +89,7 @@ def spread_genres(network: Network, artist_genres: DataFrame) -> DataFrame:
         return first_per_key(ballots, ["artist_id"], order).dropna(subset="nb_votes")
 
     start = artist_genres.withColumn("nb_votes", F.lit(None).cast("bigint"))
-    inferred = _all_waves(start, spread, "round_no").where(F.col("round_no") > 0)
+    inferred = _all_waves(start, unspent, spread, "round_no").where(F.col("round_no") > 0)
     return lacking.join(inferred, "artist_id", "left").select(
         "artist_id", "genre", "round_no", "nb_votes"
     )
@@ -100,12 +101,8 @@ def _with_circle_votes(direct: DataFrame, held: DataFrame, ensembles: Ensembles)
     A circle votes once for all its artists. Only its favourite, or a genre with direct votes as
     well, can win for any of them, so no other genre is handed out.
     """
-    tallies = (
-        salted_join(ensembles.circles, held, ["partner"], spread_by="circle")
-        .groupBy("circle", "genre")
-        .agg(F.count("*").alias("circle_votes"))
-    )
-    tallies = materialize(tallies, "circle-votes")
+    tallies = ensembles.tally(held.toDF("artist_id", "genre"), ["genre"])
+    tallies = materialize(tallies.withColumnRenamed("count", "circle_votes"), "circle-votes")
     favourites = first_per_key(tallies, ["circle"], [descending("circle_votes"), "genre"])
     offered = salted_join(ensembles.circle_of, favourites, ["circle"], spread_by="artist_id")
     placed = direct.join(ensembles.circle_of, "artist_id", "left")
@@ -115,16 +112,44 @@ def _with_circle_votes(direct: DataFrame, held: DataFrame, ensembles: Ensembles)
     return votes.select("artist_id", "genre", total.alias("nb_votes"))
 
 
+class _Unspent:
+    """Stored ``rows`` that hold all links whose ``sender`` has not been in a wave yet.
+
+    They are written anew without the others whenever a quarter of their senders may have been.
+    """
+
+    def __init__(self, links: DataFrame, sender: str) -> None:
+        self._sender = sender
+        self._store(links)
+
+    def spend(self, passed: DataFrame, nb_new: int) -> None:
+        """Note that the artists ``passed``, ``nb_new`` more than before, have had their wave."""
+        self._nb_spent += nb_new
+        if 4 * self._nb_spent >= self._nb_senders and not is_small(self.rows):
+            superseded = self.rows
+            senders = passed.select(F.col("artist_id").alias(self._sender))
+            self._store(superseded.join(senders, self._sender, "left_anti"))
+            discard(superseded)
+
+    def _store(self, links: DataFrame) -> None:
+        nb_senders = F.approx_count_distinct(self._sender)
+        self.rows, measured = materialize_measured(links, "unspent-links", nb_senders=nb_senders)
+        self._nb_senders, self._nb_spent = measured["nb_senders"], 0
+
+
 def _all_waves(
-    start: DataFrame, spread: Callable[[DataFrame, DataFrame], DataFrame], number_as: str
+    start: DataFrame,
+    links: _Unspent,
+    spread: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+    number_as: str,
 ) -> DataFrame:
     """Store waves, numbered from 0, until one is empty, and return them all.
 
-    ``spread`` takes the last wave and the ids of the last two, and returns the new artists.
+    ``spread`` takes the links, the last wave and the ids of the last two, and returns new artists.
     """
     spark = start.sparkSession
     root = new_folder(spark, "waves")
-    wave, recent = start, []
+    wave, recent, nb_before = start, [], 0
     for number in count():
         recent = [*recent[-1:], f"{root}/{number_as}={number}"]
         _, measured = write_measured(
@@ -133,4 +158,7 @@ def _all_waves(
         reader = spark.read.schema(start.schema)
         if not measured["reached"]:
             return reader.parquet(root)
-        wave = spread(reader.parquet(recent[-1]), reader.parquet(*recent).select("artist_id"))
+        if nb_before:
+            links.spend(reader.parquet(root).where(F.col(number_as) < number), nb_before)
+        seen = reader.parquet(*recent).select("artist_id")
+        wave, nb_before = spread(links.rows, reader.parquet(recent[-1]), seen), measured["reached"]
