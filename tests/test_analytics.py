@@ -90,3 +90,16 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
     tracks = [track(f"t{n}", tempo=tempo, release_date="n/a 0") for n, tempo in enumerate(tempos)]
     outliers = distortions.audio_outliers(valid_of(spark, tracks))
     assert rows_of(outliers) == [("t0", "tempo", None, 69.9, 100.0, 110.0, "low")]
+
+
+@pytest.mark.parametrize("extreme", [1e200, 1.7e308])
+def test_extreme_values_count_without_overflowing(spark, extreme):
+    shares, popularities = np.array([0, 0, 0, 1, 1]), [10, 20, 30, 60, 70]
+    tempos = (shares * extreme + 100).tolist()
+    rows = [track("t", tempo=t, popularity=p) for t, p in zip(tempos, popularities, strict=True)]
+    valid = valid_of(spark, rows)
+    (correlation,) = audio.popularity_correlation(valid).where("feature = 'tempo'").collect()
+    assert correlation.pearson == pytest.approx(np.corrcoef(shares, popularities)[0, 1])
+    (profile,) = audio.hit_profile(valid).where("feature = 'tempo'").collect()
+    assert profile.mean_value == pytest.approx(shares.mean() * extreme)
+    assert profile.stddev_value == pytest.approx(shares.std(ddof=1) * extreme)

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -172,3 +174,32 @@ def test_equal_points_share_a_cluster_when_there_are_few(spark):
     rows = [track(f"t{n}", energy=n % 2, danceability=0.1) for n in range(30)]
     clustering = cluster_by_sound(valid_of(spark, [*rows, track("mute", tempo=None)]))
     assert rows_of(clustering.profiles, "energy", "nb_tracks") == [(0.0, 15), (1.0, 15)]
+
+
+def sound_grid():
+    """Tracks on a balanced grid, whose popularity rises with danceability alone."""
+    return [
+        track("t", danceability=d / 4, energy=e / 4, duration_ms=m * 60_000, popularity=10 + 20 * d)
+        for d, e, m in product(range(5), range(5), (2, 3, 5, 9))
+    ]
+
+
+def test_a_feature_without_effect_peaks_at_its_lowest_value(spark):
+    (best,) = rows_of(decades.optimal_audio(valid_of(spark, sound_grid())))
+    assert best == (1990, 100, 1.0, 0.0, 1.0, pytest.approx(90))
+
+
+def test_an_extreme_tempo_does_not_void_the_regression(spark):
+    rows = [*sound_grid(), track("fast", tempo=1e200, popularity=57)]
+    (fit,) = decades.popularity_regression(valid_of(spark, rows)).collect()
+    assert (fit.coef_danceability, fit.coef_tempo * 1e200, fit.r2) == pytest.approx((80, 7, 1))
+
+
+def test_clustering_goes_on_until_tracks_are_nearest_to_their_own_mean(spark):
+    sounds = np.random.default_rng(2).random((1_500, 2))
+    rows = [track(f"t{n:04}", danceability=d, energy=e) for n, (d, e) in enumerate(sounds.tolist())]
+    clustering = cluster_by_sound(valid_of(spark, rows), max_misplaced=0)
+    own = np.array([cluster for _, cluster in rows_of(clustering.rows, "id", "cluster_id")])
+    points = sounds / sounds.std(axis=0)
+    means = np.array([points[own == cluster].mean(axis=0) for cluster in range(8)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == own).all()

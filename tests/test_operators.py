@@ -177,6 +177,15 @@ def test_totals_are_unharmed_by_a_huge_value_that_is_taken_back(spark):
     assert_same_rows(rows_of(totals.means(rest, ["key"])), rows_of(expected))
 
 
+def test_totals_round_like_a_mean_that_is_computed_afresh(spark):
+    rows = [("one", 0.1234496), *[("many", 0.12345)] * 49, ("many", 0.1234496)]
+    rows += [("half", 1.0), *[("half", 0.0)] * 31]
+    totals = Totals(["x"])
+    summed = totals.summed(["key"], totals.of(frame(spark, rows, "key string, x double"), ["key"], F.lit(1)))
+    rounded = rows_of(totals.means(summed, ["key"]), "key", F.round("avg_x", 4))
+    assert rounded == [("half", 0.0313), ("many", 0.1234), ("one", 0.1234)]
+
+
 def test_as_of_join_uses_no_later_version(spark):
     starts = [("a", None, "first"), ("a", at(2), None), ("a", at(5), "third"), ("b", at(3), "only")]
     versions = frame(spark, starts, "key string, since timestamp_ntz, label string")
@@ -193,11 +202,32 @@ def test_co_members_and_fingerprints(spark):
     rows = [(g, m) for g, names in groups.items() for m in names]
     members = frame(spark, rows, "g string, m string")
     pairs = [(g, a, b) for g, names in groups.items() for a in names for b in names if a != b]
-    assert rows_of(co_members(members, members, "g", "m")) == sorted(pairs)
+    assert rows_of(co_members(members, "g", "m")) == sorted(pairs)
     prints = dict(members.groupBy("g").agg(set_fingerprint("m")).collect())
     assert prints["x"] == prints["y"] != prints["z"] != prints["w"]
 
 
+@pytest.mark.parametrize("broadcast_below", ["-1", "10MB"])
+def test_the_pairs_of_one_long_list_are_made_by_all_tasks(spark, broadcast_below):
+    members = spark.range(2_002, numPartitions=1).selectExpr("id DIV 2000 AS g", "id AS m")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_below,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    with session_settings(spark, settings):
+        tasks = co_members(members, "g", "m").select(F.spark_partition_id().alias("task"))
+        loads = [load for _, load in tasks.groupBy("task").count().collect()]
+    assert sum(loads) == 2_000 * 1_999 + 2
+    assert max(loads) < sum(loads) / 4
+
+
+def test_hot_keys_are_as_many_as_the_tasks_need_and_get_slices_by_their_rows(spark):
+    keys = spark.range(70_000).selectExpr("least(id DIV 20, 3000) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert sorted(HotKeys(keys, "key").hashes.values()) == [32] * 3_000 + [200]
+
+
 def test_least_squares_matches_numpy_and_flags_fits_that_are_not_unique(spark):
     points = np.random.default_rng(1).normal([1e6, 0, 5], [1, 1e-3, 2], size=(50, 3))
     groups = {

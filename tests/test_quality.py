@@ -9,7 +9,7 @@ from trackmill.quality.repairs import repair_tracks, repaired_rows
 
 # Deliberately miswritten values, made up for the tests, and what each stands for.
 REPAIRS = {
-    "popularity": {"87%": "87", "1e2": "100"},
+    "popularity": {"87%": "87", "1e2": "100", "7.07e1": "70"},
     "duration_ms": {"3:41": "221000", "2.33e+05": "233000"},
     "explicit": {"True": "1", "false": "0"},
     "id_artists": dict.fromkeys(["['a','b']", '["a", "b"]', "['a',  'b', ]"], "['a', 'b']"),
@@ -20,7 +20,7 @@ REPAIRS = {
 LEFT_ALONE = {
     "popularity": [None, "", "abc", "85.7", "%", "1e999", "87%\n"],
     "duration_ms": ["3:61", "1:02:03", "2e-3", "9" * 30 + ":00"],
-    "id_artists": [None, "", "[]", "a", "['a', 'a']"],
+    "id_artists": [None, "", "[]", "a", "['a', 'a']", "Various Artists", "['a b']"],
     "release_date": ["199", "n/a 0", "17/06/67", "1998-02-30"],
     "tempo": ["1,234.5", "fast bpm"],
 }

@@ -77,7 +77,7 @@ def popularity_correlation(valid: DataFrame) -> DataFrame:
     )
 
     deviations = {
-        "pearson": F.col("value") - F.col("mean"),
+        "pearson": F.col("deviation"),
         "spearman": _centred_rank(F.col("nb_below"), F.col("nb_rows"), F.col("nb_values")),
     }
     per_value = (
@@ -115,14 +115,14 @@ def hit_profile(valid: DataFrame) -> DataFrame:
     tracks = valid.where(in_covered_decade()).withColumn("is_hit", is_hit())
     group = ["decade", "is_hit", "feature"]
     counts = histogram(feature_values(tracks, group[:-1], AUDIO_FEATURES), group)
-    squares = F.sum(F.col("nb_rows") * (F.col("value") - F.col("mean")) ** 2)
+    variance = F.try_divide(F.sum(F.col("nb_rows") * F.col("deviation") ** 2), F.sum("nb_rows") - 1)
     return (
         with_places(counts, group)
         .groupBy(*group)
         .agg(
             F.sum("nb_rows").alias("nb_tracks"),
             F.max("mean").alias("mean_value"),
-            F.sqrt(F.try_divide(squares, F.sum("nb_rows") - 1)).alias("stddev_value"),
+            (F.sqrt(variance) * F.max("unit")).alias("stddev_value"),
             interpolated_quantile(0.25).alias("q1"),
             interpolated_quantile(0.5).alias("median_value"),
             interpolated_quantile(0.75).alias("q3"),

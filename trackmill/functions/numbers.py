@@ -40,6 +40,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def binary_magnitude(value: Column) -> Column:
+    """A power of two near ``value``, or 1 for 0. Dividing by it keeps squares finite, and is exact."""
+    return F.coalesce(F.pow(2.0, clamp(F.floor(F.log2(F.abs(value))), -1022, 1023)), F.lit(1.0))
+
+
 def unit_band(value: Column, bands: int) -> Column:
     """Number ``bands`` equal bands of 0 to 1 from 0. An edge is in the upper band, 1 in the last.
 

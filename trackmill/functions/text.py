@@ -1,22 +1,32 @@
 """Comparable forms of titles and names."""
 
+import sys
+import unicodedata
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks receive this module's functions whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Either of these starts a remark such as " - Remastered" or " (Live)".
 _TITLE_REMARK = r"(?s)(?: - | \().*"
 _SPELLING_VARIANTS = {"&": "and", "ß": "ss", "ς": "σ"}
-# Spark has no function for normal forms, but ships ICU for its collations.
-_NORMALIZER = "com.ibm.icu.text.Normalizer"
-# Each form's method there, and whether it also replaces look-alikes such as ligatures.
-_NORMAL_FORMS = {"NFC": ("compose", False), "NFKD": ("decompose", True)}
 
 
 def unicode_normalized(text: Column, form: str) -> Column:
-    """``text`` in the Unicode normal form NFC or NFKD; ASCII text is in both already."""
-    method, compatibility = _NORMAL_FORMS[form]
-    normalized = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, F.lit(compatibility))
-    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)
+    """``text`` in a Unicode normal form, such as NFC, for which Spark has no function.
+
+    ASCII text is in every form already, and so is not sent to Python.
+    """
+
+    @F.arrow_udf("string")
+    def normalized(texts: pa.Array) -> pa.Array:
+        return pa.array([it and unicodedata.normalize(form, it) for it in texts.to_pylist()], "string")
+
+    return F.coalesce(normalized(F.when(F.octet_length(text) > F.length(text), text)), text)
 
 
 def base_title(name: Column) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.features import AUDIO_FEATURES
@@ -27,8 +27,13 @@ class Clustering:
     profiles: DataFrame
 
 
-def cluster_by_sound(valid: DataFrame, clusters: int = 8, seed: int = 0) -> Clustering:
-    """Cluster tracks by standardised danceability, energy, tempo and logarithm of duration."""
+def cluster_by_sound(
+    valid: DataFrame, clusters: int = 8, seed: int = 0, max_misplaced: float = 0.01
+) -> Clustering:
+    """Cluster tracks by standardised danceability, energy, tempo and logarithm of duration.
+
+    In the end, at most the share ``max_misplaced`` is nearer to another cluster's mean than its own.
+    """
     known = unique_tracks(valid, ["decade", "popularity", *AUDIO_FEATURES])
     known = known.dropna(subset=list(DECIMAL_COLUMNS))
     tracks = materialize(known.withColumn("log_duration", F.ln("duration_ms")), "sounds")
@@ -40,12 +45,13 @@ def cluster_by_sound(valid: DataFrame, clusters: int = 8, seed: int = 0) -> Clus
     if moments.nb_tracks:
         scaled = [(F.col(axis) - moments[axis][0]) / (moments[axis][1] or 1.0) for axis in _AXES]
         point = F.array(*(F.nanvl(value, F.lit(0.0)) for value in scaled))
-        points = tracks.withColumn("features", array_to_vector(point))
+        points = tracks.withColumn("point", point)
         # The seeded start depends on the order of the rows, so the data alone must fix that order.
         partitions = max(moments.nb_tracks // _TRACKS_PER_PARTITION, _MIN_PARTITIONS)
         training = points.repartition(partitions, "id").sortWithinPartitions("id")
-        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id")
-        assigned = k_means.fit(training).transform(points)
+        vectors = training.select(array_to_vector(F.col("point")).alias("features"))
+        rough = KMeans(k=clusters, seed=seed, tol=0.01).fit(vectors).clusterCenters()
+        assigned = _settled(points, dict(enumerate(map(list, rough))), max_misplaced)
     else:
         assigned = tracks.withColumn("cluster_id", F.lit(0))
 
@@ -58,3 +64,24 @@ def cluster_by_sound(valid: DataFrame, clusters: int = 8, seed: int = 0) -> Clus
     for profile in sorted(profiles.collect()):
         log.info("sound profile: %s", profile.asDict())
     return Clustering(assigned.select("id", "decade", "popularity", "cluster_id"), profiles)
+
+
+def _settled(points: DataFrame, centres: dict[int, list[float]], max_misplaced: float) -> DataFrame:
+    """Add ``cluster_id``, after moving the centres to their means until few tracks would follow."""
+    mean = F.array(*(F.avg(F.col("point")[place]) for place in range(len(_AXES))))
+    while True:
+        assigned = points.withColumn("cluster_id", _nearest(centres))
+        centres = dict(assigned.groupBy("cluster_id").agg(mean).collect())
+        would_move = _nearest(centres) != F.col("cluster_id")
+        if assigned.agg(F.avg(would_move.cast("int"))).first()[0] <= max_misplaced:
+            return assigned
+
+
+def _nearest(centres: dict[int, list[float]]) -> Column:
+    """The number of the nearest centre. Rounding removes the noise of sums in changing order."""
+
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow(point[{at}] - {value:.10f}D, 2)" for at, value in enumerate(centre))
+
+    options = (f"({squared_distance(centre)}, {number})" for number, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(options)})).col2")

@@ -5,18 +5,32 @@ from pyspark.sql import functions as F
 
 from trackmill.catalogue.features import MS_PER_MINUTE, with_plausible_sound
 from trackmill.catalogue.tracks import DECIMAL_COLUMNS, in_covered_decade
+from trackmill.functions.numbers import binary_magnitude
 from trackmill.models.linear import rescaled
 from trackmill.operators.least_squares import fit_per_group
+from trackmill.workspace import materialize
 
 # Where the best sound is looked for; shorter and longer tracks count as 1 and 10 minutes.
 SEARCH_RANGES = {"danceability": (0, 1), "energy": (0, 1), "minutes": (1, 10)}
+# An effect of fewer points of popularity over a feature's whole range is rounding noise.
+_NO_EFFECT = 1e-8
 
 
 def popularity_regression(valid: DataFrame) -> DataFrame:
     """The linear effect of danceability, energy, tempo and minutes on popularity in each decade."""
     tracks = _with_minutes(valid).dropna(subset=list(DECIMAL_COLUMNS))
-    fits = fit_per_group(tracks, ["decade"], [*DECIMAL_COLUMNS, "minutes"], "popularity")
-    return fits.withColumnRenamed("nb_rows", "nb_tracks")
+    # Features are fitted in units near their largest value, whose squares cannot overflow.
+    largest = (binary_magnitude(F.max(F.abs(name))).alias(name) for name in DECIMAL_COLUMNS)
+    units = materialize(tracks.groupBy("decade").agg(F.struct(*largest).alias("unit")), "units")
+
+    def per_unit(rows: DataFrame, prefix: str = "") -> DataFrame:
+        # At most 1,100 decades.
+        with_units = rows.join(F.broadcast(units), "decade")
+        quotients = {prefix + n: F.col(prefix + n) / F.col("unit")[n] for n in DECIMAL_COLUMNS}
+        return with_units.withColumns(quotients).drop("unit")
+
+    fits = fit_per_group(per_unit(tracks), ["decade"], [*DECIMAL_COLUMNS, "minutes"], "popularity")
+    return per_unit(fits, "coef_").withColumnRenamed("nb_rows", "nb_tracks")
 
 
 def optimal_audio(valid: DataFrame) -> DataFrame:
@@ -32,7 +46,7 @@ def optimal_audio(valid: DataFrame) -> DataFrame:
 
     best, popularity = [], F.col("intercept")
     for name, (low, high) in SEARCH_RANGES.items():
-        slope, bend = F.col(f"coef_{name}"), F.col(f"coef_{name}_squared")
+        slope, bend = _denoised(f"coef_{name}"), _denoised(f"coef_{name}_squared")
         peak = _peak(slope, bend)
         best.append((low + (peak + 1) / 2 * (high - low)).alias(f"best_{name}"))
         popularity += (slope + bend * peak) * peak
@@ -41,6 +55,10 @@ def optimal_audio(valid: DataFrame) -> DataFrame:
     )
 
 
+def _denoised(coefficient: str) -> Column:
+    return F.when(F.abs(coefficient) < _NO_EFFECT, 0.0).otherwise(F.col(coefficient))
+
+
 def _peak(slope: Column, bend: Column) -> Column:
     """The lowest x from -1 to 1 at which ``slope * x + bend * x^2`` is highest."""
     return (

@@ -80,8 +80,9 @@ class Totals:
         means = []
         for feature in self.features:
             known = F.sum(f"known_{feature}")
-            scaled = (F.col(f"units_{feature}") * F.expr(f"1E-{_UNIT_DIGITS}BD")).cast("double")
-            total = F.sum(scaled * F.pow(10.0, f"scale_{feature}"))
+            # Decimal arithmetic would round to six places; reading the text rounds only once.
+            exponent = F.col(f"scale_{feature}") - _UNIT_DIGITS
+            total = F.sum(F.concat(f"units_{feature}", F.lit("E"), exponent).cast("double"))
             means.append(F.try_divide(total, known).alias(f"avg_{feature}"))
         groups = totals.groupBy(*keys).agg(*means, F.sum("nb_tracks").alias("nb_tracks"))
         return groups.where(F.col("nb_tracks") > 0)

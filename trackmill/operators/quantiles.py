@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.numbers import binary_magnitude
 from trackmill.operators.running import Running, Span, with_running
 
+# No sum of values below this overflows.
+_HUGE = 2.0**900
+
 
 def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count each group's rows, as ``nb_rows``, for every non-null ``value``."""
@@ -19,18 +23,30 @@ def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to a histogram ``nb_below`` each value, and its group's ``nb_values`` and ``mean``."""
+    """Add to a histogram ``nb_below`` each value, and its group's ``nb_values`` and ``mean``.
+
+    Each value's ``deviation`` from the mean is given in the group's ``unit``, so that its square is
+    finite even for extreme values.
+    """
+    value, nb_rows = F.col("value"), F.col("nb_rows")
     placed = with_running(
         counts,
         keys,
         ["value"],
-        nb_below=Running(F.sum, "nb_rows"),
-        nb_values=Running(F.sum, "nb_rows", Span.GROUP),
-        mean=Running(F.sum, F.col("value") * F.col("nb_rows"), Span.GROUP),
+        nb_below=Running(F.sum, nb_rows),
+        nb_values=Running(F.sum, nb_rows, Span.GROUP),
+        unit=Running(F.max, F.abs(value), Span.GROUP),
+        total=Running(F.sum, value * nb_rows, Span.GROUP),
+        huge_total=Running(F.sum, value / _HUGE * nb_rows, Span.GROUP),
+    )
+    mean = (
+        F.when(nb_rows == F.col("nb_values"), value)
+        .when(F.col("unit") < _HUGE, F.col("total") / F.col("nb_values"))
+        .otherwise(F.col("huge_total") / F.col("nb_values") * _HUGE)
     )
-    only_value = F.col("nb_rows") == F.col("nb_values")
-    mean = F.when(only_value, F.col("value")).otherwise(F.col("mean") / F.col("nb_values"))
-    return placed.withColumns({"nb_below": F.coalesce("nb_below", F.lit(0)), "mean": mean})
+    unit = binary_magnitude(F.col("unit"))
+    figures = {"mean": mean, "unit": unit, "deviation": value / unit - mean / unit}
+    return placed.withColumns(figures).fillna(0, "nb_below").drop("total", "huge_total")
 
 
 def nearest_rank_quantile(share: float) -> Column:
