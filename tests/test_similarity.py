@@ -31,7 +31,7 @@ def test_the_tree_search_is_exact():
     assert found == pytest.approx(np.sort(distances)[:, :6])
 
 
-@pytest.mark.parametrize("cell_size", [4, 1000])
+@pytest.mark.parametrize("cell_size", [3, 1000])
 def test_neighbours_across_cells_equal_brute_force(spark, like_a_cluster, cell_size):
     points = odd_points(450)
     named = [(str(n), point) for n, point in enumerate(points)]
@@ -53,13 +53,7 @@ def test_few_tracks_get_all_others_with_known_features(spark):
     assert result[:2] == [("a", 1, "b", pytest.approx(0.5)), ("a", 2, "c", pytest.approx(5e297))]
 
 
-def test_similar_artists_equal_brute_force(spark):
-    dice = random.Random(8)
-    genres = [f"g{n}" for n in range(40)]
-    sets = [set(dice.sample(genres[:12], dice.randint(1, 5))) for _ in range(150)]
-    sets += [{"g0"}] * 80 + [{"alone"}, {"pair"}, {"pair", "x"}, set(genres)]
-    sets += [set(dice.sample(genres, 20)) for _ in range(5)]
-    sets += [{*genres[30:38], f"own{n}"} for n in range(9)]
+def share_of_good_neighbours(spark, sets):
     rows = [artist(str(n), sorted(held)) for n, held in enumerate(sets)]
     rows += [rows[0], artist("none", []), artist("null", None), artist(None)]
 
@@ -71,9 +65,31 @@ def test_similar_artists_equal_brute_force(spark):
         assert one != other
         assert similarity == jaccard(int(one), int(other))
         found[int(one)][other] = similarity
+    is_good = []
     for one in range(len(sets)):
         scores = sorted(filter(None, (jaccard(one, n) for n in range(len(sets)) if n != one)))
-        assert list(found[one].values()) == scores[::-1][:5]
+        is_good += [got == best for got, best in zip(found[one].values(), scores[:-6:-1], strict=True)]
+    return np.mean(is_good)
+
+
+def short_genre_sets():
+    dice = random.Random(8)
+    sets = [{f"g{n}" for n in dice.sample(range(12), dice.randint(1, 6))} for _ in range(400)]
+    return sets + [{"g0"}] * 80 + [{"alone"}, {"pair"}, {"pair", "x"}]
+
+
+def test_similar_artists_equal_brute_force_within_the_window(spark):
+    assert share_of_good_neighbours(spark, short_genre_sets()) == 1
+
+
+def test_long_genre_lists_find_their_neighbours_at_a_bounded_cost(spark, stored_tables):
+    dice = random.Random(8)
+    genres = [f"g{n}" for n in range(40)]
+    sets = [set(dice.sample(genres[5:22], 14)) for _ in range(60)]
+    sets += [set(genres), *(set(dice.sample(genres, 20)) for _ in range(5))]
+    sets += [{*genres[30:38], f"own{n}"} for n in range(9)] + short_genre_sets()
+    assert share_of_good_neighbours(spark, sets) > 0.95
+    assert sum(table.count() for table in stored_tables) < 100 * len(sets)
 
 
 def test_aliases_need_a_like_name_and_the_same_genres(spark, like_a_cluster):
@@ -107,3 +123,33 @@ def test_aliases_need_a_like_name_and_the_same_genres(spark, like_a_cluster):
         ("plain2", "plain2", 2),
         ("typo", "main", 3),
     ]
+
+
+def test_aliases_survive_typos_and_differences_in_genres(spark):
+    # Made-up acts, each as two ids with its genres.
+    long_name = "".join(random.Random(3).choices("abcdefg ", k=600))
+    same_acts = {
+        "changed": (("Harbour Lights", ["folk"]), ("Harbour Nights", ["folk"])),
+        "swapped": (("Velvet Motor", ["rock"]), ("Velvet Mootr", ["rock"])),
+        "case": (("Nina Vale", ["jazz"]), ("NINA VALE", ["Jazz"])),
+        "extra": (("Cold Garden", ["pop"]), ("Cold Gardn", ["pop", "soul"])),
+        "bare": (("Otto & Mae", ["ska"]), ("Otto and Mae", [])),
+        "long": ((long_name, ["dub"]), (f"{long_name[:300]}z{long_name[300:]}", ["dub"])),
+        "company": (("Silverline", []), ("Silverlane", [])),
+    }
+    other_acts = {
+        "namesake": (("Red Fox", ["folk"]), ("red fox", ["metal"])),
+        "bridged": (("Ida Lune", ["folk"]), ("Ida Lune", ["metal", "punk"])),
+        "unbacked": (("Goldenline", []), ("Goldenlane", [])),
+    }
+    rows = [
+        artist(f"{key}{number}", genres, name=name)
+        for key, ids in (same_acts | other_acts).items()
+        for number, (name, genres) in enumerate(ids)
+    ]
+    rows.append(artist("bridge", [], name="IDA LUNE"))
+    tracks = [track(f"t{n}", [f"company{n}", "friend"]) for n in (0, 1)]
+    found = artist_aliases(artists_of(spark, rows), track_credits(valid_of(spark, tracks)))
+    expected = [(f"{key}{number}", f"{key}0") for key in same_acts for number in (0, 1)]
+    expected += [("bridge", "bridge"), ("bridged1", "bridge")]
+    assert rows_of(found, "artist_id", "canonical_id") == sorted(expected)

@@ -1,15 +1,15 @@
 """Artist ids that are one act under different spellings.
 
-Two ids are linked if their names are equal apart from case, accents, spacing and punctuation, or
-one lacks a single letter of the other, and their genres are the same. Genres are what tells an
-alias from a namesake, so ids without any are linked only on a name of several words that really is
-spelled in more than one way.
+Two names are alike if they are equal apart from case, accents, spacing and punctuation, or but for
+one letter that was dropped, added, changed or moved. Alike names are only a suspicion, since
+namesakes are common. The ids are linked if their *traits* back it, which are their genres and the
+company in which they have appeared on tracks.
 
-Each id is linked to one anchor per spelling, never to all that share it, and chains of links are
-then closed, so a very common name costs no more than its rows.
+Each id is compared with a few anchors per spelling and trait, never with all that share its name,
+and chains of links are then closed, so a very common name costs no more than its rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.artists import unique_artists
@@ -18,33 +18,37 @@ from trackmill.functions.ordering import descending
 from trackmill.functions.text import folded_name
 from trackmill.operators.components import connected_components
 from trackmill.operators.dedupe import first_per_key
-from trackmill.operators.sets import set_fingerprint
 from trackmill.operators.skew import salted_join
 from trackmill.workspace import materialize
 
-# The lengths of the names that may lose a letter. Shorter ones that differ by a letter are usually
-# different names, and longer text was not typed by hand, so both must match in full.
-TYPO_LENGTHS = (7, 500)
-# A spelling and a style travel as the two halves of a 128-bit hash.
-_KEY = ("high_bits", "low_bits")
+# The points that each finding gives, and those that a link needs.
+SAME_NAME, ONE_TYPO, RESPELLED_WORDS = 2, 1, 1
+LIKE_GENRES, NO_COMMON_GENRE, SAME_COMPANY = 2, -2, 2
+LINK_POINTS = 3
+# A typo may touch this share of a name's letters; beyond it, a letter makes a different name.
+MAX_TYPO_SHARE = 0.15
+# The Jaccard index from which genres are alike.
+MIN_GENRE_OVERLAP = 0.5
+# Company that more than this share of all acts has kept, such as a star's, says nothing.
+MAX_COMPANY_SHARE = 0.001
 
 
 def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
     """One row per id of an act with several, beside its id with most tracks, then followers."""
-    style = set_fingerprint("genre").alias("style")
-    styles = artist_genres(artists).groupBy("artist_id").agg(style)
     named = unique_artists(artists).select(
         F.col("id").alias("artist_id"),
         F.col("name").alias("artist_name"),
         "followers",
         folded_name(F.col("name")).alias("folded"),
     )
-    acts = materialize(named.join(styles, "artist_id", "left"), "acts").where(F.col("folded") != "")
+    acts = materialize(named, "acts").where(F.col("folded") != "")
+    credits = materialize(credits.select("id", "artist_id"), "credits")
+    links = _alias_links(acts, _traits(artists, credits, acts.count()))
 
-    labels = connected_components(_alias_links(acts)).withColumnRenamed("node", "artist_id")
+    labels = connected_components(links).withColumnRenamed("node", "artist_id")
     output = credits.groupBy("artist_id").agg(F.count("*").alias("nb_tracks"))
     members = acts.join(labels, "artist_id").join(output, "artist_id", "left")
-    members = materialize(members.fillna(0, "nb_tracks").drop("folded", "style"), "aliases")
+    members = materialize(members.fillna(0, "nb_tracks").drop("folded"), "aliases")
     order = [descending("nb_tracks"), descending("followers"), "artist_id"]
     canonical = first_per_key(members, ["label"], order, nb_ids=F.count("*")).select(
         "label",
@@ -57,34 +61,109 @@ def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def _alias_links(acts: DataFrame) -> DataFrame:
-    """Link each id to the smallest one of its style whose whole name is one of its spellings."""
-    spellings = _spellings(acts)
-    # Nearly all spellings are unique. Counting them first spares those the search for an anchor.
-    differs = F.min("written") != F.max("written")
-    shared = (F.count("*") > 1) & F.some("is_whole") & (F.some("has_style") | differs)
-    keys = spellings.groupBy(*_KEY).agg(shared.alias("is_shared")).where("is_shared")
-    matches = materialize(salted_join(spellings, keys, _KEY, spread_by="artist_id"), "matches")
-    anchors = matches.where("is_whole").groupBy(*_KEY).agg(F.min("artist_id").alias("b"))
-    links = salted_join(matches, anchors, _KEY, spread_by="artist_id")
-    return links.select(F.col("artist_id").alias("a"), "b")
+def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with enough points."""
+    spellings = materialize(_spellings(acts), "spellings")
+    # Nearly all spellings are unique, and their ids need no traits.
+    shared = spellings.groupBy("spelling").count().where(F.col("count") > 1).drop("count")
+    alike = materialize(salted_join(spellings, shared, ["spelling"], spread_by="artist_id"), "alike")
+    traits = materialize(traits.join(alike, "artist_id", "left_semi"), "traits")
+    nb_genres = traits.groupBy("artist_id").agg(F.count_if("is_genre").alias("nb_genres"))
+    suspects = acts.join(alike, "artist_id", "left_semi").join(nb_genres, "artist_id", "left")
+    profile = F.struct(
+        F.coalesce("nb_genres", F.lit(0)).alias("nb_genres"),
+        F.xxhash64("artist_name").alias("written"),
+        F.xxhash64("folded").alias("folded"),
+        F.col("artist_name").rlike(r"\S\s+\S").alias("has_words"),
+        "artist_id",
+    )
+    profiles = materialize(suspects.select("artist_id", profile.alias("own")), "suspects")
+
+    pairs = materialize(_candidates(alike.join(profiles, "artist_id"), traits), "candidates")
+    common = (
+        pairs.join(traits.withColumnRenamed("artist_id", "a"), "a")
+        .join(traits.withColumnRenamed("artist_id", "b"), ["b", "trait"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count_if("is_genre").alias("nb_common"), F.count("*").alias("nb_traits"))
+    )
+    scored = pairs.join(common, ["a", "b"], "left").fillna(0).withColumn("points", _points())
+    linked = scored.where(F.col("points") >= LINK_POINTS)
+    # An id without genres keeps only its best link, or it could join two namesakes.
+    has_genres, theirs = F.col("own.nb_genres") > 0, F.col("anchor.nb_genres")
+    bare = linked.where(~has_genres).withColumn("their_genres", theirs)
+    best = first_per_key(bare, ["a"], [descending("points"), descending("their_genres"), "b"], "ab")
+    return linked.where(has_genres & (theirs > 0)).select("a", "b").union(best)
 
 
-def _spellings(acts: DataFrame) -> DataFrame:
-    """Each id's whole folded name, and the name without each one letter, keyed with its style."""
-    folded, dropped = F.col("folded"), F.col("dropped")
-    last_place = F.when(F.length(folded).between(*TYPO_LENGTHS), F.length(folded)).otherwise(0)
-    is_whole, has_style = dropped == 0, F.col("style").isNotNull()
-    spelling = F.when(is_whole, folded).otherwise(F.overlay(folded, F.lit(""), dropped, 1))
+def _candidates(alike: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each id with the first and last id of each spelling, and of those that share a trait."""
+    keys = ["spelling", "trait"]
+    holders = alike.join(traits.drop("is_genre"), "artist_id")
+    holders = holders.unionByName(alike.withColumn("trait", F.lit(0)))
+    anchors = holders.groupBy(*keys).agg(F.array(F.min("own"), F.max("own")).alias("anchors"))
     return (
-        acts.where(has_style | F.col("artist_name").rlike(r"\S\s+\S"))
-        .withColumn("dropped", F.explode(F.sequence(F.lit(0), last_place)))
-        .where(is_whole | ~folded.substr(dropped, F.lit(1)).between("0", "9"))
-        .select(
-            *(F.xxhash64(F.lit(half), spelling, "style").alias(half) for half in _KEY),
-            "artist_id",
-            F.xxhash64("artist_name").alias("written"),
-            is_whole.alias("is_whole"),
-            has_style.alias("has_style"),
-        )
+        salted_join(holders, anchors, keys, spread_by="artist_id")
+        .select(F.col("artist_id").alias("a"), "own", F.explode("anchors").alias("anchor"))
+        .withColumn("b", F.col("anchor.artist_id"))
+        .where(F.col("a") != F.col("b"))
+        .distinct()
+    )
+
+
+def _points() -> Column:
+    own, anchor, nb_common = F.col("own"), F.col("anchor"), F.col("nb_common")
+    same_name = own["folded"] == anchor["folded"]
+    respelled = (own["written"] != anchor["written"]) & (own["has_words"] | anchor["has_words"])
+    both_have_genres = (own["nb_genres"] > 0) & (anchor["nb_genres"] > 0)
+    nb_either = own["nb_genres"] + anchor["nb_genres"] - nb_common
+    findings = [
+        (same_name, SAME_NAME),
+        (~same_name, ONE_TYPO),
+        (same_name & respelled, RESPELLED_WORDS),
+        (both_have_genres & (nb_common >= MIN_GENRE_OVERLAP * nb_either), LIKE_GENRES),
+        (both_have_genres & (nb_common == 0), NO_COMMON_GENRE),
+        (F.col("nb_traits") > nb_common, SAME_COMPANY),
+    ]
+    return sum(found.cast("int") * points for found, points in findings)
+
+
+def _traits(artists: DataFrame, credits: DataFrame, nb_acts: int) -> DataFrame:
+    """A hash of each artist's genres, however written, and of each set of partners on a track."""
+    genre = F.regexp_replace(F.lower("genre"), r"[^\p{L}\p{N},]", "")
+    genres = artist_genres(artists).withColumn("genre", F.explode(F.split(genre, ",")))
+    genres = genres.where(F.col("genre") != "").select("artist_id", F.xxhash64("genre"), F.lit(True))
+
+    line_ups = credits.groupBy("id").agg(F.bit_xor(F.xxhash64("artist_id")).alias("line_up"))
+    company = F.col("line_up").bitwiseXOR(F.xxhash64("artist_id")).alias("trait")
+    kept = salted_join(credits, line_ups, ["id"], spread_by="artist_id").select("artist_id", company)
+    kept = materialize(kept.where(F.col("trait") != 0).distinct(), "company")
+    telling = kept.groupBy("trait").count()
+    telling = telling.where(F.col("count").between(2, 2 + MAX_COMPANY_SHARE * nb_acts))
+    companies = salted_join(kept, telling, ["trait"], spread_by="artist_id")
+    traits = genres.distinct().union(companies.select("artist_id", "trait", F.lit(False)))
+    return traits.toDF("artist_id", "trait", "is_genre")
+
+
+def _spellings(acts: DataFrame) -> DataFrame:
+    """A hash of each id's whole folded name, and of the name without each one letter.
+
+    The hash combines those of the letters in their places, so all spellings of a name come from two
+    running totals, and cost as much as the name is long.
+    """
+    letters = acts.repartition("artist_id").select(
+        "artist_id",
+        F.length("folded").alias("length"),
+        F.posexplode(F.regexp_extract_all("folded", F.lit("."), 0)).alias("place", "letter"),
+    )
+    name = Window.partitionBy("artist_id").orderBy("place")
+    whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_place, moved_up = (F.xxhash64("letter", F.col("place") - shift) for shift in (0, 1))
+    before = F.bit_xor(in_place).over(name).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(name).bitwiseXOR(F.bit_xor(moved_up).over(whole))
+    may_be_typo = (MAX_TYPO_SHARE * F.col("length") >= 1) & ~F.col("letter").between("0", "9")
+    spellings = F.array(
+        F.when(F.col("place") == 0, F.bit_xor(in_place).over(whole)),
+        F.when(may_be_typo, before.bitwiseXOR(after)),
     )
+    listed = letters.withColumn("spellings", spellings)
+    return listed.select("artist_id", F.explode("spellings").alias("spelling")).dropna().distinct()

@@ -4,6 +4,8 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive this module's code whole, so executors need not have the package installed.
@@ -17,7 +19,8 @@ _QUERIES_AT_ONCE = 200_000
 class KdTree:
     """A complete binary tree whose node ``n`` has the children ``2n`` and ``2n + 1``.
 
-    A point goes to the second child if it is at least the node's cut on the node's axis.
+    A point goes to the second child if it is at least the node's cut on the node's axis. ``axes``
+    and ``cuts`` may also have one row per point, each of which then has a tree of its own.
     """
 
     depth: int
@@ -41,7 +44,8 @@ class KdTree:
         """The cell that holds each point."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
+            axes, cuts = self._walls(rows, nodes)
+            nodes = 2 * nodes + (points[rows, axes] >= cuts)
         return nodes
 
     def cells_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +53,8 @@ class KdTree:
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
-            axes = self.axes[nodes]
-            offsets = points[rows, axes] - self.cuts[nodes]
+            axes, cuts = self._walls(rows, nodes)
+            offsets = points[rows, axes] - cuts
             near = 2 * nodes + (offsets >= 0)
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(rows)), axes] = offsets
@@ -60,6 +64,15 @@ class KdTree:
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         return rows[len(points) :], nodes[len(points) :]
 
+    def _walls(self, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = nodes if self.cuts.ndim == 1 else (rows, nodes)
+        return self.axes[place], self.cuts[place]
+
+
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists, such as points, as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1 if len(lists) else 1)
+
 
 def nearest(points: np.ndarray, queries: np.ndarray, count: int, radii: np.ndarray) -> np.ndarray:
     """For each query, rows of ``points`` that include its ``count`` nearest within its radius.

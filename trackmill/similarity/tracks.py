@@ -9,17 +9,17 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.features import AUDIO_FEATURES
 from trackmill.catalogue.tracks import unique_tracks
 from trackmill.operators.ranking import top_per_group
-from trackmill.similarity.kdtree import KdTree, nearest
+from trackmill.similarity.cells import Cells
+from trackmill.similarity.kdtree import matrix, nearest
 from trackmill.similarity.twins import representatives, twin_neighbours
-from trackmill.workspace import materialize, materialize_counted
+from trackmill.workspace import materialize, materialize_measured
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,84 +27,62 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Each feature is divided by its unit, which brings usual values to about 0 to 1.
 FEATURE_UNITS = {"danceability": 1, "energy": 1, "tempo": 200, "duration_ms": 600_000}
 
-_MAX_CELLS = 2**18
-_SAMPLE_PER_CELL = 32
-_MIN_SAMPLE = 1_024
 _FOUND = "found array<struct<distance: double, neighbour_id: string>>"
-_SEARCHED = (
-    "id string, point array<double>, needs_search boolean, cell int, "
-    f"{_FOUND}, radius double, visits array<int>"
-)
+_SEARCHED = f"id string, point array<double>, needs_search boolean, cell int, {_FOUND}, radius double"
 
 
 def similar_tracks(valid: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` tracks that sound most like each track with known features."""
     tracks = unique_tracks(valid, AUDIO_FEATURES).dropna(subset=list(AUDIO_FEATURES))
     point = F.array(*(F.col(feature) / unit for feature, unit in FEATURE_UNITS.items()))
-    points = materialize(tracks.select("id", point.alias("point")), "points")
-    return nearest_neighbours(points, count)
+    return nearest_neighbours(tracks.select("id", point.alias("point")), count)
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 200_000) -> DataFrame:
     """The ``count`` other rows nearest to each ``id`` by Euclidean distance of their ``point``."""
-    chosen, nb_chosen = materialize_counted(representatives(points, "point", count), "distinct")
-    tree = _cells(chosen, nb_chosen, cell_size)
-    home = materialize(_search_at_home(chosen, tree, count), "home-cells")
+    chosen, measured = materialize_measured(
+        representatives(points, "point", count),
+        "distinct",
+        nb_points=F.count("*"),
+        nb_twins=F.count_if(~F.col("needs_search")),
+    )
+    cells = Cells(chosen, measured["nb_points"], cell_size)
+    home = materialize(_search_at_home(chosen, cells, count), "home-cells")
     seekers = home.where("needs_search")
     candidates = (
         seekers.select("id", "found")
-        .union(_search_away(seekers, home, tree, count))
+        .union(_search_away(seekers, home, cells, count))
         .select("id", F.inline("found"))
         .where(F.col("id") != F.col("neighbour_id"))
     )
     searched = top_per_group(candidates, ["id"], ["distance", "neighbour_id"], count)
+    searched = searched.select("id", "position", "neighbour_id", "distance")
+    if not measured["nb_twins"]:
+        return searched
     twins = twin_neighbours(points, chosen, "point", count).withColumn("distance", F.lit(0.0))
-    return twins.unionByName(searched)
-
-
-def _cells(points: DataFrame, nb_points: int, cell_size: int) -> KdTree:
-    """Place the cell walls from a sample, which like the tree is bounded by the number of cells."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    nb_cells = min(max(nb_points // cell_size, cores), _MAX_CELLS)
-    wanted = max(nb_cells * _SAMPLE_PER_CELL, _MIN_SAMPLE)
-    sample = points.select("point").sample(wanted / max(wanted, nb_points), seed=0).toArrow()
-    return KdTree.build(_matrix(sample["point"]), nb_cells)
-
+    return searched.unionByName(twins)
 
-def _by_cell(rows: DataFrame, tree: KdTree) -> GroupedData:
-    """One task per cell. Hashing would leave some tasks idle and give others several cells."""
-    return rows.repartitionById(2**tree.depth, "cell").groupBy("cell")
 
-
-def _search_at_home(points: DataFrame, tree: KdTree, count: int) -> DataFrame:
-    """Add each point's ``cell``, what it ``found`` there, and the other cells it ``visits``."""
-
-    @F.arrow_udf("int")
-    def cell_of(point: pa.Array) -> pa.Array:
-        return pa.array(tree.cell_of(_matrix(point)))
+def _search_at_home(points: DataFrame, cells: Cells, count: int) -> DataFrame:
+    """Add each point's ``cell``, what it ``found`` there, and the ``radius`` of those finds."""
 
     def search(residents: pa.Table) -> pa.Table:
         found, radii = _search(residents, residents, count, np.full(len(residents), np.inf))
-        rows, cells = tree.cells_within(_matrix(residents["point"]), radii)
-        visits = _lists(np.bincount(rows, minlength=len(residents)), cells[np.argsort(rows)])
-        added = {"found": found, "radius": radii, "visits": visits}
-        return pa.table({**{name: residents[name] for name in residents.column_names}, **added})
+        return residents.append_column("found", found).append_column("radius", pa.array(radii))
 
-    placed = points.withColumn("cell", cell_of("point"))
-    return _by_cell(placed, tree).applyInArrow(search, _SEARCHED)
+    return cells.grouped(cells.homes(points)).applyInArrow(search, _SEARCHED)
 
 
-def _search_away(seekers: DataFrame, home: DataFrame, tree: KdTree, count: int) -> DataFrame:
-    """What each seeker ``found`` within its radius in each cell that it visits."""
+def _search_away(seekers: DataFrame, home: DataFrame, cells: Cells, count: int) -> DataFrame:
+    """What each seeker ``found`` within its radius in each other cell that this reaches."""
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         found, _ = _search(residents, visitors, count, visitors["radius"].to_numpy())
         return pa.table({"id": visitors["id"], "found": found})
 
-    visitors = seekers.select("id", "point", "radius", F.explode("visits").alias("cell"))
-    # Both sides come from one table, and new names keep Spark from confusing their columns.
-    residents = home.select("id", "point", "cell").toDF("id", "point", "cell")
-    meetings = _by_cell(visitors, tree).cogroup(_by_cell(residents, tree))
+    travellers = seekers.select("id", "point", "radius", F.col("cell").alias("home"))
+    visitors = cells.within_radius(travellers).where(F.col("cell") != F.col("home"))
+    meetings = cells.grouped(visitors).cogroup(cells.grouped(home.select("id", "point", "cell")))
     return meetings.applyInArrow(search, f"id string, {_FOUND}")
 
 
@@ -115,7 +93,7 @@ def _search(
     distances = np.full((len(seekers), count + 1), np.inf)
     rows = np.full(distances.shape, -1)
     if len(residents) and len(seekers):
-        points, queries = _matrix(residents["point"]), _matrix(seekers["point"])
+        points, queries = matrix(residents["point"]), matrix(seekers["point"])
         rows = nearest(points, queries, count + 1, radii)
         lengths = np.hypot.reduce(queries[:, None] - points[rows], axis=2, initial=0.0)
         distances = np.where(rows >= 0, lengths, np.inf)
@@ -125,11 +103,6 @@ def _search(
     return _lists(kept.sum(axis=1), pairs), distances.max(axis=1)
 
 
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = np.asarray(pc.list_flatten(points))
-    return values.reshape(len(points), -1 if len(points) else 1)
-
-
 def _lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
