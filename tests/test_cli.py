@@ -57,7 +57,7 @@ def test_from_csv_to_a_served_page(spark, tmp_path, database, capsys):
     csv, bronze, silver, marts = (tmp_path / name for name in ("t.csv", "bronze", "silver", "gold"))
     write_track_csv(csv, [track("hit", popularity=90), track("bad", name=None)])
     load_artists(spark, database, [artist("a")])
-    run("ingest", csv, database.url, bronze, "--date", "2024-03-01", "--header-columns")
+    run("ingest", csv, database.url, bronze, "--date", "2024-03-01", "--by-position")
     run("enrich", bronze, silver)
     run("publish", silver, marts)
     run("page", marts, "dm_top_tracks", "--size", 5)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import (
@@ -136,3 +138,40 @@ def test_batches_cover_a_backlog_once_and_in_order(spark):
     backlog = deliveries_of(spark, [delivery(n, track("t"), 190 + n / 2) for n in range(12)])
     batches = [rows_of(batch, "delivery_id") for batch in in_batches(backlog, "received_at", 3)]
     assert batches == [[(n,) for n in range(first, first + 4)] for first in (0, 4, 8)]
+
+
+def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, like_a_cluster, tmp_path):
+    table = CurrentSilver(spark, str(tmp_path))
+    tracks = [track(f"t{n}", [f"a{n}"]) for n in range(200)]
+    table.start(tracks_of(spark, tracks), artists_of(spark, [artist(f"a{n}") for n in range(200)]))
+    needed = set()
+    for name in table.tables.keys:
+        base = spark.read.parquet(f"{tmp_path}/{name}/version=0").where("id IN ('t7', 'a7')")
+        needed |= {Path(path[len("file:") :]) for (path,) in rows_of(base, "_metadata.file_path")}
+    # All other files are made unreadable on purpose, for the time of the batch.
+    others = {path: path.read_bytes() for path in set(tmp_path.rglob("*.parquet")) - needed}
+    assert len(others) >= len(needed)
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    table.apply(
+        deliveries_of(spark, [delivery(1, track("t7", ["a7"], popularity=9), 1)]),
+        updates_of(spark, [update(1, artist("a7", name="Renamed"), 1)]),
+    )
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert rows_of(table.read().where("rank_in_decade = 200"), "id", "artist_name") == [
+        ("t7", "Renamed")
+    ]
+
+
+def test_only_a_newer_record_brings_back_a_withdrawn_id(spark, tmp_path):
+    table = CurrentSilver(spark, str(tmp_path))
+    table.start(tracks_of(spark, [track("gone"), track("back")]), artists_of(spark, [artist("a")]))
+    withdrawn = [delivery(n, {"id": key}, 5) for n, key in enumerate(["gone", "back", "new", None])]
+    nothing = deliveries_of(spark, []), updates_of(spark, [])
+    table.apply(*nothing, deliveries_of(spark, withdrawn), updates_of(spark, [update(1, {"id": "a"}, 5)]))
+    assert rows_of(table.read()) == []
+
+    late = [delivery(7, track("gone"), 4), delivery(8, track("new"), 4), delivery(9, track("back"), 6)]
+    table.apply(deliveries_of(spark, late), updates_of(spark, [update(2, artist("a"), 4)]))
+    assert rows_of(table.read(), "id", "artist_id", "artist_name") == [("back", "a", None)]

@@ -14,19 +14,27 @@ from tests.support import (
     rows_of,
     track,
     tracks_of,
+    update,
+    updates_of,
+    write_parquet,
+    write_tables,
     write_track_csv,
 )
 from trackmill.marts.definitions import MARTS
 from trackmill.plans import chain
 from trackmill.plans.backfill import load_days, read_days
+from trackmill.plans.compact import compact_days
 from trackmill.plans.curate import curate_breweries
 from trackmill.plans.enrich import enrich, read_silver
 from trackmill.plans.ingest import ingest, read_bronze, write_bronze
 from trackmill.plans.publish import publish
 from trackmill.plans.quarantine import quarantine
-from trackmill.schemas import TRACK_COLUMNS
+from trackmill.plans.update import update as run_update
+from trackmill.schemas import TRACK_COLUMNS, TRACK_DELIVERIES
+from trackmill.sources import files
 from trackmill.sources.database import Database
 from trackmill.sources.folders import IncompleteFolderError
+from trackmill.sources.stores import TableFolder
 
 DAY = date(2024, 3, 1)
 TRACKS = [
@@ -46,9 +54,9 @@ def site(spark, tmp_path, database):
     return SimpleNamespace(database=database, **folders)
 
 
-def run(spark, site, run_id=None):
+def run(spark, site, run_id=None, day=DAY, **options):
     places = site.csv, site.database, site.bronze, site.silver
-    return chain.run_chain(spark, *places, DAY, run_id=run_id)
+    return chain.run_chain(spark, *places, day, run_id=run_id, **options)
 
 
 def served(spark, site):
@@ -89,13 +97,26 @@ def test_a_stopped_chain_resumes_and_ends_like_an_unbroken_one(spark, site, monk
     assert served(spark, site) == after_resuming
 
 
-def test_a_half_written_folder_is_refused_until_it_is_written_again(spark, tmp_path):
+def test_a_run_id_skips_only_what_was_done_with_the_same_arguments(spark, site, tmp_path):
+    serving = TableFolder(str(tmp_path / "served"))
+    run(spark, site, "daily", serving=serving)
+    repaired = run(spark, site, "daily", serving=serving, repair=True)
+    assert (repaired.ingest, repaired.enrich.rows_written) == (None, 52)
+    assert run(spark, site, "daily", date(2024, 3, 2), serving=serving, repair=True).ingest
+    assert serving.read(spark, "dm_top_tracks").count() == 21
+    with pytest.raises(Exception, match="does not exist"):
+        site.database.read(spark, "dm_top_tracks")
+
+
+def test_a_failed_write_leaves_the_last_good_folder(spark, tmp_path):
     bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
     tracks, artists = tracks_of(spark, TRACKS), artists_of(spark, ARTISTS)
     write_bronze(tracks, artists, bronze, date(2024, 2, 1))
     failing = spark.range(4).selectExpr("string(assert_true(id < 3, 'disk lost')) AS id")
     with pytest.raises(Exception, match="disk lost"):
         write_bronze(tracks, failing, bronze, DAY)
+    assert rows_of(read_bronze(spark, bronze, "artists"), "month") == [(2,)] * 3
+    (tmp_path / "bronze/artists/_SUCCESS").unlink()
     with pytest.raises(IncompleteFolderError):
         enrich(spark, bronze, silver, DAY)
 
@@ -130,12 +151,13 @@ def test_other_days_can_be_kept_and_one_of_them_repaired(spark, site, tmp_path):
     assert rows_of(read_silver(spark, site.silver), "id", "duration_ms") == [("new", 221_000)]
 
 
-def test_further_csv_columns_pass_through_to_silver(spark, site, tmp_path):
+def test_further_csv_columns_pass_through_to_silver(spark, site, tmp_path, caplog):
     columns = ("liveness", *TRACK_COLUMNS)
     write_track_csv(tmp_path / "csv" / "tracks.csv", [track("t", liveness=0.25)], columns)
-    ingest(spark, site.csv, site.database, site.bronze, DAY, track_columns=columns)
+    ingest(spark, site.csv, site.database, site.bronze, DAY)
     enrich(spark, site.bronze, site.silver, DAY)
     assert rows_of(read_silver(spark, site.silver), "id", "liveness") == [("t", "0.25")]
+    assert "unknown_columns=['liveness']" in caplog.text
 
 
 def test_jobs_refuse_missing_arguments(spark, database):
@@ -196,3 +218,41 @@ def test_quarantine_replaces_its_folder(spark, tmp_path):
     quarantine(tracks_of(spark, [track("old", name=None)]), str(tmp_path))
     stored = quarantine(tracks_of(spark, TRACKS), str(tmp_path))
     assert rows_of(stored, "id", "popularity", "reasons") == [("bad", "abc", "bad_popularity")]
+
+
+def test_an_update_takes_only_what_is_new(spark, site, tmp_path):
+    serving = TableFolder(str(tmp_path / "served"))
+    folders = f"{write_tables(tmp_path, TRACKS)}/tracks.parquet", f"{tmp_path}/landing", site.silver
+
+    def pull_and_run(*updates):
+        updates_of(spark, updates).write.jdbc(site.database.url, "artist_updates", mode="append")
+        report = run_update(spark, *folders, site.database, serving)
+        best = rows_of(serving.read(spark, "dm_top_tracks").where("id = 'new'"), "artist_name")
+        return report.validation.get("rows_kept", 0), report.artist_updates, best
+
+    arrivals = [delivery(1, track("new", popularity=100), 1), delivery(2, track(None), 1)]
+    write_parquet(tmp_path / "landing/1.parquet", arrivals, TRACK_DELIVERIES)
+    assert pull_and_run(update(1, artist("a", name="First"), 1)) == (1, 1, [("First",)])
+    assert pull_and_run(update(2, artist("a", name="Second"), 2)) == (0, 1, [("Second",)])
+    assert pull_and_run() == (0, 0, [("Second",)])
+
+
+def test_a_stopped_compaction_neither_loses_nor_doubles_a_row(spark, tmp_path, monkeypatch):
+    for day, nb_files in {1: 9, 2: 4, 3: 9}.items():
+        for n in range(nb_files):
+            path = tmp_path / f"year=2024/month=3/day={day}/{n}.parquet"
+            write_parquet(path, [(n,), (n,), (None,)], "n long")
+    before, move = rows_of(spark.read.parquet(str(tmp_path))), files.move
+
+    def stop_before_moving_in(session, source, target):
+        if "_incoming" in source:
+            raise InterruptedError
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop_before_moving_in)
+        compact_days(spark, str(tmp_path), DAY, date(2024, 3, 2))
+    reports = compact_days(spark, str(tmp_path), DAY, date(2024, 3, 2))
+    assert [(it.nb_rows_after, it.nb_files_after) for it in reports] == [(27, 4), (12, 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == before
+    assert len(list(tmp_path.glob("year=*/*/day=[23]/?.parquet"))) == 13

@@ -23,7 +23,7 @@ from trackmill import workspace
 from trackmill.schemas import TRACK_COLUMNS
 from trackmill.sources import files, folders
 from trackmill.sources.database import Database, range_predicates
-from trackmill.sources.track_csv import header_columns, read_track_csv
+from trackmill.sources.track_csv import Export, read_track_csv
 from trackmill.sources.versioned import VersionedTables
 
 
@@ -52,10 +52,20 @@ def test_cut_off_lines_are_read_as_pythons_csv_reads_each_alone(spark, tmp_path)
         assert rows_of(result) == rows_of(expected)
 
 
-def test_columns_can_come_from_the_header(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("id,liveness\nt1,0.3\n")
-    result = read_track_csv(spark, str(tmp_path), header_columns(spark, str(tmp_path)))
-    assert rows_of(result, "id", "liveness") == [("t1", "0.3")]
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("id,liveness,Name\n" + "t1,0.3,x\n" * 500)
+    (tmp_path / "turned.csv").write_text('\n"name",id\nTwo,t2,surplus\n')
+    (tmp_path / "bare.csv").write_text("t3,Three\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        export = Export.open(spark, str(tmp_path))
+        columns = ("id", "name", "liveness", "Name_", "is_malformed", "nb_header_fields")
+        assert rows_of(export.records(), *columns) == [
+            *[("t1", None, "0.3", "x", False, 3)] * 500,
+            ("t2", "Two", None, None, True, 2),
+            ("t3", "Three", None, None, True, 13),
+        ]
+    assert export.unknown_columns == ["Name", "liveness"]
+    assert export.missing_columns == list(TRACK_COLUMNS[1:])
 
 
 def test_parsing_a_wide_export_takes_no_method_too_large_to_compile(spark, tmp_path, capsys):
@@ -75,8 +85,9 @@ def test_parallel_read_loses_and_doubles_nothing(spark, database, readers):
     assert rows_of(result) == rows_of(artists_of(spark, rows))
 
 
-def test_parallel_readers_get_equal_shares_of_ids_with_a_common_start(spark, database):
-    load_artists(spark, database, [artist(f"artist:{number:04}") for number in range(400)])
+@pytest.mark.parametrize("start", ["artist:", "urn/o'x#"])
+def test_parallel_readers_get_equal_shares_of_ids_with_a_common_start(spark, database, start):
+    load_artists(spark, database, [artist(f"{start}{number:04}") for number in range(400)])
     result = database.read_parallel(spark, "artists", "id", 4)
     shares = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
     assert shares == pytest.approx([100] * 4, abs=3)
@@ -183,6 +194,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in stored.inputFiles())
 
 
+def test_only_stored_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    theirs = spark.read.parquet(f"{tmp_path}/theirs")
+    own = workspace.materialize(theirs, "copy")
+    workspace.discard(own, theirs)
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (own, theirs)] == [False, True]
+
+
 def test_a_block_removes_only_the_folders_that_it_made(spark):
     def make(label):
         return workspace.new_folder(spark, label)

@@ -101,14 +101,25 @@ def with_decade_rank(
 
 def ranked_silver(raw_tracks: DataFrame, artists: DataFrame, rank_type: str = "int") -> DataFrame:
     """The silver rows with their ``rank_in_decade``, from a single join with the artists."""
-    credits, hot = credit_rows(valid_tracks(raw_tracks)), hot_artists(raw_tracks)
-    scores = credits.select("id", "artist_id", "decade", "popularity")
-    weighed = weigh_credits(scores, repeated_artists(artists), hot)
-    counts = weighed.groupBy("decade", "popularity").sum("weight")
-    rows = match_artists(credits, artists, hot)
+    hot = hot_artists(raw_tracks)
+    histogram = score_histogram(credit_scores(raw_tracks), artists, hot)
+    counts = histogram.select("decade", "popularity", "nb_tracks")
+    rows = attach_artists(valid_tracks(raw_tracks), artists, hot)
     return with_decade_rank(rows, rank_type=rank_type, counts=counts)
 
 
+def credit_scores(raw_tracks: DataFrame) -> DataFrame:
+    """The few columns of each valid credit that ranks and summaries need; ``id`` is a hash."""
+    credits = credit_rows(valid_tracks(raw_tracks))
+    return credits.select(F.hash("id").alias("id"), "artist_id", "decade", *SUMMARY_FEATURES)
+
+
+def score_histogram(scores: DataFrame, artists: DataFrame, hot: HotKeys) -> DataFrame:
+    """The number and feature sums of the silver rows of each decade and popularity."""
+    weighed = weigh_credits(scores, repeated_artists(artists), hot)
+    return group_sums(weighed, ["decade", "popularity"], SUMMARY_FEATURES, "weight")
+
+
 def decade_summary(silver: DataFrame) -> DataFrame:
     """Unrounded means for every decade that occurs, unknown and implausible ones included."""
     return group_means(silver, ["decade"], SUMMARY_FEATURES)

@@ -13,6 +13,7 @@ from trackmill.marts.definitions import MARTS
 from trackmill.plans.curate import CURATED_TABLE
 from trackmill.plans.ingest import DEFAULT_READERS, read_bronze
 from trackmill.reports import all_reports
+from trackmill.schemas import TRACK_COLUMNS
 from trackmill.serving.pages import DEFAULT_PAGE_SIZE
 from trackmill.sources.database import Database
 from trackmill.sources.stores import Store, TableFolder
@@ -39,6 +40,7 @@ ARGUMENTS = {
     "source": {"help": "Parquet folder to read"},
     "deliveries": {"help": "Parquet folder of track deliveries"},
     "updates": {"help": "Parquet folder of artist updates"},
+    "model": {"help": "folder of a trained model"},
     "output": {"help": "folder to write"},
     "landing": {"help": "folder in which files arrive"},
     "checkpoint": {"help": "folder in which this stream keeps its progress"},
@@ -52,7 +54,13 @@ ARGUMENTS = {
     "--run-id": {"help": "lets another attempt with this id skip the finished stages"},
     "--artist-table": {"default": "artists", "help": "source table; %(default)s by default"},
     "--readers": {"type": int, "default": DEFAULT_READERS, "help": "database connections"},
-    "--header-columns": {"action": "store_true", "help": "take the CSV columns from its header"},
+    "--by-position": {"action": "store_true", "help": "read the usual CSV columns, in their order"},
+    "--columns": {
+        "type": lambda names: names.split(","),
+        "default": TRACK_COLUMNS,
+        "help": "the header of the CSV files, if it is not the usual one",
+    },
+    "--file-size": {"type": int, "default": 128, "metavar": "MIB", "help": "size to aim at"},
     "--keep-other-days": {"action": "store_true", "help": "replace only the run's day in bronze"},
     "--rank-type": {"choices": ["int", "bigint"], "default": "int", "help": "of rank_in_decade"},
     "--repair": {"action": "store_true", "help": "put miswritten values right before validation"},
@@ -73,14 +81,18 @@ def open_bronze(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame
     return read_bronze(spark, args.bronze, dataset, args.ingested_on)
 
 
-def open_database(url: str) -> Database:
-    """The database at ``url``, with the credentials and options from the environment."""
-    user, password = os.getenv("TRACKMILL_DB_USER"), os.getenv("TRACKMILL_DB_PASSWORD")
-    return Database(url, user, password, dict(parse_qsl(os.getenv("TRACKMILL_DB_OPTIONS", ""))))
+def open_database(url: str, role: str = "DB") -> Database:
+    """The database at ``url``, with the credentials and options of its role from the environment."""
+    if not any(name.startswith(f"TRACKMILL_{role}_") for name in os.environ):
+        role = "DB"
+    user, password, options = (
+        os.getenv(f"TRACKMILL_{role}_{part}") for part in ("USER", "PASSWORD", "OPTIONS")
+    )
+    return Database(url, user, password, dict(parse_qsl(options or "")))
 
 
 def open_store(address: str | None) -> Store | None:
-    """The database at a JDBC address, or else the folder; None without an address."""
+    """The serving database at a JDBC address, or else the folder; None without an address."""
     if not address:
         return None
-    return open_database(address) if address.startswith("jdbc:") else TableFolder(address)
+    return open_database(address, "SERVING") if address.startswith("jdbc:") else TableFolder(address)

@@ -6,28 +6,36 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from trackmill.catalogue.tracks import valid_tracks
 from trackmill.cli.arguments import BRONZE_INPUT, Command, open_bronze, open_database, open_store
 from trackmill.marts.definitions import MARTS
+from trackmill.models.popularity import train_popularity
 from trackmill.plans.backfill import load_days
 from trackmill.plans.chain import run_chain
+from trackmill.plans.compact import compact_days
 from trackmill.plans.curate import curate_breweries
 from trackmill.plans.enrich import enrich
-from trackmill.plans.ingest import ingest
+from trackmill.plans.ingest import ingest, ingest_csv
 from trackmill.plans.publish import publish
 from trackmill.plans.quarantine import quarantine
+from trackmill.plans.update import update
 from trackmill.reports import all_reports
-from trackmill.schemas import TRACK_COLUMNS, TRACK_DELIVERIES
+from trackmill.schemas import TRACK_DELIVERIES
 from trackmill.serving.charts import dashboard
 from trackmill.serving.pages import serve_page
-from trackmill.sources.track_csv import header_columns
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the track CSV files and the artist table into bronze."""
-    options = {"keep_other_days": args.keep_other_days, **_source_options(spark, args)}
+    options = {"keep_other_days": args.keep_other_days, **_source_options(args)}
     ingest(spark, args.csv, open_database(args.database), args.bronze, args.date, **options)
 
 
+def _ingest_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load only track CSV files into bronze, marking malformed lines."""
+    ingest_csv(spark, args.csv, args.bronze, args.date)
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Validate, join and rank bronze into silver."""
     options = {"ingested_on": args.ingested_on, "rank_type": args.rank_type, "repair": args.repair}
@@ -42,11 +50,28 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, enrich and publish in one restartable run."""
     options = {"run_id": args.run_id, "rank_type": args.rank_type, "repair": args.repair}
-    options |= _source_options(spark, args)
+    options |= {"serving": open_store(args.publish_to), **_source_options(args)}
     database, run_date = open_database(args.database), args.date or date.today()
     run_chain(spark, args.csv, database, args.bronze, args.silver, run_date, **options)
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Apply new deliveries and artist updates to silver, and publish the marts."""
+    databases = open_database(args.database), open_store(args.store)
+    update(spark, args.source, args.deliveries, args.silver, *databases, readers=args.readers)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a range of days."""
+    compact_days(spark, args.output, args.first_day, args.last_day, args.file_size * 2**20)
+
+
+def _train_popularity(spark: SparkSession, args: Namespace) -> None:
+    """Train the popularity model on bronze, and store it."""
+    valid = valid_tracks(open_bronze(spark, args, "tracks"))
+    train_popularity(valid, open_bronze(spark, args, "artists")).save(spark, args.model)
+
+
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Save the raw brewery folder as a catalog table partitioned by city."""
     curate_breweries(spark, args.source, args.table, args.location)
@@ -85,12 +110,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def _source_options(spark: SparkSession, args: Namespace) -> dict:
-    columns = header_columns(spark, args.csv) if args.header_columns else TRACK_COLUMNS
-    return {"artist_table": args.artist_table, "readers": args.readers, "track_columns": columns}
+def _source_options(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("artist_table", "readers", "by_position")}
 
 
-_SOURCES = ("csv", "database", "--date", "--artist-table", "--readers", "--header-columns")
+_SOURCES = ("csv", "database", "--date", "--artist-table", "--readers", "--by-position")
+_RUN_OPTIONS = ("--publish-to", "--run-id", "--rank-type", "--repair")
 _LASTING_CATALOG = {
     # Spark's default catalog forgets its tables when the application ends.
     "spark.sql.catalogImplementation": "hive",
@@ -101,9 +126,13 @@ _REPORT_LIST = "\n".join(f"{name}\n    {report.__doc__}" for name, report in all
 
 COMMANDS = (
     Command("ingest", _ingest, [*_SOURCES, "bronze", "--keep-other-days"]),
+    Command("ingest-csv", _ingest_csv, ["csv", "bronze", "--date"]),
     Command("enrich", _enrich, [*BRONZE_INPUT, "silver", "--date", "--rank-type", "--repair"]),
     Command("publish", _publish, ["silver", "store", "--preview"]),
-    Command("run", _run, [*_SOURCES, "bronze", "silver", "--run-id", "--rank-type", "--repair"]),
+    Command("run", _run, [*_SOURCES, "bronze", "silver", *_RUN_OPTIONS]),
+    Command("update", _update, ["source", "deliveries", "silver", "database", "store", "--readers"]),
+    Command("compact", _compact, ["output", "first_day", "last_day", "--file-size"]),
+    Command("train-popularity", _train_popularity, [*BRONZE_INPUT, "model"]),
     Command("curate", _curate, ["source", "--table", "--location"], _LASTING_CATALOG),
     Command("quarantine", _quarantine, [*BRONZE_INPUT, "output"]),
     Command("backfill", _backfill, ["deliveries", "output", "first_day", "last_day"]),

@@ -4,23 +4,32 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackmill.catalogue.tracks import valid_tracks
 from trackmill.cli.arguments import BRONZE_INPUT, Command, open_bronze, open_store
 from trackmill.streaming.bronze import stream_csv_to_bronze
 from trackmill.streaming.landing import Landing
 from trackmill.streaming.marts import LiveDecadeMart, LiveTopTracks
 from trackmill.streaming.monitoring import HitAlerts, HourlyValidation
-from trackmill.streaming.silver import stream_enrich_silver
+from trackmill.streaming.scores import StreamedScores
+from trackmill.streaming.silver import StreamedSilver
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Append arriving track CSV files to bronze."""
-    stream_csv_to_bronze(spark, _landing(args), args.output, args.date).awaitTermination()
+    stream = stream_csv_to_bronze(spark, _landing(args), args.output, args.date, args.columns)
+    stream.awaitTermination()
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Append arriving deliveries, with their artists, to silver."""
     artists = _artists(spark, args)
-    stream_enrich_silver(spark, _landing(args), args.output, artists).awaitTermination()
+    StreamedSilver(spark, args.output).follow(_landing(args), artists).awaitTermination()
+
+
+def _scores(spark: SparkSession, args: Namespace) -> None:
+    """Append the predicted popularity of arriving deliveries."""
+    known = _artists(spark, args), valid_tracks(open_bronze(spark, args, "tracks"))
+    StreamedScores(spark, args.output).follow(_landing(args), args.model, *known).awaitTermination()
 
 
 def _decades(spark: SparkSession, args: Namespace) -> None:
@@ -57,8 +66,9 @@ def _artists(spark: SparkSession, args: Namespace) -> DataFrame:
 _STREAM = ("landing", "checkpoint", "output", "--every")
 
 COMMANDS = (
-    Command("stream-bronze", _bronze, [*_STREAM, "--date"]),
+    Command("stream-bronze", _bronze, [*_STREAM, "--date", "--columns"]),
     Command("stream-silver", _silver, [*BRONZE_INPUT, *_STREAM]),
+    Command("stream-scores", _scores, [*BRONZE_INPUT, "model", *_STREAM]),
     Command("stream-decades", _decades, [*BRONZE_INPUT, *_STREAM, "--publish-to"]),
     Command("stream-top-tracks", _top_tracks, [*BRONZE_INPUT, *_STREAM, "--publish-to"]),
     Command("stream-validation", _validation, _STREAM),

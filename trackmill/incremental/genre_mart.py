@@ -48,23 +48,21 @@ class CurrentGenreMart:
 
     def apply(self, deliveries: DataFrame, updates: DataFrame) -> None:
         """Take back what the replaced rows counted, and count their successors."""
-        stored = self.tables.read
         with job("refresh genre mart"), self.tables.new_version() as version:
             new_tracks, new_artists = version.write(
                 tracks=versions.winning_deliveries(self.tables, deliveries),
                 artists=versions.winning_updates(self.tables, updates),
             )
-            replaced = stored("tracks").join(new_tracks, "id", "left_semi")
+            replaced = self.tables.lookup("tracks", new_tracks.select("id"))
             changes = _TOTALS.summed(["artist_id"], _credits(new_tracks, 1), _credits(replaced, -1))
             changes = materialize(changes, "credit-changes")
 
             touched = changes.select("artist_id").union(new_artists.select("id"))
-            before = stored("artist_totals").join(touched, "artist_id", "left_semi")
-            artists = version.read("artists").join(touched.toDF("id"), "id", "left_semi")
+            before = self.tables.lookup("artist_totals", touched)
+            artists = version.lookup("artists", touched)
             [after] = version.write(artist_totals=_artist_totals(artists, before, changes))
-            _write_mart(
-                version, stored("genre_totals"), by_genre(after), by_genre(_TOTALS.negated(before))
-            )
+            taken_back = by_genre(_TOTALS.negated(before))
+            _write_mart(version, self.tables.read("genre_totals"), by_genre(after), taken_back)
 
     def read(self) -> DataFrame:
         """The mart as of the last finished batch."""

@@ -57,7 +57,7 @@ def identified_updates(updates: DataFrame) -> DataFrame:
 
 def winning_deliveries(tables: VersionedTables, deliveries: DataFrame) -> DataFrame:
     """The rows that a batch of raw deliveries inserts into or replaces in the table ``tracks``."""
-    stored = tables.read_with_replaced("tracks")
+    stored = tables.lookup("tracks", deliveries.select("id"), with_replaced=True)
     columns = [name for name in stored.columns if name in TRACK_VALUES]
     return newer_than(stored, delivered_tracks(deliveries, columns), TRACK_VERSION)
 
@@ -65,7 +65,8 @@ def winning_deliveries(tables: VersionedTables, deliveries: DataFrame) -> DataFr
 def winning_updates(tables: VersionedTables, updates: DataFrame) -> DataFrame:
     """The rows that a batch of updates inserts into or replaces in the table ``artists``."""
     newest = newest_per_key(identified_updates(updates), ["id"], ARTIST_VERSION)
-    return newer_than(tables.read_with_replaced("artists"), newest, ARTIST_VERSION)
+    stored = tables.lookup("artists", updates.select("id"), with_replaced=True)
+    return newer_than(stored, newest, ARTIST_VERSION)
 
 
 def newer_than(stored: DataFrame, changes: DataFrame, version: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackmill.catalogue.tracks import in_covered_decade, is_hit
 from trackmill.functions.lists import list_items
 from trackmill.functions.ordering import Order, descending
-from trackmill.operators.means import group_means
+from trackmill.operators.means import group_means, group_sums, means_of_sums
 from trackmill.operators.ranking import top_rows
 
 # Rows kept by each cut, and the silver rows that a genre or an artist needs to qualify.
@@ -101,7 +101,8 @@ def by_genre(rows: DataFrame) -> DataFrame:
 
 def genre_popularity(silver: DataFrame) -> DataFrame:
     """The genres with the highest mean track popularity, among those with enough rows."""
-    return genre_mart_of_means(group_means(by_genre(silver), ["genre"], CORE_FEATURES))
+    per_list = group_sums(silver, ["artist_genres"], CORE_FEATURES)
+    return genre_mart_of_means(means_of_sums(by_genre(per_list), ["genre"], CORE_FEATURES))
 
 
 def genre_mart_of_means(means: DataFrame) -> DataFrame:

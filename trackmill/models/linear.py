@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.catalogue.features import MS_PER_MINUTE
 from trackmill.functions.numbers import clamp, read_decimal
+from trackmill.sources.folders import read_complete
 
 # The plausible range of each sound input; duration is in doublings of a minute.
 SOUND_RANGES = {
@@ -83,6 +84,18 @@ class LinearModel:
         parts = [f"{self.weights[term]!r}D * coalesce({term}, 0D)" for term in terms]
         return F.expr(" + ".join(parts))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as one row in a new Parquet folder."""
+        parts = (self.intercept, list(self.weights), list(self.weights.values()))
+        row = spark.range(1, numPartitions=1).select(*map(F.lit, parts))
+        row.toDF("intercept", "terms", "weights").write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
+        """The model that :meth:`save` stored."""
+        intercept, terms, weights = read_complete(spark, folder).first()
+        return cls(intercept, dict(zip(terms, weights, strict=True)))
+
 
 def fit_least_squares(training: DataFrame, terms: Sequence[str], label: Column) -> LinearModel:
     """A lightly penalised least-squares fit, from one aggregation of the normal equations."""

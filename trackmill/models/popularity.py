@@ -61,6 +61,19 @@ def predict_popularity(valid: DataFrame, artists: DataFrame) -> Scored:
     return Scored(rows, report)
 
 
+def train_popularity(valid: DataFrame, artists: DataFrame) -> LinearModel:
+    """The model behind :func:`predict_popularity`, to be saved and used later."""
+    return _popularity_model(valid, artists)[1]
+
+
+def predict_deliveries(deliveries: DataFrame, artists: DataFrame, model: LinearModel) -> DataFrame:
+    """The ``predicted`` popularity of distinct, typed deliveries, each by its own artist list."""
+    billing = _billing(deliveries.withColumn("id", F.col("delivery_id")), artists)
+    billing = billing.withColumnRenamed("id", "delivery_id")
+    inputs = _with_inputs(deliveries).join(billing, "delivery_id", "left")
+    return inputs.select("delivery_id", "id", "popularity", _predicted(model).alias("predicted"))
+
+
 def classify_hits(valid: DataFrame) -> Scored:
     """Every track's chance of being a hit, from sound and year alone, and the held-out ROC area."""
     tracks = materialize(_track_inputs(valid).withColumn("is_hit", is_hit()), "model-inputs")
@@ -159,16 +172,18 @@ def _predicted(model: LinearModel) -> Column:
     return F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(MAX_POPULARITY))
 
 
+def _with_inputs(tracks: DataFrame) -> DataFrame:
+    year = F.when(F.col("release_year") >= YEAR_RANGE[0], F.col("release_year"))
+    return with_rescaled_sound(tracks).withColumn("era", rescaled(year, *YEAR_RANGE))
+
+
 def _track_inputs(valid: DataFrame) -> DataFrame:
     tracks = unique_tracks(valid, ["popularity", "release_year", "decade", *SOUND_COLUMNS])
-    year = F.when(F.col("release_year") >= YEAR_RANGE[0], F.col("release_year"))
-    return with_rescaled_sound(tracks).withColumns(
-        {"era": rescaled(year, *YEAR_RANGE), "is_held_out": is_held_out()}
-    )
+    return _with_inputs(tracks).withColumn("is_held_out", is_held_out())
 
 
-def _popularity_model(valid: DataFrame, artists: DataFrame) -> tuple[DataFrame, LinearModel]:
-    """The stored inputs of all tracks, and the model of the training ones.
+def _billing(valid: DataFrame, artists: DataFrame) -> DataFrame:
+    """The highest and the mean following of the known artists of each ``id``.
 
     An artist's own popularity is derived from that of the tracks, so only followers are used.
     """
@@ -179,11 +194,16 @@ def _popularity_model(valid: DataFrame, artists: DataFrame) -> tuple[DataFrame,
     credits = salted_join(
         track_credits(valid), following, ["artist_id"], spread_by="id", hot=hot_artists(valid)
     )
-    billing = credits.groupBy("id").agg(
+    return credits.groupBy("id").agg(
         F.max("following").alias("top_following"),
         F.round(F.avg("following"), 9).alias("mean_following"),
     )
-    tracks = materialize(_track_inputs(valid).join(billing, "id", "left"), "model-inputs")
+
+
+def _popularity_model(valid: DataFrame, artists: DataFrame) -> tuple[DataFrame, LinearModel]:
+    """The stored inputs of all tracks, and the model of the training ones."""
+    tracks = _track_inputs(valid).join(_billing(valid, artists), "id", "left")
+    tracks = materialize(tracks, "model-inputs")
     terms = [*_TRACK_TERMS, *FACTOR_TERMS["artists"]]
     training = tracks.where(~F.col("is_held_out"))
     return tracks, fit_least_squares(training, terms, F.col("popularity"))

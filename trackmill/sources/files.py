@@ -23,6 +23,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each file in ``folder`` that Spark would read, by its name."""
+    file_system, location = resolve(spark, folder)
+    sizes = {it.getPath().getName(): it.getLen() for it in file_system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full address, which means the same to programs without the session's settings."""
     file_system, location = resolve(spark, path)

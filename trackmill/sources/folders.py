@@ -4,8 +4,10 @@ Writes keep the partitioning that their rows arrive in, so they add no shuffle a
 """
 
 import logging
+import posixpath
+import uuid
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from trackmill.sources import files
 log = logging.getLogger(__name__)
 
 DAY_COLUMNS = ("year", "month", "day")
+# Where superseded folders wait for the owner's retention rules.
+REPLACED = "_replaced"
 # A finished batch write leaves the first; a stream lists its finished files in the second.
 _COMPLETION_MARKS = ("_SUCCESS", "_spark_metadata")
 
@@ -48,17 +52,38 @@ def within_days(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def replace_folder(rows: DataFrame, path: str, day: date) -> int:
-    """Make the folder hold only ``rows``, under ``day``. Returns the number of rows written."""
+    """Make the folder hold only ``rows``, under ``day``. Returns the number of rows written.
+
+    The rows are written beside the folder and take its place only when they are complete, so a
+    failed run leaves the last good folder as it was. That folder is then kept in ``_replaced``.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    parent, name = posixpath.split(path)
+    run = run_name()
+    incoming = posixpath.join(parent, "_incoming", f"{name}-{run}")
     _, measured = write_measured(
         stamp_day(rows, day),
-        lambda stamped: _overwrite(stamped, path, "static"),
+        lambda stamped: stamped.write.partitionBy(*DAY_COLUMNS).parquet(incoming),
         rows_written=F.count("*"),
     )
     if not measured["rows_written"]:
-        _write_empty_day(rows, path, day)
+        _write_empty_day(rows, incoming, day)
+    if files.exists(spark, path):
+        files.move(spark, path, posixpath.join(parent, REPLACED, f"{name}-{run}"))
+    files.move(spark, incoming, path)
     return measured["rows_written"]
 
 
+def run_name() -> str:
+    """A unique name that sorts by time, so that retention rules can go by it."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def day_folder(path: str, day: date) -> str:
+    """The partition of one day."""
+    return f"{path}/year={day.year}/month={day.month}/day={day.day}"
+
+
 def replace_days(stamped: DataFrame, path: str, first_day: date, last_day: date) -> int:
     """Make a range of days hold exactly those days of ``stamped``, and leave the others alone.
 
@@ -68,7 +93,7 @@ def replace_days(stamped: DataFrame, path: str, first_day: date, last_day: date)
     spark = stamped.sparkSession
     _, measured = write_measured(
         within_days(stamped, first_day, last_day),
-        lambda rows: _overwrite(rows, path, "dynamic"),
+        lambda rows: _overwrite_days(rows, path),
         rows_written=F.count("*"),
         days=F.collect_set(F.make_date(*DAY_COLUMNS).cast("string")),
     )
@@ -94,12 +119,11 @@ def stored_days(spark: SparkSession, path: str) -> Iterator[date]:
                 yield date(year, month, day)
 
 
-def _overwrite(stamped: DataFrame, path: str, partition_mode: str) -> None:
-    writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+def _overwrite_days(stamped: DataFrame, path: str) -> None:
+    writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*DAY_COLUMNS).parquet(path)
 
 
 def _write_empty_day(like: DataFrame, path: str, day: date) -> None:
     """A partitioned write of no rows leaves no file, and so no schema for readers."""
-    partition = f"{path}/year={day.year}/month={day.month}/day={day.day}"
-    like.drop(*DAY_COLUMNS).limit(0).write.mode("overwrite").parquet(partition)
+    like.drop(*DAY_COLUMNS).limit(0).write.mode("overwrite").parquet(day_folder(path, day))

@@ -1,5 +1,6 @@
 """Track CSV files go into bronze as they arrive."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ from trackmill.streaming.landing import Landing
 
 
 def stream_csv_to_bronze(
-    spark: SparkSession, landing: Landing, output: str, run_date: date | None = None
+    spark: SparkSession,
+    landing: Landing,
+    output: str,
+    run_date: date | None = None,
+    columns: Sequence[str] = schemas.TRACK_COLUMNS,
 ) -> StreamingQuery:
     """Append each file's records once, unvalidated, under ``run_date`` or the day of arrival."""
-    records = stamp_day(parse_lines(landing.lines(spark)), run_date or F.current_date())
+    records = stamp_day(parse_lines(landing.lines(spark), columns), run_date or F.current_date())
     writer = records.writeStream.format("parquet").partitionBy(*DAY_COLUMNS)
     return landing.start(writer.option("path", output))
 

@@ -16,9 +16,10 @@ from trackmill.operators.means import Totals
 from trackmill.sources.stores import Store
 from trackmill.sources.versioned import VersionedTables
 from trackmill.streaming.landing import Landing
-from trackmill.workspace import materialize
+from trackmill.workspace import materialize, materialize_counted
 
 _DECADE_TOTALS = Totals(definitions.DECADE_FEATURES)
+RESERVE_TRACKS = 3 * definitions.TOP_TRACKS_LIMIT
 
 
 class LiveDecadeMart:
@@ -46,7 +47,7 @@ class LiveDecadeMart:
         winners = versions.delivered_tracks(deliveries, columns)
         started = self.tables.exists()
         if started:
-            rivals = self.tables.read_with_replaced("tracks")
+            rivals = self.tables.lookup("tracks", deliveries.select("id"), with_replaced=True)
             winners = versions.newer_than(rivals, winners, versions.TRACK_VERSION)
         # A version without an artist list weighs nothing, but still replaces the one before it.
         credits = winners.withColumn("artist_id", F.explode_outer(credited_ids()))
@@ -60,7 +61,7 @@ class LiveDecadeMart:
             [added] = version.write(tracks=weighted)
             parts = [self._totals(added, 1)]
             if started:
-                replaced = self.tables.read("tracks").join(added, "id", "left_semi")
+                replaced = self.tables.lookup("tracks", added.select("id"))
                 parts += [self.tables.read("totals"), self._totals(replaced, -1)]
             [totals] = version.write(totals=_DECADE_TOTALS.summed(["decade"], *parts))
             means = _DECADE_TOTALS.means(totals, ["decade"])
@@ -75,10 +76,14 @@ class LiveDecadeMart:
 
 
 class LiveTopTracks:
-    """The top-tracks mart of the whole current catalogue, stored with it under ``root``."""
+    """The top-tracks mart of the whole current catalogue, stored with it under ``root``.
+
+    A reserve holds all hits down to some place well below the mart's last. Batches change only the
+    reserve, and the catalogue is searched again only once too many of its tracks have fallen out.
+    """
 
     def __init__(self, spark: SparkSession, root: str, store: Store | None = None) -> None:
-        self.tables = VersionedTables(spark, root, {"tracks": "id", "mart": None})
+        self.tables = VersionedTables(spark, root, {"tracks": "id", "reserve": None, "mart": None})
         self.store = store
 
     def follow(self, landing: Landing, artists: DataFrame, raw_tracks: DataFrame) -> StreamingQuery:
@@ -100,10 +105,26 @@ class LiveTopTracks:
 
     def _store(self, changed_tracks: DataFrame, artists: DataFrame) -> None:
         with self.tables.new_version() as version:
-            version.write(tracks=changed_tracks)
+            [changed] = version.write(tracks=changed_tracks)
+            [reserve] = version.write(reserve=self._next_reserve(changed, version.read("tracks")))
             # Each id has one row here, so the leading tracks alone fill the mart.
-            best = definitions.leading_hits(version.read("tracks"), definitions.TOP_TRACKS_LIMIT)
-            rows = attach_artists(materialize(best, "leading-hits"), artists)
-            version.write(mart=definitions.top_tracks(rows))
+            version.write(mart=definitions.top_tracks(attach_artists(reserve, artists)))
         if self.store:
             self.store.replace(definitions.TOP_TRACKS.table, self.read())
+
+    def _next_reserve(self, changed: DataFrame, catalogue: DataFrame) -> DataFrame:
+        """The leading hits, with ``is_all`` set if the catalogue has no others."""
+        if self.tables.exists():
+            before = self.tables.read("reserve")
+            place = F.struct((-F.col("popularity")).alias("rank"), "id")
+            last, is_all = before.agg(F.max(place), F.count_if(~F.col("is_all")) == 0).first()
+            hits = before.drop("is_all").join(changed, "id", "left_anti").unionByName(changed)
+            if not is_all:
+                edge = F.struct(F.lit(last.rank).alias("rank"), F.lit(last.id).alias("id"))
+                hits = hits.where(place <= edge)
+            leading = definitions.leading_hits(hits, RESERVE_TRACKS)
+            reserve, size = materialize_counted(leading, "leading-hits")
+            if is_all or size >= definitions.TOP_TRACKS_LIMIT:
+                return reserve.withColumn("is_all", F.lit(is_all and size < RESERVE_TRACKS))
+        reserve = materialize(definitions.leading_hits(catalogue, RESERVE_TRACKS), "leading-hits")
+        return reserve.withColumn("is_all", F.lit(reserve.count() < RESERVE_TRACKS))

@@ -1,5 +1,7 @@
 """Watching the delivery stream: hourly validation figures and alerts on the hit line."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,81 +11,98 @@ from trackmill.functions.dates import hour_start
 from trackmill.incremental.versions import TRACK_VERSION
 from trackmill.operators.dedupe import newest_per_key
 from trackmill.operators.running import Running, with_running
-from trackmill.schemas import TRACK_COLUMNS
 from trackmill.sources.versioned import VersionedTables
-from trackmill.streaming.landing import Landing, first_copies
+from trackmill.streaming.landing import Landing, not_seen_before
+from trackmill.workspace import materialize
 
 LATE_AFTER = "INTERVAL 1 HOUR"
+_RECEIPT = ("received_at", "delivery_id")
 
 
 class HourlyValidation:
     """Deliveries kept, dropped, resent and late for each hour of export, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.tables = VersionedTables(spark, root, {"hours": None})
+        self.tables = VersionedTables(spark, root, {"hours": "hour_start", "seen": "delivery_id"})
 
     def follow(self, landing: Landing) -> StreamingQuery:
-        """Replace the figures after each batch. A late row counts in its hour, however late."""
+        """Update the hours that each batch touches. A late row counts in its hour, however late."""
         deliveries = landing.deliveries(self.tables.spark)
-        firsts = first_copies(deliveries, _verdicts).withColumn("is_first", F.lit(True))
-        arrivals = _verdicts(deliveries).select("hour_start", F.lit(False).alias("is_first"))
+        return landing.process(
+            deliveries, lambda batch, number: self.apply(batch, f"{landing.checkpoint}#{number}")
+        )
+
+    def apply(self, deliveries: DataFrame, batch_name: str) -> None:
+        """Count one batch, unless the last one counted has the same name."""
+        verdicts = {
+            "hour_start": hour_start(F.col("exported_at")),
+            "is_kept": is_valid(),
+            "is_late": F.col("received_at") > F.col("exported_at") + F.expr(LATE_AFTER),
+        }
+        arrivals = deliveries.withColumns(verdicts).groupBy("delivery_id", *verdicts).count()
+        arrivals = materialize(arrivals, "arrivals")
+        firsts = not_seen_before(self.tables, arrivals)
+        # Every copy counts as resent, and the first takes that back.
+        of_first = {
+            "nb_deliveries": F.lit(1),
+            "nb_resent": F.lit(-1),
+            "nb_kept": F.col("is_kept").cast("int"),
+            "nb_dropped": (~F.col("is_kept")).cast("int"),
+            "nb_late": F.col("is_late").cast("int"),
+        }
+        copies = arrivals.withColumns({"nb_resent": F.col("count"), "batch": F.lit("")})
+        rows = firsts.withColumns(of_first).unionByName(copies, allowMissingColumns=True)
+        if self.tables.exists():
+            before = self.tables.lookup("hours", arrivals.select("hour_start").distinct())
+            rows = rows.unionByName(before, allowMissingColumns=True)
+        figures = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in of_first)
         hours = (
-            firsts.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("hour_start")
-            .agg(
-                F.count_if("is_first").alias("nb_deliveries"),
-                (F.count_if(~F.col("is_first")) - F.count_if("is_first")).alias("nb_resent"),
-                F.count_if("is_kept").alias("nb_kept"),
-                F.count_if(~F.col("is_kept")).alias("nb_dropped"),
-                F.count_if("is_late").alias("nb_late"),
-            )
+            rows.groupBy("hour_start")
+            .agg(*figures, F.some(F.col("batch") == batch_name).alias("is_counted"))
+            .where(~F.col("is_counted"))
+            .select("hour_start", *of_first, F.lit(batch_name).alias("batch"))
         )
-        return landing.start(hours.writeStream.outputMode("complete").foreachBatch(self._store))
+        with self.tables.new_version() as version:
+            version.write(hours=hours, seen=firsts.select("delivery_id"))
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
-        return self.tables.read("hours")
-
-    def _store(self, hours: DataFrame, _batch_id: int) -> None:
-        with self.tables.new_version() as version:
-            version.write(hours=hours)
+        return self.tables.read("hours").drop("batch")
 
 
-def _verdicts(deliveries: DataFrame) -> DataFrame:
-    verdicts = {
-        "hour_start": hour_start(F.col("exported_at")),
-        "is_kept": is_valid(),
-        "is_late": F.col("received_at") > F.col("exported_at") + F.expr(LATE_AFTER),
-    }
-    return deliveries.withColumns(verdicts).drop("exported_at", "received_at", *TRACK_COLUMNS)
+class OutOfOrderError(RuntimeError):
+    """A delivery landed after alerts were raised that it should have come before."""
 
 
 class HitAlerts:
     """Alerts for deliveries that carry a track across the hit line, stored under ``root``.
 
-    Alerts are never taken back, so files must land in order of receipt. Within a batch the order of
-    the rows does not matter, and a batch that is run again raises nothing new.
+    Alerts are never taken back, so deliveries must land in order of receipt, and one that comes too
+    late for that fails the job. Whatever has landed is taken as one batch, within which neither the
+    order of the files nor that of the rows matters. A batch that is run again raises nothing new.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.tables = VersionedTables(spark, root, {"accepted": "id", "alerts": "delivery_id"})
+        keys = {"accepted": "id", "alerts": "delivery_id", "seen": "delivery_id"}
+        self.tables = VersionedTables(spark, root, keys)
 
     def follow(self, landing: Landing) -> StreamingQuery:
-        """Append the alerts of each batch of deliveries."""
-        return landing.feed(self.tables.spark, self.apply)
+        """Append the alerts of each arrival of deliveries."""
+        return replace(landing, max_batch_bytes=None).feed(self.tables.spark, self.apply)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Append the alerts of one batch, and remember each track's last accepted version."""
-        remembered = ["id", *TRACK_VERSION, "popularity"]
-        timeline = valid_tracks(deliveries).select(*remembered, "received_at").distinct()
+        valid = valid_tracks(deliveries).select("id", *TRACK_VERSION, "popularity", "received_at")
+        timeline = fresh = materialize(not_seen_before(self.tables, valid.distinct()), "fresh")
         if self.tables.exists():
-            delivered = timeline.select("id").distinct()
-            known = self.tables.read("accepted").join(delivered, "id", "left_semi")
-            timeline = timeline.unionByName(known, allowMissingColumns=True)
+            known = self.tables.lookup("accepted", fresh.select("id").distinct())
+            _check_order(fresh, known)
+            timeline = fresh.unionByName(known)
         with self.tables.new_version() as version:
             version.write(
-                accepted=newest_per_key(timeline.select(*remembered), ["id"], TRACK_VERSION),
+                accepted=newest_per_key(timeline, ["id"], TRACK_VERSION),
                 alerts=hit_crossings(timeline),
+                seen=fresh.select("delivery_id"),
             )
 
     def read(self) -> DataFrame:
@@ -92,16 +111,26 @@ class HitAlerts:
         return self.tables.read_with_replaced("alerts")
 
 
+def _check_order(fresh: DataFrame, known: DataFrame) -> None:
+    receipt = F.struct(*_RECEIPT)
+    earliest = fresh.groupBy("id").agg(F.min(receipt).alias("earliest"))
+    if overdue := earliest.join(known, "id").where(F.col("earliest") < receipt).first():
+        raise OutOfOrderError(
+            f"delivery {overdue.earliest.delivery_id} of track {overdue.id} was received before "
+            f"delivery {overdue.delivery_id}, but landed after it"
+        )
+
+
 def hit_crossings(timeline: DataFrame) -> DataFrame:
     """The versions that were the newest of their track on arrival and crossed the hit line.
 
-    A version with a null ``received_at`` was known beforehand. The last version accepted before a
-    row is the highest one before it, so no track's deliveries need to be walked one by one.
+    The last version accepted before a row is the highest one before it, so no track's deliveries
+    need to be walked one by one.
     """
     compared = with_running(
         timeline,
         ["id"],
-        ["received_at", "delivery_id"],
+        _RECEIPT,
         previous=Running(F.max, F.struct(F.struct(*TRACK_VERSION).alias("version"), "popularity")),
     )
     accepted = F.struct(*TRACK_VERSION) > F.col("previous.version")
