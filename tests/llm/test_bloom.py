@@ -9,7 +9,9 @@ from trackmill.llm.corpus import row_key, without_rows
 
 def test_a_filter_passes_all_its_hashes_and_few_others(spark):
     hashes = spark.range(100_000).withColumn("hash", F.xxhash64("id"))
-    passed = hashes.where(bloom.BloomFilter.of(hashes.where("id < 5000"), "hash", 5_000).may_hold("hash"))
+    passed = hashes.where(
+        bloom.BloomFilter.of(hashes.where("id < 5000"), "hash", 5_000).may_hold("hash")
+    )
     nb_own, nb_all = passed.agg(F.count_if(F.col("id") < 5_000), F.count("*")).first()
     assert nb_own == 5_000
     assert nb_all < 5_010

@@ -29,7 +29,10 @@ def brute_force(doc_id, text):
         len(lines) - len(set(lines)),
         nb_repeats,
         len(words) < 50 or 100 * nb_repeats > 50 * len(words),
-        *(sum(len(words[at]) for at in repeated_places(words, n)) / (nb_chars or 1) for n in (5, 10)),
+        *(
+            sum(len(words[at]) for at in repeated_places(words, n)) / (nb_chars or 1)
+            for n in (5, 10)
+        ),
     )
 
 

@@ -46,7 +46,9 @@ def forward_by_hand(text, log_weights):
     content, totals = spelled(text), [0.0]
     for stop in range(1, len(content) + 1):
         ways = [(start, content[start:stop]) for start in range(max(stop - 20, 0), stop)]
-        paths = [totals[start] + log_weights[piece] for start, piece in ways if piece in log_weights]
+        paths = [
+            totals[start] + log_weights[piece] for start, piece in ways if piece in log_weights
+        ]
         totals.append(np.logaddexp.reduce(paths))
     return float(totals[-1] + log_weights[b""]) / math.log(10)
 
@@ -66,7 +68,9 @@ def baseline(rows, training):
 def test_the_score_sums_over_all_segmentations(spark):
     rows = list(enumerate(["ababa", "AB a\nbé", "", None, "c"]))
     weights = weights_of(TINY)
-    totals = [sum(chance for _, chance in segmentations(spelled(text), weights)) for _, text in rows]
+    totals = [
+        sum(chance for _, chance in segmentations(spelled(text), weights)) for _, text in rows
+    ]
     assert_same_rows(
         rows_of(documents_of(spark, rows), "doc_id", TINY.log10_probability(F.col("text"))),
         [(doc_id, math.log10(total * weights[b""])) for doc_id, total in enumerate(totals)],

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, final_plan, rows_of, write_parquet
 from trackmill.llm.queries import secret_spans
 from trackmill.llm.secret_scan import EntropyRules, peak_entropy, redact_secrets, scan_secrets
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {
     "assign": (re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 8),
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 16),
@@ -73,7 +74,9 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     runs = [HEX, MIXED, "a" * 20, "a" * 90 + MIXED + "b" * 90, MIXED[:20], made_up("ab+", 500)]
     documents = documents_of(spark, list(enumerate(runs)))
     expected = [max(entropy(run[at : at + 20]) for at in range(len(run) - 19)) for run in runs]
-    assert_same_rows(rows_of(documents, "doc_id", peak_entropy(F.col("text"), 20)), enumerate(expected))
+    assert_same_rows(
+        rows_of(documents, "doc_id", peak_entropy(F.col("text"), 20)), enumerate(expected)
+    )
 
 
 def test_most_random_keys_of_each_class_are_found(spark):

@@ -22,7 +22,7 @@ class BloomFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, nb_rows: int) -> "BloomFilter":
-        """The filter of the hashes in ``column``. Spark merges the words, which alone are fetched."""
+        """The filter of the hashes in ``column``. Only its finished words are fetched."""
         words = np.zeros(min(4 << nb_rows.bit_length(), MAX_WORDS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_CHOICES)
         filled = (

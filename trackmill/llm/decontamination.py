@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
-Items and documents are cut into windows of :mod:`trackmill.llm.templates`, which are joined by their
-hashes. The windows that match at one offset align a stretch of the document with the item. An
+Items and documents are cut into windows of :mod:`trackmill.llm.templates`, which are joined by
+their hashes. The windows that match at one offset align a stretch of the document with the item. An
 alignment counts if its placeholders are filled consistently: what is one value in the item is one
 value in the document, and different names stay different.
 """
@@ -145,11 +145,17 @@ def _likely_windows(
         tokens = templates.tokenize(batch["text"])
         for width, starts, hashes in templates.windows(tokens, widths):
             passes = bloom_filter.passes(hashes)
-            yield pa.record_batch(_window_columns(batch, tokens, width, starts[passes], hashes[passes]))
+            yield pa.record_batch(
+                _window_columns(batch, tokens, width, starts[passes], hashes[passes])
+            )
 
 
 def _window_columns(
-    batch: pa.RecordBatch, tokens: templates.Tokens, width: int, starts: np.ndarray, hashes: np.ndarray
+    batch: pa.RecordBatch,
+    tokens: templates.Tokens,
+    width: int,
+    starts: np.ndarray,
+    hashes: np.ndarray,
 ) -> dict:
     rows = np.searchsorted(tokens.bounds, starts, "right") - 1
     return {

@@ -107,8 +107,8 @@ def _walk(
 def _crowded_depths(shared: np.ndarray, region_size: int) -> np.ndarray:
     """For neighbours that share so many digits, the depth down to which both are in a crowd.
 
-    The depth is that of the less crowded side, so a lone document at the edge of a crowd still finds
-    its neighbour in it.
+    The depth is that of the less crowded side, so a lone document at the edge of a crowd still
+    finds its neighbour in it.
     """
     margin = np.zeros(region_size, shared.dtype)
     padded = np.concatenate([margin, shared, margin])

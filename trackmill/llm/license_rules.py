@@ -38,6 +38,7 @@ class Rule(NamedTuple):
 _V = "(?:version |ver |v ?)?"
 _LICENSE = "licen[cs]e"
 _GRANTED = "(?:licen[cs]ed|released|distributed|available|published|covered)"
+_NOT_UNDER = f"not {_GRANTED} under (?:the |an? )?"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 _GPL = f"general public {_LICENSE} {_BY_FSF}{_V}"
 _OR_LATER = f"(?: of the {_LICENSE})? or (?:at your option )?(?:any )?later"
@@ -48,9 +49,9 @@ _ND = "no ?deriv(?:s|atives|ative works)"
 
 # Each entry is a label, a keyword and a pattern.
 _VETOES = (
-    (None, "not", f"not {_GRANTED} under (?:the |an? )?(?:mit|apache|bsd|isc|zlib) {_LICENSE}"),
-    (None, "not", f"not {_GRANTED} under (?:the )?gnu (?:lesser |affero )?general public {_LICENSE}"),
-    (None, "not", f"not {_GRANTED} under (?:the |an? )?(?:gnu )?(?:[al]?gpl|cc by|creative commons)"),
+    (None, "not", f"{_NOT_UNDER}(?:mit|apache|bsd|isc|zlib) {_LICENSE}"),
+    (None, "not", f"{_NOT_UNDER}gnu (?:lesser |affero )?general public {_LICENSE}"),
+    (None, "not", f"{_NOT_UNDER}(?:gnu )?(?:[al]?gpl|cc by|creative commons)"),
     (None, "domain", "not (?:yet )?in the public domain"),
     (None, "incompatible", f"incompatible with the (?:gnu )?(?:general public {_LICENSE}|gpl)"),
     (None, "plate", f"(?:mit|apache|bsd|isc) {_LICENSE} plate"),
@@ -60,24 +61,24 @@ _VETOES = (
 
 _WORDINGS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "hereby", "this software for any purpose with or without fee is hereby granted"),
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright"),
     ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright"),
-    ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse", "endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
-    ("apache-1.1", "apache", "product includes software developed by the apache software foundation"),
+    ("apache-1.1", "apache", "includes software developed by the apache software foundation"),
     ("gpl", "gnu", f"you should have received a copy of the gnu general public {_LICENSE}"),
     ("lgpl", "gnu", "you should have received a copy of the gnu (?:lesser|library) general public"),
     ("agpl", "affero", "you should have received a copy of the gnu affero general public"),
     ("gpl-3.0", "copyleft", "gnu general public license is a free copyleft license for software"),
-    ("agpl-3.0", "cooperation", "ensure cooperation with the community in the case of network server"),
+    ("agpl-3.0", "cooperation", "cooperation with the community in the case of network server"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("mpl-2.0", "secondary", "this source code form is incompatible with secondary licenses"),
@@ -100,7 +101,7 @@ _WORDINGS = (
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright"),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
-    ("elastic-2.0", "hosted", "provide the software to third parties as a hosted or managed service"),
+    ("elastic-2.0", "hosted", "the software to third parties as a hosted or managed service"),
     ("proprietary", "copying", "unauthori[sz]ed copying of this file via any medium is strictly"),
     ("proprietary", "reproduced", "no part of this (?:book|publication|work) may be reproduced"),
 )
@@ -326,7 +327,7 @@ _NAMES = (
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
     ("cc-by-nc", "namensnennung", "namensnennung nicht ?kommerziell"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
-    ("proprietary", "confidential", "(?:proprietary and confidential|confidential and proprietary)"),
+    ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
 )
 

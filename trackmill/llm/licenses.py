@@ -76,7 +76,10 @@ def _matches(spaced: Column, rules: Sequence[Rule]) -> Column:
                 F.struct(
                     it["start"].alias("start"),
                     it["end"].alias("end"),
-                    *(rule[key].alias(key) for key in ("label", "confidence", "priority", "is_base")),
+                    *(
+                        rule[key].alias(key)
+                        for key in ("label", "confidence", "priority", "is_base")
+                    ),
                 ).alias("match"),
             ),
         )

@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Equal sets are reduced to one representative. The LSH forest joins the representatives into
-neighbourhoods that hold every likely partner, and within each neighbourhood the links are decided on
-the full sets. The groups are the connected components of those links.
+neighbourhoods that hold every likely partner, and within each neighbourhood the links are decided
+on the full sets. The groups are the connected components of those links.
 """
 
 from fractions import Fraction

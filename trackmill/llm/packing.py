@@ -1,8 +1,8 @@
 """Packing documents into sequences of a fixed length, shortest pack first.
 
 The plan is made on the histogram of piece lengths (Krell, Kosec, Perez and Fitzgibbon, 2021), so
-its size depends on the sequence length alone. Pieces then find their place in it by their rank among
-the pieces of their length.
+its size depends on the sequence length alone. Pieces then find their place in it by their rank
+among the pieces of their length.
 """
 
 import heapq
@@ -84,7 +84,9 @@ def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFr
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length take
     their places in order of id and start, so the result does not depend on the partitioning.
     """
-    numbered = pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("it"))
+    numbered = pieces.select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("it")
+    )
     stored = materialize(numbered, "pieces")
     sizes = stored.select("row", "it.doc_id", "it.start", "it.length")
     histogram = dict(sizes.groupBy("length").count().collect())

@@ -64,7 +64,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of at most 64 MiB that each document was written to, as read back."""
-    stored = write_shards(read_documents(spark, data_dir), f"{new_folder(spark, 'shards')}/documents")
+    stored = write_shards(
+        read_documents(spark, data_dir), f"{new_folder(spark, 'shards')}/documents"
+    )
     return stored.select(
         "doc_id",
         "shard",
@@ -115,7 +117,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        entries = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        entries = F.transform(
+            secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
+        )
         return F.array_join(entries, ",")
 
     return scan_secrets(read_documents(spark, data_dir)).select(

@@ -1,8 +1,8 @@
 """Scoring documents by their probability under models that are learned from a corpus.
 
 The score is the subword likelihood of :mod:`trackmill.llm.lattice`. Beside it stands a baseline of
-whole words with add-one smoothing. Both read a text as its words between white space, with A to Z in
-lower case, and one end token.
+whole words with add-one smoothing. Both read a text as its words between white space, with A to Z
+in lower case, and one end token.
 """
 
 from collections.abc import Iterator

@@ -120,8 +120,8 @@ def redact_secrets(
     """
 
     def redact(secrets: Column) -> Column:
-        between = _outside(whole_text(), secrets)
-        return F.when(F.size(secrets) > 0, F.array_join(between, redaction)).otherwise(F.col("text"))
+        redacted = F.array_join(_outside(whole_text(), secrets), redaction)
+        return F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text"))
 
     return documents.withColumn("text", let(find_secrets(whole_text(), rules), redact))
 
@@ -178,7 +178,7 @@ def _assigned_values(text: Column) -> Column:
 
 
 def _random_runs(text: Column, rules: EntropyRules) -> Column:
-    """The runs of any class's characters that hold a random run of one class and are not allowed."""
+    """The candidate strings that hold a random run of some class and are not allowed."""
     alphabet = "".join(f"[{each.characters}]" for each in rules.classes)
     shortest = min(each.window for each in rules.classes)
     candidates = find_all(text, F.lit(f"(?<![{alphabet}])[{alphabet}]{{{shortest},}}+={{0,2}}"))
@@ -187,7 +187,9 @@ def _random_runs(text: Column, rules: EntropyRules) -> Column:
         runs = F.regexp_extract_all(value, F.lit(f"[{kind.characters}]{{{kind.window},}}"), 0)
         is_mixed = "^" + "".join(f"(?=.*?{pattern})" for pattern in kind.mixes)
         return F.exists(
-            runs, lambda run: run.rlike(is_mixed) & (peak_entropy(run, kind.window) >= kind.min_bits)
+            runs, lambda run: run.rlike(is_mixed) & (
+                peak_entropy(run, kind.window) >= kind.min_bits
+            )
         )
 
     def is_random(candidate: Column) -> Column:
@@ -218,7 +220,9 @@ def _outside(text: Column, spans: Column) -> Column:
             F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("a"), end.alias("b"))),
             lambda gap, place: (gap["a"] < gap["b"]) | (place == F.size(spans)),
         )
-        return F.transform(gaps, lambda gap: _excerpt(wide, F.greatest(gap["a"], F.lit(0)), gap["b"]))
+        return F.transform(
+            gaps, lambda gap: _excerpt(wide, F.greatest(gap["a"], F.lit(0)), gap["b"])
+        )
 
     return let(_wide(text), stretches)
 

@@ -6,8 +6,8 @@
     document index  a skippable frame with the id and token count of every document
     seek table      a skippable frame with the sizes and checksum of every frame before it
 
-Any Zstandard decoder turns the file into the plain little-endian ids. :class:`TokenFileReader` reads
-the two tables from the end, and then only the frames that hold the documents asked for.
+Any Zstandard decoder turns the file into the plain little-endian ids. :class:`TokenFileReader`
+reads the two tables from the end, and then only the frames that hold the documents asked for.
 """
 
 import struct

@@ -1,9 +1,9 @@
 """Shards under a byte limit, by extendible hashing (Fagin, Nievergelt, Pippenger and Strong, 1979).
 
-A bucket holds the documents whose id hashes begin with the same bits. Only a bucket that is over the
-limit splits, on the next bit, so a growing corpus keeps the shards that still fit, and the shard of
-an id follows from the directory alone. The directory is a table with one slot per hash prefix. It
-comes in levels, so that a few very deep buckets do not multiply the slots of all others.
+A bucket holds the documents whose id hashes begin with the same bits. Only a bucket that is over
+the limit splits, on the next bit, so a growing corpus keeps the shards that still fit, and the
+shard of an id follows from the directory alone. The directory is a table with one slot per hash
+prefix. It comes in levels, so that a few very deep buckets do not multiply the slots of all others.
 """
 
 from dataclasses import dataclass

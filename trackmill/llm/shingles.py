@@ -34,7 +34,9 @@ def sketch(text: Column, width: int, nb_digits: int) -> Column:
 
     def of_texts(texts: pa.Array) -> pa.Array:
         shingles, bounds = _sets(texts, width)
-        halves = [arrays.sums(part, bounds, np.uint64) for part in (shingles, arrays.scramble(shingles))]
+        halves = [
+            arrays.sums(part, bounds, np.uint64) for part in (shingles, arrays.scramble(shingles))
+        ]
         has_shingles = np.diff(bounds) > 0
         starts, short = bounds[:-1][has_shingles], shingles.astype(np.uint32)
         signatures = np.zeros((len(texts), nb_digits), DIGIT)

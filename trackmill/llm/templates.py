@@ -13,15 +13,16 @@ WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion dozen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen
 """.split()
 # Units also count with a plural s.
 UNITS = """
-    mm cm km ft yd mi millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch
-    inches foot feet yard mile acre hectare mg kg lb oz gram kilogram ton tonne ounce pound ml liter
-    litre cup pint quart gallon sec second min minute hr hour day week month year mph kph cent dollar
-    euro yen usd eur gbp percent degree celsius fahrenheit watt kw kwh volt joule calorie kb mb gb
+    mm cm km ft yd mi millimeter millimetre centimeter centimetre meter metre kilometer kilometre
+    inch inches foot feet yard mile acre hectare mg kg lb oz gram kilogram ton tonne ounce pound ml
+    liter litre cup pint quart gallon sec second min minute hr hour day week month year mph kph cent
+    dollar euro yen usd eur gbp percent degree celsius fahrenheit watt kw kwh volt joule calorie kb
+    mb gb
 """.split()
 # These change along with a name, and are not held to be consistent.
 PRONOUNS = "he she they him her them his hers their himself herself themselves".split()
@@ -75,7 +76,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(arrays.string_hashes(lowered)[words.codes], kinds[words.codes], words.bounds)
 
 
-def windows(tokens: Tokens, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def windows(
+    tokens: Tokens, widths: Collection[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The width, starts and hashes of windows, first as they are spelled and then as templates.
 
     The spelled form survives a change of case, which would turn words into names or back. A window

@@ -1,8 +1,8 @@
 """A corpus as compressed files of token ids, from which single documents can be read.
 
-A folder holds the files of :mod:`trackmill.llm.seekable` and a Parquet table ``manifest`` that lists
-them in order. Tasks write the files under names of their own, and Spark commits the manifest last.
-What a failed or repeated task leaves behind is therefore never read.
+A folder holds the files of :mod:`trackmill.llm.seekable` and a Parquet table ``manifest`` that
+lists them in order. Tasks write the files under names of their own, and Spark commits the manifest
+last. What a failed or repeated task leaves behind is therefore never read.
 """
 
 import uuid
@@ -119,7 +119,9 @@ def _write_partition(
         entry = {"file": name, "part": part, "number": number, "n_documents": 0, "n_tokens": 0}
         entry["first_doc_id"] = first["doc_id"][0].as_py()
         with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
-            writer = TokenFileWriter(stream, id_bytes, layout.frame_tokens, layout.compression_level)
+            writer = TokenFileWriter(
+                stream, id_bytes, layout.frame_tokens, layout.compression_level
+            )
             for batch in chain([first], remaining):
                 ids, bounds = encoder.encode(batch["text"])
                 writer.append(batch["doc_id"], ids, bounds)
