@@ -169,9 +169,13 @@ def test_only_a_newer_record_brings_back_a_withdrawn_id(spark, tmp_path):
     table.start(tracks_of(spark, [track("gone"), track("back")]), artists_of(spark, [artist("a")]))
     withdrawn = [delivery(n, {"id": key}, 5) for n, key in enumerate(["gone", "back", "new", None])]
     nothing = deliveries_of(spark, []), updates_of(spark, [])
-    table.apply(*nothing, deliveries_of(spark, withdrawn), updates_of(spark, [update(1, {"id": "a"}, 5)]))
+    table.apply(
+        *nothing, deliveries_of(spark, withdrawn), updates_of(spark, [update(1, {"id": "a"}, 5)])
+    )
     assert rows_of(table.read()) == []
 
-    late = [delivery(7, track("gone"), 4), delivery(8, track("new"), 4), delivery(9, track("back"), 6)]
+    late = [
+        delivery(7, track("gone"), 4), delivery(8, track("new"), 4), delivery(9, track("back"), 6)
+    ]
     table.apply(deliveries_of(spark, late), updates_of(spark, [update(2, artist("a"), 4)]))
     assert rows_of(table.read(), "id", "artist_id", "artist_name") == [("back", "a", None)]

@@ -181,7 +181,9 @@ def test_totals_round_like_a_mean_that_is_computed_afresh(spark):
     rows = [("one", 0.1234496), *[("many", 0.12345)] * 49, ("many", 0.1234496)]
     rows += [("half", 1.0), *[("half", 0.0)] * 31]
     totals = Totals(["x"])
-    summed = totals.summed(["key"], totals.of(frame(spark, rows, "key string, x double"), ["key"], F.lit(1)))
+    summed = totals.summed(
+        ["key"], totals.of(frame(spark, rows, "key string, x double"), ["key"], F.lit(1))
+    )
     rounded = rows_of(totals.means(summed, ["key"]), "key", F.round("avg_x", 4))
     assert rounded == [("half", 0.0313), ("many", 0.1234), ("one", 0.1234)]
 

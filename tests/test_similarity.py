@@ -5,11 +5,14 @@ import numpy as np
 import pytest
 
 from tests.support import artist, artists_of, frame, rows_of, track, valid_of
+from trackmill.catalogue.artists import unique_artists
 from trackmill.catalogue.links import track_credits
+from trackmill.catalogue.queries import valid_tracks
 from trackmill.similarity import kdtree
 from trackmill.similarity.aliases import artist_aliases
 from trackmill.similarity.artists import similar_artists
 from trackmill.similarity.tracks import nearest_neighbours, similar_tracks
+from trackmill.sources.tables import read_artists
 
 
 def odd_points(size):
@@ -68,7 +71,9 @@ def share_of_good_neighbours(spark, sets):
     is_good = []
     for one in range(len(sets)):
         scores = sorted(filter(None, (jaccard(one, n) for n in range(len(sets)) if n != one)))
-        is_good += [got == best for got, best in zip(found[one].values(), scores[:-6:-1], strict=True)]
+        is_good += [
+            got == best for got, best in zip(found[one].values(), scores[:-6:-1], strict=True)
+        ]
     return np.mean(is_good)
 
 
@@ -153,3 +158,34 @@ def test_aliases_survive_typos_and_differences_in_genres(spark):
     expected = [(f"{key}{number}", f"{key}0") for key in same_acts for number in (0, 1)]
     expected += [("bridge", "bridge"), ("bridged1", "bridge")]
     assert rows_of(found, "artist_id", "canonical_id") == sorted(expected)
+
+
+def test_planted_aliases_are_told_from_planted_namesakes(spark, data_root):
+    folder, dice = f"{data_root}/sf0.01", random.Random(1)
+    artists = read_artists(spark, folder)
+    usable = unique_artists(artists).where(
+        r"name RLIKE '^\\p{L}{3,}\\b.{4}' AND genres LIKE '[_%]'"
+    )
+    originals = sorted(usable.select("id", "name", "genres").collect())
+    # Made-up misspellings and differences in genres.
+    changes = [
+        lambda name, genres: (f"{name[:2]}q{name[3:]}", genres),
+        lambda name, genres: (name[0] + name[2] + name[1] + name[3:], genres),
+        lambda name, genres: (name[0] + name[2:], genres.title()),
+        lambda name, genres: (name.upper(), f"['extra', {genres[1:]}"),
+        lambda name, genres: (f"The {name}", "[]"),
+    ]
+    planted = []
+    for number, (key, name, genres) in enumerate(dice.sample(originals, 600)):
+        is_alias = number % 2 == 0
+        name, genres = changes[number % 5](name, genres)
+        genres = genres if is_alias else dice.choice(originals).genres
+        planted.append((key, is_alias, artist(f"planted {key}", genres, name=name)))
+
+    everyone = artists.unionByName(artists_of(spark, [row for *_, row in planted]))
+    found = artist_aliases(everyone, track_credits(valid_tracks(spark, folder)))
+    act = dict(rows_of(found, "artist_id", "canonical_id"))
+    linked = [is_alias for key, is_alias, row in planted if act.get(row["id"]) == act.get(key, key)]
+    precision, recall = np.mean(linked), sum(linked) / 300
+    print(f"precision {precision:.3f}, recall {recall:.3f}")
+    assert min(precision, recall) > 0.95

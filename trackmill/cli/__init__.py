@@ -2,8 +2,8 @@
 
 Database credentials are read from TRACKMILL_DB_USER and TRACKMILL_DB_PASSWORD, which keeps them out
 of process lists and shell histories. TRACKMILL_DB_OPTIONS may hold options for Spark's JDBC source,
-such as "truncate=true&numPartitions=8". A serving database with credentials of its own takes the same
-three as TRACKMILL_SERVING_USER and so on.
+such as "truncate=true&numPartitions=8". A serving database with credentials of its own takes the
+same three as TRACKMILL_SERVING_USER and so on.
 """
 
 import argparse

@@ -82,7 +82,7 @@ def open_bronze(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame
 
 
 def open_database(url: str, role: str = "DB") -> Database:
-    """The database at ``url``, with the credentials and options of its role from the environment."""
+    """The database at ``url``, with its role's credentials and options from the environment."""
     if not any(name.startswith(f"TRACKMILL_{role}_") for name in os.environ):
         role = "DB"
     user, password, options = (
@@ -95,4 +95,6 @@ def open_store(address: str | None) -> Store | None:
     """The serving database at a JDBC address, or else the folder; None without an address."""
     if not address:
         return None
-    return open_database(address, "SERVING") if address.startswith("jdbc:") else TableFolder(address)
+    if address.startswith("jdbc:"):
+        return open_database(address, "SERVING")
+    return TableFolder(address)

@@ -130,7 +130,9 @@ COMMANDS = (
     Command("enrich", _enrich, [*BRONZE_INPUT, "silver", "--date", "--rank-type", "--repair"]),
     Command("publish", _publish, ["silver", "store", "--preview"]),
     Command("run", _run, [*_SOURCES, "bronze", "silver", *_RUN_OPTIONS]),
-    Command("update", _update, ["source", "deliveries", "silver", "database", "store", "--readers"]),
+    Command(
+        "update", _update, ["source", "deliveries", "silver", "database", "store", "--readers"]
+    ),
     Command("compact", _compact, ["output", "first_day", "last_day", "--file-size"]),
     Command("train-popularity", _train_popularity, [*BRONZE_INPUT, "model"]),
     Command("curate", _curate, ["source", "--table", "--location"], _LASTING_CATALOG),

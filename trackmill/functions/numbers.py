@@ -41,7 +41,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def binary_magnitude(value: Column) -> Column:
-    """A power of two near ``value``, or 1 for 0. Dividing by it keeps squares finite, and is exact."""
+    """A power of two near ``value``, or 1 for 0. Dividing by it is exact and tames squares."""
     return F.coalesce(F.pow(2.0, clamp(F.floor(F.log2(F.abs(value))), -1022, 1023)), F.lit(1.0))
 
 

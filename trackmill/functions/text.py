@@ -24,7 +24,9 @@ def unicode_normalized(text: Column, form: str) -> Column:
 
     @F.arrow_udf("string")
     def normalized(texts: pa.Array) -> pa.Array:
-        return pa.array([it and unicodedata.normalize(form, it) for it in texts.to_pylist()], "string")
+        return pa.array(
+            [it and unicodedata.normalize(form, it) for it in texts.to_pylist()], "string"
+        )
 
     return F.coalesce(normalized(F.when(F.octet_length(text) > F.length(text), text)), text)
 

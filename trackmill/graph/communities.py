@@ -1,12 +1,12 @@
 """Scenes in the collaboration network, by a parallel form of the Louvain method.
 
-Every artist starts alone. Nodes move to the community that adds most modularity until that no longer
-helps; each community then becomes one node of a smaller network, and the same is done there.
+Every artist starts alone. Nodes move to the community that adds most modularity until that no
+longer helps; each community then becomes one node of a smaller network, and the same is done there.
 
-Links are never listed. A track with ``m`` artists in a node and ``n`` in a community holds ``m * n``
-links between them, so all weights follow from counts per track, under one rule for lists of every
-length. Weights are whole numbers and chance comes from hashes, so the same input and seed always
-give the same division.
+Links are never listed. A track with ``m`` artists in a node and ``n`` in a community holds
+``m * n`` links between them, so all weights follow from counts per track, under one rule for lists
+of every length. Weights are whole numbers and chance comes from hashes, so the same input and seed
+always give the same division.
 """
 
 import logging
@@ -167,7 +167,8 @@ def _first_level(network: Network) -> tuple[_Level, _Division | None]:
     strengths = seats.groupBy("artist_id").agg(F.sum(F.col("nb_artists") - 1))
     total_weight = seats.agg(F.sum(F.col("nb_artists") - 1)).first()[0]
     level = _Level(seats, total_weight)
-    return level, level.division(_alone(strengths.toDF("node", "strength"))) if total_weight else None
+    alone = _alone(strengths.toDF("node", "strength"))
+    return level, level.division(alone) if total_weight else None
 
 
 def _alone(nodes: DataFrame) -> DataFrame:

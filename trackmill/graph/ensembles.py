@@ -1,9 +1,9 @@
 """Tracks with so many artists that these must not be paired with each other.
 
 Artists who are in exactly the same ensembles have exactly the same partners through them. That set
-of partners is their *circle*. It is never stored: each ensemble marks its members in a bitmap, 64 to
-a row, and a circle is the union of its ensembles' bitmaps. All stored tables are therefore at most
-as long as the credits, however the ensembles overlap.
+of partners is their *circle*. It is never stored: each ensemble marks its members in a bitmap, 64
+to a row, and a circle is the union of its ensembles' bitmaps. All stored tables are therefore at
+most as long as the credits, however the ensembles overlap.
 """
 
 from collections.abc import Sequence
@@ -81,7 +81,9 @@ class Ensembles:
         return pairs.join(ours.join(theirs, ["id", other], "left_semi"), pair, "left_anti")
 
     def _with_credits(self, rows: DataFrame) -> DataFrame:
-        return salted_join(self.credits, rows, ["artist_id"], spread_by="id", hot=self._busy_artists)
+        return salted_join(
+            self.credits, rows, ["artist_id"], spread_by="id", hot=self._busy_artists
+        )
 
     @cached_property
     def _members(self) -> DataFrame:
@@ -89,4 +91,6 @@ class Ensembles:
         artists = self.credits.groupBy("artist_id").agg(
             set_fingerprint("id").alias("circle"), F.max(F.struct("nb_artists", "id")).alias("home")
         )
-        return number_rows(artists, ["home", "artist_id"]).select("artist_id", "circle", "row_index")
+        return number_rows(artists, ["home", "artist_id"]).select(
+            "artist_id", "circle", "row_index"
+        )

@@ -2,9 +2,9 @@
 
 A partner from one track introduces the artists of their other tracks. The ``odds`` against such an
 introduction are those against a random walk taking it: the other artists on the first track, times
-the partner's shared tracks, times the other artists on the second. Each artist is offered exactly the
-strangers with the lowest odds, ties by id, and the best connected artists fill any places left. The
-rule is the same for duets and choirs, and for hubs and newcomers.
+the partner's shared tracks, times the other artists on the second. Each artist is offered exactly
+the strangers with the lowest odds, ties by id, and the best connected artists fill any places left.
+The rule is the same for duets and choirs, and for hubs and newcomers.
 
 Introductions are never listed. All who come to one partner, or to one ensemble, find the same
 ``ranking`` there, and read it only as far as it must hold enough strangers.
@@ -36,7 +36,9 @@ def suggest_partners(network: Network, count: int = 5) -> DataFrame:
     hubs = HotKeys(network.shared_credits, "artist_id")
     closest = network.meetings().groupBy("artist_id", "partner").agg(F.min(_others()).alias("odds"))
     busy = artists.toDF("partner", "nb_tracks")
-    steps = materialize(salted_join(closest, busy, ["partner"], spread_by="artist_id", hot=hubs), "steps")
+    steps = materialize(
+        salted_join(closest, busy, ["partner"], spread_by="artist_id", hot=hubs), "steps"
+    )
     via = steps.withColumn("factor", F.col("odds") * F.col("nb_tracks"))
 
     entries = [
@@ -52,9 +54,8 @@ def suggest_partners(network: Network, count: int = 5) -> DataFrame:
         entries, interests = entries + more_entries, interests + more_interests
 
     nb_links = steps.groupBy("artist_id").count()
-    readers = salted_join(
-        _stacked(interests, _INTEREST), nb_links, ["artist_id"], "left", spread_by="ranking", hot=hubs
-    )
+    readers = _stacked(interests, _INTEREST)
+    readers = salted_join(readers, nb_links, ["artist_id"], "left", spread_by="ranking", hot=hubs)
     readers = readers.select(*_INTEREST, (F.coalesce("count", F.lit(0)) + 1 + count).alias("depth"))
     offers = _read(materialize(readers, "readers"), _stacked(entries, _ENTRY), network.ensembles)
 
@@ -109,7 +110,9 @@ def _read(readers: DataFrame, entries: DataFrame, ensembles: Ensembles | None) -
     readers = materialize(readers, "placed-readers")
     members, others = (readers.where(F.col("circle").isNull() == alone) for alone in (False, True))
     kept = _beyond_circles(members, entries, ensembles)
-    for_members = leading_entries(members, kept, ["circle", "ranking"], _ORDER, spread_by="artist_id")
+    for_members = leading_entries(
+        members, kept, ["circle", "ranking"], _ORDER, spread_by="artist_id"
+    )
     return for_members.unionByName(_read(others, entries, None))
 
 
@@ -119,7 +122,9 @@ def _beyond_circles(members: DataFrame, entries: DataFrame, ensembles: Ensembles
     ranked = number_rows(entries, ["ranking", *_ORDER]).drop("total")
     spans = ranked.groupBy("ranking").agg(F.min("row_index"), F.max("row_index"))
     wanted = members.groupBy(*reading, "nb_partners").agg(F.max("depth").alias("depth"))
-    wanted = salted_join(wanted, spans.toDF("ranking", "first", "last"), ["ranking"], spread_by="circle")
+    wanted = salted_join(
+        wanted, spans.toDF("ranking", "first", "last"), ["ranking"], spread_by="circle"
+    )
     last = F.least("last", F.col("first") + F.col("nb_partners") + F.col("depth"))
     wanted = materialize(wanted.withColumn("last", last), "circle-readings")
 

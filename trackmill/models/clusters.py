@@ -32,7 +32,8 @@ def cluster_by_sound(
 ) -> Clustering:
     """Cluster tracks by standardised danceability, energy, tempo and logarithm of duration.
 
-    In the end, at most the share ``max_misplaced`` is nearer to another cluster's mean than its own.
+    In the end, at most the share ``max_misplaced`` is nearer to another cluster's mean than its
+    own.
     """
     known = unique_tracks(valid, ["decade", "popularity", *AUDIO_FEATURES])
     known = known.dropna(subset=list(DECIMAL_COLUMNS))

@@ -66,7 +66,9 @@ def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
     spellings = materialize(_spellings(acts), "spellings")
     # Nearly all spellings are unique, and their ids need no traits.
     shared = spellings.groupBy("spelling").count().where(F.col("count") > 1).drop("count")
-    alike = materialize(salted_join(spellings, shared, ["spelling"], spread_by="artist_id"), "alike")
+    alike = materialize(
+        salted_join(spellings, shared, ["spelling"], spread_by="artist_id"), "alike"
+    )
     traits = materialize(traits.join(alike, "artist_id", "left_semi"), "traits")
     nb_genres = traits.groupBy("artist_id").agg(F.count_if("is_genre").alias("nb_genres"))
     suspects = acts.join(alike, "artist_id", "left_semi").join(nb_genres, "artist_id", "left")
@@ -131,12 +133,14 @@ def _traits(artists: DataFrame, credits: DataFrame, nb_acts: int) -> DataFrame:
     """A hash of each artist's genres, however written, and of each set of partners on a track."""
     genre = F.regexp_replace(F.lower("genre"), r"[^\p{L}\p{N},]", "")
     genres = artist_genres(artists).withColumn("genre", F.explode(F.split(genre, ",")))
-    genres = genres.where(F.col("genre") != "").select("artist_id", F.xxhash64("genre"), F.lit(True))
+    genres = genres.where(F.col("genre") != "").select(
+        "artist_id", F.xxhash64("genre"), F.lit(True)
+    )
 
     line_ups = credits.groupBy("id").agg(F.bit_xor(F.xxhash64("artist_id")).alias("line_up"))
-    company = F.col("line_up").bitwiseXOR(F.xxhash64("artist_id")).alias("trait")
-    kept = salted_join(credits, line_ups, ["id"], spread_by="artist_id").select("artist_id", company)
-    kept = materialize(kept.where(F.col("trait") != 0).distinct(), "company")
+    company = F.col("line_up").bitwiseXOR(F.xxhash64("artist_id"))
+    kept = salted_join(credits, line_ups, ["id"], spread_by="artist_id").where(company != 0)
+    kept = materialize(kept.select("artist_id", company.alias("trait")).distinct(), "company")
     telling = kept.groupBy("trait").count()
     telling = telling.where(F.col("count").between(2, 2 + MAX_COMPANY_SHARE * nb_acts))
     companies = salted_join(kept, telling, ["trait"], spread_by="artist_id")

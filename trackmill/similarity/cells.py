@@ -1,8 +1,8 @@
 """Cutting a table of points into any number of cells of similar population.
 
-Space is cut in tiers. In each, tasks cut every cell so far into up to 64, at the medians of a sample
-of its points. A tier is a table with the walls of each such cell, which points meet by a join, so no
-process ever holds all the walls or all the samples.
+Space is cut in tiers. In each, tasks cut every cell so far into up to 64, at the medians of a
+sample of its points. A tier is a table with the walls of each such cell, which points meet by a
+join, so no process ever holds all the walls or all the samples.
 """
 
 import math
@@ -37,7 +37,9 @@ class Cells:
             depth = min(self._depth - above, _TIER_DEPTH)
             wanted = _SAMPLE_PER_CELL << (above + depth)
             sample = points.select("id", "point").sample(wanted / max(wanted, nb_points), seed=0)
-            self._tiers.append((depth, materialize(_walls(self.homes(sample), depth), "cell-walls")))
+            self._tiers.append(
+                (depth, materialize(_walls(self.homes(sample), depth), "cell-walls"))
+            )
 
     def homes(self, points: DataFrame) -> DataFrame:
         """Add the ``cell`` that holds each point."""
@@ -59,10 +61,14 @@ class Cells:
             else:
                 # The first tier is a single row.
                 top = walls.first()
-                met = rows.withColumns({part: F.lit(top and top[part]) for part in ("axes", "cuts")})
+                met = rows.withColumns(
+                    {part: F.lit(top and top[part]) for part in ("axes", "cuts")}
+                )
             # A cell that the sample missed is cut anywhere.
             anywhere = F.array_repeat(F.lit(0).cast("byte"), 2**depth)
-            met = met.select(*rows.columns, *(F.coalesce(n, anywhere).alias(n) for n in ("axes", "cuts")))
+            met = met.select(
+                *rows.columns, *(F.coalesce(n, anywhere).alias(n) for n in ("axes", "cuts"))
+            )
             rows = met.mapInArrow(_descent(depth, with_neighbours), rows.schema.toNullable())
         return rows
 
@@ -72,7 +78,9 @@ def _walls(sample: DataFrame, depth: int) -> DataFrame:
         tree = KdTree.build(matrix(held["point"]), 2**depth)
         return pa.table({"cell": held["cell"][:1], "axes": [tree.axes], "cuts": [tree.cuts]})
 
-    return sample.groupBy("cell").applyInArrow(cut, "cell int, axes array<byte>, cuts array<double>")
+    return sample.groupBy("cell").applyInArrow(
+        cut, "cell int, axes array<byte>, cuts array<double>"
+    )
 
 
 def _descent(depth: int, with_neighbours: bool):

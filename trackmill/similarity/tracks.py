@@ -28,7 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FEATURE_UNITS = {"danceability": 1, "energy": 1, "tempo": 200, "duration_ms": 600_000}
 
 _FOUND = "found array<struct<distance: double, neighbour_id: string>>"
-_SEARCHED = f"id string, point array<double>, needs_search boolean, cell int, {_FOUND}, radius double"
+_SEARCHED = (
+    f"id string, point array<double>, needs_search boolean, cell int, {_FOUND}, radius double"
+)
 
 
 def similar_tracks(valid: DataFrame, count: int = 5) -> DataFrame:

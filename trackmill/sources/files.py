@@ -39,7 +39,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full address, which means the same to programs without the session's settings."""
+    """``path`` as a full address, which does not depend on the session's settings."""
     file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

@@ -20,9 +20,13 @@ class StreamedScores(DeliveryLog):
         model = LinearModel.load(self.spark, model_folder)
 
         def scored(fresh: DataFrame) -> DataFrame:
-            delivered = catalogue.select("id").join(fresh.select("id").distinct(), "id", "left_semi")
+            delivered = catalogue.select("id").join(
+                fresh.select("id").distinct(), "id", "left_semi"
+            )
             known = delivered.distinct().withColumn("is_new", F.lit(False))
             rows = predict_deliveries(fresh, artists, model).join(known, "id", "left")
-            return rows.fillna(True).select("delivery_id", "id", "is_new", "popularity", "predicted")
+            return rows.fillna(True).select(
+                "delivery_id", "id", "is_new", "popularity", "predicted"
+            )
 
         return landing.feed(self.spark, lambda batch: self.append(batch, scored))
