@@ -9,8 +9,8 @@ from trackmill.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER
 from trackmill.llm.tokenizer import Encoder, Tokenizer, tokenizer_file
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x0c\x1c\x85\xa0   　́aZ9'!éΣİß日あ😀",
-    *("  ", "'s", "'ll", "word", "<|endoftext|>", "<|startoftext|>"),
+    *" \t\n\r\x0b\x0c\x1c\x85\xa0   \u3000\u0301aZ9'!éΣİß日あ😀",
+    *("  ", "'s", "'ll", "word", " Word", " ǅʰ", ".", ",", "$", "<|endoftext|>", "<|startoftext|>"),
 ]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 
@@ -31,6 +31,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name, as_text, monkeyp
     library = tokenizers.Tokenizer.from_file(str(tokenizer_file(name)))
     library.encode_special_tokens = as_text
     encoder = Encoder(Tokenizer.from_file(tokenizer_file(name), 2, special_tokens_as_text=as_text))
+    assert encoder._cuts_words
 
     @settings(max_examples=200, deadline=None, database=None)
     @given(TEXTS)

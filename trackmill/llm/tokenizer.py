@@ -16,8 +16,14 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_CALL = 1 << 16
+# Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_CLOSING_MARKS = b".,;:!?#$%&*"
 # White space of every kind beside letters, digits, marks and punctuation.
-_PROBE = " It's  a\ttest,\n\nof 12 Étés ́   and 日本 \r\n 's !  "
+_PROBE = (
+    " It's  a\ttest,\n\nof 12 Étés \u0301   and 日本 \r\n 's !"
+    f" camelCase? e.g.'s ΟΣ x.\n{_LETTERS} {_LETTERS[::-1]}!!  "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -49,9 +55,10 @@ class Tokenizer:
 class Encoder:
     """Encodes texts within one task.
 
-    Most tokenizers never join a word with the white space after it. Their texts are cut there, and
-    only the words that the task has not met yet go through the library. A tokenizer whose ids for a
-    probe text change with those cuts is given whole texts.
+    Most tokenizers never join a word with the white space or the mark after it. Their texts are cut
+    there, and only the words that the task has not met yet are encoded. A plain word of letters
+    goes straight to the tokenizer's model, spelled as the library spells each letter. A tokenizer
+    whose ids for a probe text change by these shortcuts is given whole texts instead.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -64,10 +71,12 @@ class Encoder:
         self._end_id = tokenizer.end_id
         self.largest_id = max(*self._library.get_vocab().values(), tokenizer.end_id)
 
-        probe = arrays.as_bytes(pa.array([_PROBE]))
-        content, bounds = arrays.flat_bytes(probe)
-        by_word, _ = self._run_library(arrays.binary_array(content, _word_cuts(content, bounds)))
-        self._cuts_words = np.array_equal(by_word, self._run_library(probe)[0])
+        self._spellings = _model_spellings(self._library)
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        probe = arrays.as_bytes(pa.array([" x".join([*added, *added, _PROBE])]))
+        self._cuts_words = True
+        self._forget()
+        self._cuts_words = np.array_equal(self.encode(probe)[0][:-1], self._run_library(probe)[0])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,15 +100,28 @@ class Encoder:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new_words = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        ids, bounds = self._run_library(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
-        self._ids = np.append(self._ids, ids)
+        new = np.flatnonzero(places < 0)
+        is_plain = np.zeros(len(new), bool)
+        if self._cuts_words and self._spellings:
+            strings = words.take(new).view(pa.large_string())
+            letters = "".join(map(chr, self._spellings)).replace(" ", "")
+            is_plain = np.asarray(pc.match_substring_regex(strings, f"^ [{letters}]+$"))
+        for rows, run in ((new[is_plain], self._run_model), (new[~is_plain], self._run_library)):
+            places[rows] = len(self._words) + np.arange(len(rows))
+            ids, bounds = run(words.take(rows))
+            self._words = pa.concat_arrays([self._words, words.take(rows)])
+            self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+            self._ids = np.append(self._ids, ids)
         return places
 
+    def _run_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelled = arrays.flat_bytes(words)[0].tobytes().decode().translate(self._spellings)
+        ids, bounds = [], [0]
+        for tokens in map(self._library.model.tokenize, spelled.split("\0")[1:]):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        return np.array(ids, "<u4"), np.array(bounds)
+
     def _run_library(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids: list[list[int]] = []
         for rows in arrays.slices(words, _BYTES_PER_CALL):
@@ -110,8 +132,23 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), "<u4"), arrays.bounds_of(lengths)
 
 
+def _model_spellings(library: tokenizers.Tokenizer) -> dict[int, str]:
+    """What the model sees of each letter within a word, and of the space before it, after a NUL."""
+
+    def pieces(text: str) -> list[str]:
+        text = library.normalizer.normalize_str(text) if library.normalizer is not None else text
+        return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+
+    if library.pre_tokenizer is None:
+        return {}
+    start = "".join(pieces(" a"))
+    seen = {ord(letter): pieces(f" a{letter}a") for letter in _LETTERS}
+    spellings = {code: word[0][len(start) : -1] for code, word in seen.items() if len(word) == 1}
+    return spellings and {ord(" "): f"\0{start[:-1]}", **spellings}
+
+
 def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the places where white space follows another character."""
+    """The bounds of the texts, and where white space follows a character or a mark a letter."""
     space = arrays.is_space(content)
     # Unicode's further spaces begin with 0xC2 or 0xE1 to 0xE3, so no cut follows such characters.
     ends_visible = (content > 0x20) & (content < 0x7F)
@@ -119,5 +156,8 @@ def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ends_visible[2:] |= (content[:-2] == 0xE0) | (content[:-2] >= 0xE4) & (content[:-2] < 0xF0)
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & space[1:]
+    is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
+    is_mark = np.isin(content, np.frombuffer(_CLOSING_MARKS, np.uint8), kind="sort")
+    is_cut[1:-1] |= is_letter[:-1] & is_mark[1:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
