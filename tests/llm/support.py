@@ -39,7 +39,7 @@ def odd_rows():
         (2, ""),
         (3, " \t\r\n\x0b\x0c "),
         (4, "One"),
-        (5, "ÀB cd Ef  日本語 😀 İK ﻿\x00 x\x1fy <|endoftext|> it's\r\n"),
+        (5, "ÀB cd Ef  日本語 😀 İK \ufeff\x00 x\x1fy <|endoftext|> it's\r\n"),
         (6, long_text),
         (7, "z" * 9_000),
         (8, "la " * 3_000),

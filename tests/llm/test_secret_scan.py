@@ -109,7 +109,7 @@ def test_harmless_strings_are_left_alone(spark):
 
 def test_redaction_replaces_secrets_and_nothing_else(spark):
     edits = {
-        f'﻿😀 token = "{HEX}" é {MIXED}﻿!': '﻿😀 token = "#" é #﻿!',
+        f'\ufeff😀 token = "{HEX}" é {MIXED}\ufeff!': '\ufeff😀 token = "#" é #\ufeff!',
         HEX: "#",
         f"{ACCESS} and password: hunter2hunter2": "# and password: #",
         f"secret=zz.{HEX}.zz.{HEX} end": "secret=# end",
