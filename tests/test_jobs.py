@@ -3,6 +3,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     artist,
@@ -127,6 +128,20 @@ def test_a_failed_write_leaves_the_last_good_folder(spark, tmp_path):
     assert dict(stored.dtypes)["rank_in_decade"] == "bigint"
 
 
+def test_enrich_reads_the_bronze_tracks_only_twice(spark, like_a_cluster, tmp_path, monkeypatch):
+    bronze, nb_read = str(tmp_path / "bronze"), spark.sparkContext.accumulator(0)
+    write_bronze(tracks_of(spark, TRACKS[:50]), artists_of(spark, ARTISTS), bronze, DAY)
+    counted = F.udf(lambda: nb_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_and_count(session, root, dataset, day):
+        rows = read_bronze(session, root, dataset, day)
+        return rows.where(counted()) if dataset == "tracks" else rows
+
+    monkeypatch.setattr("trackmill.plans.enrich.read_bronze", read_and_count)
+    enrich(spark, bronze, str(tmp_path / "silver"), DAY)
+    assert nb_read.value == 2 * 50
+
+
 def test_an_empty_day_empties_the_marts(spark, site, capsys):
     ingest(spark, site.csv, site.database, site.bronze, DAY)
     enrich(spark, site.bronze, site.silver, DAY, ingested_on=DAY)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackmill.catalogue import silver
 from trackmill.catalogue.artists import artist_dimension
-from trackmill.catalogue.tracks import in_covered_decade, valid_tracks
+from trackmill.catalogue.tracks import in_covered_decade, is_hit, valid_tracks
 from trackmill.marts import definitions
 from trackmill.marts.definitions import CORE_FEATURES, TOP_TRACKS_LIMIT
 from trackmill.operators.means import group_sums, means_of_sums
@@ -30,7 +30,7 @@ def top_tracks(raw_tracks: DataFrame, artists: DataFrame) -> DataFrame:
     # The cut may run through the rows of one id. These start behind the mart's last place, unless
     # they are more than half of the leaders; only then do all tracks compete.
     crowding = leaders.groupBy("id").count().where(F.col("count") > TOP_TRACKS_LIMIT)
-    contenders = leaders if crowding.isEmpty() else tracks
+    contenders = leaders if crowding.isEmpty() else tracks.where(is_hit())
     return definitions.top_tracks(silver.attach_artists(contenders, artists))
 
 

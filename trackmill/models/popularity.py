@@ -47,14 +47,14 @@ def predict_popularity(valid: DataFrame, artists: DataFrame) -> Scored:
     tracks, model = _popularity_model(valid, artists)
     rows = tracks.select("id", "is_held_out", "popularity", _predicted(model).alias("predicted"))
 
-    def error(guess: Column) -> Column:
-        return F.sqrt(F.avg((F.col("popularity") - guess) ** 2))
-
-    training_mean = tracks.where(~F.col("is_held_out")).agg(F.avg("popularity")).first()[0]
-    errors = rows.where("is_held_out").agg(
-        F.count("*").alias("nb_held_out"),
-        error(F.col("predicted")).alias("rmse"),
-        error(F.lit(training_mean)).alias("baseline_rmse"),
+    held_out, popularity = F.col("is_held_out"), F.col("popularity")
+    tested = F.when(held_out, popularity)
+    # The error of a constant guess is made of the spread and of how far it is from the mean.
+    bias = F.avg(tested) - F.avg(F.when(~held_out, popularity))
+    errors = rows.agg(
+        F.count(tested).alias("nb_held_out"),
+        F.sqrt(F.avg((tested - F.col("predicted")) ** 2)).alias("rmse"),
+        F.sqrt(F.var_pop(tested) + bias**2).alias("baseline_rmse"),
     )
     report = errors.first().asDict()
     log.info("popularity model: %s", report)

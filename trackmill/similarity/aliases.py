@@ -93,7 +93,8 @@ def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
     # An id without genres keeps only its best link, or it could join two namesakes.
     has_genres, theirs = F.col("own.nb_genres") > 0, F.col("anchor.nb_genres")
     bare = linked.where(~has_genres).withColumn("their_genres", theirs)
-    best = first_per_key(bare, ["a"], [descending("points"), descending("their_genres"), "b"], "ab")
+    order = [descending("points"), descending("their_genres"), "b"]
+    best = first_per_key(bare, ["a"], order, ["a", "b"])
     return linked.where(has_genres & (theirs > 0)).select("a", "b").union(best)
 
 
