@@ -47,7 +47,8 @@ def find_benchmark_items(
 
     ``n_matched`` of the item's tokens were found, which is its ``coverage``, and ``n_changed`` of
     those with another value. ``row_key`` tells documents with a null or repeated id apart; rows
-    that are equal in id and text are reported once. Null and empty texts match nothing.
+    that are equal in id and text are reported once. Null and empty texts match nothing. Long texts
+    are read whole, further columns are ignored, and if either table is empty there are no rows.
     """
     rules = rules or MatchRules()
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()

@@ -30,6 +30,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     detections, or 0. Of two rules with equal evidence, the earlier has priority.
 
     A null or empty text has no words and no labels. Each row is scanned alone, whatever its id.
+    Long texts are read whole, further columns are ignored, and an empty table gives no rows.
     """
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     spaced = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), _SEPARATORS, " ")

@@ -36,7 +36,8 @@ def find_near_duplicates(
     Documents are linked if the Jaccard similarity of their ``n_shingles`` shingles is at least
     ``threshold``, and the one that names its group is ``kept``. A text without words is linked with
     nothing. Rows that share an id are each judged by their own text. A row without an id is linked
-    with nothing, has no ``component_id`` and is kept.
+    with nothing, has no ``component_id`` and is kept. Long texts are read whole, further columns
+    are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(documents, shingle_words, threshold, forest or Forest())
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")

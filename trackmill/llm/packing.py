@@ -52,7 +52,8 @@ def cut_into_pieces(
 
     A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids,
     and those ``ids`` as little-endian 32-bit numbers. A null or empty text is one piece with just
-    the end id. Rows with null or repeated ids are cut like all others.
+    the end id. Rows with null or repeated ids are cut like all others. Long texts are read whole,
+    further columns are ignored, and an empty table gives no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

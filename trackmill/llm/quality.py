@@ -45,7 +45,8 @@ def measure_quality(documents: DataFrame, rules: QualityRules | None = None) ->
     share inside repeated n-grams for each n of the rules, ascending. ``failed_rule`` names the
     first rule that the text breaks.
 
-    A null or empty text has no words and so fails. Each row is judged alone, whatever its id.
+    A null or empty text has no words and so fails. Each row is judged alone, whatever its id. Long
+    texts are read whole, further columns are ignored, and an empty table gives no rows.
     """
     measured = ids_and_texts(documents).select("doc_id", _measures(rules).alias("measures"))
     return measured.select("doc_id", "measures.*")

@@ -76,7 +76,8 @@ def score_documents(
 
     ``score`` is the subword model's and ``base_score`` the baseline's. ``n_known`` of the text's
     ``n_tokens`` occur among the ``train_tokens``. A null or empty text is just the end token, and
-    each row is scored alone, whatever its id.
+    each row is scored alone, whatever its id. Long texts are read whole, further columns are
+    ignored, and an empty table gives no rows.
 
     Frequent words are looked up where the texts are, and only the others are joined with the
     counts, so ``frequent_word_bytes`` changes the cost and not the result.

@@ -105,7 +105,8 @@ def find_secrets(text: Column, rules: EntropyRules | None = None) -> Column:
 def scan_secrets(documents: DataFrame, rules: EntropyRules | None = None) -> DataFrame:
     """One row for each row of ``documents``: ``doc_id`` and the ``secrets`` in its text.
 
-    A null or empty text has none. Each row is scanned alone, whatever its id.
+    A null or empty text has none. Each row is scanned alone, whatever its id. Long texts are read
+    whole, further columns are ignored, and an empty table gives no rows.
     """
     secrets = find_secrets(F.col("text"), rules)
     return ids_and_texts(documents).select("doc_id", secrets.alias("secrets"))
@@ -116,7 +117,7 @@ def redact_secrets(
 ) -> DataFrame:
     """``documents`` with ``redaction`` in place of each secret, or of several that overlap.
 
-    A text without secrets stays as it is, and so does a null.
+    A text without secrets stays as it is, and so does a null. So do all rows and all other columns.
     """
 
     def redact(secrets: Column) -> Column:

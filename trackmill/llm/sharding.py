@@ -81,7 +81,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     The name is ``b`` and the bits of the bucket, such as ``b0110``. A null text has no bytes. Rows
     with the same id, or with none, share a bucket; if they exceed the limit they are dealt to
     overflow pages, such as ``b0110-2``. Only a text that is over the limit on its own leaves its
-    shard too large.
+    shard too large. All other columns pass through, and an empty table has no shards.
     """
     directory = build_directory(documents, max_bytes)
     rows = documents.select(F.struct("*").alias("it"), _size().alias("n_bytes"))

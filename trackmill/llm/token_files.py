@@ -48,7 +48,8 @@ def write_token_files(
 
     ``folder`` must be reachable from all executors and hold no manifest yet. A null or empty text
     is just the end id. Rows without an id come first, and rows that share one are all written, in
-    the order of a hash of their texts.
+    the order of a hash of their texts. A long text runs over several frames, further columns are
+    ignored, and an empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/{MANIFEST}"):
