@@ -33,6 +33,7 @@ _LANES = 64
 _SETTLED = _LANES
 _FIELDS = ("doc_id", "variant", "start", "length", "lane")
 _SPANS = "array<struct<start: long, end: long>>"
+_REPEATED = "doc_id long, variant long, start long, end long"
 
 
 def remove_repeats(
@@ -63,11 +64,11 @@ def remove_repeats(
     spans = (
         sources.mapInArrow(partial(_parcels, router), "bucket int, fields binary, content binary")
         .repartitionById(nb_buckets, F.col("bucket"))
-        .mapInArrow(partial(_repeated_spans, min_bytes), f"doc_id long, variant long, spans {_SPANS}")
+        .mapInArrow(partial(_repeated_spans, min_bytes), _REPEATED)
     )
     with short_lived_shuffles(documents.sparkSession):
         by_text = materialize(spans, "repeated-spans").groupBy("doc_id", "variant")
-        gathered = by_text.agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        gathered = by_text.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         merged = F.arrow_udf(_merged, _SPANS)("spans")
         removed = materialize(gathered.withColumn("spans", merged), "removed-spans")
 
@@ -164,11 +165,8 @@ def _repeated_spans(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
     order = np.argsort(rows)
     rows = rows[order]
-    spans = arrays.struct_array(start=starts[rows] + begins[order], end=starts[rows] + ends[order])
-    texts = arrays.run_bounds(arrays.changes(doc_ids[rows], variants[rows]))
-    firsts = rows[texts[:-1]]
-    owner = {"doc_id": doc_ids[firsts], "variant": variants[firsts]}
-    yield pa.record_batch(owner | {"spans": arrays.list_array(spans, texts)})
+    columns = [doc_ids[rows], variants[rows], starts[rows] + begins[order], starts[rows] + ends[order]]
+    yield pa.record_batch(columns, ["doc_id", "variant", "start", "end"])
 
 
 def _later_windows(
