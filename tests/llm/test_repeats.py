@@ -78,13 +78,14 @@ def test_other_lengths_on_texts_of_two_letters(spark, length):
 
 def test_a_phrase_in_every_document_is_spread_over_the_buckets(spark):
     phrase = "all rights are reserved by the owners"
-    rows = [(number, f"{prose(number, 3)}{phrase}{prose(number % 700, 3)}") for number in range(3_000)]
+    rows = [
+        (number, f"{prose(number, 3)}{phrase}{prose(number % 700, 3)}") for number in range(3_000)
+    ]
     documents, texts = documents_of(spark, rows), pa.array([text for _, text in rows])
 
     def largest_share(router):
-        segments = router.segments(texts)
-        nb_windows = [len(content) - 49 for content in segments["content"].to_pylist()]
-        loads = np.bincount((segments["route"].to_numpy() % 64).astype(int), nb_windows)
+        _, lengths, routes = router.segments(texts)
+        loads = np.bincount((routes % 64).astype(int), lengths - 49)
         return loads.max() / loads.sum()
 
     plain = Router(50, 64)

@@ -1,8 +1,8 @@
 """Removing every passage that an earlier document already has (Lee et al., 2022).
 
-The suffixes of the corpus are sorted only as deep as the shortest passage that counts, so the groups
-that stay tied are exactly the repeated windows. :mod:`trackmill.llm.windows` deals the suffixes to
-tasks and :mod:`trackmill.llm.radix` sorts them there. Bytes are compared, never hashes.
+The suffixes of the corpus are sorted only as deep as the shortest passage that counts, so the
+groups that stay tied are exactly the repeated windows. :mod:`trackmill.llm.windows` deals the
+suffixes to tasks and :mod:`trackmill.llm.radix` sorts them there. Bytes are compared, never hashes.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trackmill.llm import arrays
 from trackmill.llm.corpus import ids_and_texts
 from trackmill.llm.radix import equal_windows
-from trackmill.llm.windows import CACHED_BYTES, Router
+from trackmill.llm.windows import Router
 from trackmill.operators.metrics import parallelism
 from trackmill.workspace import materialize, short_lived_shuffles
 
@@ -28,10 +28,13 @@ MIN_PASSAGE_BYTES = 50
 BUCKET_BYTES = 16 << 20
 
 _PARCELLED_BYTES = 8 << 20
+_SEGMENTS_AT_ONCE = 1 << 14
 # A bucket is sorted in lanes that fit the processor's cache. One more holds what needs no sorting.
 _LANES = 64
 _SETTLED = _LANES
-_FIELDS = ("doc_id", "variant", "start", "length", "lane")
+_SEGMENT = np.dtype(
+    [("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i4"), ("lane", "u1")]
+)
 _SPANS = "array<struct<start: long, end: long>>"
 _REPEATED = "doc_id long, variant long, start long, end long"
 
@@ -46,7 +49,8 @@ def remove_repeats(
     A run may end within a character, so ``kept`` is binary.
 
     A null or empty text has no bytes. Rows with the same id take nothing from each other, and a row
-    without an id neither loses bytes nor makes others lose any.
+    without an id neither loses bytes nor makes others lose any. Long texts are read whole, further
+    columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_texts(documents)
     nb_bytes, nb_ids, nb_distinct_ids = texts.agg(
@@ -84,74 +88,68 @@ def remove_repeats(
 
 def _parcels(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut texts into segments, and compress those for one bucket together."""
-    compressor = zstandard.ZstdCompressor()
     for batch in arrays.sliced_batches(batches, _PARCELLED_BYTES):
-        segments = _addressed_segments(router, batch)
-        buckets = segments["bucket"].to_numpy()
-        fields = np.array([segments[name].to_numpy() for name in _FIELDS], "<i8")
-        # Equal bytes of the numbers lie together, which compresses far better.
-        planes = fields.view(np.uint8).reshape(len(_FIELDS), len(buckets), 8).transpose(0, 2, 1)
-        content, bounds = arrays.flat_bytes(segments["content"])
-        cuts = arrays.run_bounds(arrays.changes(buckets))
-        if len(buckets):
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[cuts[:-1]].astype(np.int32),
-                    "fields": [
-                        compressor.compress(planes[..., a:b].tobytes()) for a, b in pairwise(cuts)
-                    ],
-                    "content": [compressor.compress(content[a:b]) for a, b in pairwise(bounds[cuts])],
-                }
-            )
-
-
-def _addressed_segments(router: Router, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The segments of a batch, each with its ``bucket`` and ``lane``, in order of bucket.
-
-    A segment that the batch also has under a smaller id is settled as repeated. It travels without
-    its content and by its id, so that no bucket receives all copies of a common passage.
+        content, bounds = arrays.flat_bytes(batch["text"])
+        starts, lengths, routes = router.segments(batch["text"])
+        buckets = routes // _LANES % router.nb_buckets
+        order = np.argsort(buckets.astype(np.min_scalar_type(router.nb_buckets)), kind="stable")
+        for first in range(0, len(order), _SEGMENTS_AT_ONCE):
+            chosen = order[first : first + _SEGMENTS_AT_ONCE]
+            rows = np.searchsorted(bounds, starts[chosen], "right") - 1
+            owner = (batch[name].to_numpy()[rows] for name in ("doc_id", "variant"))
+            place = (starts[chosen] - bounds[rows], lengths[chosen], routes[chosen] % _LANES)
+            segments = np.rec.fromarrays([*owner, *place], dtype=_SEGMENT)
+            copied = content[arrays.spread(starts[chosen], lengths[chosen])]
+            yield from _thinned(buckets[chosen], segments, copied)
+
+
+def _thinned(
+    buckets: np.ndarray, segments: np.ndarray, content: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Parcels in which segments that stand here under a smaller id too are settled as repeated.
+
+    Those travel without their content and to any bucket, so that no bucket receives all copies of a
+    common passage.
     """
-    parts = []
-    for texts in arrays.sliced_batches([batch], CACHED_BYTES):
-        part = router.segments(texts["text"])
-        for name in ("doc_id", "variant"):
-            part = part.append_column(name, texts[name].take(part["row"]))
-        parts.append(part)
-    segments = pa.concat_batches(parts)
-    parts.clear()
-
-    doc_ids = segments["doc_id"].to_numpy()
-    codes = segments["content"].dictionary_encode().indices.to_numpy()
+    contents = arrays.binary_array(content, arrays.bounds_of(segments["length"]))
+    codes = contents.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(codes), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, doc_ids)
-    is_settled = doc_ids > earliest[codes]
-
-    routes = np.where(is_settled, arrays.scramble(doc_ids), segments["route"].to_numpy())
-    buckets = (routes // _LANES % router.nb_buckets).astype(np.min_scalar_type(router.nb_buckets))
-    order = np.argsort(buckets, kind="stable")
-    addressed = {
-        "bucket": buckets,
-        "lane": np.where(is_settled, _SETTLED, routes % _LANES),
-        "length": pc.binary_length(segments["content"]),
-        **{name: segments[name] for name in ("doc_id", "variant", "start")},
-    }
-    content = segments["content"].take(pa.array(order, mask=is_settled[order]))
-    return pa.record_batch(addressed).take(order).append_column("content", content)
+    np.minimum.at(earliest, codes, segments["doc_id"].copy())
+    is_open = segments["doc_id"] == earliest[codes]
+    yield _compressed(buckets[is_open], segments[is_open], contents.filter(is_open))
+    if len(settled := segments[~is_open]):
+        settled["lane"] = _SETTLED
+        anywhere = arrays.scramble(settled["doc_id"][:1]) >> 33
+        yield _compressed(anywhere.repeat(len(settled)), settled, pa.nulls(len(settled)))
+
+
+def _compressed(buckets: np.ndarray, segments: np.ndarray, contents: pa.Array) -> pa.RecordBatch:
+    compress = zstandard.ZstdCompressor().compress
+    # Equal bytes of the numbers lie together, which compresses far better.
+    planes = np.asarray(segments).view(np.uint8).reshape(len(segments), -1).T
+    content, bounds = arrays.flat_bytes(contents)
+    cuts = arrays.run_bounds(arrays.changes(buckets))
+    return pa.record_batch(
+        {
+            "bucket": buckets[cuts[:-1]].astype(np.int32),
+            "fields": [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(cuts)],
+            "content": [compress(content[start:stop]) for start, stop in pairwise(bounds[cuts])],
+        }
+    )
 
 
 def _repeated_spans(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans of each text that the windows of one bucket show to be repeated."""
-    decompressor = zstandard.ZstdDecompressor()
-    planes, received = [], bytearray()
+    decompress = zstandard.ZstdDecompressor().decompress
+    records, received = bytearray(), bytearray()
     for batch in batches:
         for fields, content in zip(batch["fields"], batch["content"], strict=True):
-            plain = np.frombuffer(decompressor.decompress(fields.as_buffer()), np.uint8)
-            planes.append(plain.reshape(len(_FIELDS), 8, -1).transpose(0, 2, 1))
-            received += decompressor.decompress(content.as_buffer())
-    if not planes:
-        return
-    planes = np.ascontiguousarray(np.concatenate(planes, axis=1))
-    doc_ids, variants, starts, lengths, lanes = planes.view("<i8")[..., 0]
+            planes = np.frombuffer(decompress(fields.as_buffer()), np.uint8)
+            records += planes.reshape(_SEGMENT.itemsize, -1).T.tobytes()
+            received += decompress(content.as_buffer())
+    segments = np.frombuffer(records, _SEGMENT)
+    doc_ids, variants, starts, lengths, lanes = (segments[name] for name in _SEGMENT.names)
+    lanes = lanes.copy()
     places = arrays.bounds_of(lengths * (lanes != _SETTLED))
 
     settled = np.flatnonzero(lanes == _SETTLED)
@@ -165,14 +163,14 @@ def _repeated_spans(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
     order = np.argsort(rows)
     rows = rows[order]
-    columns = [doc_ids[rows], variants[rows], starts[rows] + begins[order], starts[rows] + ends[order]]
-    yield pa.record_batch(columns, ["doc_id", "variant", "start", "end"])
+    spans = {"start": starts[rows] + begins[order], "end": starts[rows] + ends[order]}
+    yield pa.record_batch({"doc_id": doc_ids[rows], "variant": variants[rows], **spans})
 
 
 def _later_windows(
     content: np.ndarray, lengths: np.ndarray, doc_ids: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each run of windows that a smaller id has too: its segment, and its begin and end in there."""
+    """Each run of windows that a smaller id has too: its segment, and where it lies in that."""
     bounds = arrays.bounds_of(lengths)
     segment_at = arrays.owners(bounds)
     tied, groups = equal_windows(content, arrays.window_starts(bounds, min_bytes), min_bytes)

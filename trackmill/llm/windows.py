@@ -10,13 +10,12 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays
 
-CACHED_BYTES = 1 << 17
+_CACHED_BYTES = 1 << 17
 _SAMPLED_SHARE = 0.01
 
 
@@ -24,7 +23,7 @@ _SAMPLED_SHARE = 0.01
 class Router:
     """Routes windows of ``length`` bytes to ``nb_buckets`` buckets, by their content alone.
 
-    A window whose anchor is among ``hot_anchors`` is routed by a hash of all its bytes instead.
+    A window whose anchor is among the sorted ``hot_anchors`` is routed by a hash of all its bytes.
     """
 
     length: int
@@ -38,8 +37,9 @@ class Router:
         """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in arrays.sliced_batches(batches, CACHED_BYTES):
-                _, nb_windows, anchors = self._runs(*arrays.flat_bytes(batch["text"]))
+            for batch in arrays.sliced_batches(batches):
+                _, lengths, anchors = self.segments(batch["text"])
+                nb_windows = lengths - self.length + 1
                 yield pa.record_batch({"anchor": anchors.view(np.int64), "windows": nb_windows})
 
         hot = (
@@ -50,23 +50,21 @@ class Router:
             .agg(F.sum("windows").alias("windows"))
             .where(F.col("windows") > _SAMPLED_SHARE * nb_bytes / (2 * self.nb_buckets))
         )
-        return replace(self, hot_anchors=hot.toArrow()["anchor"].to_numpy().view(np.uint64))
+        anchors = hot.toArrow()["anchor"].to_numpy().view(np.uint64)
+        return replace(self, hot_anchors=np.sort(anchors))
 
-    def segments(self, texts: pa.Array) -> pa.RecordBatch:
-        """Each run of windows with one ``route``: its text's ``row``, ``start`` and ``content``."""
+    def segments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start among all bytes of ``texts``, length and route of each run of windows."""
         content, bounds = arrays.flat_bytes(texts)
-        starts, nb_windows, keys = self._runs(content, bounds)
-        rows = np.searchsorted(bounds, starts, "right") - 1
-        lengths = nb_windows + self.length - 1
-        copied = content[arrays.spread(starts, lengths)]
-        return pa.record_batch(
-            {
-                "row": rows,
-                "start": starts - bounds[rows],
-                "route": arrays.scramble(keys),
-                "content": arrays.binary_array(copied, arrays.bounds_of(lengths)),
-            }
-        )
+        parts = []
+        # Stretches overlap by all but one byte of a window, so a huge text takes little memory.
+        for first in range(0, len(content) + 1, _CACHED_BYTES):
+            stretch = content[first : first + _CACHED_BYTES + self.length - 1]
+            cuts = np.unique(np.clip(bounds - first, 0, len(stretch)))
+            starts, nb_windows, keys = self._runs(stretch, cuts)
+            parts.append((first + starts, nb_windows + self.length - 1, keys))
+        starts, lengths, keys = map(np.concatenate, zip(*parts, strict=True))
+        return starts, lengths, arrays.scramble(keys)
 
     def _runs(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, number of windows and key of each run of windows with equal keys."""
@@ -93,7 +91,8 @@ class Router:
             covered += step
         if len(self.hot_anchors):
             runs = arrays.run_bounds(arrays.changes(keys))
-            in_hot_run = pc.is_in(keys[runs[:-1]], pa.array(self.hot_anchors))
-            is_hot = np.repeat(in_hot_run.to_numpy(zero_copy_only=False), np.diff(runs))
+            anchors = arrays.scramble(keys[runs[:-1]])
+            nearest = self.hot_anchors.take(np.searchsorted(self.hot_anchors, anchors), mode="clip")
+            is_hot = np.repeat(nearest == anchors, np.diff(runs))
             keys[is_hot] = arrays.window_hashes(content, self.length)[is_hot]
         return keys
