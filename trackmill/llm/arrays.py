@@ -2,7 +2,8 @@
 
 A ragged array is a pair of ``values`` and ``bounds``: item ``i`` is
 ``values[bounds[i]:bounds[i + 1]]``. Tasks work through their input in slices of a few megabytes, so
-their memory depends on the longest text and not on the size of a partition.
+their memory depends on the longest text and not on the size of a partition. They hand it back
+afterwards, since a worker process stays for later tasks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -190,6 +191,7 @@ def sliced_batches(
     for batch in batches:
         for rows in slices(batch[column], max_bytes):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -199,6 +201,8 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = [texts[rows] for rows in slices(texts, max_bytes)] or [texts]
-        return pa.concat_arrays([per_slice(part) for part in parts])
+        result = pa.concat_arrays([per_slice(part) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(over_texts, result_type)

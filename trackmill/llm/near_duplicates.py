@@ -87,7 +87,8 @@ def _grouped(documents: DataFrame, width: int, threshold: float, forest: Forest)
         wanted = neighbourhoods.join(classes.select("node", *_ROW), "node")
         wanted, nb_wanted = materialize_counted(wanted, "members")
         likely = texts.where(BloomFilter.of(wanted, "row_key", nb_wanted).may_hold("row_key"))
-        members = likely.join(wanted, _ROW).select(
+        # Stored in between, the filter and the shingles do not need two Python workers per task.
+        members = materialize(likely.join(wanted, _ROW), "member-texts").select(
             "group", "node", shingle_set(F.col("text"), width).alias("elements")
         )
         links = spanning_links(members, Fraction(threshold).limit_denominator(10**6))

@@ -68,6 +68,9 @@ class Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._library.encode_special_tokens = tokenizer.special_tokens_as_text
+        if isinstance(self._library.model, tokenizers.models.BPE):
+            # No word is asked for twice, and the model's own cache would outlive the task.
+            self._library.model._resize_cache(0)
         self._end_id = tokenizer.end_id
         self.largest_id = max(*self._library.get_vocab().values(), tokenizer.end_id)
 
