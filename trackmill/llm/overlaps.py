@@ -3,8 +3,9 @@
 Sets ``x`` and ``y`` reach a threshold ``p / q`` exactly if
 ``(q + p) * |x ^ y| <= (q - p) * (|x| + |y|)``, where ``^`` is the symmetric difference. That
 difference stays the same if each set is replaced by its difference from a common core, which makes
-the members of a large group of near copies small. It also obeys the triangle inequality, which links
-most of them to one hub without a comparison. Only the rest are compared with their group, in blocks.
+the members of a large group of near copies small. It also obeys the triangle inequality, which
+links most of them to one hub without a comparison. Only the rest are compared with their group, in
+blocks.
 """
 
 import math
@@ -40,14 +41,14 @@ def spanning_links(
         members.groupBy("group")
         .agg(F.count("*").alias("nb_sets"), F.sum(F.col("size") + _SET_WEIGHT).alias("weight"))
         .where((F.col("nb_sets") > _MAX_SMALL_GROUP) | (F.col("weight") > block_weight))
-        .select("group"),
+        .select("group", "nb_sets"),
         "large-groups",
     )
     one_block = {name: F.lit(0) for name in ("block", "left_block", "right_block")}
     if not nb_large:
         return _compared(members.withColumns(one_block), threshold)
     small = members.join(large, "group", "left_anti").withColumns(one_block)
-    crowded = members.join(large, "group", "left_semi")
+    crowded = salted_join(members, large, ["group"], spread_by="node")
     in_crowds = materialize(_links_in_crowds(crowded, threshold, block_weight), "crowd-links")
     return _compared(small, threshold).union(in_crowds)
 
@@ -73,7 +74,9 @@ def _links_in_crowds(members: DataFrame, threshold: Fraction, block_weight: int)
     def nb_blocks(chosen: Column) -> Column:
         """Enough to fit into memory, and if the group allows it, for a tile in every task."""
         weight = F.when(chosen, F.size("elements") + _SET_WEIGHT).otherwise(0)
-        wide = F.least(F.count_if(chosen) / _MAX_SMALL_GROUP, F.lit(math.sqrt(parallelism(members))))
+        wide = F.least(
+            F.count_if(chosen) / _MAX_SMALL_GROUP, F.lit(math.sqrt(parallelism(members)))
+        )
         return F.ceil(F.greatest(F.sum(weight) / block_weight, wide))
 
     # The far blocks come first. Each meets every block, and no two near blocks meet.
@@ -94,10 +97,8 @@ def _links_in_crowds(members: DataFrame, threshold: Fraction, block_weight: int)
 
 def _cores(members: DataFrame) -> DataFrame:
     """The elements that most of a few members have. Any core gives the same links."""
-    by_chance = Window.partitionBy("group").orderBy(F.xxhash64("node"))
-    voters = members.withColumn("turn", F.row_number().over(by_chance))
     return (
-        voters.where(F.col("turn") <= _CORE_VOTERS)
+        members.where(F.pmod(F.xxhash64("node"), "nb_sets") < _CORE_VOTERS)
         .withColumn("nb_voters", F.count("*").over(Window.partitionBy("group")))
         .select("group", "nb_voters", F.explode("elements").alias("element"))
         .groupBy("group", "nb_voters", "element")
