@@ -213,6 +213,18 @@ def test_a_block_removes_only_the_folders_that_it_made(spark):
     assert survivors == [True, False, False, False, True]
 
 
+def test_a_result_outlives_the_tables_that_it_was_built_from(spark):
+    step_files = []
+
+    def build():
+        step = workspace.materialize(spark.range(3), "step")
+        step_files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert rows_of(workspace.materialize_result(spark, build, "result")) == [(1,), (2,)]
+    assert {files.exists(spark, path) for path in step_files} == {False}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -102,10 +102,21 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, free of their lineage."""
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Store the rows that ``build`` returns, and free every table that it stored on the way."""
     folder = new_folder(spark, label)
+    with short_lived_folders(spark):
+        return _store(build(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _stored_in[stored] = folder
     return stored
 
