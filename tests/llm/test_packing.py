@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from tests.llm.support import documents_of, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 from trackmill.llm.corpus import read_documents
-from trackmill.llm.packing import pack_documents, padded_sequences, shortest_pack_first
+from trackmill.llm.packing import (
+    coarsest_grain,
+    pack_documents,
+    padded_sequences,
+    shortest_pack_first,
+)
 from trackmill.llm.queries import PACKING_TOKENIZER, packed_pieces
 from trackmill.llm.tokenizer import Tokenizer, tokenizer_file
 
@@ -79,6 +84,33 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer, like_a_cluster
     assert filled_share(placed, 64) > 0.99
 
 
+@pytest.mark.parametrize(
+    ("histogram", "grain"),
+    [
+        ({}, 4096),
+        ({2100: 1}, 4096),
+        ({4096: 7, 2100: 10**9, 1990: 10**9}, 4096),
+        ({2100: 10**9}, 2048),
+        ({1536: 10**9}, 1024),
+    ],
+)
+def test_pieces_are_cut_no_finer_than_the_padding_limit_needs(histogram, grain):
+    assert coarsest_grain(histogram, 4096, 0.02) == grain
+
+
+def test_lengths_just_over_half_a_sequence_leave_little_padding(spark, tokenizer):
+    rows = [(number, "cat dog " * (17 if number % 10 else 49)) for number in range(300)]
+    placed = pack_documents(documents_of(spark, rows), tokenizer, 64)
+    assert filled_share(placed, 64) > 0.98
+
+    whole = {doc_id: ids for doc_id, *_, ids in expected_pieces(rows, tokenizer, 4096)}
+    joined = dict.fromkeys(whole, b"")
+    for doc_id, start, length, ids in rows_of(placed, "doc_id", "start", "length", "ids"):
+        assert (4 * start, 4 * length) == (len(joined[doc_id]), len(ids))
+        joined[doc_id] += ids
+    assert joined == whole
+
+
 def test_sequences_hold_their_pieces_however_the_input_is_split(spark, tokenizer):
     rows = [(number, prose(number, 1 + number % 9)) for number in range(60)]
     placed = pack_documents(documents_of(spark, rows), tokenizer, 32)

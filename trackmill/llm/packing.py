@@ -3,24 +3,31 @@
 The plan is made on the histogram of piece lengths (Krell, Kosec, Perez and Fitzgibbon, 2021), so
 its size depends on the sequence length alone. Pieces then find their place in it by their rank
 among the pieces of their length.
+
+No plan can pack lengths that do not complement each other: documents of 2100 tokens leave half of
+every sequence empty. The histogram shows that before anything is placed, and how much finer the
+documents then have to be cut.
 """
 
 import heapq
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays
 from trackmill.llm.corpus import ids_and_texts
 from trackmill.llm.tokenizer import Encoder, Tokenizer
 from trackmill.operators.running import Running, with_running
-from trackmill.workspace import materialize
+from trackmill.workspace import discard, materialize
 
 SEQUENCE_LENGTH = 4096
+MAX_PADDING = 0.02
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "repeats")
 
 
@@ -39,21 +46,52 @@ class Pattern(NamedTuple):
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: Tokenizer, max_length: int = SEQUENCE_LENGTH
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    max_length: int = SEQUENCE_LENGTH,
+    max_padding: float = MAX_PADDING,
+    payload: Column | str = "ids",
 ) -> DataFrame:
-    """The pieces of :func:`cut_into_pieces`, each with its ``sequence_id`` and ``offset``."""
-    return place_pieces(cut_into_pieces(documents, tokenizer, max_length), max_length)
+    """The pieces of :func:`cut_into_pieces`, each with its ``sequence_id`` and ``offset``.
+
+    Sequences are numbered from 0 and filled from offset 0 without gaps. Up to rounding to a whole
+    sequence, at most the share ``max_padding`` of their places stays empty. Documents that fit a
+    sequence stay whole unless that limit needs finer cuts, for which they are encoded once more.
+    Pieces of equal length take their places in order of id and start, so the result does not
+    depend on the partitioning.
+
+    ``payload`` is what a piece carries of its ``ids``; a digest saves storing and shuffling them.
+
+    A null or empty text is one piece with just the end id. Rows with null or repeated ids are
+    packed like all others. Long texts are read whole, further columns are ignored, and an empty
+    table gives no rows.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
+
+    def stored_pieces(grain: int) -> tuple[DataFrame, dict[int, int]]:
+        piece = F.struct("doc_id", "start", "length", payload, "doc_tokens")
+        numbered = cut_into_pieces(documents, tokenizer, max_length, grain).select(
+            F.monotonically_increasing_id().alias("row"), piece.alias("it")
+        )
+        stored = materialize(numbered, "pieces")
+        return stored, dict(stored.groupBy("it.length").count().collect())
+
+    pieces, histogram = stored_pieces(max_length)
+    grain = coarsest_grain(histogram, max_length, max_padding)
+    if grain < max_length:
+        discard(pieces)
+        pieces, histogram = stored_pieces(grain)
+    return _placed(pieces, shortest_pack_first(histogram, max_length))
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer: Tokenizer, max_length: int = SEQUENCE_LENGTH
+    documents: DataFrame, tokenizer: Tokenizer, max_length: int, grain: int
 ) -> DataFrame:
-    """Encode every row, and cut only those that are longer than a sequence.
+    """Encode every row, and cut it into full sequences and what is left into pieces of ``grain``.
 
     A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids,
-    and those ``ids`` as little-endian 32-bit numbers. A null or empty text is one piece with just
-    the end id. Rows with null or repeated ids are cut like all others. Long texts are read whole,
-    further columns are ignored, and an empty table gives no rows.
+    and those ``ids`` as little-endian 32-bit numbers.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +99,12 @@ def cut_into_pieces(
         for batch in arrays.sliced_batches(batches):
             ids, bounds = encoder.encode(batch["text"])
             doc_tokens = np.diff(bounds)
-            nb_pieces = -(-doc_tokens // max_length)
+            nb_full, left_over = np.divmod(doc_tokens, max_length)
+            nb_pieces = nb_full + (left_over + grain - 1) // grain
             document = np.repeat(np.arange(len(batch)), nb_pieces)
-            start = arrays.spread(np.zeros_like(nb_pieces), nb_pieces) * max_length
+            nb_before = arrays.spread(np.zeros_like(nb_pieces), nb_pieces)
+            full_before = np.minimum(nb_before, nb_full[document])
+            start = full_before * max_length + (nb_before - full_before) * grain
             cuts = np.append(bounds[document] + start, len(ids))
             yield pa.record_batch(
                 {
@@ -79,37 +120,6 @@ def cut_into_pieces(
     return ids_and_texts(documents).mapInArrow(cut, schema)
 
 
-def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, a ``start`` and a ``length``.
-
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length take
-    their places in order of id and start, so the result does not depend on the partitioning.
-    """
-    numbered = pieces.select(
-        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("it")
-    )
-    stored = materialize(numbered, "pieces")
-    sizes = stored.select("row", "it.doc_id", "it.start", "it.length")
-    histogram = dict(sizes.groupBy("length").count().collect())
-    slots = pieces.sparkSession.createDataFrame(_slots(shortest_pack_first(histogram, max_length)))
-
-    before = Running(F.sum, F.lit(1))
-    ranked = with_running(sizes, ["length"], ["doc_id", "start", "row"], before=before)
-    rank = F.coalesce("before", F.lit(0))
-    turn = rank - F.col("first_rank")
-    places = (
-        ranked.join(F.broadcast(slots), "length")
-        .where((turn >= 0) & (rank < F.col("end_rank")))
-        .select(
-            "row",
-            (F.col("first_sequence") + F.call_function("div", turn, F.col("repeats"))).alias("id"),
-            (F.col("first_offset") + turn % F.col("repeats") * F.col("length")).alias("offset"),
-        )
-    )
-    placed = F.col("it").withField("sequence_id", F.col("id")).withField("offset", F.col("offset"))
-    return stored.join(places, "row").select(placed.alias("it")).select("it.*")
-
-
 def padded_sequences(
     placed: DataFrame, pad_id: int, max_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -154,6 +164,48 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
+def coarsest_grain(histogram: Mapping[int, int], max_length: int, max_padding: float) -> int:
+    """Halve ``max_length`` until cutting all shorter pieces to it keeps the padding limit."""
+    nb_tokens = sum(length * count for length, count in histogram.items())
+    nb_allowed = math.ceil(nb_tokens / (max_length * (1 - max_padding)))
+
+    def nb_sequences(grain: int) -> int:
+        finer: Counter[int] = Counter()
+        for length, count in histogram.items():
+            nb_full, left_over = divmod(length, max_length)
+            finer[max_length] += count * nb_full
+            finer[grain] += count * (left_over // grain)
+            finer[left_over % grain] += count
+        del finer[0]
+        return sum(pattern.count for pattern in shortest_pack_first(finer, max_length))
+
+    grain = max_length
+    while grain > 1 and nb_sequences(grain) > nb_allowed:
+        grain //= 2
+    return grain
+
+
+def _placed(stored: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    """Join the numbered pieces to their places in ``patterns``, by rank within their length."""
+    sizes = stored.select("row", "it.doc_id", "it.start", "it.length")
+    slots = stored.sparkSession.createDataFrame(_slots(patterns))
+    before = Running(F.sum, F.lit(1))
+    ranked = with_running(sizes, ["length"], ["doc_id", "start", "row"], before=before)
+    rank = F.coalesce("before", F.lit(0))
+    turn = rank - F.col("first_rank")
+    places = (
+        ranked.join(F.broadcast(slots), "length")
+        .where((turn >= 0) & (rank < F.col("end_rank")))
+        .select(
+            "row",
+            (F.col("first_sequence") + F.call_function("div", turn, F.col("repeats"))).alias("id"),
+            (F.col("first_offset") + turn % F.col("repeats") * F.col("length")).alias("offset"),
+        )
+    )
+    placed = F.col("it").withField("sequence_id", F.col("id")).withField("offset", F.col("offset"))
+    return stored.join(places, "row").select(placed.alias("it")).select("it.*")
+
+
 def _slots(patterns: list[Pattern]) -> pa.Table:
     """For each length in each pattern, the range of ranks that goes there.
 

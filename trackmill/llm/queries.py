@@ -11,7 +11,7 @@ from trackmill.llm.decontamination import flag_contaminated
 from trackmill.llm.lattice import SubwordModel
 from trackmill.llm.licenses import scan_licenses
 from trackmill.llm.near_duplicates import find_near_duplicates
-from trackmill.llm.packing import cut_into_pieces, place_pieces
+from trackmill.llm.packing import pack_documents
 from trackmill.llm.quality import measure_quality
 from trackmill.llm.repeats import remove_repeats
 from trackmill.llm.scoring import fit_language_model, score_documents
@@ -31,10 +31,8 @@ NB_FOLDS, HELD_OUT_FOLD = 7, 2
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4096 tokens."""
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER), END_ID)
-    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer)
-    return place_pieces(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    )
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(read_documents(spark, data_dir), tokenizer, payload=digest)
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
