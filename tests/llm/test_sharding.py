@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, odd_rows, prose
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from trackmill.llm.corpus import read_documents
 from trackmill.llm.queries import document_shards
 from trackmill.llm.sharding import assign_shards, build_directory, write_shards
@@ -39,6 +39,16 @@ def test_only_oversized_buckets_split(spark, like_a_cluster):
     assert len(directory.levels) > 1
     located = directory.with_buckets(spark.range(300), F.col("id"))
     assert rows_of(located, "id", "bucket.prefix") == [(at, int(it[1:], 2)) for at, it in expected]
+    assert final_plan(located).count("Join") == 1
+
+
+def test_a_hot_id_is_looked_up_in_several_tasks(spark, like_a_cluster):
+    ids = spark.range(0, 3_000, numPartitions=12).select(F.least("id", F.lit(9)).alias("doc_id"))
+    directory = build_directory(ids.withColumn("text", F.lit("text")), 1_000)
+    located = directory.with_buckets(ids, F.col("doc_id")).where("bucket IS NOT NULL")
+    per_task = rows_of(located.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 3_000
+    assert max(per_task) <= (2_000,)
 
 
 def test_odd_rows_and_a_hot_id_are_stored_within_the_limit(spark, tmp_path):

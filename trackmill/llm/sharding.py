@@ -3,17 +3,20 @@
 A bucket holds the documents whose id hashes begin with the same bits. Only a bucket that is over
 the limit splits, on the next bit, so a growing corpus keeps the shards that still fit, and the
 shard of an id follows from the directory alone. The directory is a table with one slot per hash
-prefix. It comes in levels, so that a few very deep buckets do not multiply the slots of all others.
+prefix. A slot that had to split further lists its deeper buckets, so that a few of those do not
+multiply the slots of all others, and documents find their buckets in a single join.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.corpus import whole_text
 from trackmill.operators.running import Running, with_running
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.operators.skew import salted_join
+from trackmill.workspace import discard, materialize, materialize_measured
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 62
@@ -23,26 +26,27 @@ _BITS_PER_LEVEL = 3
 
 @dataclass(frozen=True)
 class Directory:
-    """For each number of bits in ``levels``, a table from the ``slot`` of a hash to its ``bucket``.
+    """A table from each ``slot``, the first ``levels[0]`` bits of a hash, to its ``buckets``.
 
-    A bucket has its local ``depth``, the ``prefix`` of that many bits, its size ``n_bytes`` and the
-    size of its ``largest`` row. ``overflows`` says whether rows that share one id exceed the limit.
+    ``levels`` are the depths down to which buckets were split in each pass. A bucket has its local
+    ``depth``, the ``prefix`` of that many bits, its size ``n_bytes`` and the size of its
+    ``largest`` row. ``overflows`` says whether rows that share one id exceed the limit.
     """
 
-    levels: dict[int, DataFrame]
+    slots: DataFrame
+    levels: tuple[int, ...]
     overflows: bool
 
     def with_buckets(self, rows: DataFrame, doc_id: Column) -> DataFrame:
         """Add the ``bucket`` of ``doc_id``; it is null where no document has been hashed to."""
-        rows = rows.withColumn("bucket", F.lit(None))
-        for bits, level in self.levels.items():
-            rows = (
-                rows.withColumn("slot", _prefix(_hash(doc_id), bits))
-                .join(level.withColumnRenamed("bucket", "found"), "slot", "left")
-                .withColumn("bucket", F.coalesce("bucket", "found"))
-                .drop("slot", "found")
-            )
-        return rows
+        hashed = _hash(doc_id)
+        slotted = rows.withColumn("slot", _prefix(hashed, self.levels[0]))
+        own = F.filter("buckets", lambda it: _prefix(hashed, it["depth"]) == it["prefix"])
+        return (
+            salted_join(slotted, self.slots, ["slot"], "left", spread_by="slot")
+            .withColumn("bucket", F.get(own, 0))
+            .drop("slot", "buckets")
+        )
 
 
 def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> Directory:
@@ -62,17 +66,20 @@ def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> Direc
         is_first_slot = F.col("slot") == _first_slot(F.col("bucket"), bits)
         levels[bits], settled = materialize_measured(
             slots,
-            "directory",
+            "directory-level",
             n_rows=F.sum(F.when(is_first_slot, F.col("bucket.n_rows"))),
             overflows=F.bool_or(_overflows(max_bytes)),
         )
         nb_waiting -= settled["n_rows"] or 0
         overflows |= bool(settled["overflows"])
-        in_slot = _prefix(F.col("hash"), bits) == F.col("slot")
-        waiting, shallowest = waiting.join(levels[bits], in_slot, "left_anti"), bits + 1
+        split, shallowest = waiting, bits + 1
         if nb_waiting:
-            waiting = materialize(waiting, "oversized")
-    return Directory(levels, overflows)
+            in_slot = _prefix(F.col("hash"), bits) == F.col("slot")
+            waiting = materialize(split.join(levels[bits], in_slot, "left_anti"), "oversized")
+        discard(split)
+    slots = materialize(_by_first_slot(levels), "directory")
+    discard(*levels.values())
+    return Directory(slots, tuple(levels), overflows)
 
 
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -129,6 +136,21 @@ def _level(rows: DataFrame, shallowest: int, bits: int, max_bytes: int) -> DataF
     return slots.groupBy("slot").agg(F.min("bucket").alias("bucket"))
 
 
+def _by_first_slot(levels: dict[int, DataFrame]) -> DataFrame:
+    """The ``buckets`` of all levels under each ``slot`` of the first.
+
+    The lists are short whatever the corpus: ids are hashed evenly, the average slot holds an eighth
+    of a shard, and all rows of one id share a bucket.
+    """
+    first = min(levels)
+    coarse = (
+        level.withColumn("slot", F.shiftright("slot", bits - first))
+        for bits, level in levels.items()
+    )
+    buckets = F.collect_set("bucket").alias("buckets")
+    return reduce(DataFrame.union, coarse).groupBy("slot").agg(buckets)
+
+
 def _with_pages(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Cut each bucket by running size, leaving every page room for one more row."""
     numbered = rows.withColumns(
