@@ -1,10 +1,16 @@
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, odd_rows, prose
 from tests.support import frame, rows_of
 from trackmill.llm.corpus import read_benchmark, read_documents
-from trackmill.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
+from trackmill.llm.decontamination import (
+    drop_contaminated,
+    find_benchmark_items,
+    flag_contaminated,
+    match_windows,
+)
 from trackmill.llm.queries import benchmark_contamination
 from trackmill.llm.templates import NAME, NUMBER, PRONOUN, UNIT, WORD, tokenize
 
@@ -66,6 +72,19 @@ def test_items_are_found_as_they_are_and_reworked(spark, like_a_cluster):
     ]
 
 
+def test_a_passage_common_to_documents_and_items_is_aligned_once(spark, like_a_cluster):
+    instruction = prose("instruction", 15)
+    items = [(number, f"{instruction} {prose(number, 10)}") for number in range(500, 600)]
+    rows = [(number, f"{prose(number, number)} {instruction} stop") for number in range(200)]
+    documents = documents_of(spark, [*rows, *rows[:50], (200, items[0][1])])
+    matches = match_windows(documents, benchmark_of(spark, items))
+    assert matches.items.count() == 2 * len(items)
+
+    pairs = matches.per_document(matches.items)
+    found = pairs.groupBy("doc_id").agg(F.count("*"), F.max("n_matched"))
+    assert rows_of(found) == [*((number, 100, 15) for number in range(200)), (200, 100, 25)]
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark):
     clean = odd_rows()
     leaks = [(None, ORIGINAL), (11, REWORKED), *[(30, prose(1, 20_000) + " " + ORIGINAL)] * 2]

@@ -4,6 +4,10 @@ Items and documents are cut into windows of :mod:`trackmill.llm.templates`, whic
 their hashes. The windows that match at one offset align a stretch of the document with the item. An
 alignment counts if its placeholders are filled consistently: what is one value in the item is one
 value in the document, and different names stay different.
+
+Documents whose matching windows are the same, at the same distances, give the same evidence and
+are aligned only once. A passage that many documents share with many items, such as an instruction,
+therefore costs the sum of their numbers and not the product.
 """
 
 from collections.abc import Iterator
@@ -12,14 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays, templates
 from trackmill.llm.bloom import BloomFilter
 from trackmill.llm.corpus import identity, ids_and_texts, row_key, whole_text, without_rows
 from trackmill.operators.skew import salted_join
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import discard, materialize, materialize_measured
 
 _WINDOW = "start long, hash long, values array<long>"
 
@@ -40,6 +44,19 @@ class MatchRules:
     max_conflict_share: float = 0.2
 
 
+@dataclass(frozen=True)
+class Matches:
+    """The ``evidence`` of each document among ``holders``, and the ``items`` that each proves."""
+
+    holders: DataFrame
+    items: DataFrame
+
+    def per_document(self, findings: DataFrame) -> DataFrame:
+        """Rows about each ``evidence``, repeated for every ``doc_id`` and ``row_key`` with it."""
+        stored = materialize(findings, "findings")
+        return salted_join(self.holders, stored, ["evidence"], spread_by="row_key").drop("evidence")
+
+
 def find_benchmark_items(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None
 ) -> DataFrame:
@@ -50,6 +67,14 @@ def find_benchmark_items(
     that are equal in id and text are reported once. Null and empty texts match nothing. Long texts
     are read whole, further columns are ignored, and if either table is empty there are no rows.
     """
+    matches = match_windows(documents, benchmark, rules)
+    return matches.per_document(matches.items)
+
+
+def match_windows(
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None
+) -> Matches:
+    """What :func:`find_benchmark_items` finds, before documents are paired with items."""
     rules = rules or MatchRules()
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
@@ -66,25 +91,11 @@ def find_benchmark_items(
     probe = partial(_likely_windows, bloom_filter, seen["widths"])
     keyed = ids_and_texts(documents).withColumn("row_key", row_key())
     found = materialize(keyed.mapInArrow(probe, f"doc_id long, row_key long, {_WINDOW}"), "windows")
-
-    originals = item_windows.withColumnsRenamed({"start": "item_start", "values": "originals"})
-    pair = ["doc_id", "row_key", "item_id", "item_key", "size"]
-    places = F.sequence("item_start", F.col("item_start") + F.size("values") - 1).alias("places")
-    matched, changed = F.size("matched"), F.size("changed")
-    return (
-        salted_join(found, originals, ["hash"], spread_by="row_key")
-        .groupBy(*pair, F.col("start") - F.col("item_start"))
-        .agg(_union(F.arrays_zip(places, "kinds", "originals", "values")).alias("tokens"))
-        .where(_is_consistent(F.col("tokens"), rules.max_conflict_share))
-        .groupBy(*pair)
-        .agg(
-            _union(F.col("tokens.places")).alias("matched"),
-            _union(F.filter("tokens", _has_changed)["places"]).alias("changed"),
-        )
-        .withColumn("coverage", matched / F.col("size"))
-        .where((matched >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
-        .select(*pair[:3], matched.alias("n_matched"), changed.alias("n_changed"), "coverage")
-    )
+    hits = materialize(_with_evidence(found, item_windows), "hits")
+    discard(found)
+    holders = hits.where(F.col("start") == 0).select("doc_id", "row_key", "evidence").distinct()
+    distinct_hits = materialize(hits.drop("doc_id", "row_key").distinct(), "evidence")
+    return Matches(holders, _proven_items(distinct_hits, item_windows, rules))
 
 
 def flag_contaminated(
@@ -94,16 +105,16 @@ def flag_contaminated(
 
     Of its ``n_items``, ``n_reparameterised`` have changed values; ``coverage`` is the highest.
     """
-    per_document = (
-        find_benchmark_items(documents, benchmark, rules)
-        .groupBy(identity(F.col("row_key")).alias("identity"))
-        .agg(
-            F.count("*").alias("n_items"),
-            F.count_if(F.col("n_changed") > 0).alias("n_reparameterised"),
-            F.max("coverage").alias("coverage"),
-        )
+    matches = match_windows(documents, benchmark, rules)
+    per_evidence = matches.items.groupBy("evidence").agg(
+        F.count("*").alias("n_items"),
+        F.count_if(F.col("n_changed") > 0).alias("n_reparameterised"),
+        F.max("coverage").alias("coverage"),
+    )
+    measures = per_evidence.columns[1:]
+    per_document = matches.per_document(per_evidence).select(
+        identity(F.col("row_key")).alias("identity"), *measures
     )
-    measures = per_document.columns[1:]
     return (
         documents.select(identity(row_key()).alias("identity"))
         .join(materialize(per_document, "contaminated"), "identity", "left")
@@ -116,7 +127,46 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules | None = None
 ) -> DataFrame:
     """The rows of ``documents`` that hold no item of ``benchmark``."""
-    return without_rows(documents, find_benchmark_items(documents, benchmark, rules))
+    matches = match_windows(documents, benchmark, rules)
+    proven = matches.items.select("evidence").distinct()
+    return without_rows(documents, matches.per_document(proven))
+
+
+def _with_evidence(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The windows that an item has too, with a hash of all those in their document.
+
+    ``start`` now counts from the first of them, so where a passage stands makes no difference.
+    """
+    known = item_windows.select("hash").distinct()
+    document = Window.partitionBy("doc_id", "row_key")
+    return (
+        salted_join(windows, known, ["hash"], spread_by="row_key")
+        .distinct()
+        .withColumn("start", F.col("start") - F.min("start").over(document))
+        .withColumn("evidence", F.bit_xor(F.xxhash64("start", "hash", "values")).over(document))
+    )
+
+
+def _proven_items(hits: DataFrame, item_windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Align the windows of each ``evidence`` with the items, and keep those that it holds."""
+    originals = item_windows.withColumnsRenamed({"start": "item_start", "values": "originals"})
+    pair = ["evidence", "item_id", "item_key", "size"]
+    places = F.sequence("item_start", F.col("item_start") + F.size("values") - 1).alias("places")
+    matched, changed = F.size("matched"), F.size("changed")
+    return (
+        salted_join(hits, originals, ["hash"], spread_by="evidence")
+        .groupBy(*pair, F.col("start") - F.col("item_start"))
+        .agg(_union(F.arrays_zip(places, "kinds", "originals", "values")).alias("tokens"))
+        .where(_is_consistent(F.col("tokens"), rules.max_conflict_share))
+        .groupBy(*pair)
+        .agg(
+            _union(F.col("tokens.places")).alias("matched"),
+            _union(F.filter("tokens", _has_changed)["places"]).alias("changed"),
+        )
+        .withColumn("coverage", matched / F.col("size"))
+        .where((matched >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
+        .select(*pair[:2], matched.alias("n_matched"), changed.alias("n_changed"), "coverage")
+    )
 
 
 def _item_windows(rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
