@@ -5,6 +5,10 @@ last return the columns that they were given. Null and empty texts fail the qual
 are equal in id and text leave one behind, and an empty table passes through every stage as one.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from trackmill.llm.quality import drop_low_quality
 from trackmill.llm.queries import END_ID, PACKING_TOKENIZER
 from trackmill.llm.secret_scan import redact_secrets
 from trackmill.llm.tokenizer import Tokenizer, tokenizer_file
-from trackmill.workspace import materialize, short_lived_shuffles
+from trackmill.session import get_session
+from trackmill.sources import files
+from trackmill.workspace import discard, materialize_result, short_lived_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +64,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's table ``documents``, storing each result as Parquet."""
+    """Apply all stages to the folder's table ``documents``, storing each result as Parquet.
+
+    A stage's input and working tables are freed as soon as its result is stored, so the shared
+    folder never holds a copy of the corpus for every stage.
+    """
     docs = read_documents(spark, sf_dir)
     with short_lived_shuffles(spark):
         for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
+            result = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
+            discard(docs)
+            docs = result
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run ``python corpus_pipeline.py DATA OUTPUT``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training data.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args(argv)
+    spark = get_session("trackmill corpus pipeline")
+    if files.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

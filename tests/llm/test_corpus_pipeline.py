@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 import tokenizers
 
 import corpus_pipeline
@@ -7,7 +8,8 @@ from tests.support import rows_of, write_parquet
 from trackmill.llm.corpus import read_documents
 from trackmill.llm.queries import PACKING_TOKENIZER
 from trackmill.llm.tokenizer import tokenizer_file
-from trackmill.workspace import materialize
+from trackmill.sources.files import list_names
+from trackmill.workspace import materialize, shared_root
 
 ITEM = prose("item", 25)
 
@@ -53,3 +55,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_a_corpus_that_the_first_stage_empties_runs_to_the_end(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data_folder(tmp_path, [(1, None)]))) == []
+
+
+def test_the_command_saves_the_pieces_and_frees_all_earlier_tables(spark, tmp_path):
+    folder = data_folder(tmp_path, [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(3, 80))])
+    before = set(list_names(spark, shared_root(spark)))
+    corpus_pipeline.main([folder, f"{folder}/packed"])
+
+    assert rows_of(spark.read.parquet(f"{folder}/packed"), "doc_id") == [(1,), (3,)]
+    assert read_documents(spark, folder).count() == 3
+    left = set(list_names(spark, shared_root(spark))) - before
+    assert [name.partition("-")[0] for name in left] == ["packing"]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, f"{folder}/packed"])
