@@ -81,6 +81,35 @@ def test_a_large_family_and_a_long_chain_lose_no_link(spark, like_a_cluster):
     assert_same_rows(rows_of(result), brute_force(rows, 5, 80))
 
 
+def test_dissimilar_neighbours_do_not_part_equal_signatures(spark):
+    digits = np.zeros((26, 24, 8), "<u2")
+    for node in range(1, 25):
+        digits[node, np.arange(24) != node - 1] = node
+    rows = [(node, signature.tobytes()) for node, signature in enumerate(digits)]
+    pairs = forest_candidates(frame(spark, rows, "node long, signature binary"), Forest(), 0.8)
+    assert 25 in groups_of(range(26), rows_of(pairs))[0]
+
+
+def test_near_copies_are_found_among_many_that_share_their_passage(spark):
+    passage = prose("passage", 50)
+    near = [(number, f"{passage} {prose(number, 4)}") for number in range(4)]
+    others = [(number, f"{passage} {prose(number, 50)}") for number in range(4, 20_004)]
+    result = find_near_duplicates(documents_of(spark, near + others))
+    assert rows_of(result.where("NOT kept"), "doc_id", "component_id") == [(1, 0), (2, 0), (3, 0)]
+
+
+def test_splitting_a_large_group_keeps_pairs_at_the_threshold(spark):
+    # Each pair shares 16 of 20 elements, and the four others are the rarest of the larger set.
+    members = [
+        (0, 2 * pair + side, [*range(-10, 0), *range(10 * pair, 10 * pair + nb_own)])
+        for pair in range(100)
+        for side, nb_own in enumerate((6, 10))
+    ]
+    members = frame(spark, members, "group long, node long, elements array<long>")
+    links = rows_of(spanning_links(members, Fraction(4, 5)))
+    assert sorted(map(sorted, links)) == [[node, node + 1] for node in range(0, 200, 2)]
+
+
 def test_blocks_connect_what_all_pairs_would(spark):
     base = prose("base", 120)
     texts = [edited(base, seed % 8, seed // 3) + f" end{seed % 3}" for seed in range(300)]

@@ -3,10 +3,10 @@
 Each tree labels a document with a few digits of its MinHash signature. A tree is kept as the sorted
 order of its labels, in which the documents that share the longest prefix with one are its direct
 neighbours. Only neighbours are paired, so a document has at most two candidates per tree however
-large its group is, and the group hangs together as a chain.
+large its group is, and the group hangs together as a chain. Dissimilar neighbours are paired too,
+since they may be all that connects two near copies on either side of them.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +21,6 @@ from trackmill.llm import arrays
 from trackmill.llm.shingles import DIGIT
 from trackmill.workspace import materialize
 
-# A candidate is given up if its signatures agree this many standard deviations too little.
-_DEVIATIONS = 6
 _WALKED = "tree int, label binary, node long, b long, is_last boolean"
 
 
@@ -53,16 +51,8 @@ class Forest:
 
 
 def forest_candidates(signatures: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of the ``node`` values whose ``signature`` may be that similar."""
-    pairs = _neighbours(signatures, forest, forest.min_depth(threshold))
-    for end in "ab":
-        pairs = pairs.join(signatures.select("node", "signature").toDF(end, f"of_{end}"), end)
-    deviation = math.sqrt(threshold * (1 - threshold) / forest.nb_digits)
-    agreement = F.arrow_udf(_agreement, "double")("of_a", "of_b")
-    return pairs.where(agreement >= threshold - _DEVIATIONS * deviation).select("a", "b")
-
-
-def _neighbours(signatures: DataFrame, forest: Forest, min_depth: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that chain the ``node`` values whose ``signature`` may be that similar."""
+    min_depth = forest.min_depth(threshold)
     label_bytes = forest.max_depth * DIGIT.itemsize
     label = F.substring("signature", F.col("tree") * label_bytes + 1, label_bytes)
     # With the node in the key, even a third of the rows under one label are cut into ranges.
@@ -115,9 +105,3 @@ def _crowded_depths(shared: np.ndarray, region_size: int) -> np.ndarray:
     of_crowds = sliding_window_view(padded, region_size).min(axis=1)
     of_documents = sliding_window_view(of_crowds, region_size + 1).max(axis=1)
     return np.minimum(of_documents[1:], of_documents[:-1])
-
-
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """The share of equal digits in each pair of signatures."""
-    first, second = (arrays.flat_bytes(side)[0].view(DIGIT) for side in (left, right))
-    return pa.array((first == second).reshape(len(left), -1).mean(axis=1))

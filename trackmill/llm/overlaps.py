@@ -6,6 +6,9 @@ difference stays the same if each set is replaced by its difference from a commo
 the members of a large group of near copies small. It also obeys the triangle inequality, which
 links most of them to one hub without a comparison. Only the rest are compared with their group, in
 blocks.
+
+Before that, a large group is split by its sets' rarest elements, which parts no similar pair. Sets
+that share no more than a common passage are thus never compared.
 """
 
 import math
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays
+from trackmill.operators.components import connected_components
 from trackmill.operators.metrics import parallelism
 from trackmill.operators.skew import HotKeys, salted_join
 from trackmill.workspace import materialize, materialize_counted
@@ -37,6 +41,20 @@ def spanning_links(
     ``members`` has a ``group``, a ``node`` and the distinct ``elements`` of its set.
     """
     members = materialize(members.withColumn("size", F.size("elements")), "shingle-sets")
+    small, large = _small_and_large(members, block_weight)
+    links = _compared(small, threshold)
+    if large is None:
+        return links
+    parts = materialize(_split_by_rarest(large, threshold), "split-groups")
+    small, large = _small_and_large(parts, block_weight)
+    links = links.union(_compared(small, threshold))
+    if large is None:
+        return links
+    return links.union(materialize(_links_in_crowds(large, threshold, block_weight), "crowd-links"))
+
+
+def _small_and_large(members: DataFrame, block_weight: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of groups that make one block, and those of the other groups if there are any."""
     large, nb_large = materialize_counted(
         members.groupBy("group")
         .agg(F.count("*").alias("nb_sets"), F.sum(F.col("size") + _SET_WEIGHT).alias("weight"))
@@ -46,11 +64,44 @@ def spanning_links(
     )
     one_block = {name: F.lit(0) for name in ("block", "left_block", "right_block")}
     if not nb_large:
-        return _compared(members.withColumns(one_block), threshold)
+        return members.withColumns(one_block), None
     small = members.join(large, "group", "left_anti").withColumns(one_block)
-    crowded = salted_join(members, large, ["group"], spread_by="node")
-    in_crowds = materialize(_links_in_crowds(crowded, threshold, block_weight), "crowd-links")
-    return _compared(small, threshold).union(in_crowds)
+    return small, salted_join(members, large, ["group"], spread_by="node")
+
+
+def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that may have a partner, in the finer groups that their rarest elements connect.
+
+    A set shares at least ``n = ceil(threshold * size)`` elements with a similar one, so the rarest
+    of those is not among its ``n - 1`` most common (Chaudhuri, Ganti and Kaushik, 2006). That holds
+    in any fixed order, so the group's core ranks as most common without being counted, and all sets
+    with ``n`` elements of it stay together.
+    """
+    p, q = threshold.as_integer_ratio()
+    keys = ["group", "element"]
+    cores = materialize(_cores(members), "cores")
+    nb_needed = F.expr(f"(size * {p}L + {q - 1}) div {q}") - F.col("size") + F.size("own")
+    beyond_core = materialize(
+        salted_join(members, cores, ["group"], "left", spread_by="node")
+        .withColumn("own", F.array_except("elements", F.coalesce("core", F.array())))
+        .select("group", F.col("node").alias("a"), nb_needed.alias("nb_needed"), "own"),
+        "beyond-core",
+    )
+    held = beyond_core.select("group", "a", "nb_needed", F.explode("own").alias("element"))
+    counts = materialize(held.groupBy(*keys).count().where(F.col("count") > 1), "shared-elements")
+    nb_rarest = F.greatest(F.size("shared") - F.col("nb_needed") + 1, F.lit(0)).cast("int")
+    rarest = materialize(
+        salted_join(held, counts, keys, spread_by="a")
+        .groupBy("group", "a", "nb_needed")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("shared"))
+        .select("group", "a", F.explode(F.slice("shared.element", 1, nb_rarest)).alias("element"))
+        .union(beyond_core.where(F.col("nb_needed") <= 0).select("group", "a", F.lit(0))),
+        "rarest-elements",
+    )
+    firsts = materialize(rarest.groupBy(*keys).agg(F.min("a").alias("b")), "first-holders")
+    sharing = salted_join(rarest, firsts, keys, spread_by="a").select("a", "b").distinct()
+    parts = connected_components(materialize(sharing, "rare-links")).toDF("node", "group")
+    return members.select("node", "size", "elements").join(parts, "node")
 
 
 def _links_in_crowds(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
