@@ -132,15 +132,22 @@ def test_equal_labels_form_a_chain_across_batches_and_tasks(spark, like_a_cluste
     assert pairs == [(node, node + 1) for node in range(199)]
 
 
-def test_a_crowded_region_goes_deeper(spark):
-    def pairs(nb_documents):
-        digits = [[1] * 7 + [node] for node in range(nb_documents)]
-        rows = [(node, np.array(label, "<u2").tobytes()) for node, label in enumerate(digits)]
-        signatures = frame(spark, rows, "node long, signature binary")
-        return rows_of(forest_candidates(signatures, Forest(nb_trees=1, region_size=4), 0.8))
-
-    assert (1, 2) in pairs(4)
-    assert (1, 2) not in pairs(5)
+@pytest.mark.parametrize("nb_documents", [4, 5, 200])
+def test_a_prefix_is_one_chain_however_crowded(spark, nb_documents):
+    digits = [[1] * 7 + [node] for node in range(nb_documents)] + [[2] * 8]
+    rows = [(node, np.array(label, "<u2").tobytes()) for node, label in enumerate(digits)]
+    signatures = frame(spark, rows, "node long, signature binary")
+    pairs = rows_of(forest_candidates(signatures, Forest(nb_trees=1), 0.8))
+    assert pairs == [(node, node + 1) for node in range(nb_documents - 1)]
+
+
+def test_copies_at_the_edge_of_a_large_family_all_join_it(spark):
+    base = prose("base", 100)
+    family = [(0, base), *((number, f"{base} end{number}") for number in range(1, 500))]
+    # Each has 120 shingles, 96 of them those of the base, which is exactly the threshold.
+    appended = [(number, f"{base} {prose(number, 24)}") for number in range(500, 2_500)]
+    result = find_near_duplicates(documents_of(spark, family + appended))
+    assert result.where("doc_id >= 500 AND component_id = 0").count() == len(appended)
 
 
 def test_signatures_agree_as_often_as_sets_overlap(spark):

@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +28,12 @@ class Forest:
     """``nb_trees`` trees with labels of ``max_depth`` digits.
 
     Neighbours must share a prefix so short that a pair at the threshold lacks it in all trees with
-    a chance of ``miss_rate`` at most. Wherever more than ``region_size`` documents share a prefix,
-    their region goes one digit deeper.
+    a chance of ``miss_rate`` at most. That depth is the same however many documents share a prefix,
+    so the chance also holds beside a large family.
     """
 
     nb_trees: int = 24
     max_depth: int = 8
-    region_size: int = 32
     miss_rate: float = 1e-5
 
     @property
@@ -44,7 +42,7 @@ class Forest:
         return self.nb_trees * self.max_depth
 
     def min_depth(self, threshold: float) -> int:
-        """The depth of regions that are not crowded."""
+        """The number of digits that neighbours must share."""
         depths = range(1, self.max_depth + 1)
         safe = [at for at in depths if (1 - threshold**at) ** self.nb_trees <= self.miss_rate]
         return max(safe, default=1)
@@ -62,7 +60,7 @@ def forest_candidates(signatures: DataFrame, forest: Forest, threshold: float) -
         .select("tree", label.alias("label"), "node")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_walk, forest, min_depth), _WALKED),
+        .mapInArrow(partial(_walk, min_depth), _WALKED),
         "forest-neighbours",
     )
     prefix = F.substring("label", 1, min_depth * DIGIT.itemsize)
@@ -76,32 +74,16 @@ def forest_candidates(signatures: DataFrame, forest: Forest, threshold: float) -
     )
 
 
-def _walk(
-    forest: Forest, min_depth: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _walk(min_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair the neighbours within each sorted batch, and pass its two end entries on."""
     for batch in filter(len, batches):
         labels = arrays.flat_bytes(batch["label"])[0].view(DIGIT).reshape(len(batch), -1)
         nodes = batch["node"].to_numpy()
         shared = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
         shared[np.diff(batch["tree"].to_numpy()) != 0] = 0
-        depths = _crowded_depths(shared, forest.region_size) + 1
-        paired = np.flatnonzero(shared >= np.clip(depths, min_depth, forest.max_depth))
+        paired = np.flatnonzero(shared >= min_depth)
         ends = batch.take([0, len(batch) - 1]).append_column("b", pa.nulls(2, pa.int64()))
         ends = ends.append_column("is_last", pa.array([False, True]))
         unused = {field.name: pa.nulls(len(paired), field.type) for field in ends.schema}
         yield pa.record_batch(unused | {"node": nodes[paired], "b": nodes[paired + 1]})
         yield pa.record_batch(ends.columns, ends.column_names)
-
-
-def _crowded_depths(shared: np.ndarray, region_size: int) -> np.ndarray:
-    """For neighbours that share so many digits, the depth down to which both are in a crowd.
-
-    The depth is that of the less crowded side, so a lone document at the edge of a crowd still
-    finds its neighbour in it.
-    """
-    margin = np.zeros(region_size, shared.dtype)
-    padded = np.concatenate([margin, shared, margin])
-    of_crowds = sliding_window_view(padded, region_size).min(axis=1)
-    of_documents = sliding_window_view(of_crowds, region_size + 1).max(axis=1)
-    return np.minimum(of_documents[1:], of_documents[:-1])
