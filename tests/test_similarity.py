@@ -160,6 +160,56 @@ def test_aliases_survive_typos_and_differences_in_genres(spark):
     assert rows_of(found, "artist_id", "canonical_id") == sorted(expected)
 
 
+def test_namesakes_do_not_hide_an_alias(spark):
+    # Made-up acts.
+    genres = ["pop", "rock", "jazz"]
+    rows = [
+        artist("john", genres, name="John Smith"),
+        artist("jon", genres, name="Jon Smith"),
+        *(artist(genre, [genre], name="John Smith") for genre in genres),
+        artist("wide", [*genres, "ska", "dub", "folk", "soul"], name="John Smith"),
+    ]
+    credits = track_credits(valid_of(spark, [track("t", ["john"])]))
+    found = artist_aliases(artists_of(spark, rows), credits)
+    assert rows_of(found, "artist_id", "canonical_id") == [("john", "john"), ("jon", "john")]
+
+
+def test_aliases_are_those_of_scoring_all_pairs(spark, like_a_cluster):
+    # Made-up acts and misspellings. The ids of a number have alike names, and no others do.
+    dice, rows, tracks, expected = random.Random(4), [], [], set()
+    forms = ["Mira Stone", "MIRA STONE", "MiraStone", "mirastone", "Mira Stome"]
+    for number in range(100, 220):
+        names = [f"{form}{number}" for form in dice.sample(forms, dice.randint(1, 4))]
+        ids = {
+            f"{number}-{at}": (dice.choice(names), set(dice.sample("abcdefghijkl", nb_genres)))
+            for at, nb_genres in enumerate(dice.choices([0, 0, 0, 1, 1, 2, 3, 4, 7], k=14))
+        }
+        company = {key: f"pal{number}-{at // 2}" for at, key in enumerate(dice.sample([*ids], 6))}
+        rows += [artist(key, sorted(genres), name=name) for key, (name, genres) in ids.items()]
+        tracks += [track(key, [key, friend]) for key, friend in company.items()]
+        acts = {key: frozenset([key]) for key in ids}
+        for a, (name, own) in ids.items():
+            links = []
+            for b, (other, theirs) in ids.items():
+                same = name.lower().replace(" ", "") == other.lower().replace(" ", "")
+                points = 1 + same + (same and name != other and " " in name + other)
+                points += 2 * (company.get(a, a) == company.get(b, b))
+                if own and theirs:
+                    points += 2 * (2 * len(own & theirs) >= len(own | theirs))
+                    points -= 2 * own.isdisjoint(theirs)
+                if a != b and points >= 3 and (theirs or not own):
+                    links.append((-points, -len(theirs), b))
+            for *_, b in links if own else sorted(links)[:1]:
+                acts |= dict.fromkeys(acts[a] | acts[b], acts[a] | acts[b])
+        expected |= {act for act in acts.values() if len(act) > 1}
+
+    found = artist_aliases(artists_of(spark, rows), track_credits(valid_of(spark, tracks)))
+    members = defaultdict(set)
+    for key, canonical in rows_of(found, "artist_id", "canonical_id"):
+        members[canonical].add(key)
+    assert set(map(frozenset, members.values())) == expected
+
+
 def test_planted_aliases_are_told_from_planted_namesakes(spark, data_root):
     folder, dice = f"{data_root}/sf0.01", random.Random(1)
     artists = read_artists(spark, folder)

@@ -5,8 +5,9 @@ one letter that was dropped, added, changed or moved. Alike names are only a sus
 namesakes are common. The ids are linked if their *traits* back it, which are their genres and the
 company in which they have appeared on tracks.
 
-Each id is compared with a few anchors per spelling and trait, never with all that share its name,
-and chains of links are then closed, so a very common name costs no more than its rows.
+The acts are those that scoring all pairs of alike names would give. Ids that are equal in written
+name and traits have one representative, and representatives meet only where they could earn a link,
+so the bearers of a very common name are not all paired.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,7 +63,7 @@ def artist_aliases(artists: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` with enough points."""
+    """Links ``a``, ``b`` that connect the same ids as all pairs with enough points would."""
     spellings = materialize(_spellings(acts), "spellings")
     # Nearly all spellings are unique, and their ids need no traits.
     shared = spellings.groupBy("spelling").count().where(F.col("count") > 1).drop("count")
@@ -70,8 +71,10 @@ def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
         salted_join(spellings, shared, ["spelling"], spread_by="artist_id"), "alike"
     )
     traits = materialize(traits.join(alike, "artist_id", "left_semi"), "traits")
-    nb_genres = traits.groupBy("artist_id").agg(F.count_if("is_genre").alias("nb_genres"))
-    suspects = acts.join(alike, "artist_id", "left_semi").join(nb_genres, "artist_id", "left")
+    totals = traits.groupBy("artist_id").agg(
+        F.count_if("is_genre").alias("nb_genres"), F.bit_xor(F.xxhash64("trait")).alias("trait_set")
+    )
+    suspects = acts.join(alike, "artist_id", "left_semi").join(totals, "artist_id", "left")
     profile = F.struct(
         F.coalesce("nb_genres", F.lit(0)).alias("nb_genres"),
         F.xxhash64("artist_name").alias("written"),
@@ -79,9 +82,19 @@ def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
         F.col("artist_name").rlike(r"\S\s+\S").alias("has_words"),
         "artist_id",
     )
-    profiles = materialize(suspects.select("artist_id", profile.alias("own")), "suspects")
-
-    pairs = materialize(_candidates(alike.join(profiles, "artist_id"), traits), "candidates")
+    kind = F.struct(F.xxhash64("artist_name").alias("written"), "trait_set").alias("kind")
+    profiles = materialize(suspects.select("artist_id", profile.alias("own"), kind), "suspects")
+    firsts = materialize(profiles.groupBy("kind").agg(F.min("own").alias("first")), "kinds")
+    twins = salted_join(profiles, firsts, ["kind"], spread_by="artist_id")
+    twins = materialize(_pairs(twins, F.col("first"), F.col("own")), "twins")
+
+    representatives = firsts.select("first.artist_id", F.col("first").alias("own"))
+    pairs = (
+        _sharing_traits(representatives, alike, traits)
+        .unionByName(_respelled(representatives, traits))
+        .unionByName(first_per_key(twins, ["a"], ["b"]))
+    )
+    pairs = materialize(pairs.distinct(), "candidates")
     common = (
         pairs.join(traits.withColumnRenamed("artist_id", "a"), "a")
         .join(traits.withColumnRenamed("artist_id", "b"), ["b", "trait"], "left_semi")
@@ -95,21 +108,71 @@ def _alias_links(acts: DataFrame, traits: DataFrame) -> DataFrame:
     bare = linked.where(~has_genres).withColumn("their_genres", theirs)
     order = [descending("points"), descending("their_genres"), "b"]
     best = first_per_key(bare, ["a"], order, ["a", "b"])
-    return linked.where(has_genres & (theirs > 0)).select("a", "b").union(best)
+    links = linked.where(has_genres & (theirs > 0)).select("a", "b").union(best)
+    links = materialize(links, "alias-links")
+    # Whatever link a representative earns, the ids that it stands for earn too.
+    following = salted_join(twins, links.select("a").distinct(), ["a"], spread_by="b")
+    return links.union(following.select("a", "b"))
+
+
+def _sharing_traits(profiles: DataFrame, alike: DataFrame, traits: DataFrame) -> DataFrame:
+    """All pairs of one spelling that share company or may have like genres.
+
+    Like genres have at least ``n = ceil(MIN_GENRE_OVERLAP * nb_genres)`` in common, so the rarest
+    of those is not among the ``n - 1`` most common genres of either id.
+    """
+    genres = traits.where("is_genre")
+    counts = materialize(genres.groupBy("trait").count(), "genre-counts")
+    place = F.row_number().over(Window.partitionBy("artist_id").orderBy(F.desc("count"), "trait"))
+    ranked = salted_join(genres, counts, ["trait"], spread_by="artist_id")
+    holders = materialize(
+        ranked.withColumn("place", place)
+        .unionByName(traits.where("NOT is_genre"), allowMissingColumns=True)
+        .join(profiles, "artist_id")
+        .where(~F.col("is_genre") | (F.col("place") >= MIN_GENRE_OVERLAP * F.col("own.nb_genres")))
+        .join(alike, "artist_id")
+        .select("spelling", "trait", "own"),
+        "trait-holders",
+    )
+    others = holders.withColumnRenamed("own", "anchor")
+    met = salted_join(holders, others, ["spelling", "trait"], spread_by="own")
+    return _pairs(met, F.col("own"), F.col("anchor"))
+
+
+def _respelled(profiles: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each id with three anchors of its folded name, and of those that also share a genre with it.
+
+    They are the id with most genres, the best that is written otherwise, and the best of several
+    words. A respelling needs only another written name and several words on one side, so these
+    connect all respellings within a genre, and include the best one for an id without genres.
+    """
+    keys = ["folded", "trait"]
+    holders = profiles.join(traits.where("is_genre").drop("is_genre"), "artist_id")
+    holders = holders.unionByName(profiles.withColumn("trait", F.lit(0)))
+    holders = materialize(holders.select("own.folded", "trait", "own"), "name-holders")
+    own = F.col("own")
+
+    def best(among: Column) -> Column:
+        return F.min(F.when(among, F.struct(-own["nb_genres"], own["artist_id"], own)))["own"]
+
+    firsts = holders.groupBy(*keys).agg(
+        best(F.lit(True)).alias("first"), best(own["has_words"]).alias("worded")
+    )
+    placed = salted_join(holders, materialize(firsts, "first-anchors"), keys, spread_by="own")
+    second = best(own["written"] != F.col("first.written"))
+    anchors = placed.groupBy(*keys).agg(
+        F.array_compact(F.array(F.min("first"), second, F.min("worded"))).alias("anchors")
+    )
+    met = salted_join(holders, materialize(anchors, "anchors"), keys, spread_by="own")
+    return _pairs(met, own, F.explode("anchors"))
 
 
-def _candidates(alike: DataFrame, traits: DataFrame) -> DataFrame:
-    """Each id with the first and last id of each spelling, and of those that share a trait."""
-    keys = ["spelling", "trait"]
-    holders = alike.join(traits.drop("is_genre"), "artist_id")
-    holders = holders.unionByName(alike.withColumn("trait", F.lit(0)))
-    anchors = holders.groupBy(*keys).agg(F.array(F.min("own"), F.max("own")).alias("anchors"))
+def _pairs(rows: DataFrame, own: Column, anchor: Column) -> DataFrame:
+    """The profiles ``own`` and ``anchor`` with their ids ``a`` and ``b``, where those differ."""
     return (
-        salted_join(holders, anchors, keys, spread_by="artist_id")
-        .select(F.col("artist_id").alias("a"), "own", F.explode("anchors").alias("anchor"))
-        .withColumn("b", F.col("anchor.artist_id"))
+        rows.select(own.alias("own"), anchor.alias("anchor"))
+        .withColumns({"a": F.col("own.artist_id"), "b": F.col("anchor.artist_id")})
         .where(F.col("a") != F.col("b"))
-        .distinct()
     )
 
 
