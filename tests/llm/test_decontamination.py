@@ -72,6 +72,38 @@ def test_items_are_found_as_they_are_and_reworked(spark, like_a_cluster):
     ]
 
 
+def test_items_dense_in_placeholders_are_found_reworked(spark):
+    # The items and their copies are made up for the test.
+    weights = "{} has {} {u}, {} has {} {u} and {} has {} {u}. How many {u} do they have?".format
+    opening = prose("opening", 13)
+    items = [
+        weights("Tom", 3, "Ann", 5, "Bob", 7, u="kg"),
+        "Add 3 kg, 4 kg and 5 kg",
+        f"Sort {list(range(30))} upwards",
+        "1 1 2 3 5 8 13 21 34",
+        f"{opening} {'4 ' * 4}{'Ada ' * 7}",
+    ]
+    passages = [
+        weights("Eva", 12, "Raj", 40, "Lou", 9, u="grams"),
+        "Add 7 miles, 1 miles and 20 miles",
+        f"Sort {list(range(100, 130))} upwards",
+        items[3],
+        f"{opening} {'4 ' * 4}Kim Lee Raj Lou Eva Tom Ann",
+        weights("Eva", 12, "Eva", 40, "Eva", 9, u="{}").format("kg", "feet", "hours", "euros"),
+        "Eva has 12 kg, Raj has 40 kg",
+        str(list(range(200, 260))),
+    ]
+    documents = documents_of(spark, list(enumerate(map(planted, passages))))
+    found = find_benchmark_items(documents, benchmark_of(spark, list(enumerate(items))))
+    assert rows_of(found, "doc_id", "item_id", "n_matched") == [
+        (0, 0, 19),
+        (1, 1, 8),
+        (2, 2, 32),
+        (3, 3, 9),
+        (4, 4, 17),
+    ]
+
+
 def test_a_passage_common_to_documents_and_items_is_aligned_once(spark, like_a_cluster):
     instruction = prose("instruction", 15)
     items = [(number, f"{instruction} {prose(number, 10)}") for number in range(500, 600)]

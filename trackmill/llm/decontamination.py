@@ -5,6 +5,10 @@ their hashes. The windows that match at one offset align a stretch of the docume
 alignment counts if its placeholders are filled consistently: what is one value in the item is one
 value in the document, and different names stay different.
 
+A template that is mostly placeholders, or repeats an earlier one of its item, proves nothing alone.
+It extends an alignment that has one of the other windows, an *anchor*. Without an anchor, the whole
+template of the item has to match, and that must hold a plain word.
+
 Documents whose matching windows are the same, at the same distances, give the same evidence and
 are aligned only once. A passage that many documents share with many items, such as an instruction,
 therefore costs the sum of their numbers and not the product.
@@ -81,7 +85,8 @@ def match_windows(
     item_windows, seen = materialize_measured(
         items.withColumn("item_key", F.xxhash64("text")).mapInArrow(
             partial(_item_windows, rules),
-            f"item_id {id_type}, item_key long, {_WINDOW}, kinds array<byte>, size long",
+            f"item_id {id_type}, item_key long, {_WINDOW}, "
+            "kinds array<byte>, size long, is_anchor boolean",
         ),
         "benchmark-windows",
         nb_windows=F.count("*"),
@@ -153,10 +158,20 @@ def _proven_items(hits: DataFrame, item_windows: DataFrame, rules: MatchRules) -
     pair = ["evidence", "item_id", "item_key", "size"]
     places = F.sequence("item_start", F.col("item_start") + F.size("values") - 1).alias("places")
     matched, changed = F.size("matched"), F.size("changed")
+    tokens = F.arrays_zip(places, "kinds", "originals", "values")
+    anchored, extended = F.col("anchored"), F.col("extended")
+    has_word = F.exists("extended", lambda token: token["kinds"] == templates.WORD)
+    is_founded = (F.size(anchored) > 0) | ((F.size(extended) >= F.col("size")) & has_word)
+    may_extend = is_founded & _is_consistent(extended, rules.max_conflict_share)
     return (
         salted_join(hits, originals, ["hash"], spread_by="evidence")
         .groupBy(*pair, F.col("start") - F.col("item_start"))
-        .agg(_union(F.arrays_zip(places, "kinds", "originals", "values")).alias("tokens"))
+        .agg(
+            _union(F.when(F.col("is_anchor"), tokens)).alias("anchored"),
+            _union(tokens).alias("extended"),
+        )
+        .withColumn("tokens", F.when(may_extend, extended).otherwise(anchored))
+        .where(F.size("tokens") > 0)
         .where(_is_consistent(F.col("tokens"), rules.max_conflict_share))
         .groupBy(*pair)
         .agg(
@@ -177,14 +192,19 @@ def _item_windows(rules: MatchRules, batches: Iterator[pa.RecordBatch]) -> Itera
         own_widths = np.minimum(np.diff(tokens.bounds), rules.window)
         widths = np.unique(own_widths[own_widths >= min(rules.min_item_tokens, rules.window)])
         is_covered = np.zeros(len(item_at), bool)
-        for width, starts, hashes in templates.windows(tokens, widths.tolist()):
-            _, firsts = np.unique(hashes ^ arrays.scramble(item_at[starts]), return_index=True)
-            firsts = firsts[own_widths[item_at[starts[firsts]]] == width]
-            starts, hashes = starts[firsts], hashes[firsts]
-            is_covered[starts[:, None] + np.arange(width)] = True
+        for width, starts, hashes, is_telling in templates.windows(tokens, widths.tolist()):
+            in_item = hashes ^ arrays.scramble(item_at[starts])
+            _, firsts = np.unique(in_item, return_index=True)
+            spellings = arrays.window_hashes(tokens.values, width)[starts]
+            _, kept = np.unique(in_item + spellings, return_index=True)
+            kept = kept[own_widths[item_at[starts[kept]]] == width]
+            starts, hashes = starts[kept], hashes[kept]
+            is_anchor = is_telling[kept] & np.isin(kept, firsts)
+            is_covered[starts[is_anchor, None] + np.arange(width)] = True
             columns = _window_columns(batch, tokens, width, starts, hashes)
             columns["kinds"] = _excerpts(tokens.kinds, starts, width)
             columns["size"] = arrays.sums(is_covered, tokens.bounds)[item_at[starts]]
+            columns["is_anchor"] = is_anchor
             yield pa.record_batch(columns)
 
 
@@ -194,7 +214,7 @@ def _likely_windows(
     """The windows of documents that pass the filter, so that few others are shuffled."""
     for batch in arrays.sliced_batches(batches):
         tokens = templates.tokenize(batch["text"])
-        for width, starts, hashes in templates.windows(tokens, widths):
+        for width, starts, hashes, _ in templates.windows(tokens, widths):
             passes = bloom_filter.passes(hashes)
             yield pa.record_batch(
                 _window_columns(batch, tokens, width, starts[passes], hashes[passes])

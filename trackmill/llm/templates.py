@@ -78,21 +78,24 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 def windows(
     tokens: Tokens, widths: Collection[int]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The width, starts and hashes of windows, first as they are spelled and then as templates.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The width, starts and hashes of windows, and whether each is telling on its own.
 
-    The spelled form survives a change of case, which would turn words into names or back. A window
-    has a template only if it holds a placeholder and at least as many plain words.
+    Windows come first as they are spelled and then, if they hold a placeholder, as templates. The
+    spelled form survives a change of case, which would turn words into names or back. A template is
+    telling only if it has at least as many plain words as placeholders.
     """
     is_slot = tokens.kinds != WORD
     templated = np.where(is_slot, tokens.kinds.astype(np.uint64), tokens.values)
     slots_before = arrays.bounds_of(is_slot)
     for width in widths:
         starts = arrays.window_starts(tokens.bounds, width)
-        yield width, starts, arrays.scramble(arrays.window_hashes(tokens.values, width)[starts])
+        hashes = arrays.scramble(arrays.window_hashes(tokens.values, width)[starts])
+        yield width, starts, hashes, np.ones(len(starts), bool)
         nb_slots = slots_before[starts + width] - slots_before[starts]
-        starts = starts[(nb_slots > 0) & (2 * nb_slots <= width)]
-        yield width, starts, arrays.scramble(arrays.window_hashes(templated, width)[starts])
+        starts, nb_slots = starts[nb_slots > 0], nb_slots[nb_slots > 0]
+        hashes = arrays.scramble(arrays.window_hashes(templated, width)[starts])
+        yield width, starts, hashes, 2 * nb_slots <= width
 
 
 def _as_strings(words: pa.Array) -> pa.Array:
