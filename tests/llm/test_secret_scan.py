@@ -33,7 +33,7 @@ ACCESS = "AKIA" + "A" * 12
 
 def brute_force(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, shortest)) in enumerate(PATTERNS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -67,6 +67,16 @@ def test_patterns_match_as_by_brute_force(spark, tmp_path):
     assert not re.search("Python|Arrow|Exchange", final_plan(result))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    rows = [(1, f"é token = {HEX}"), (2, f"{HEX}api_key:{ACCESS}")]
+    write_parquet(tmp_path / "documents.parquet", rows, "doc_id long, text string")
+    listed = [
+        [span for span in spans.split(",") if not span.startswith("entropy")]
+        for _, spans in rows_of(secret_spans(spark, str(tmp_path)), "doc_id", "spans")
+    ]
+    assert listed == [["assign:2:50", "hex:10:50"], ["hex:0:41", "assign:40:64", "access:48:64"]]
+
+
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     def entropy(window):
         return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())

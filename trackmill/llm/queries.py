@@ -15,7 +15,7 @@ from trackmill.llm.packing import pack_documents
 from trackmill.llm.quality import measure_quality
 from trackmill.llm.repeats import remove_repeats
 from trackmill.llm.scoring import fit_language_model, score_documents
-from trackmill.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from trackmill.llm.secret_scan import KINDS, PATTERN_KINDS, scan_secrets
 from trackmill.llm.sharding import write_shards
 from trackmill.llm.token_files import read_token_files, write_token_files
 from trackmill.llm.tokenizer import Tokenizer, tokenizer_file
@@ -109,16 +109,19 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document, by kind and place."""
+    """The credentials in each document, by kind and by the place of their whole match."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column) -> Column:
+        start, kind = secret["match_start"], secret["kind"]
+        rank = F.array_position(F.lit(list(KINDS)), kind)
+        entry = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), entry.alias("entry"))
+
     def listed(secrets: Column) -> Column:
-        entries = F.transform(
-            secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
-        )
-        return F.array_join(entries, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["entry"], ",")
 
     return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",

@@ -71,22 +71,29 @@ class EntropyRules:
 
 
 def find_secrets(text: Column, rules: EntropyRules | None = None) -> Column:
-    """The secrets in ``text`` as structs of ``start``, ``end`` and ``kind``.
+    """The secrets in ``text`` as structs of ``start``, ``end``, ``kind`` and ``match_start``.
 
-    Positions are code points from 0, and an end is exclusive. The span of an assignment is its
-    value. Spans of different kinds may overlap; they are ordered by start and then as in
-    :data:`KINDS`. The allow-list applies to the kind ``entropy`` alone.
+    Positions are code points from 0, and an end is exclusive. The secret of an assignment is its
+    value, while its match starts earlier, at the name; for other kinds the two starts are equal.
+    Spans of different kinds may overlap; they are ordered by start and then as in :data:`KINDS`.
+    The allow-list applies to the kind ``entropy`` alone.
     """
 
-    def tagged(kind: str, spans: Column) -> Column:
+    def tagged(kind: str, spans: Column, secret_start: str = "start") -> Column:
         rank = F.lit(KINDS.index(kind)).alias("rank")
         return F.transform(
-            spans, lambda it: F.struct(it["start"].alias("start"), rank, it["end"].alias("end"))
+            spans,
+            lambda it: F.struct(
+                it[secret_start].alias("start"),
+                rank,
+                it["end"].alias("end"),
+                it["start"].alias("match_start"),
+            ),
         )
 
     def in_text(bound: Column) -> Column:
         return F.concat(
-            tagged("assign", _assigned_values(bound)),
+            tagged("assign", _assigned_values(bound), "value_start"),
             tagged("access", find_all(bound, F.lit(ACCESS_KEY))),
             tagged("hex", find_all(bound, F.lit(HEX_KEY))),
             tagged("entropy", _random_runs(bound, rules or EntropyRules())),
@@ -98,6 +105,7 @@ def find_secrets(text: Column, rules: EntropyRules | None = None) -> Column:
             it["start"].alias("start"),
             it["end"].alias("end"),
             F.get(F.lit(list(KINDS)), it["rank"]).alias("kind"),
+            it["match_start"].alias("match_start"),
         ),
     )
 
@@ -172,10 +180,10 @@ def peak_entropy(run: Column, window: int) -> Column:
 def _assigned_values(text: Column) -> Column:
     def value_of(match: Column) -> Column:
         name = F.regexp_extract(match["value"], f"^({ASSIGNED_NAME}){ASSIGNED_VALUE}", 1)
-        return match.withField("start", match["start"] + F.length(name))
+        return match.withField("value_start", match["start"] + F.length(name))
 
     values = F.transform(find_all(text, F.lit(ASSIGNED_NAME + ASSIGNED_VALUE)), value_of)
-    return F.filter(values, lambda it: it["end"] - it["start"] >= MIN_ASSIGNED_LENGTH)
+    return F.filter(values, lambda it: it["end"] - it["value_start"] >= MIN_ASSIGNED_LENGTH)
 
 
 def _random_runs(text: Column, rules: EntropyRules) -> Column:
