@@ -1,5 +1,6 @@
 import os
 import uuid
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,19 @@ def stored_tables(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The rows behind every intermediate table of the test, with their lineage, by label."""
+    steps, store = defaultdict(list), workspace._store
+
+    def noted(rows, folder):
+        steps[Path(folder).name.rpartition("-")[0]].append(rows)
+        return store(rows, folder)
+
+    monkeypatch.setattr(workspace, "_store", noted)
+    return steps
+
+
 @pytest.fixture
 def database(spark):
     """An empty embedded database in the memory of the session's own JVM."""

@@ -239,3 +239,19 @@ def test_suggestions_foresee_held_out_collaborations(spark, data_root):
     assert all(len(offered[name] & strangers[name]) == 5 for name in members)
     future = {name: strangers[name] & later[name].keys() for name in members & later.keys()}
     assert np.mean([bool(offered[name] & new) for name, new in future.items() if new]) > 0.35
+
+
+def column_types(tables):
+    return {kind for table in tables for _, kind in table.dtypes}
+
+
+def test_sweeps_store_numbers_and_nothing_per_track(spark, stored_steps):
+    communities(network_of(spark, odd_line_ups()))
+    assert column_types(stored_steps["communities"] + stored_steps["moves"]) == {"bigint"}
+    assert "tallies" not in stored_steps
+
+
+def test_lists_too_long_for_one_task_give_the_same_scenes(spark, like_a_cluster):
+    line_ups = [["A", *(f"w{n}" for n in range(30))], ["A", "x0", "x1"], ["x0", "x1"], ["y0", "y1"]]
+    scenes = set(rows_of(communities(network_of(spark, line_ups)), "community_id", "nb_artists"))
+    assert scenes == {("A", 3), ("w0", 30), ("y0", 2)}
