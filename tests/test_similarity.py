@@ -239,3 +239,9 @@ def test_planted_aliases_are_told_from_planted_namesakes(spark, data_root):
     precision, recall = np.mean(linked), sum(linked) / 300
     print(f"precision {precision:.3f}, recall {recall:.3f}")
     assert min(precision, recall) > 0.95
+
+
+def test_sizes_rule_out_most_pairs_before_genres_are_fetched(spark, stored_tables):
+    sets = short_genre_sets()
+    assert share_of_good_neighbours(spark, sets) == 1
+    assert max(table.count() for table in stored_tables) < 25 * len(sets)
