@@ -173,6 +173,24 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def nb_shuffled(result, column):
+    """How many rows that carry ``column`` are shuffled when ``result`` is collected."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        nb_rows = sum(below(node.children().apply(n)) for n in range(node.children().size()))
+        if kind == "ShuffleExchangeExec" and f"{column}:" in node.schema().catalogString():
+            nb_rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return nb_rows
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

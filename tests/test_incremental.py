@@ -8,6 +8,7 @@ from tests.support import (
     at,
     deliveries_of,
     delivery,
+    nb_shuffled,
     rows_of,
     track,
     tracks_of,
@@ -19,7 +20,7 @@ from trackmill.incremental.genre_mart import CurrentGenreMart
 from trackmill.incremental.history import artist_history
 from trackmill.incremental.silver import CurrentSilver
 from trackmill.incremental.upserts import CurrentArtists, CurrentTracks
-from trackmill.incremental.versions import in_batches
+from trackmill.incremental.versions import in_batches, starting_tracks
 from trackmill.sources import files
 
 
@@ -179,3 +180,11 @@ def test_only_a_newer_record_brings_back_a_withdrawn_id(spark, tmp_path):
     ]
     table.apply(deliveries_of(spark, late), updates_of(spark, [update(2, artist("a"), 4)]))
     assert rows_of(table.read(), "id", "artist_id", "artist_name") == [("back", "a", None)]
+
+
+def test_only_repeated_ids_of_an_export_are_shuffled(spark, like_a_cluster):
+    export = [*(track(f"t{n}") for n in range(1_000)), track("t7", popularity=90), track(None)]
+    started = starting_tracks(tracks_of(spark, export))
+    assert 0 < nb_shuffled(started, "tempo") < 20
+    expected = sorted((f"t{n}", 90 if n == 7 else 50) for n in range(1_000))
+    assert rows_of(started, "id", "popularity") == expected

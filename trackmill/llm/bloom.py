@@ -1,50 +1,15 @@
 """A Bloom filter of bounded size, which keeps rows that cannot match out of a join's shuffle."""
 
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A filter takes 32 MiB at most. If it is crowded, more rows reach the join, and none is lost.
-MAX_WORDS = 1 << 22
-# The low bits of a hash choose a 64-bit word, and the six bits from each of these a bit in it.
-_BIT_CHOICES = (40, 46, 52, 58)
-
+from trackmill.operators.sieve import MAX_WORDS, Sieve
 
-@dataclass(frozen=True)
-class BloomFilter:
-    """Lets through all the 64-bit hashes that it was built from, and few others."""
 
-    words: np.ndarray
+class BloomFilter(Sieve):
+    """A sieve with several words per hash, since each row that slips through carries a text."""
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, nb_rows: int) -> "BloomFilter":
-        """The filter of the hashes in ``column``. Only its finished words are fetched."""
-        words = np.zeros(min(4 << nb_rows.bit_length(), MAX_WORDS), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in _BIT_CHOICES)
-        filled = (
-            rows.select(F.col(column).alias("hash"))
-            .groupBy(F.pmod("hash", F.lit(len(words))).alias("place"))
-            .agg(F.bit_or(F.expr(bits)).alias("bits"))
-            .toArrow()
-        )
-        words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words)
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether each hash may be among the filter's."""
-        hashes = hashes.view(np.int64)
-        bits = reduce(np.bitwise_or, (1 << (hashes >> at & 63) for at in _BIT_CHOICES))
-        return self.words[hashes & (len(self.words) - 1)] & bits == bits
-
-    def may_hold(self, hashed: Column | str) -> Column:
-        """:meth:`passes` for a column of hashes."""
-
-        @F.arrow_udf("boolean")
-        def may_hold(hashes: pa.Array) -> pa.Array:
-            return pa.array(self.passes(hashes.to_numpy()))
-
-        return may_hold(hashed)
+    def of(cls, rows: DataFrame, column: str, nb_rows: int) -> Sieve:
+        """The filter of the hashes in ``column``."""
+        return cls.sized(rows, F.col(column), min(4 << nb_rows.bit_length(), MAX_WORDS))
