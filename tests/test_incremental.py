@@ -188,3 +188,20 @@ def test_only_repeated_ids_of_an_export_are_shuffled(spark, like_a_cluster):
     assert 0 < nb_shuffled(started, "tempo") < 20
     expected = sorted((f"t{n}", 90 if n == 7 else 50) for n in range(1_000))
     assert rows_of(started, "id", "popularity") == expected
+
+
+def test_many_withdrawals_are_read_without_shuffling_silver(spark, like_a_cluster, tmp_path):
+    table = CurrentSilver(spark, str(tmp_path))
+    tracks = [track(f"t{n}", [f"a{n}"]) for n in range(3_000)]
+    artists = [artist(f"a{n}") for n in range(3_000)]
+    table.start(tracks_of(spark, tracks), artists_of(spark, artists))
+    table.apply(
+        deliveries_of(spark, []),
+        updates_of(spark, []),
+        deliveries_of(spark, [delivery(n, {"id": f"t{n}"}, 5) for n in range(700)]),
+        updates_of(spark, [update(n, {"id": f"a{n}"}, 5) for n in range(600, 1_500)]),
+    )
+    silver = table.read_unranked()
+    assert nb_shuffled(silver, "tempo") < 100
+    expected = [(f"t{n}", None if n < 1_500 else f"Act a{n}") for n in range(700, 3_000)]
+    assert rows_of(silver, "id", "artist_name") == sorted(expected)
