@@ -255,3 +255,9 @@ def test_lists_too_long_for_one_task_give_the_same_scenes(spark, like_a_cluster)
     line_ups = [["A", *(f"w{n}" for n in range(30))], ["A", "x0", "x1"], ["x0", "x1"], ["y0", "y1"]]
     scenes = set(rows_of(communities(network_of(spark, line_ups)), "community_id", "nb_artists"))
     assert scenes == {("A", 3), ("w0", 30), ("y0", 2)}
+
+
+def test_rankings_are_read_by_number(spark, stored_steps):
+    result = rows_of(suggestions.suggest_partners(network_of(spark, odd_line_ups())))
+    assert result == list(best_introductions(odd_line_ups(), 5))
+    assert column_types(stored_steps["steps"] + stored_steps["readers"]) == {"bigint", "double"}

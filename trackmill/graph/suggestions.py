@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.graph.ensembles import WORD_BITS, Ensembles, word_of
-from trackmill.graph.network import Network
+from trackmill.graph.network import Network, NumberedNetwork
 from trackmill.operators.ranking import leading_entries, number_rows, top_per_group
 from trackmill.operators.sets import co_members
 from trackmill.operators.skew import HotKeys, salted_join
@@ -25,12 +25,24 @@ from trackmill.workspace import materialize
 _ORDER = ["odds", "candidate"]
 _ENTRY = ("ranking", "candidate", "odds")
 _INTEREST = ("artist_id", "ranking", "factor")
+# Rankings are numbered by their kind and owner, apart from the one of all artists.
+_KINDS = ("partners", "members", "guests")
+_EVERYONE = -1
 # Beyond the odds of any introduction.
 _LAST_RESORT = 1e100
 
 
 def suggest_partners(network: Network, count: int = 5) -> DataFrame:
     """For each artist with a partner, the ``count`` best such artists that are not yet partners."""
+    numbered = network.numbered
+    best = materialize(_best_strangers(numbered, count), "suggestions")
+    names = numbered.names.toDF("candidate", "suggested_artist_id")
+    suggested = salted_join(best, names, ["candidate"], spread_by="artist_id")
+    return numbered.named(suggested.drop("candidate"))
+
+
+def _best_strangers(network: NumberedNetwork, count: int) -> DataFrame:
+    """The ``candidate`` in each ``position`` of each ``artist_id``, both as numbers."""
     artists = network.shared_credits.groupBy("artist_id").agg(F.count("*").alias("nb_tracks"))
     artists = materialize(artists, "linked-artists")
     hubs = HotKeys(network.shared_credits, "artist_id")
@@ -43,11 +55,11 @@ def suggest_partners(network: Network, count: int = 5) -> DataFrame:
 
     entries = [
         steps.select(_ranking("partners", "artist_id"), "partner", "odds"),
-        artists.select(F.lit("everyone"), "artist_id", 1 / F.col("nb_tracks")),
+        artists.select(F.lit(_EVERYONE), "artist_id", 1 / F.col("nb_tracks")),
     ]
     interests = [
         via.select("artist_id", _ranking("partners", "partner"), "factor"),
-        artists.select("artist_id", F.lit("everyone"), F.lit(_LAST_RESORT)),
+        artists.select("artist_id", F.lit(_EVERYONE), F.lit(_LAST_RESORT)),
     ]
     if network.ensembles:
         more_entries, more_interests = _through_ensembles(network.ensembles, via, artists)
@@ -68,7 +80,7 @@ def suggest_partners(network: Network, count: int = 5) -> DataFrame:
         .where(F.col("is_new") & (F.col("artist_id") != F.col("candidate")))
     )
     best = top_per_group(strangers, ["artist_id"], _ORDER, count)
-    return best.select("artist_id", "position", F.col("candidate").alias("suggested_artist_id"))
+    return best.select("artist_id", "position", "candidate")
 
 
 def _through_ensembles(
@@ -152,7 +164,7 @@ def _others() -> Column:
 
 
 def _ranking(kind: str, owner: str) -> Column:
-    return F.concat(F.lit(f"{kind} of "), owner)
+    return F.col(owner) * len(_KINDS) + _KINDS.index(kind)
 
 
 def _stacked(parts: list[DataFrame], names: tuple[str, ...]) -> DataFrame:
