@@ -257,6 +257,12 @@ def test_lists_too_long_for_one_task_give_the_same_scenes(spark, like_a_cluster)
     assert scenes == {("A", 3), ("w0", 30), ("y0", 2)}
 
 
+def test_scores_are_passed_on_between_numbers(spark, stored_steps):
+    scores = rows_of(influence(network_of(spark, [["a", "b"], ["c", "d", "e"]], max_paired=2)))
+    assert scores == [(name, 1 + (name > "b"), pytest.approx(1)) for name in "abcde"]
+    assert column_types(stored_steps["routes"] + stored_steps["scores"]) == {"bigint", "double"}
+
+
 def test_rankings_are_read_by_number(spark, stored_steps):
     result = rows_of(suggestions.suggest_partners(network_of(spark, odd_line_ups())))
     assert result == list(best_introductions(odd_line_ups(), 5))

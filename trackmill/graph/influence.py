@@ -28,9 +28,10 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005)
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    pass_on = _passing(network)
+    numbered = network.numbered
+    pass_on = _passing(numbered)
     even_start = 1 / F.sum(F.col("nb_artists") - 1)
-    rates = network.shared_credits.groupBy("artist_id").agg(
+    rates = numbered.shared_credits.groupBy("artist_id").agg(
         even_start.alias("rate"), even_start.alias("last_rate")
     )
     boosts = _chebyshev_boosts(damping)
@@ -41,7 +42,8 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005)
         rates, measured = materialize_measured(rates, "scores", error=_error_bound(damping))
         discard(superseded)
         if (measured["error"] or 0.0) <= tolerance:
-            return network.partner_counts().join(rates.select("artist_id", "score"), "artist_id")
+            scores = rates.select("artist_id", "score")
+            return numbered.named(numbered.partner_counts().join(scores, "artist_id"))
     raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
 
@@ -52,7 +54,7 @@ def _passing(network: Network) -> Callable[[DataFrame], DataFrame]:
     """
     routes = materialize(_routes(network), "routes")
     hubs = HotKeys(routes, "artist_id")
-    own = ~F.col("is_pool") & (F.col("artist_id") == F.col("target"))
+    own = F.col("artist_id") == F.col("target")
     parts = {
         "received": F.col("rate") * F.col("weight"),
         "strength": F.col("weight"),
@@ -60,15 +62,15 @@ def _passing(network: Network) -> Callable[[DataFrame], DataFrame]:
         "last_rate": F.when(own, F.col("last_rate")),
     }
     sums = [F.sum(part).alias(name) for name, part in parts.items()]
-    payees = routes.where(own | F.col("is_pool")).drop("weight")
-    pools = HotKeys(payees, "target", "is_pool")
+    payees = routes.where(own | (F.col("target") < 0)).drop("weight")
+    pools = HotKeys(payees, "target")
 
     def pass_on(rates: DataFrame) -> DataFrame:
         sent = salted_join(routes, rates, ["artist_id"], spread_by="target", hot=hubs)
-        arrived = sent.groupBy("target", "is_pool").agg(*sums)
+        arrived = sent.groupBy("target").agg(*sums)
         if not network.ensembles:
             return arrived.withColumnRenamed("target", "artist_id")
-        paid = salted_join(payees, arrived, ["target", "is_pool"], spread_by="artist_id", hot=pools)
+        paid = salted_join(payees, arrived, ["target"], spread_by="artist_id", hot=pools)
         return paid.groupBy("artist_id").agg(*(F.sum(name).alias(name) for name in parts))
 
     return pass_on
@@ -78,16 +80,16 @@ def _routes(network: Network) -> DataFrame:
     """With what ``weight`` each artist pays a ``target``: a partner, a pool or the artist itself.
 
     The route to itself carries an artist's own rates along, which saves a join per step, and its
-    negative weight takes the artist's own part out of the pools.
+    negative weight takes the artist's own part out of the pools. Pools have numbers below zero.
     """
     selves = network.shared_credits.select("artist_id", F.lit(0).alias("weight"))
-    routes = network.links.select("artist_id", "partner", F.lit(False), "weight")
+    routes = network.links.select("artist_id", "partner", "weight")
     if network.ensembles:
         members = network.ensembles.credits
         selves = selves.union(members.select("artist_id", F.lit(-1)))
-        routes = routes.union(members.select("artist_id", "id", F.lit(True), F.lit(1)))
-    selves = selves.groupBy("artist_id").agg(F.col("artist_id"), F.lit(False), F.sum("weight"))
-    return routes.union(selves).toDF("artist_id", "target", "is_pool", "weight")
+        routes = routes.union(members.select("artist_id", -1 - F.col("id"), F.lit(1)))
+    selves = selves.groupBy("artist_id").agg(F.col("artist_id"), F.sum("weight"))
+    return routes.union(selves).toDF("artist_id", "target", "weight")
 
 
 def _next_rates(arrived: DataFrame, damping: float, boost: float) -> DataFrame:
