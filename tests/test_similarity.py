@@ -245,3 +245,17 @@ def test_sizes_rule_out_most_pairs_before_genres_are_fetched(spark, stored_table
     sets = short_genre_sets()
     assert share_of_good_neighbours(spark, sets) == 1
     assert max(table.count() for table in stored_tables) < 25 * len(sets)
+
+
+def test_typos_are_found_at_every_length_without_storing_all_spellings(spark, stored_tables):
+    # Made-up names, each also without one letter and with one changed.
+    rows, expected = [], []
+    for length in [*range(10, 60), 63, 64, 65, 66]:
+        name = "".join(random.Random(length).choices("abcdefg", k=length))
+        forms = [name, name[:5] + name[6:], f"{name[:2]}z{name[3:]}"]
+        rows += [artist(f"{length}-{n}", name=form) for n, form in enumerate(forms)]
+        expected += [(f"{length}-{n}", f"{length}-0") for n in range(3)]
+    credits = track_credits(valid_of(spark, [track("t", ["other"])]))
+    found = artist_aliases(artists_of(spark, rows), credits)
+    assert rows_of(found, "artist_id", "canonical_id") == sorted(expected)
+    assert max(table.count() for table in stored_tables) <= 3 * len(rows)

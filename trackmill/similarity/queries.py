@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.catalogue.queries import track_credits, valid_tracks
+from trackmill.catalogue.links import credits_by_track
+from trackmill.catalogue.queries import valid_tracks
 from trackmill.similarity import aliases, artists, tracks
 from trackmill.sources.tables import read_artists
 
@@ -19,4 +20,5 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_artist_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids that are one act under different spellings, with the id to count them under."""
-    return aliases.artist_aliases(read_artists(spark, data_dir), track_credits(spark, data_dir))
+    credits, long_lists = credits_by_track(valid_tracks(spark, data_dir))
+    return aliases.artist_aliases(read_artists(spark, data_dir), credits, long_lists)
