@@ -110,6 +110,18 @@ def test_splitting_a_large_group_keeps_pairs_at_the_threshold(spark):
     assert sorted(map(sorted, links)) == [[node, node + 1] for node in range(0, 200, 2)]
 
 
+def test_the_elements_of_a_large_group_are_listed_once(spark, stored_steps):
+    sets = {node: [*range(-20, 0), *range(9 * node, 9 * node + node % 9)] for node in range(200)}
+    members = [(0, node, elements) for node, elements in sets.items()]
+    members = frame(spark, members, "group long, node long, elements array<long>")
+    links = rows_of(spanning_links(members, Fraction(4, 5)))
+    similar = similar_pairs({node: set(elements) for node, elements in sets.items()}, 80)
+    assert groups_of(sets, links) == groups_of(sets, similar)
+    steps = (rows for tables in stored_steps.values() for rows in tables)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in steps]
+    assert sum(plan.count("Generate explode(own") for plan in plans) == 1
+
+
 def test_blocks_connect_what_all_pairs_would(spark):
     base = prose("base", 120)
     texts = [edited(base, seed % 8, seed // 3) + f" end{seed % 3}" for seed in range(300)]

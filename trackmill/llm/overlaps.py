@@ -81,13 +81,16 @@ def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
     keys = ["group", "element"]
     cores = materialize(_cores(members), "cores")
     nb_needed = F.expr(f"(size * {p}L + {q - 1}) div {q}") - F.col("size") + F.size("own")
+    # Elements are listed once, for counting, sampling and joining. A set without any has a null.
     beyond_core = materialize(
         salted_join(members, cores, ["group"], "left", spread_by="node")
         .withColumn("own", F.array_except("elements", F.coalesce("core", F.array())))
-        .select("group", F.col("node").alias("a"), nb_needed.alias("nb_needed"), "own"),
+        .select("group", F.col("node").alias("a"), nb_needed.alias("nb_needed"), "own")
+        .select("group", "a", "nb_needed", F.explode_outer("own").alias("element")),
         "beyond-core",
     )
-    held = beyond_core.select("group", "a", "nb_needed", F.explode("own").alias("element"))
+    held = beyond_core.where(F.col("element").isNotNull())
+    at_core = beyond_core.where(F.col("nb_needed") <= 0).select("group", "a").distinct()
     counts = materialize(held.groupBy(*keys).count().where(F.col("count") > 1), "shared-elements")
     nb_rarest = F.greatest(F.size("shared") - F.col("nb_needed") + 1, F.lit(0)).cast("int")
     rarest = materialize(
@@ -95,7 +98,7 @@ def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("group", "a", "nb_needed")
         .agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("shared"))
         .select("group", "a", F.explode(F.slice("shared.element", 1, nb_rarest)).alias("element"))
-        .union(beyond_core.where(F.col("nb_needed") <= 0).select("group", "a", F.lit(0))),
+        .union(at_core.withColumn("element", F.lit(0))),
         "rarest-elements",
     )
     firsts = materialize(rarest.groupBy(*keys).agg(F.min("a").alias("b")), "first-holders")
