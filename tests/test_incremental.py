@@ -10,6 +10,7 @@ from tests.support import (
     delivery,
     nb_shuffled,
     rows_of,
+    session_settings,
     track,
     tracks_of,
     update,
@@ -22,6 +23,7 @@ from trackmill.incremental.silver import CurrentSilver
 from trackmill.incremental.upserts import CurrentArtists, CurrentTracks
 from trackmill.incremental.versions import in_batches, starting_tracks
 from trackmill.sources import files
+from trackmill.sources.versioned import VersionedTables
 
 
 @pytest.fixture
@@ -39,6 +41,19 @@ def stop_before_commit(monkeypatch):
     return run
 
 
+@pytest.fixture
+def last_written(monkeypatch):
+    """The rows behind the latest version of each table, with their lineage."""
+    written, write = {}, VersionedTables.write_folder
+
+    def noted(tables, table, number, rows, is_full):
+        written[table] = rows
+        return write(tables, table, number, rows, is_full)
+
+    monkeypatch.setattr(VersionedTables, "write_folder", noted)
+    return written
+
+
 def test_late_invalid_and_repeated_deliveries_change_nothing(spark, tmp_path, stop_before_commit):
     table = CurrentTracks(spark, str(tmp_path))
     table.start(tracks_of(spark, [track("kept"), track("changed", popularity=99)]))
@@ -205,3 +220,31 @@ def test_many_withdrawals_are_read_without_shuffling_silver(spark, like_a_cluste
     assert nb_shuffled(silver, "tempo") < 100
     expected = [(f"t{n}", None if n < 1_500 else f"Act a{n}") for n in range(700, 3_000)]
     assert rows_of(silver, "id", "artist_name") == sorted(expected)
+
+
+def test_credits_of_prolific_artists_are_matched_without_a_shuffle(spark, tmp_path, last_written):
+    lists = {f"t{n}": [f"a{n % 30}" if n % 10 else f"a{n}"] for n in range(6_000)}
+    lists["mixed"] = ["a1", "a1", "a5999", "unknown"]
+    tracks = tracks_of(spark, [track(*listed) for listed in lists.items()])
+    names = {f"a{n}": f"Act {n**7:x}" for n in range(6_000)}
+    artists = artists_of(spark, [artist(key, name=name) for key, name in names.items()])
+    table = CurrentSilver(spark, str(tmp_path))
+    too_small_for_all_artists = {
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, too_small_for_all_artists):
+        table.start(tracks, artists)
+        assert 0 < nb_shuffled(last_written["silver"], "tempo") < 700
+    expected = [(key, item, names.get(item)) for key, items in lists.items() for item in items]
+    assert rows_of(table.read(), "id", "artist_id", "artist_name") == sorted(expected)
+
+
+def test_deliveries_beside_withdrawals_are_shuffled_once(spark, tmp_path, last_written):
+    table = CurrentSilver(spark, str(tmp_path))
+    table.start(tracks_of(spark, [track("t0")]), artists_of(spark, [artist("a")]))
+    deliveries = deliveries_of(spark, [delivery(n, track(f"t{n}"), 1) for n in range(100)])
+    withdrawn = deliveries_of(spark, [delivery(100, {"id": "t0"}, 2)])
+    table.apply(deliveries, updates_of(spark, []), withdrawn)
+    assert nb_shuffled(last_written["tracks"], "tempo") <= 101
+    assert rows_of(table.read(), "id") == sorted((f"t{n}",) for n in range(1, 100))
