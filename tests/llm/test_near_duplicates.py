@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, edited, lower_ascii, odd_rows, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of, session_settings
+from trackmill.llm import bloom
 from trackmill.llm.corpus import read_documents
 from trackmill.llm.forest import Forest, forest_candidates
 from trackmill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -122,6 +123,34 @@ def test_the_elements_of_a_large_group_are_listed_once(spark, stored_steps):
     assert sum(plan.count("Generate explode(own") for plan in plans) == 1
 
 
+def test_elements_that_can_link_nothing_do_not_become_rows(spark, stored_tables):
+    # All share a passage, and every third a line. Only sets 0 and 300 share more.
+    sets = {
+        node: [*range(-20, 0), -100 - node % 3, *range(50 * node, 50 * node + 50)]
+        for node in range(300)
+    }
+    sets[300] = sets[0][:-5]
+    members = [(0, node, elements) for node, elements in sets.items()]
+    members = frame(spark, members, "group long, node long, elements array<long>")
+    links = rows_of(spanning_links(members, Fraction(4, 5)))
+    assert list(map(sorted, links)) == [[0, 300]]
+    assert max(rows.count() for rows in stored_tables if "element" in rows.columns) < 100
+
+
+@pytest.mark.parametrize("max_words", [1, bloom.MAX_WORDS])
+def test_many_ranges_and_a_crowded_filter_lose_no_link(spark, monkeypatch, max_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    chance = random.Random(0)
+    sets = {
+        node: {*range(-15, 0), *chance.sample(range(node // 3 * 20, node // 3 * 20 + 20), 14)}
+        for node in range(300)
+    }
+    members = [(node // 150, node, list(elements)) for node, elements in sets.items()]
+    members = frame(spark, members, "group long, node long, elements array<long>")
+    links = rows_of(spanning_links(members, Fraction(4, 5), block_weight=4_000))
+    assert groups_of(sets, links) == groups_of(sets, similar_pairs(sets, 80))
+
+
 def test_blocks_connect_what_all_pairs_would(spark):
     base = prose("base", 120)
     texts = [edited(base, seed % 8, seed // 3) + f" end{seed % 3}" for seed in range(300)]

@@ -12,7 +12,9 @@ that share no more than a common passage are thus never compared.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmill.llm import arrays
+from trackmill.llm.bloom import BloomFilter
 from trackmill.operators.components import connected_components
 from trackmill.operators.metrics import parallelism
+from trackmill.operators.sieve import Sieve
 from trackmill.operators.skew import HotKeys, salted_join
-from trackmill.workspace import materialize, materialize_counted
+from trackmill.workspace import materialize, materialize_counted, materialize_measured
 
 # A block has about this many elements, where each set counts for _SET_WEIGHT more.
 BLOCK_WEIGHT = 1 << 20
@@ -45,7 +49,7 @@ def spanning_links(
     links = _compared(small, threshold)
     if large is None:
         return links
-    parts = materialize(_split_by_rarest(large, threshold), "split-groups")
+    parts = materialize(_split_by_rarest(large, threshold, block_weight), "split-groups")
     small, large = _small_and_large(parts, block_weight)
     links = links.union(_compared(small, threshold))
     if large is None:
@@ -69,7 +73,7 @@ def _small_and_large(members: DataFrame, block_weight: int) -> tuple[DataFrame,
     return small, salted_join(members, large, ["group"], spread_by="node")
 
 
-def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _split_by_rarest(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
     """The members that may have a partner, in the finer groups that their rarest elements connect.
 
     A set shares at least ``n = ceil(threshold * size)`` elements with a similar one, so the rarest
@@ -81,15 +85,20 @@ def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
     keys = ["group", "element"]
     cores = materialize(_cores(members), "cores")
     nb_needed = F.expr(f"(size * {p}L + {q - 1}) div {q}") - F.col("size") + F.size("own")
-    # Elements are listed once, for counting, sampling and joining. A set without any has a null.
-    beyond_core = materialize(
+    beyond_core, measured = materialize_measured(
         salted_join(members, cores, ["group"], "left", spread_by="node")
         .withColumn("own", F.array_except("elements", F.coalesce("core", F.array())))
-        .select("group", F.col("node").alias("a"), nb_needed.alias("nb_needed"), "own")
-        .select("group", "a", "nb_needed", F.explode_outer("own").alias("element")),
+        .select("group", F.col("node").alias("a"), nb_needed.alias("nb_needed"), "own"),
         "beyond-core",
+        nb_elements=F.sum(F.size("own")),
+    )
+    # Only elements that can link two sets become rows, once for counting, sampling and joining.
+    repeated = _repeated_elements(beyond_core, measured["nb_elements"] // block_weight + 1)
+    linkable = beyond_core.mapInArrow(partial(_linkable, repeated), beyond_core.schema)
+    held = materialize(
+        linkable.select("group", "a", "nb_needed", F.explode("own").alias("element")),
+        "held-elements",
     )
-    held = beyond_core.where(F.col("element").isNotNull())
     at_core = beyond_core.where(F.col("nb_needed") <= 0).select("group", "a").distinct()
     counts = materialize(held.groupBy(*keys).count().where(F.col("count") > 1), "shared-elements")
     nb_rarest = F.greatest(F.size("shared") - F.col("nb_needed") + 1, F.lit(0)).cast("int")
@@ -107,6 +116,50 @@ def _split_by_rarest(members: DataFrame, threshold: Fraction) -> DataFrame:
     return members.select("node", "size", "elements").join(parts, "node")
 
 
+def _repeated_elements(sets: DataFrame, nb_ranges: int) -> Sieve:
+    """A filter of the :func:`_own_hashes` that several sets have, sought in ranges of hashes."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.sort(_own_hashes(batch)[0])
+            # Two copies prove a repeat, so a common element does not crowd its range.
+            hashes = np.delete(hashes, np.flatnonzero(hashes[2:] == hashes[:-2]))
+            ranges = ((hashes >> 32) * nb_ranges >> 32).view(np.int64)
+            bounds = arrays.run_bounds(arrays.changes(ranges))
+            dealt = arrays.list_array(hashes.view(np.int64), bounds)
+            yield pa.record_batch({"range": ranges[bounds[:-1]], "hashes": dealt})
+
+    def repeats(dealt: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(pc.list_flatten(dealt["hashes"]).to_numpy(), return_counts=True)
+        return pa.table({"hash": hashes[counts > 1]})
+
+    ranges = sets.select("group", "own").mapInArrow(deal, "range long, hashes array<long>")
+    repeated, nb_repeated = materialize_counted(
+        ranges.groupBy("range").applyInArrow(repeats, "hash long"), "repeated-elements"
+    )
+    return BloomFilter.of(repeated, "hash", nb_repeated)
+
+
+def _linkable(repeated: Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce ``own`` to what may be ``repeated``; a set with a partner keeps ``nb_needed``."""
+    for batch in batches:
+        hashes, bounds = _own_hashes(batch)
+        is_shared = repeated.passes(hashes)
+        nb_shared = arrays.sums(is_shared, bounds)
+        shared = batch["own"].flatten().filter(is_shared)
+        own = arrays.list_array(shared, arrays.bounds_of(nb_shared))
+        reduced = batch.drop_columns("own").append_column("own", own)
+        yield reduced.filter(nb_shared >= batch["nb_needed"].to_numpy())
+
+
+def _own_hashes(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``own`` element hashed with its ``group``, as a ragged array."""
+    lengths = pc.list_value_length(sets["own"]).to_numpy()
+    groups = np.repeat(arrays.scramble(sets["group"].to_numpy()), lengths)
+    elements = sets["own"].flatten().to_numpy().astype(np.uint64)
+    return arrays.scramble(groups ^ elements), arrays.bounds_of(lengths)
+
+
 def _links_in_crowds(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
     hot = HotKeys(members, "group")
 
